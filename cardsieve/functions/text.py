@@ -30,18 +30,18 @@ def strip(text: Column) -> Column:
 def conformed(column_name: str, text: Column | None = None) -> Column:
     """The canonical spelling of a categorical column: stripped, in title case, null if missing.
 
-    ``text`` supplies the values when they are held under another name. Most values arrive spelled
-    correctly, and skip the case mapping.
+    ``text`` supplies the values when they are held under another name. Nearly all of them are a
+    documented value in some case, which a lookup settles without the slower Unicode handling.
     """
     text = F.col(column_name) if text is None else text
+    documented = F.str_to_map(F.lit(",".join(f"{value.lower()}:{value}" for value in DOMAINS[column_name])))
     titled = F.initcap(strip(text))
-    acronyms = [acronym.title() for acronym in ACRONYMS.get(column_name, ())]
-    return (
-        F.when(text.isin(*DOMAINS[column_name]), text)
-        .when(titled.isin([token.title() for token in MISSING_TOKENS]), None)
-        .when(titled.isin(acronyms), F.upper(titled))
+    other = (
+        F.when(titled.isin([token.title() for token in MISSING_TOKENS]), None)
+        .when(titled.isin([acronym.title() for acronym in ACRONYMS.get(column_name, ())]), F.upper(titled))
         .otherwise(titled)
     )
+    return F.coalesce(documented[F.lower(F.trim(text))], other)
 
 
 def or_unknown(value: Column | str) -> Column:

@@ -8,23 +8,23 @@ from collections.abc import Iterator, Mapping
 from fractions import Fraction
 from itertools import count
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import VectorAssembler
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, LongType
 
-from cardsieve.functions.measures import as_rows, record, row_sum
+from cardsieve.functions.measures import row_sum
 from cardsieve.operators.grading import signal_patterns
 from cardsieve.operators.signals import SIGNALS
 from cardsieve.schemas import TEXT, struct_of
 from cardsieve.session import small_table
-from cardsieve.sources.scratch import stage
 
 FALSE_ALARM_BUDGET = Fraction(2, 100)
 
 # The loss is the mean log loss plus this times the sum of the squared signal weights.
 WEIGHT_PENALTY = 0.00005
+MAX_NEWTON_STEPS = 200
+STEP_TOLERANCE = 1e-7
 
 RULE_LIST = struct_of(
     round_no=IntegerType(),
@@ -69,20 +69,36 @@ def greedy_rules(graded: DataFrame, budget: Fraction = FALSE_ALARM_BUDGET) -> Da
     return small_table(graded.sparkSession, (dict(zip(RULE_LIST.names, row, strict=True)) for row in chosen), RULE_LIST)
 
 
+def _fit_logistic(design: np.ndarray, sizes: np.ndarray, frauds: np.ndarray, penalties: np.ndarray) -> np.ndarray:
+    """Minimize the mean log loss of grouped outcomes plus a ridge term, by Newton steps that are halved as needed."""
+    sizes, frauds = sizes / sizes.sum(), frauds / sizes.sum()
+
+    def loss(weights: np.ndarray) -> float:
+        margins = design @ weights
+        return sizes @ np.logaddexp(0, margins) - frauds @ margins + penalties @ weights**2
+
+    weights = np.zeros(design.shape[1])
+    for _ in range(MAX_NEWTON_STEPS):
+        chances = 1 / (1 + np.exp(-design @ weights))
+        gradient = design.T @ (sizes * chances - frauds) + 2 * penalties * weights
+        curvature = (design.T * sizes * chances * (1 - chances)) @ design + np.diag(2 * penalties)
+        step = np.linalg.solve(curvature, gradient)
+        while loss(weights - step) > loss(weights):
+            step /= 2
+        weights -= step
+        if np.abs(step).max() < STEP_TOLERANCE:
+            break
+    return weights
+
+
 def signal_weights(graded: DataFrame, penalty: float = WEIGHT_PENALTY) -> DataFrame:
     """The intercept and signal weights of a ridge logistic regression; empty unless both outcomes occur."""
-    outcomes = [
-        record(label=1.0, count=F.col("frauds")),
-        record(label=0.0, count=F.col("transactions") - F.col("frauds")),
-    ]
-    examples = stage(signal_patterns(graded).select(*SIGNALS, as_rows(outcomes)).where(F.col("count") > 0), "patterns")
-    weights = {}
-    if examples.select("label").distinct().count() == 2:
-        # Spark halves the penalty term, and would scale the signals before applying it.
-        regression = LogisticRegression(
-            weightCol="count", regParam=2 * penalty, standardization=False, tol=1e-10, maxIter=500
-        )
-        model = regression.fit(VectorAssembler(inputCols=list(SIGNALS), outputCol="features").transform(examples))
-        weights = {"intercept": model.intercept} | dict(zip(SIGNALS, model.coefficients.tolist(), strict=True))
-    rows = ({"term": term, "weight": weight} for term, weight in weights.items())
+    terms = ("intercept", *SIGNALS)
+    patterns = signal_patterns(graded).select(F.lit(1), *SIGNALS, "transactions", "frauds").collect()
+    table = np.array(patterns, dtype=float).reshape(-1, len(terms) + 2)
+    design, sizes, frauds = table[:, :-2], table[:, -2], table[:, -1]
+    rows = []
+    if 0 < frauds.sum() < sizes.sum():
+        weights = _fit_logistic(design, sizes, frauds, np.array([0] + [penalty] * len(SIGNALS)))
+        rows = [{"term": term, "weight": weight} for term, weight in zip(terms, weights.tolist(), strict=True)]
     return small_table(graded.sparkSession, rows, WEIGHTS)

@@ -14,7 +14,7 @@ need to know is learned from narrow aggregates and gathered in one table per mer
 customer. The wide rows are shuffled once to remove repeats and then meet each table once.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,17 +23,10 @@ from cardsieve.functions.measures import as_rows, record
 from cardsieve.functions.text import or_unknown
 from cardsieve.operators.conform import conform, with_parsed_time
 from cardsieve.operators.dedupe import first_deliveries
-from cardsieve.operators.impute import (
-    ENTRY_ERROR_FACTOR,
-    AmountBaselines,
-    amount_baselines,
-    amount_repair,
-    first_tenures,
-    usual_countries,
-)
+from cardsieve.operators.impute import ENTRY_ERROR_FACTOR, amount_repair, baselines, usual_countries
 from cardsieve.operators.reconcile import settled_attributes
 from cardsieve.operators.skew import look_up
-from cardsieve.schemas import FLAT, UNKNOWN
+from cardsieve.schemas import FLAT, MONEY, UNKNOWN
 from cardsieve.session import concurrently
 from cardsieve.sources.scratch import stage
 
@@ -51,15 +44,30 @@ class Statistics:
     prefix: str = ""
 
     @classmethod
-    def learn(cls, raw: DataFrame, kept: DataFrame, baselines: AmountBaselines, prefix: str = "") -> "Statistics":
-        merchants = usual_countries(raw).join(settled_attributes(kept, "merchant_id"), "merchant_id", "left")
-        customers = baselines.customer_medians.join(first_tenures(raw), "customer_id", "full").join(
-            settled_attributes(kept, "customer_id"), "customer_id", "full"
+    def of_raw(cls, raw: DataFrame, approximate_medians: bool = False, prefix: str = "") -> "Statistics":
+        """Learn what fills gaps and exposes entry errors. This counts repeats, so it needn't wait for their removal."""
+
+        def of_customers() -> tuple[int | None, DataFrame]:
+            fill_cents, customers = baselines(raw, approximate_medians)
+            return fill_cents, stage(customers, "customer-baselines")
+
+        (fill_cents, customers), merchants = concurrently(
+            raw.sparkSession, of_customers, lambda: stage(usual_countries(raw), "merchant-countries")
         )
-        staged = concurrently(
-            raw.sparkSession, lambda: stage(merchants, "merchant-facts"), lambda: stage(customers, "customer-facts")
+        return cls(fill_cents, merchants, customers, prefix)
+
+    def with_majorities(self, kept: DataFrame) -> "Statistics":
+        """Add the attributes that are settled by a vote among the kept rows."""
+
+        def completed(table: DataFrame, key: str) -> DataFrame:
+            return stage(table.join(settled_attributes(kept, key), key, "left"), "statistics")
+
+        merchants, customers = concurrently(
+            kept.sparkSession,
+            lambda: completed(self.merchants, "merchant_id"),
+            lambda: completed(self.customers, "customer_id"),
         )
-        return cls(baselines.fill_cents, *staged, prefix)
+        return replace(self, merchants=merchants, customers=customers)
 
     def attach(self, rows: DataFrame) -> DataFrame:
         """Put each row's merchant and customer statistics beside it."""
@@ -97,12 +105,12 @@ class Cleaning:
 
     def __init__(self, raw: DataFrame, approximate_medians: bool = False):
         self.raw = raw
-        self.kept, baselines = concurrently(
+        self.kept, statistics = concurrently(
             raw.sparkSession,
             lambda: stage(kept_rows(raw), "first-deliveries"),
-            lambda: amount_baselines(raw, approximate_medians),
+            lambda: Statistics.of_raw(raw, approximate_medians),
         )
-        self.statistics = Statistics.learn(raw, self.kept, baselines)
+        self.statistics = statistics.with_majorities(self.kept)
 
     def flat_table(self, factor: float = ENTRY_ERROR_FACTOR) -> DataFrame:
         """One cleaned row per transaction."""
@@ -135,6 +143,17 @@ class Cleaning:
         counts = counts.withColumn("repeats_removed", F.col("rows_in") - F.col("rows_out"))
         return counts.select(as_rows([record(metric=name, row_count=F.col(name)) for name in counts.columns]))
 
+    def altered_amounts(self) -> DataFrame:
+        """The transactions whose amount cleaning changed, with the delivered amount and what was done to it."""
+        repair = self.statistics.amount_repair()
+        rows = look_up(self.kept, self.statistics.customers, "customer_id").select(
+            "transaction_id",
+            "customer_id",
+            F.col("amount").cast(MONEY).alias("raw_amount"),
+            *(value.alias(name) for name, value in repair.items()),
+        )
+        return rows.where(~F.col("raw_amount").eqNullSafe(F.col("amount")))
+
     def amounts_moved_by(self, new_factor: float, old_factor: float = ENTRY_ERROR_FACTOR) -> DataFrame:
         """The transactions whose cleaned amount depends on which entry-error factor is used."""
         amounts = look_up(self.kept, self.statistics.customers, "customer_id").select(
@@ -152,17 +171,16 @@ def restatements(raw: DataFrame, is_new: Column) -> DataFrame:
     New rows are delivered after the earlier ones and so never displace a first delivery. Both
     cleanings therefore share their kept rows, and differ only in the statistics put beside them.
     """
-    spark, earlier = raw.sparkSession, raw.where(~is_new)
-    kept, old_baselines, new_baselines = concurrently(
-        spark,
-        lambda: stage(kept_rows(raw).drop("transaction_ts", "channel", "account_type", "customer_home_country"), "kept"),
-        lambda: amount_baselines(earlier),
-        lambda: amount_baselines(raw),
+    never_restated = ("transaction_ts", "channel", "account_type", "customer_home_country")
+    kept, of_earlier, of_all = concurrently(
+        raw.sparkSession,
+        lambda: stage(kept_rows(raw).drop(*never_restated), "first-deliveries"),
+        lambda: Statistics.of_raw(raw.where(~is_new), prefix="old_"),
+        lambda: Statistics.of_raw(raw, prefix="new_"),
     )
+    earlier = kept.where(~is_new)
     old, new = concurrently(
-        spark,
-        lambda: Statistics.learn(earlier, kept.where(~is_new), old_baselines, prefix="old_"),
-        lambda: Statistics.learn(raw, kept, new_baselines, prefix="new_"),
+        raw.sparkSession, lambda: of_earlier.with_majorities(earlier), lambda: of_all.with_majorities(kept)
     )
     before, after = old.repairs(), new.repairs()
     changes = [
@@ -172,5 +190,5 @@ def restatements(raw: DataFrame, is_new: Column) -> DataFrame:
         )
         for name in before
     ]
-    rows = new.attach(old.attach(kept.where(~is_new)))
+    rows = new.attach(old.attach(earlier))
     return rows.select("transaction_id", as_rows(changes)).dropna(subset=["column_name"])

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardsieve.operators.skew import first_per_key
+from cardsieve.operators.skew import first_per_key, sort_prefix
 
 DELIVERY_COLUMNS = ("row_id", "dt")
 
@@ -21,7 +21,7 @@ def first_deliveries_with_copies(raw: DataFrame) -> DataFrame:
     """
     values = [name for name in raw.columns if name not in (*DELIVERY_COLUMNS, "transaction_id")]
     content = F.struct(*values)
-    summary = raw.groupBy("transaction_id").agg(
+    summary = raw.groupBy(sort_prefix("transaction_id"), "transaction_id").agg(
         F.min(F.struct(*DELIVERY_COLUMNS, *values)).alias("first"),
         F.count("*").alias("copies"),
         (F.min(content) != F.max(content)).alias("copies_differ"),

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardsieve.functions.measures import as_rows, record
+from cardsieve.functions.measures import as_rows, record, total
 from cardsieve.operators.medians import APPROXIMATE_ACCURACY
 from cardsieve.operators.signals import is_flagged
 
@@ -57,8 +57,10 @@ def customer_reach(scored: DataFrame) -> DataFrame:
         return F.hll_sketch_estimate(F.hll_union_agg(sketch)).alias(sketch)
 
     periods = F.array_compact(F.array("date_id", F.substring("date_id", 1, 6), F.lit("all")))
+    even_if_empty = scored.sparkSession.range(1).select(F.lit("all").alias("period"))
     return (
         days.withColumn("period", F.explode(periods))
+        .unionByName(even_if_empty, allowMissingColumns=True)
         .groupBy("period")
-        .agg(F.sum("transactions").alias("transactions"), merged("active_customers"), merged("flagged_customers"))
+        .agg(total("transactions").alias("transactions"), merged("active_customers"), merged("flagged_customers"))
     )

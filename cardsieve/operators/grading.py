@@ -19,6 +19,7 @@ from cardsieve.operators.signals import (
     DEFAULT_RULES,
     REVIEW_THRESHOLD,
     SIGNALS,
+    away_from_usual,
     is_flagged,
     reasons,
     with_home_mismatch,
@@ -27,25 +28,38 @@ from cardsieve.operators.signals import (
 THRESHOLDS = (1, 2, 3, 4)
 DEFAULT_GRID = {"amount_factor": (3, 5, 8), "velocity_count": (3, 4, 5), "geo_hours": (1, 3, 6)}
 
+# The settings that are plain limits on a measure, and the signal that each one governs.
+TUNED_SIGNALS = {
+    "geo_hours": "geo_mismatch",
+    "amount_factor": "amount_anomaly",
+    "night_end_hour": "odd_hour",
+    "velocity_count": "velocity",
+    "new_merchant_factor": "new_merchant_high_value",
+}
 
-def _report_cards(counts: DataFrame, rules: Sequence[tuple[dict[str, float], Column]]) -> DataFrame:
-    """One confusion matrix per rule, from rows with a ``count``. A rule is its settings and what it flags."""
+
+def _report_cards(counts: DataFrame, grid: Mapping[str, Sequence[float | str]], flags: Column) -> DataFrame:
+    """One confusion matrix for each combination of the grid's settings, which ``flags`` reads as columns.
+
+    ``counts`` are transactions reduced to a few distinct cases, each with ``is_fraud`` and a ``count``.
+    """
+    even_if_empty = counts.sparkSession.range(1).select(F.lit(0).alias("count"))
+    cases = counts.unionByName(even_if_empty, allowMissingColumns=True)
+    for setting, values in grid.items():
+        cases = cases.withColumn(setting, F.explode(F.lit(list(values))))
     is_fraud = F.col("is_fraud")
-    cards = [
-        record(**settings, flagged=total("count", flags), tp=total("count", flags & is_fraud))
-        for settings, flags in rules
-    ]
-    totals = counts.agg(
-        F.array(*cards).alias("cards"), total("count").alias("transactions"), total("count", is_fraud).alias("frauds")
+    cards = cases.groupBy(*grid).agg(
+        total("count").alias("transactions"),
+        total("count", flags).alias("flagged"),
+        total("count", flags & is_fraud).alias("tp"),
+        total("count", flags & ~is_fraud).alias("fp"),
+        total("count", ~flags & is_fraud).alias("fn"),
+        total("count", ~flags & ~is_fraud).alias("tn"),
     )
-    genuine, false_alarms = F.col("transactions") - F.col("frauds"), F.col("flagged") - F.col("tp")
-    return totals.select(F.inline("cards"), "transactions", "frauds").withColumns(
+    return cards.withColumns(
         {
-            "fp": false_alarms,
-            "fn": F.col("frauds") - F.col("tp"),
-            "tn": genuine - false_alarms,
-            "detection_rate": percent("tp", "frauds"),
-            "false_positive_rate": percent(false_alarms, genuine),
+            "detection_rate": percent("tp", F.col("tp") + F.col("fn")),
+            "false_positive_rate": percent("fp", F.col("fp") + F.col("tn")),
             "precision_pct": percent("tp", "flagged"),
         }
     )
@@ -53,7 +67,7 @@ def _report_cards(counts: DataFrame, rules: Sequence[tuple[dict[str, float], Col
 
 def _by_threshold(graded: DataFrame, thresholds: Sequence[int]) -> DataFrame:
     counts = graded.groupBy("risk_score", "is_fraud").count()
-    return _report_cards(counts, [({"threshold": threshold}, is_flagged(threshold)) for threshold in thresholds])
+    return _report_cards(counts, {"threshold": thresholds}, F.col("risk_score") >= F.col("threshold"))
 
 
 def _headline(cards: DataFrame, *leading: str) -> DataFrame:
@@ -62,7 +76,7 @@ def _headline(cards: DataFrame, *leading: str) -> DataFrame:
 
 def threshold_sweep(graded: DataFrame, thresholds: Sequence[int] = THRESHOLDS) -> DataFrame:
     """The full confusion matrix and its rates for each threshold on the risk score."""
-    return _by_threshold(graded, thresholds).drop("transactions", "frauds")
+    return _by_threshold(graded, thresholds).drop("transactions")
 
 
 def detection_report(graded: DataFrame, thresholds: Sequence[int] = THRESHOLDS) -> DataFrame:
@@ -75,16 +89,42 @@ def parameter_sweep(
 ) -> DataFrame:
     """Grade the rule under every combination of the grid's ``SignalRules`` settings.
 
-    Settings are only limits on history measures, so the history is worked out once for the whole grid.
+    The transactions are gone through once for the whole grid: each is reduced to whether a tuned
+    signal fires at each of its settings, plus the number of other signals that fire.
+    """
+    tuned = {setting: TUNED_SIGNALS[setting] for setting in grid}
+
+    def fires_by_value(setting: str) -> Column:
+        signals = (getattr(replace(DEFAULT_RULES, **{setting: value}), tuned[setting])() for value in grid[setting])
+        return row_sum(F.shiftleft(signal.cast("long"), bit) for bit, signal in enumerate(signals))
+
+    def fires(setting: str) -> Column:
+        bit = F.array_position(F.lit(list(grid[setting])), F.col(setting)) - 1
+        return F.bit_get(tuned[setting], bit.cast("int"))
+
+    others = row_sum([F.lit(0), *(name for name in SIGNALS if name not in tuned.values())])
+    masks = [fires_by_value(setting).alias(signal) for setting, signal in tuned.items()]
+    counts = graded.groupBy(*masks, others.alias("others"), "is_fraud").count()
+    return _headline(_report_cards(counts, grid, row_sum(["others", *map(fires, grid)]) >= threshold), *grid)
+
+
+def location_signals(graded: DataFrame, customers: DataFrame, threshold: int = REVIEW_THRESHOLD) -> DataFrame:
+    """Grade the rule with each definition of a suspicious location in turn, and with none.
+
+    The rows must have been scored with the ``UsualCountry`` measure as well.
     """
-    if "velocity_minutes" in grid:
-        raise ValueError("velocity_minutes changes the history itself; score once for each value instead")
-    rules = []
-    for values in product(*grid.values()):
-        settings = dict(zip(grid, values, strict=True))
-        signals = replace(DEFAULT_RULES, **settings).columns()
-        rules.append((settings, row_sum(signals.values()) >= threshold))
-    return _headline(_report_cards(graded.withColumn("count", F.lit(1)), rules), *grid)
+    definitions = {
+        "none": F.lit(0),
+        "previous_transaction": F.col("geo_mismatch"),
+        "usual_country": away_from_usual(),
+        "home_country": F.col("home_mismatch"),
+    }
+    others = (F.col("risk_score") - F.col("geo_mismatch")).alias("others")
+    signals = [signal.alias(name) for name, signal in definitions.items()]
+    counts = with_home_mismatch(graded, customers).groupBy(*signals, others, "is_fraud").count()
+    chosen = F.coalesce(*(F.when(F.col("definition") == name, F.col(name)) for name in definitions))
+    cards = _report_cards(counts, {"definition": list(definitions)}, F.col("others") + chosen >= threshold)
+    return _headline(cards, "definition")
 
 
 def detection_by_type(scored: DataFrame, labels: DataFrame, threshold: int = REVIEW_THRESHOLD) -> DataFrame:

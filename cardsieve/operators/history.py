@@ -22,7 +22,7 @@ from cardsieve.functions.measures import is_true, total
 from cardsieve.functions.money import to_cents
 from cardsieve.functions.times import SECONDS_PER_HOUR, fact_time, from_date_id, wall_seconds
 from cardsieve.operators.medians import banded_medians, earlier_day_medians
-from cardsieve.operators.skew import hot_keys, look_up, split_by_keys
+from cardsieve.operators.skew import first_per_key, hot_keys, look_up, sort_prefix, split_by_keys
 from cardsieve.operators.votes import winner
 from cardsieve.sources.scratch import stage
 
@@ -60,15 +60,16 @@ def with_history(rows: DataFrame, *measures: Measure, hot: list[str] | None = No
 
 def _by_windows(rows: DataFrame, measures: tuple[Measure, ...]) -> DataFrame:
     columns = {name: column for measure in measures for name, column in measure.windowed().items()}
-    alone = F.when(F.isnull(CUSTOMER), F.col("transaction_id"))
-    return rows.withColumn("_alone", alone).withColumns(columns).drop("_alone")
+    account = sort_prefix(F.coalesce(CUSTOMER, "transaction_id"))
+    return rows.withColumn("_account", account).withColumns(columns).drop("_account")
 
 
 def _by_splitting(rows: DataFrame, measures: tuple[Measure, ...]) -> DataFrame:
-    measured = sliced = _in_slices(rows)
+    # Set aside once, so that the measures' aggregates don't each search the whole table for these rows.
+    measured = rows = stage(rows, "large-accounts")
     for measure in measures:
-        measured = measure.split(sliced, measured)
-    return measured.drop("slice")
+        measured = measure.split(rows, measured)
+    return measured
 
 
 def _in_slices(rows: DataFrame) -> DataFrame:
@@ -77,21 +78,22 @@ def _in_slices(rows: DataFrame) -> DataFrame:
     Range partitioning samples its bounds, so the numbers are written down before anything uses them.
     """
     ranged = rows.repartitionByRange(F.col(CUSTOMER), *_time_order())
-    return stage(ranged.withColumn("slice", F.spark_partition_id()), "large-accounts")
+    return stage(ranged.withColumn("slice", F.spark_partition_id()), "slices")
 
 
 def _time_order() -> list[Column]:
     return [F.asc_nulls_last("second"), F.asc("transaction_id")]
 
 
-def _time_rank() -> Column:
-    """The same order as one value, for use in aggregates."""
-    return F.struct(F.isnull("second"), "second", "transaction_id")
+def _account(*also: str) -> WindowSpec:
+    """One customer's rows. Rows without a customer are spread by their own id, and their results masked."""
+    return Window.partitionBy("_account", CUSTOMER, *also)
 
 
-def _account(*also: str) -> WindowSpec:
-    """One customer's rows. Each row without a customer stands alone, which also spreads them evenly."""
-    return Window.partitionBy(CUSTOMER, "_alone", *also)
+def _whole_account() -> WindowSpec:
+    """All of one customer's rows. The order is there so that Spark shares a pass with the trailing count."""
+    by_time = _account().orderBy(F.asc_nulls_last("second"))
+    return by_time.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
 
 
 def _if_known(value: Column, *needed: str) -> Column:
@@ -106,7 +108,7 @@ class AccountSize:
     """``account_rows``: the number of the customer's rows."""
 
     def windowed(self) -> dict[str, Column]:
-        return {"account_rows": _if_known(F.count("*").over(_account()))}
+        return {"account_rows": _if_known(F.count("*").over(_whole_account()))}
 
     def split(self, rows: DataFrame, onto: DataFrame) -> DataFrame:
         return look_up(onto, rows.groupBy(CUSTOMER).agg(F.count("*").alias("account_rows")), CUSTOMER)
@@ -117,7 +119,7 @@ class MedianSpend:
     """``median_cents``: the exact median of all the customer's amounts, later ones included."""
 
     def windowed(self) -> dict[str, Column]:
-        return {"median_cents": _if_known(F.median("cents").over(_account()))}
+        return {"median_cents": _if_known(F.percentile("cents", 0.5).over(_whole_account()))}
 
     def split(self, rows: DataFrame, onto: DataFrame) -> DataFrame:
         return look_up(onto, banded_medians(rows, [CUSTOMER]), CUSTOMER)
@@ -130,17 +132,18 @@ class Previous:
     columns: tuple[str, ...] = ("second", "country")
 
     def windowed(self) -> dict[str, Column]:
-        return {"previous": F.lag(F.struct(*self.columns)).over(_account().orderBy(*_time_order()))}
+        return {"previous": _if_known(F.lag(F.struct(*self.columns)).over(_account().orderBy(*_time_order())))}
 
     def split(self, rows: DataFrame, onto: DataFrame) -> DataFrame:
         # The first row of a slice takes over the last row of the customer's slice before it.
-        carried = F.struct(*self.columns)
-        ends = rows.groupBy(CUSTOMER, "slice").agg(F.max_by(carried, _time_rank()).alias("end"))
+        sliced, carried = _in_slices(onto), F.struct(*self.columns)
+        position = F.struct(F.isnull("second"), "second", "transaction_id")
+        ends = sliced.groupBy("slice", CUSTOMER).agg(F.max_by(carried, position).alias("end"))
         handed_over = F.lag("end").over(Window.partitionBy(CUSTOMER).orderBy("slice"))
         handovers = ends.select(CUSTOMER, "slice", handed_over.alias("handed_over"))
         within = F.lag(carried).over(Window.partitionBy(CUSTOMER, "slice").orderBy(*_time_order()))
-        joined = onto.withColumn("previous", within).join(handovers, [CUSTOMER, "slice"], "left")
-        return joined.withColumn("previous", F.coalesce("previous", "handed_over")).drop("handed_over")
+        joined = sliced.withColumn("previous", within).join(handovers, [CUSTOMER, "slice"], "left")
+        return joined.withColumn("previous", F.coalesce("previous", "handed_over")).drop("slice", "handed_over")
 
 
 @dataclass(frozen=True)
@@ -182,7 +185,8 @@ class FirstAtMerchant:
         return {"is_first": is_true(_if_known(position == 1, "merchant_id"))}
 
     def split(self, rows: DataFrame, onto: DataFrame) -> DataFrame:
-        firsts = rows.groupBy(CUSTOMER, "merchant_id").agg(F.min(_time_rank())["transaction_id"].alias("first_id"))
+        earliest = first_per_key(rows, [CUSTOMER, "merchant_id"], _time_order())
+        firsts = earliest.select(CUSTOMER, "merchant_id", F.col("transaction_id").alias("first_id"))
         is_first = is_true(F.col("transaction_id") == F.col("first_id"))
         return look_up(onto, firsts, CUSTOMER, "merchant_id").withColumn("is_first", is_first).drop("first_id")
 

@@ -27,10 +27,9 @@ def usual_countries(raw: DataFrame) -> DataFrame:
     return commonest(countries, "merchant_id", ["usual_country"])
 
 
-def first_tenures(raw: DataFrame) -> DataFrame:
-    """The first tenure delivered for each customer, as ``first_tenure``."""
-    known = raw.dropna(subset=["customer_id", "customer_tenure_months"])
-    return known.groupBy("customer_id").agg(F.min_by("customer_tenure_months", "row_id").alias("first_tenure"))
+def _first_tenure() -> Column:
+    tenure = F.col("customer_tenure_months")
+    return F.min_by(tenure, F.when(tenure.isNotNull(), F.col("row_id"))).alias("first_tenure")
 
 
 def _fill(rows: DataFrame, column: str, fallback: str) -> DataFrame:
@@ -46,22 +45,23 @@ def fill_countries(raw: DataFrame) -> DataFrame:
 
 def fill_tenures(raw: DataFrame) -> DataFrame:
     """Give rows without a tenure their customer's first known one; adds ``was_filled``."""
-    return _fill(look_up(raw, first_tenures(raw), "customer_id"), "customer_tenure_months", "first_tenure")
+    tenures = raw.groupBy("customer_id").agg(_first_tenure())
+    return _fill(look_up(raw, tenures, "customer_id"), "customer_tenure_months", "first_tenure")
 
 
-class AmountBaselines(NamedTuple):
-    """The cents that stand in for a missing amount, and each customer's ``median_cents`` after that."""
+class Baselines(NamedTuple):
+    """The cents that stand in for a missing amount, and each customer's ``median_cents`` and ``first_tenure``."""
 
     fill_cents: int | None
-    customer_medians: DataFrame
+    customers: DataFrame
 
 
-def amount_baselines(raw: DataFrame, approximate: bool = False) -> AmountBaselines:
-    """The median of all signed amounts, and each customer's median of the filled, absolute amounts.
+def baselines(raw: DataFrame, approximate: bool = False) -> Baselines:
+    """The median of all signed amounts, then each customer's median of the filled, absolute amounts.
 
     The first is computed here and now, so that every later step sees the same single value.
     """
-    signed = raw.select("customer_id", to_cents(F.col("amount")).alias("cents"))
+    signed = raw.withColumn("cents", to_cents(F.col("amount")))
     overall = approximate_medians(signed) if approximate else banded_medians(signed)
     fill_cents, hot = concurrently(
         raw.sparkSession,
@@ -69,8 +69,9 @@ def amount_baselines(raw: DataFrame, approximate: bool = False) -> AmountBaselin
         lambda: [] if approximate else hot_keys(raw, "customer_id"),
     )
     sizes = signed.withColumn("cents", F.abs(F.coalesce("cents", F.lit(fill_cents))))
-    medians = approximate_medians(sizes, ["customer_id"]) if approximate else exact_medians(sizes, "customer_id", hot)
-    return AmountBaselines(fill_cents, medians)
+    if approximate:
+        return Baselines(fill_cents, approximate_medians(sizes, ["customer_id"], [_first_tenure()]))
+    return Baselines(fill_cents, exact_medians(sizes, "customer_id", hot, [_first_tenure()]))
 
 
 def amount_repair(fill_cents: Column, median_cents: Column, factor: float = ENTRY_ERROR_FACTOR) -> dict[str, Column]:
@@ -88,8 +89,8 @@ def amount_repair(fill_cents: Column, median_cents: Column, factor: float = ENTR
 
 def repair_amounts(raw: DataFrame, factor: float = ENTRY_ERROR_FACTOR) -> DataFrame:
     """Fill missing amounts, drop minus signs and undo entry errors; adds the flags and ``customer_median``."""
-    baselines = amount_baselines(raw)
+    fill_cents, customers = baselines(raw)
     median = F.col("median_cents")
-    repair = amount_repair(F.lit(baselines.fill_cents).cast("long"), median, factor)
-    rows = look_up(raw, baselines.customer_medians, "customer_id")
+    repair = amount_repair(F.lit(fill_cents).cast("long"), median, factor)
+    rows = look_up(raw, customers.select("customer_id", median), "customer_id")
     return rows.withColumns(repair | {"customer_median": median_from_cents(median)}).drop("median_cents")

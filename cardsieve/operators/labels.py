@@ -20,3 +20,13 @@ def with_outcome(rows: DataFrame, labels: DataFrame) -> DataFrame:
 def only_frauds(rows: DataFrame, labels: DataFrame) -> DataFrame:
     """The rows that are confirmed frauds, with their ``fraud_type``."""
     return rows.join(confirmed_frauds(labels), "transaction_id")
+
+
+def label_conflicts(labels: DataFrame) -> DataFrame:
+    """The transactions that are both confirmed and cleared, or confirmed as more than one kind of fraud."""
+    verdicts = labels.groupBy("transaction_id").agg(
+        F.count_if("is_fraud").alias("confirmed"),
+        F.count_if(~F.col("is_fraud")).alias("cleared"),
+        F.count_distinct(F.when(F.col("is_fraud"), F.col("fraud_type"))).alias("fraud_types"),
+    )
+    return verdicts.where(((F.col("confirmed") > 0) & (F.col("cleared") > 0)) | (F.col("fraud_types") > 1))

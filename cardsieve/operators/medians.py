@@ -56,17 +56,24 @@ def banded_medians(rows: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     return _read_median(values, _middle_bands(bands, keys), keys).drop("known_amounts")
 
 
-def exact_medians(rows: DataFrame, key: str, hot: list[str]) -> DataFrame:
-    """The median of each non-null key that has amounts, in bands for the ``hot`` keys."""
-    ordinary, crowded = split_by_keys(rows.dropna(subset=[key, "cents"]), key, hot)
-    medians = ordinary.groupBy(key).agg(F.median("cents").alias("median_cents"))
-    return medians.unionByName(banded_medians(crowded, [key])) if hot else medians
+def exact_medians(rows: DataFrame, key: str, hot: list[str], also: Sequence[Column] = ()) -> DataFrame:
+    """The median of each non-null key, in bands for the ``hot`` ones. Aggregates in ``also`` share the pass.
+
+    An ordinary key's few rows are scattered over the input, so they are shuffled as they are:
+    pre-aggregating would wrap nearly every row in a histogram of its own.
+    """
+    ordinary, crowded = split_by_keys(rows.dropna(subset=[key]), key, hot)
+    medians = ordinary.repartition(key).groupBy(key).agg(F.median("cents").alias("median_cents"), *also)
+    if not hot:
+        return medians
+    others = crowded.groupBy(key).agg(F.count("*").alias("count"), *also).drop("count")
+    return medians.unionByName(others.join(banded_medians(crowded, [key]), key, "left"))
 
 
-def approximate_medians(rows: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+def approximate_medians(rows: DataFrame, keys: Sequence[str] = (), also: Sequence[Column] = ()) -> DataFrame:
     """A value near the middle of each group, from one pass with a fixed-size sketch."""
     middle = F.percentile_approx("cents", 0.5, APPROXIMATE_ACCURACY).cast("double")
-    return rows.dropna(subset=[*keys, "cents"]).groupBy(*keys).agg(middle.alias("median_cents"))
+    return rows.dropna(subset=list(keys)).groupBy(*keys).agg(middle.alias("median_cents"), *also)
 
 
 def _carried_forward(counts: DataFrame, entry: Sequence[str]) -> DataFrame:

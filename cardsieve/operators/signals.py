@@ -106,6 +106,11 @@ def score(
     return signalled.withColumn("risk_score", row_sum(SIGNALS))
 
 
+def away_from_usual() -> Column:
+    """The softer location signal, over the ``UsualCountry`` measure. Like the next, it is in no score."""
+    return flag(F.col("country") != F.col("usual_country"))
+
+
 def with_home_mismatch(rows: DataFrame, customers: DataFrame) -> DataFrame:
     """Add the customer's attributes and ``home_mismatch``: the transaction's ``country`` is not their own.
 

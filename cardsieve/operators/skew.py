@@ -52,11 +52,20 @@ def matching(rows: DataFrame, wanted: DataFrame, *keys: str) -> DataFrame:
     return _splittable_join(rows, wanted.select(*keys).distinct(), keys, "left_semi")
 
 
+def sort_prefix(*keys: Column | str) -> Column:
+    """A hash to group by ahead of the keys themselves, wherever Spark groups by sorting.
+
+    The sorter decides on the first eight bytes when it can, and ids such as TXN0000... share those.
+    """
+    return F.hash(*keys)
+
+
 def first_per_key(rows: DataFrame, keys: list[str], order: list[Column | str]) -> DataFrame:
     """The first row of each key.
 
     Spark applies the limit of one before the shuffle as well, so a key with any number of copies
     sends one row from each input task.
     """
-    position = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
-    return rows.withColumn("_position", position).where(F.col("_position") == 1).drop("_position")
+    position = F.row_number().over(Window.partitionBy("_prefix", *keys).orderBy(*order))
+    ranked = rows.withColumn("_prefix", sort_prefix(*keys)).withColumn("_position", position)
+    return ranked.where(F.col("_position") == 1).drop("_prefix", "_position")

@@ -1,5 +1,6 @@
 """From the flat table to a transaction fact and its five dimensions."""
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -104,17 +105,19 @@ CHANNELS = CodedDimension("channel", "wh_channel", "channel_id", "channel_type",
 CODED_DIMENSIONS = (LOCATIONS, CHANNELS)
 
 
-def dimensions(flat: DataFrame, existing: dict[str, DataFrame] | None = None) -> dict[str, DataFrame]:
-    """The five dimensions by table name. Coded dimensions that are in ``existing`` keep their keys."""
-    existing = existing or {}
-    coded = {
+def coded_dimensions(flat: DataFrame, existing: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    """The location and channel dimensions by table name. Those that are in ``existing`` keep their keys."""
+    return {
         coding.table: coding.extend(flat, existing[coding.table]) if coding.table in existing else coding.build(flat)
         for coding in CODED_DIMENSIONS
     }
+
+
+def described_dimensions(flat: DataFrame) -> dict[str, DataFrame]:
+    """The three dimensions whose keys come with the data, by table name."""
     return {
         "wh_customer": customer_dimension(flat),
         "wh_merchant": merchant_dimension(flat),
-        **coded,
         "wh_date": date_dimension(flat),
     }
 

@@ -1,14 +1,14 @@
 """Publishing the flat table and the star schema."""
 
 import logging
-from typing import Any
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 
 from cardsieve.operators.cleaning import Cleaning
 from cardsieve.operators.impute import ENTRY_ERROR_FACTOR
 from cardsieve.operators.profiling import missing_values
-from cardsieve.operators.star import dimensions, fact_table
+from cardsieve.operators.star import coded_dimensions, described_dimensions, fact_table
 from cardsieve.schemas import FACT_TABLE, RAW, cast_to, primary_key
 from cardsieve.session import concurrently, row_counts
 from cardsieve.sources.releases import Draft, Output
@@ -21,35 +21,42 @@ PREVIEW_TABLES = ("wh_customer", "wh_merchant")
 PREVIEW_ROWS = 3
 
 
-def cleaning_summary(raw: DataFrame, flat: DataFrame) -> dict[str, Any]:
-    """Rows in and out, and what is still missing after cleaning."""
-    rows_in, profile = concurrently(raw.sparkSession, raw.count, missing_values(flat).collect)
+def note_cleaning(draft: Draft, raw: DataFrame, flat: DataFrame) -> None:
+    """Record in a release the rows in and out, and what is still missing after cleaning."""
+    rows_in, profile = concurrently(draft.spark, raw.count, lambda: missing_values(flat).collect())
     columns = {column.column_name: column for column in profile}
     rows_out = columns["transaction_id"].total_rows
-    return {
+    draft.notes["cleaning"] = {
         "rows_in": rows_in,
         "repeats_removed": rows_in - rows_out,
         "rows_out": rows_out,
         "tenures_missing": columns["customer_tenure_months"].missing_rows,
         "missing_pct": {name: float(column.missing_pct or 0) for name, column in columns.items()},
     }
+    log.info("Cleaned: %s", draft.notes["cleaning"])
 
 
 def write_flat(draft: Draft, cleaning: Cleaning, factor: float = ENTRY_ERROR_FACTOR) -> DataFrame:
     """Add the flat table, and a summary of the cleaning, to a release."""
     flat = draft.write(FLAT_TABLE, cleaning.flat_table(factor))
-    draft.notes["cleaning"] = {"entry_error_factor": factor} | cleaning_summary(cleaning.raw, flat)
-    log.info("Cleaned: %s", draft.notes["cleaning"])
+    note_cleaning(draft, cleaning.raw, flat)
     return flat
 
 
 def write_star(
-    draft: Draft, flat: DataFrame, file_format: str = "parquet", existing: dict[str, DataFrame] | None = None
+    draft: Draft, flat: DataFrame, file_format: str = "parquet", existing: Mapping[str, DataFrame] | None = None
 ) -> dict[str, DataFrame]:
     """Add the six star tables and their row counts to a release. Keys in ``existing`` dimensions are kept."""
-    star = write_star_tables(draft, dimensions(flat, existing), file_format)
-    fact = fact_table(flat, star["wh_location"], star["wh_channel"])
-    star[FACT_TABLE] = write_star_table(draft, FACT_TABLE, fact, file_format)
+
+    def keys_then_fact() -> dict[str, DataFrame]:
+        keys = write_star_tables(draft, coded_dimensions(flat, existing or {}), file_format)
+        fact = fact_table(flat, keys["wh_location"], keys["wh_channel"])
+        return keys | {FACT_TABLE: write_star_table(draft, FACT_TABLE, fact, file_format)}
+
+    keyed, described = concurrently(
+        draft.spark, keys_then_fact, lambda: write_star_tables(draft, described_dimensions(flat), file_format)
+    )
+    star = described | keyed
     draft.notes["row_counts"] = row_counts(star)
     log.info("Modelled: %s", draft.notes["row_counts"])
     return star
@@ -64,7 +71,7 @@ def publish_flat(raw: DataFrame, output: Output) -> DataFrame:
 def reprocess(raw: DataFrame, output: Output, factor: float) -> DataFrame:
     """Publish the flat table anew under another entry-error factor, and return the amounts that moved."""
     cleaning = Cleaning(raw)
-    with output.publishing() as draft:
+    with output.publishing(entry_error_factor=factor) as draft:
         _, moved = concurrently(
             output.spark,
             lambda: write_flat(draft, cleaning, factor),
@@ -88,7 +95,9 @@ def publish_star(flat: DataFrame, output: Output, file_format: str = "csv") -> d
 def curate(raw: DataFrame, output: Output, approximate_medians: bool = False) -> dict[str, DataFrame]:
     """Clean and model in one run, publish the flat and star tables as Parquet, and return the star."""
     with output.publishing() as draft:
-        return write_star(draft, write_flat(draft, Cleaning(raw, approximate_medians)))
+        flat = draft.write(FLAT_TABLE, Cleaning(raw, approximate_medians).flat_table())
+        star, _ = concurrently(output.spark, lambda: write_star(draft, flat), lambda: note_cleaning(draft, raw, flat))
+    return star
 
 
 def curate_table(table_name: str, output: Output) -> dict[str, DataFrame]:

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cardsieve.operators import estimates, integrity, profiling, quality
 from cardsieve.operators.conform import conform
-from cardsieve.queries.inputs import fact_rows, flat_rows, raw_rows, staged_rows
+from cardsieve.operators.labels import label_conflicts
+from cardsieve.queries.inputs import fact_rows, flat_rows, labels, raw_rows, staged_rows
 from cardsieve.schemas import DIMENSIONS, EXPORT, STAR_TABLES, primary_key
 from cardsieve.sources.tables import read_star, read_table
 
@@ -91,3 +92,8 @@ def new_dimension_members(spark: SparkSession, data_dir: str) -> DataFrame:
 def customer_attribute_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find customers whose flat rows disagree on an attribute."""
     return integrity.customer_conflicts(flat_rows(spark, data_dir))
+
+
+def conflicting_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find transactions whose investigation outcomes disagree, since all grading rests on them."""
+    return label_conflicts(labels(spark, data_dir))

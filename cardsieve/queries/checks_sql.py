@@ -1,7 +1,7 @@
 """The profiles and checks in plain DuckDB SQL."""
 
 from cardsieve.queries.checks import KEYS
-from cardsieve.queries.cleaning_sql import EXPORT_RECORDS, conformed_rows, stripped
+from cardsieve.queries.cleaning_sql import EXPORT_RECORDS, conformed_rows, missing_values_of, stripped
 from cardsieve.schemas import CATEGORICALS, DIMENSIONS, DOMAINS, EXPORT, primary_key
 
 _EACH_CELL = " UNION ALL ".join(
@@ -13,18 +13,6 @@ _EACH_CELL = " UNION ALL ".join(
 )
 _CELLS = f"conformed AS MATERIALIZED {conformed_rows()}, cells AS MATERIALIZED ({_EACH_CELL})"
 
-
-def missing_values_of(rows: str, columns: list[str]) -> str:
-    counts = " UNION ALL ".join(
-        f"SELECT '{name}' AS column_name, count(*) AS total_rows, count(*) - count({name}) AS missing_rows FROM profiled"
-        for name in columns
-    )
-    return f"""
-        WITH profiled AS MATERIALIZED ({rows})
-        SELECT *, ((20000 * missing_rows + total_rows) // nullif(2 * total_rows, 0) * 0.01)::DECIMAL(5, 2) AS missing_pct
-        FROM ({counts})"""
-
-
 EXPORT_FILE_AUDIT_SQL = f"""
     WITH {EXPORT_RECORDS}
     SELECT file_path, split_part(file_path, '/', 2)[4:]::DATE AS dt, count(line_text) AS records,
@@ -145,3 +133,9 @@ CUSTOMER_ATTRIBUTE_CONFLICTS_SQL = " UNION ALL ".join(
     FROM flat_transactions WHERE customer_id IS NOT NULL GROUP BY customer_id HAVING distinct_values > 1"""
     for name in ("account_type", "customer_home_country", "customer_tenure_months", "customer_risk_segment")
 )
+
+CONFLICTING_LABELS_SQL = """
+    SELECT transaction_id, count(*) FILTER (is_fraud) AS confirmed, count(*) FILTER (NOT is_fraud) AS cleared,
+        count(DISTINCT fraud_type) FILTER (is_fraud) AS fraud_types
+    FROM fraud_labels GROUP BY transaction_id HAVING count(DISTINCT is_fraud) > 1 OR fraud_types > 1
+"""

@@ -10,21 +10,33 @@ from cardsieve.operators import impute
 from cardsieve.operators.cleaning import Cleaning, restatements
 from cardsieve.operators.conform import conform, with_parsed_time
 from cardsieve.operators.dedupe import first_deliveries, first_deliveries_with_copies
+from cardsieve.operators.profiling import missing_values
 from cardsieve.operators.reconcile import reconciliation_report
 from cardsieve.plans.curate import publish_flat, reprocess
-from cardsieve.plans.ingest import ingest_exports
+from cardsieve.plans.ingest import QUARANTINE_TABLE, ingest_exports
 from cardsieve.queries.inputs import raw_rows, scratch_output
 from cardsieve.schemas import CATEGORICALS
 from cardsieve.sources import exports, raw_zone
+from cardsieve.sources.releases import Output
 from cardsieve.sources.scratch import scratch_folder
 from cardsieve.sources.tables import read_table
 
 
+def _ingested(spark: SparkSession, data_dir: str) -> Output:
+    landing_dir, zone = scratch_folder(spark, "landing"), scratch_output(spark, "raw-zone")
+    exports.lay_out(read_table(spark, data_dir, "export_lines"), landing_dir)
+    ingest_exports(landing_dir, zone)
+    return zone
+
+
 def ingest_export_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read all CSV exports into one typed raw table, setting malformed records aside."""
-    landing_dir = scratch_folder(spark, "landing")
-    exports.lay_out(read_table(spark, data_dir, "export_lines"), landing_dir)
-    return ingest_exports(landing_dir, scratch_output(spark, "raw-zone")).drop("row_id")
+    return _ingested(spark, data_dir).read(raw_zone.RAW_TABLE).drop("row_id")
+
+
+def quarantined_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the records that ingestion sets aside, with file and fault, so that the bank can send them again."""
+    return _ingested(spark, data_dir).read(QUARANTINE_TABLE)
 
 
 def extract_daily_export(spark: SparkSession, data_dir: str, run_date: date | None = None) -> DataFrame:
@@ -83,6 +95,11 @@ def cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return Cleaning(raw_rows(spark, data_dir)).audit()
 
 
+def cleaned_missing_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure how much of each column is still missing after cleaning."""
+    return missing_values(Cleaning(raw_rows(spark, data_dir)).flat_table())
+
+
 def restatements_after_new_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the cleaned values of earlier transactions that the newest export changes."""
     raw = raw_rows(spark, data_dir)

@@ -77,6 +77,17 @@ def cleaning_steps(source: str = "raw_transactions", factor: int = 50) -> str:
     )"""
 
 
+def missing_values_of(rows: str, columns: list[str]) -> str:
+    counts = " UNION ALL ".join(
+        f"SELECT '{name}' AS column_name, count(*) AS total_rows, count(*) - count({name}) AS missing_rows FROM profiled"
+        for name in columns
+    )
+    return f"""
+        WITH profiled AS MATERIALIZED ({rows})
+        SELECT *, ((20000 * missing_rows + total_rows) // nullif(2 * total_rows, 0) * 0.01)::DECIMAL(5, 2) AS missing_pct
+        FROM ({counts})"""
+
+
 EXPORT_RECORDS = r"""
     pieces AS (
         SELECT file_path, line_text,
@@ -106,6 +117,12 @@ INGEST_EXPORT_FILES_SQL = f"""
     SELECT file_path, split_part(file_path, '/', 2)[4:]::DATE AS dt, {_EXPORT_FIELDS} FROM records WHERE fault IS NULL
 """
 
+QUARANTINED_RECORDS_SQL = f"""
+    WITH {EXPORT_RECORDS}
+    SELECT file_path, split_part(file_path, '/', 2)[4:]::DATE AS dt, line_text, fault, count(*) AS copies
+    FROM records WHERE fault IS NOT NULL GROUP BY ALL
+"""
+
 EXTRACT_DAILY_EXPORT_SQL = "SELECT * FROM raw_transactions WHERE dt = (SELECT max(dt) FROM raw_transactions)"
 
 CLEAN_TRANSACTIONS_SQL = f"WITH {cleaning_steps()} SELECT * FROM cleaned"
@@ -183,6 +200,8 @@ CLEANING_AUDIT_SQL = f"""
     UNION ALL SELECT 'categories_unknown', count(*) FROM cleaned WHERE merchant_category = 'Unknown'
 """
 
+CLEANED_MISSING_VALUES_SQL = missing_values_of(CLEAN_TRANSACTIONS_SQL, FLAT.names)
+
 _EARLIER_DAYS = "(FROM raw_transactions WHERE dt < (SELECT max(dt) FROM raw_transactions))"
 _DIFFERENCES = " UNION ALL ".join(
     f"""

@@ -3,12 +3,23 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from cardsieve.operators import exposure, grading
+from cardsieve.operators.cleaning import Cleaning
+from cardsieve.operators.history import UsualCountry
 from cardsieve.operators.labels import only_frauds, with_outcome
 from cardsieve.operators.links import link_groups
 from cardsieve.operators.signals import score
 from cardsieve.plans.curate import curate
 from cardsieve.plans.dashboard import refresh_dashboard
-from cardsieve.queries.inputs import fact_rows, graded_rows, labels, outcome_rows, raw_rows, scored_rows, scratch_output
+from cardsieve.queries.inputs import (
+    fact_rows,
+    graded_rows,
+    labels,
+    outcome_rows,
+    raw_rows,
+    scored_rows,
+    scoring_tables,
+    scratch_output,
+)
 from cardsieve.sources.tables import read_star, read_table, read_tables
 
 
@@ -54,6 +65,17 @@ def signal_parameter_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     return grading.parameter_sweep(graded_rows(spark, data_dir))
 
 
+def location_signal_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Grade the rule with each way of spotting a suspicious location, to see which one earns its false alarms."""
+    graded = with_outcome(score(*scoring_tables(spark, data_dir), also=(UsualCountry(),)), labels(spark, data_dir))
+    return grading.location_signals(graded, read_table(spark, data_dir, "wh_customer"))
+
+
+def frauds_altered_by_cleaning(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the frauds whose amount cleaning changed. A real spike that is taken for an entry error hides its signal."""
+    return only_frauds(Cleaning(raw_rows(spark, data_dir)).altered_amounts(), labels(spark, data_dir))
+
+
 def daily_risk_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Track volume, alerts and the detection rate day by day."""
     return grading.daily_trend(graded_rows(spark, data_dir))

@@ -1,8 +1,8 @@
 """The grading and exposure reports in plain DuckDB SQL."""
 
 from cardsieve.operators.signals import SIGNALS
-from cardsieve.queries.cleaning_sql import CLEAN_TRANSACTIONS_SQL
-from cardsieve.queries.scoring_sql import REASONS, detailed, scored
+from cardsieve.queries.cleaning_sql import CLEAN_TRANSACTIONS_SQL, cleaning_steps
+from cardsieve.queries.scoring_sql import REASONS, SIGNAL_USUAL_COUNTRY_SQL, detailed, scored
 
 _IS_FRAUD = "transaction_id IN (SELECT transaction_id FROM fraud_labels WHERE is_fraud) AS fraud"
 _THRESHOLDS = "(SELECT unnest([1, 2, 3, 4]) AS threshold)"
@@ -102,6 +102,32 @@ SIGNAL_PARAMETER_SWEEP_SQL = f"""
     GROUP BY ALL
 """
 
+LOCATION_SIGNAL_COMPARISON_SQL = f"""
+    WITH {GRADED},
+    located AS MATERIALIZED (
+        FROM graded LEFT JOIN wh_customer USING (customer_id)
+        JOIN (SELECT transaction_id, away FROM ({SIGNAL_USUAL_COUNTRY_SQL})) USING (transaction_id)
+    )
+""" + " UNION ALL ".join(
+    f"""
+    SELECT '{name}' AS definition, {_REPORT_CARD}
+    FROM (SELECT fraud, risk_score - geo_mismatch + {signal} >= 2 AS alert FROM located)"""
+    for name, signal in (
+        ("none", "0"),
+        ("previous_transaction", "geo_mismatch"),
+        ("usual_country", "away"),
+        ("home_country", "coalesce(country <> home_country, false)::INT"),
+    )
+)
+
+FRAUDS_ALTERED_BY_CLEANING_SQL = f"""
+    WITH {cleaning_steps()}
+    SELECT transaction_id, customer_id, (cents * 0.01)::DECIMAL(12, 2) AS raw_amount, final_amount AS amount,
+        cents IS NULL AS was_filled, filled_cents < 0 AS was_negative, was_scaled, min(fraud_type) AS fraud_type
+    FROM kept JOIN fraud_labels USING (transaction_id)
+    WHERE is_fraud AND cents IS DISTINCT FROM final_amount * 100 GROUP BY ALL
+"""
+
 DAILY_RISK_TREND_SQL = f"""
     WITH {GRADED},
     days AS (

@@ -3,11 +3,17 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardsieve.functions.measures import flag
 from cardsieve.functions.money import median_from_cents
 from cardsieve.operators import estimates, grading, history, review
 from cardsieve.operators.history import timeline, with_history
-from cardsieve.operators.signals import DEFAULT_RULES, REVIEW_THRESHOLD, SIGNALS, gap_seconds, with_home_mismatch
+from cardsieve.operators.signals import (
+    DEFAULT_RULES,
+    REVIEW_THRESHOLD,
+    SIGNALS,
+    away_from_usual,
+    gap_seconds,
+    with_home_mismatch,
+)
 from cardsieve.operators.skew import look_up
 from cardsieve.queries.inputs import fact_rows, scored_rows, scoring_tables, staged_rows
 from cardsieve.sources.tables import read_table
@@ -67,8 +73,7 @@ def single_row_signals(spark: SparkSession, data_dir: str) -> DataFrame:
 def signal_usual_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spot transactions outside the customer's commonest country of the past 30 days."""
     rows = with_history(_located(spark, data_dir), history.UsualCountry())
-    away = flag(F.col("country") != F.col("usual_country")).alias("away")
-    return rows.select("transaction_id", "country", "usual_country", "history_rows", away)
+    return rows.select("transaction_id", "country", "usual_country", "history_rows", away_from_usual().alias("away"))
 
 
 def point_in_time_amount_anomaly(spark: SparkSession, data_dir: str) -> DataFrame:

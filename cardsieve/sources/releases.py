@@ -48,7 +48,9 @@ class Output:
         self.spark = spark
         self.path = path.rstrip("/")
         self._index = Folder(spark, f"{self.path}/_releases")
+        # A release never changes, so its file is parsed once and its folders are listed once.
         self._parsed: dict[str, Release] = {}
+        self._opened: dict[str, tuple[list[str], DataFrame]] = {}
 
     def releases(self, table: str | None = None) -> list[Release]:
         """The published releases, oldest first; with ``table``, those that hold it."""
@@ -69,11 +71,15 @@ class Output:
     def read(self, table: str, *releases: Release) -> DataFrame:
         """A table as last published, or its rows from the given releases together."""
         releases = releases or (self.latest(table),)
-        entry = releases[-1].tables[table]
-        schema = StructType.fromJson(entry["schema"])
         paths = [self.location(table, release) for release in releases]
-        rows = self.spark.read.load(paths, entry["format"], schema, **FORMAT_OPTIONS[entry["format"]])
-        return rows.select(*schema.names)
+        opened_paths, rows = self._opened.get(table, (None, None))
+        if paths != opened_paths:
+            entry = releases[-1].tables[table]
+            schema = StructType.fromJson(entry["schema"])
+            stored = self.spark.read.load(paths, entry["format"], schema, **FORMAT_OPTIONS[entry["format"]])
+            rows = stored.select(*schema.names) if entry["partition_by"] else stored
+            self._opened[table] = paths, rows
+        return rows
 
     def read_appended(self, table: str) -> DataFrame:
         """A table that every release adds rows to."""

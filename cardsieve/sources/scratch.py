@@ -38,7 +38,7 @@ def stage(rows: DataFrame, purpose: str, partition_by: str | None = None) -> Dat
     spark = rows.sparkSession
     path = f"{scratch_folder(spark, purpose)}/rows"
     rows.write.parquet(path, partitionBy=partition_by)
-    return spark.read.schema(rows.schema).parquet(path).select(*rows.columns)
+    return spark.read.schema(rows.schema).parquet(path)
 
 
 @contextmanager
