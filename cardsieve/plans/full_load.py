@@ -10,7 +10,7 @@ from cardsieve.operators.integrity import orphan_keys, stacked, table_measures
 from cardsieve.schemas import DIMENSIONS, FACT_TABLE, STAR_TABLES
 from cardsieve.session import concurrently, small_table
 from cardsieve.sources.catalog import register_release
-from cardsieve.sources.releases import FORMAT_OPTIONS, Output
+from cardsieve.sources.releases import CSV_OPTIONS, Output
 from cardsieve.sources.warehouse import Warehouse, write_star_table, write_star_tables
 
 log = logging.getLogger(__name__)
@@ -31,8 +31,8 @@ def extract_paths(extracts: Output) -> dict[str, str]:
 
 
 def read_extract(spark: SparkSession, path: str) -> DataFrame:
-    """An extract as text columns named by its header, in whatever order they come."""
-    return spark.read.options(**FORMAT_OPTIONS["csv"]).csv(path)
+    """An extract as text columns named by its header, in whatever order they come. Empty text is null."""
+    return spark.read.options(**CSV_OPTIONS).csv(path)
 
 
 def load_full(extracts: Output, warehouse: Warehouse, database: str | None = None) -> DataFrame:

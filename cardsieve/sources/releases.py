@@ -25,10 +25,11 @@ from cardsieve.functions.records import CSV_DIALECT
 from cardsieve.session import concurrently
 from cardsieve.sources.files import Folder
 
-FORMAT_OPTIONS = {
-    "parquet": {},
-    "csv": CSV_DIALECT | {"header": "true", "multiLine": "true", "lineSep": "\n", "enforceSchema": "false"},
-}
+CSV_OPTIONS = CSV_DIALECT | {"header": "true", "multiLine": "true", "lineSep": "\n", "enforceSchema": "false"}
+WRITE_OPTIONS = {"parquet": {}, "csv": CSV_OPTIONS}
+# Null is written as a bare empty field and empty text as "". The reader keeps the two apart only when
+# its own word for null is something else, so it is given a Unicode noncharacter.
+READ_OPTIONS = {"parquet": {}, "csv": CSV_OPTIONS | {"nullValue": "\uffff"}}
 
 
 @dataclass
@@ -76,7 +77,7 @@ class Output:
         if paths != opened_paths:
             entry = releases[-1].tables[table]
             schema = StructType.fromJson(entry["schema"])
-            stored = self.spark.read.load(paths, entry["format"], schema, **FORMAT_OPTIONS[entry["format"]])
+            stored = self.spark.read.load(paths, entry["format"], schema, **READ_OPTIONS[entry["format"]])
             rows = stored.select(*schema.names) if entry["partition_by"] else stored
             self._opened[table] = paths, rows
         return rows
@@ -117,7 +118,7 @@ class Draft:
     ) -> DataFrame:
         """Write a table and return it as stored."""
         path = self._output.location(table, self._release)
-        rows.write.save(path, file_format, partitionBy=partition_by, **FORMAT_OPTIONS[file_format])
+        rows.write.save(path, file_format, partitionBy=partition_by, **WRITE_OPTIONS[file_format])
         self._release.tables[table] = {
             "format": file_format,
             "partition_by": partition_by,
