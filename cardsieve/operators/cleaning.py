@@ -11,10 +11,10 @@ The rules apply in this order, and each sees the result of those before it:
 
 Running them one after another would join the wide rows six times. Instead, everything the rules
 need to know is learned from narrow aggregates and gathered in one table per merchant and one per
-customer. The wide rows are shuffled once to remove repeats and then meet each table once.
+customer. The kept rows then meet each table once.
 """
 
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,7 +23,7 @@ from cardsieve.functions.measures import as_rows, record
 from cardsieve.functions.text import or_unknown
 from cardsieve.operators.conform import conform, with_parsed_time
 from cardsieve.operators.dedupe import first_deliveries
-from cardsieve.operators.impute import ENTRY_ERROR_FACTOR, amount_repair, baselines, usual_countries
+from cardsieve.operators.impute import ENTRY_ERROR_FACTOR, Baselines, amount_repair, baselines, usual_countries
 from cardsieve.operators.reconcile import settled_attributes
 from cardsieve.operators.skew import look_up
 from cardsieve.schemas import FLAT, MONEY, UNKNOWN
@@ -44,30 +44,18 @@ class Statistics:
     prefix: str = ""
 
     @classmethod
-    def of_raw(cls, raw: DataFrame, approximate_medians: bool = False, prefix: str = "") -> "Statistics":
-        """Learn what fills gaps and exposes entry errors. This counts repeats, so it needn't wait for their removal."""
+    def learn(cls, raw: DataFrame, kept: DataFrame, spending: Baselines, prefix: str = "") -> "Statistics":
+        """Gather what fills gaps, which counts repeats, and the majorities, which count only the ``kept`` rows."""
 
-        def of_customers() -> tuple[int | None, DataFrame]:
-            fill_cents, customers = baselines(raw, approximate_medians)
-            return fill_cents, stage(customers, "customer-baselines")
-
-        (fill_cents, customers), merchants = concurrently(
-            raw.sparkSession, of_customers, lambda: stage(usual_countries(raw), "merchant-countries")
-        )
-        return cls(fill_cents, merchants, customers, prefix)
-
-    def with_majorities(self, kept: DataFrame) -> "Statistics":
-        """Add the attributes that are settled by a vote among the kept rows."""
-
-        def completed(table: DataFrame, key: str) -> DataFrame:
+        def with_majorities(table: DataFrame, key: str) -> DataFrame:
             return stage(table.join(settled_attributes(kept, key), key, "left"), "statistics")
 
         merchants, customers = concurrently(
-            kept.sparkSession,
-            lambda: completed(self.merchants, "merchant_id"),
-            lambda: completed(self.customers, "customer_id"),
+            raw.sparkSession,
+            lambda: with_majorities(usual_countries(raw), "merchant_id"),
+            lambda: with_majorities(spending.customers, "customer_id"),
         )
-        return replace(self, merchants=merchants, customers=customers)
+        return cls(spending.fill_cents, merchants, customers, prefix)
 
     def attach(self, rows: DataFrame) -> DataFrame:
         """Put each row's merchant and customer statistics beside it."""
@@ -105,12 +93,10 @@ class Cleaning:
 
     def __init__(self, raw: DataFrame, approximate_medians: bool = False):
         self.raw = raw
-        self.kept, statistics = concurrently(
-            raw.sparkSession,
-            lambda: stage(kept_rows(raw), "first-deliveries"),
-            lambda: Statistics.of_raw(raw, approximate_medians),
+        self.kept, spending = concurrently(
+            raw.sparkSession, lambda: kept_rows(raw), lambda: baselines(raw, approximate_medians)
         )
-        self.statistics = statistics.with_majorities(self.kept)
+        self.statistics = Statistics.learn(raw, self.kept, spending)
 
     def flat_table(self, factor: float = ENTRY_ERROR_FACTOR) -> DataFrame:
         """One cleaned row per transaction."""
@@ -171,16 +157,15 @@ def restatements(raw: DataFrame, is_new: Column) -> DataFrame:
     New rows are delivered after the earlier ones and so never displace a first delivery. Both
     cleanings therefore share their kept rows, and differ only in the statistics put beside them.
     """
-    never_restated = ("transaction_ts", "channel", "account_type", "customer_home_country")
-    kept, of_earlier, of_all = concurrently(
-        raw.sparkSession,
-        lambda: stage(kept_rows(raw).drop(*never_restated), "first-deliveries"),
-        lambda: Statistics.of_raw(raw.where(~is_new), prefix="old_"),
-        lambda: Statistics.of_raw(raw, prefix="new_"),
+    earlier_raw = raw.where(~is_new)
+    kept, old_spending, new_spending = concurrently(
+        raw.sparkSession, lambda: kept_rows(raw), lambda: baselines(earlier_raw), lambda: baselines(raw)
     )
     earlier = kept.where(~is_new)
     old, new = concurrently(
-        raw.sparkSession, lambda: of_earlier.with_majorities(earlier), lambda: of_all.with_majorities(kept)
+        raw.sparkSession,
+        lambda: Statistics.learn(earlier_raw, earlier, old_spending, prefix="old_"),
+        lambda: Statistics.learn(raw, kept, new_spending, prefix="new_"),
     )
     before, after = old.repairs(), new.repairs()
     changes = [

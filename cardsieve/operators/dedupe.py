@@ -1,24 +1,46 @@
-"""Repeated deliveries. Rows are copies if they share a transaction id, and the first one counts."""
+"""Repeated deliveries. Rows are copies if they share a transaction id, and the first one counts.
+
+Few ids repeat, so the work starts by listing those that do, from two narrow columns. If that list
+measures small enough to broadcast, the wide rows are filtered where they lie. Otherwise they are
+shuffled by id once.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardsieve.operators.skew import first_per_key, sort_prefix
+from cardsieve.operators.skew import first_per_key, fits_broadcast, sort_prefix
+from cardsieve.sources.scratch import stage
 
 DELIVERY_COLUMNS = ("row_id", "dt")
 
 
+def _repeated_ids(raw: DataFrame) -> DataFrame:
+    """Each ``transaction_id`` that came more than once, with its ``first_row_id``."""
+    ids = raw.groupBy("transaction_id").agg(F.min("row_id").alias("first_row_id"), F.count("*").alias("copies"))
+    return stage(ids.where(F.col("copies") > 1).drop("copies"), "repeated-ids")
+
+
 def first_deliveries(raw: DataFrame) -> DataFrame:
-    """The row with the smallest ``row_id`` of each transaction."""
-    return first_per_key(raw, ["transaction_id"], ["row_id"])
+    """The row with the smallest ``row_id`` of each transaction. Reading the result again costs no shuffle."""
+    repeated = _repeated_ids(raw)
+    if not fits_broadcast(repeated):
+        return stage(first_per_key(raw, ["transaction_id"], ["row_id"]), "first-deliveries")
+    marked = raw.join(F.broadcast(repeated), "transaction_id", "left")
+    return marked.where(F.isnull("first_row_id") | (F.col("row_id") == F.col("first_row_id"))).select(*raw.columns)
 
 
 def first_deliveries_with_copies(raw: DataFrame) -> DataFrame:
-    """First deliveries, with how often each came (``copies``) and whether they disagree (``copies_differ``).
+    """First deliveries, with how often each came (``copies``) and whether they disagree (``copies_differ``)."""
+    repeated = _repeated_ids(raw)
+    if not fits_broadcast(repeated):
+        return _compare_copies(raw)
+    singles = raw.join(F.broadcast(repeated), "transaction_id", "left_anti")
+    copies = raw.join(F.broadcast(repeated), "transaction_id", "left_semi").select(*raw.columns)
+    return _compare_copies(copies).unionByName(singles.withColumns({"copies": F.lit(1), "copies_differ": F.lit(False)}))
+
 
-    Copies all agree exactly when the least equals the greatest, which needs constant state however
-    many there are.
-    """
+def _compare_copies(raw: DataFrame) -> DataFrame:
+    """Copies all agree exactly when the least equals the greatest, which needs constant state for any number."""
     values = [name for name in raw.columns if name not in (*DELIVERY_COLUMNS, "transaction_id")]
     content = F.struct(*values)
     summary = raw.groupBy(sort_prefix("transaction_id"), "transaction_id").agg(

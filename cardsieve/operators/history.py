@@ -81,6 +81,11 @@ def _in_slices(rows: DataFrame) -> DataFrame:
     return stage(ranged.withColumn("slice", F.spark_partition_id()), "slices")
 
 
+def _with_account_values(rows: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Join one row per large account. There are ``MAX_HOT_KEYS`` of those at most, so they are broadcast."""
+    return rows.join(F.broadcast(accounts), CUSTOMER, "left")
+
+
 def _time_order() -> list[Column]:
     return [F.asc_nulls_last("second"), F.asc("transaction_id")]
 
@@ -111,7 +116,7 @@ class AccountSize:
         return {"account_rows": _if_known(F.count("*").over(_whole_account()))}
 
     def split(self, rows: DataFrame, onto: DataFrame) -> DataFrame:
-        return look_up(onto, rows.groupBy(CUSTOMER).agg(F.count("*").alias("account_rows")), CUSTOMER)
+        return _with_account_values(onto, rows.groupBy(CUSTOMER).agg(F.count("*").alias("account_rows")))
 
 
 @dataclass(frozen=True)
@@ -122,7 +127,7 @@ class MedianSpend:
         return {"median_cents": _if_known(F.percentile("cents", 0.5).over(_whole_account()))}
 
     def split(self, rows: DataFrame, onto: DataFrame) -> DataFrame:
-        return look_up(onto, banded_medians(rows, [CUSTOMER]), CUSTOMER)
+        return _with_account_values(onto, banded_medians(rows, [CUSTOMER]))
 
 
 @dataclass(frozen=True)
@@ -132,7 +137,8 @@ class Previous:
     columns: tuple[str, ...] = ("second", "country")
 
     def windowed(self) -> dict[str, Column]:
-        return {"previous": _if_known(F.lag(F.struct(*self.columns)).over(_account().orderBy(*_time_order())))}
+        in_order = _account().orderBy(*_time_order())
+        return {"previous": _if_known(F.struct(*(F.lag(name).over(in_order).alias(name) for name in self.columns)))}
 
     def split(self, rows: DataFrame, onto: DataFrame) -> DataFrame:
         # The first row of a slice takes over the last row of the customer's slice before it.

@@ -23,7 +23,8 @@ APPROXIMATE_ACCURACY = 10_000
 
 def _band() -> Column:
     cents = F.col("cents")
-    return (F.signum(cents) * F.floor(F.sqrt(F.abs(cents)))).cast("long")
+    # Declared never null, or the join on it adds a filter to one reader of the counts and they are made twice.
+    return F.coalesce((F.signum(cents) * F.floor(F.sqrt(F.abs(cents)))).cast("long"), F.lit(0))
 
 
 def _holding_middle(counts: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
@@ -57,13 +58,9 @@ def banded_medians(rows: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
 
 
 def exact_medians(rows: DataFrame, key: str, hot: list[str], also: Sequence[Column] = ()) -> DataFrame:
-    """The median of each non-null key, in bands for the ``hot`` ones. Aggregates in ``also`` share the pass.
-
-    An ordinary key's few rows are scattered over the input, so they are shuffled as they are:
-    pre-aggregating would wrap nearly every row in a histogram of its own.
-    """
+    """The median of each non-null key, in bands for the ``hot`` ones. Aggregates in ``also`` share the pass."""
     ordinary, crowded = split_by_keys(rows.dropna(subset=[key]), key, hot)
-    medians = ordinary.repartition(key).groupBy(key).agg(F.median("cents").alias("median_cents"), *also)
+    medians = ordinary.groupBy(key).agg(F.median("cents").alias("median_cents"), *also)
     if not hot:
         return medians
     others = crowded.groupBy(key).agg(F.count("*").alias("count"), *also).drop("count")

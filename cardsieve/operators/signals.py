@@ -22,6 +22,9 @@ from cardsieve.operators.history import (
 from cardsieve.operators.skew import hot_keys, look_up
 
 SIGNALS = ("geo_mismatch", "amount_anomaly", "odd_hour", "velocity", "new_merchant_high_value", "cnp")
+# The signals that need no other transaction, and those that do.
+ROW_SIGNALS = ("odd_hour", "cnp")
+HISTORY_SIGNALS = tuple(name for name in SIGNALS if name not in ROW_SIGNALS)
 
 # A transaction goes to manual review when at least this many signals fire together.
 REVIEW_THRESHOLD = 2
@@ -102,8 +105,8 @@ def score(
     """
     rows = look_up(look_up(timeline(fact), locations, "location_id"), channels, "channel_id")
     measures = (Previous(), rules.trailing_count(), MedianSpend(), FirstAtMerchant(), *also)
-    signalled = with_history(rows, *measures, hot=hot_keys(fact, "customer_id")).withColumns(rules.columns())
-    return signalled.withColumn("risk_score", row_sum(SIGNALS))
+    measured = with_history(rows.withColumns(rules.columns(ROW_SIGNALS)), *measures, hot=hot_keys(fact, "customer_id"))
+    return measured.withColumns(rules.columns(HISTORY_SIGNALS)).withColumn("risk_score", row_sum(SIGNALS))
 
 
 def away_from_usual() -> Column:

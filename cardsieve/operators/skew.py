@@ -1,12 +1,27 @@
-"""Keeping one very common key from ending up in one task."""
+"""Keeping one very common key from ending up in one task, and large tables out of broadcasts."""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cardsieve.functions.measures import total
+
+# A key with more rows than this is split between tasks.
 HOT_KEY_ROWS_SETTING = "spark.cardsieve.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 25_000
 MAX_HOT_KEYS = 20_000
 
+# The largest table that is broadcast after being measured.
+BROADCAST_BYTES_SETTING = "spark.cardsieve.broadcastBytes"
+DEFAULT_BROADCAST_BYTES = 64 * 1024**2
+HASH_ENTRY_BYTES = 64
+
+
+def fits_broadcast(table: DataFrame) -> bool:
+    """Measure whether a stored table is small enough to send to every executor. Its file size would understate it."""
+    limit = int(table.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+    row_bytes = HASH_ENTRY_BYTES + F.octet_length(F.concat_ws("", *table.columns))
+    return table.agg(total(row_bytes)).first()[0] <= limit
+
 
 def hot_keys(rows: DataFrame, key: str) -> list[str]:
     """The non-null values of ``key`` with too many rows to hand to one task as a group.

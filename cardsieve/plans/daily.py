@@ -72,7 +72,9 @@ class DailyRun:
         dimensions = overwritten_dimensions(self.warehouse, {name: self.curated.read(name) for name in DIMENSIONS})
         with self.warehouse.publishing(run_date=str(self.run_date)) as loading:
             concurrently(
-                draft.spark, lambda: write_star_tables(loading, dimensions), lambda: self.warehouse.merge(loading, fact)
+                draft.spark,
+                lambda: write_star_tables(loading, dimensions),
+                lambda: self.warehouse.merge(loading, fact, full_copy=True),
             )
         draft.notes["fact_rows"] = self.warehouse.fact().count()
 

@@ -14,7 +14,6 @@ from cardsieve.operators.skew import first_per_key
 from cardsieve.operators.star import CODED_DIMENSIONS
 from cardsieve.schemas import TEXT, primary_key, struct_of
 from cardsieve.session import concurrently, small_table
-from cardsieve.sources.releases import Draft
 from cardsieve.sources.scratch import stage
 from cardsieve.sources.warehouse import Warehouse
 
@@ -37,8 +36,8 @@ LOAD_LOG = struct_of(
 )
 
 
-def merge_staged(draft: Draft, warehouse: Warehouse, staged: DataFrame) -> None:
-    """Merge the last staged version of each transaction, unless a later one is stored already.
+def newest_versions(warehouse: Warehouse, staged: DataFrame) -> DataFrame:
+    """The last staged version of each transaction, unless a later one is stored already.
 
     That exception keeps a replayed old batch from undoing a correction. Only stored rows from these
     batches' dates onward can be later, and Parquet statistics skip all others.
@@ -48,14 +47,14 @@ def merge_staged(draft: Draft, warehouse: Warehouse, staged: DataFrame) -> None:
     origin = F.struct("load_date", "stage_id")
     rivals = stored.select(F.col("transaction_id").alias("stored_id"), origin.alias("stored_origin"))
     superseded = (F.col("transaction_id") == F.col("stored_id")) & (origin < F.col("stored_origin"))
-    warehouse.merge(draft, latest_staged(staged).join(rivals, superseded, "left_anti"))
+    return latest_staged(staged).join(rivals, superseded, "left_anti")
 
 
 def upsert_batches(warehouse: Warehouse, staged: DataFrame) -> DataFrame:
     """Load all staged batches at once, store the merged fact and return it."""
+    changes = stage(newest_versions(warehouse, staged), "changes")
     with warehouse.publishing() as draft:
-        merge_staged(draft, warehouse, staged)
-    warehouse.compact()
+        warehouse.merge(draft, changes, full_copy=True)
     fact = warehouse.fact()
     log.info("The fact has %d rows after the load", fact.count())
     return fact

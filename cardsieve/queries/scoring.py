@@ -9,6 +9,7 @@ from cardsieve.operators.history import timeline, with_history
 from cardsieve.operators.signals import (
     DEFAULT_RULES,
     REVIEW_THRESHOLD,
+    ROW_SIGNALS,
     SIGNALS,
     away_from_usual,
     gap_seconds,
@@ -65,7 +66,7 @@ def signal_new_merchant_high_value(spark: SparkSession, data_dir: str) -> DataFr
 def single_row_signals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mark night-time, card-not-present and away-from-home transactions, none of which needs history."""
     rows = look_up(_located(spark, data_dir), read_table(spark, data_dir, "wh_channel"), "channel_id")
-    signals = DEFAULT_RULES.columns(("odd_hour", "cnp"))
+    signals = DEFAULT_RULES.columns(ROW_SIGNALS)
     marked = with_home_mismatch(rows.withColumns(signals), read_table(spark, data_dir, "wh_customer"))
     return marked.select("transaction_id", *signals, "home_mismatch")
 

@@ -1,9 +1,9 @@
 """The stored star schema.
 
 A daily batch restates transactions from all over the calendar, so replacing them in place would
-rewrite nearly every partition of the fact each day. A load therefore writes only its own rows.
-Reading lays them over the last full copy with an anti join, and ``compact`` writes the result as
-the next full copy.
+rewrite nearly every partition of the fact each day. A small load therefore writes only its own rows,
+and reading lays them over the last full copy with an anti join. A large load, one load in every
+``MAX_PENDING_LOADS``, and ``compact`` write the result as the next full copy.
 """
 
 from collections.abc import Mapping
@@ -71,15 +71,18 @@ class Warehouse(Output):
             write_star_tables(draft, tables)
         return self
 
-    def merge(self, draft: Draft, rows: DataFrame) -> None:
-        """Let ``rows``, one per transaction, replace the stored rows with their id once the draft is published."""
-        changes = _as_loaded(rows).withColumn("release", F.lit(draft.number))
+    def merge(self, draft: Draft, rows: DataFrame, full_copy: bool = False) -> None:
+        """Let ``rows``, one per transaction, replace the stored rows with their id once the draft is published.
+
+        Ask for a ``full_copy`` when the rows are a large part of the fact, so that readers needn't merge them.
+        """
+        changes = _as_loaded(rows)
         if not self.releases(FACT_TABLE):
-            draft.write_by_day(FACT_TABLE, changes.drop("release"), "date_id")
-        elif len(self._pending()) >= MAX_PENDING_LOADS:
-            draft.write_by_day(FACT_TABLE, _overlaid(self._current(), changes), "date_id")
+            draft.write_by_day(FACT_TABLE, changes, "date_id")
+        elif full_copy or len(self._pending()) >= MAX_PENDING_LOADS:
+            draft.write_by_day(FACT_TABLE, upsert(self._current(), changes, "transaction_id"), "date_id")
         else:
-            draft.write(CHANGES_TABLE, changes)
+            draft.write(CHANGES_TABLE, changes.withColumn("release", F.lit(draft.number)))
 
     def compact(self) -> None:
         """Write the current fact as one plain Parquet table that any tool can read."""
@@ -98,8 +101,4 @@ class Warehouse(Output):
         changes = self.read(CHANGES_TABLE, *pending)
         if len(pending) > 1:
             changes = first_per_key(changes, ["transaction_id"], [F.desc("release")])
-        return _overlaid(base, changes)
-
-
-def _overlaid(stored: DataFrame, changes: DataFrame) -> DataFrame:
-    return upsert(stored, changes.drop("release"), "transaction_id")
+        return upsert(base, changes.drop("release"), "transaction_id")

@@ -11,7 +11,7 @@ from cardsieve.operators.history import timeline
 from cardsieve.operators.medians import exact_medians
 from cardsieve.operators.signals import DEFAULT_RULES, SignalRules
 from cardsieve.operators.skew import hot_keys, look_up
-from cardsieve.plans.loads import merge_staged
+from cardsieve.plans.loads import newest_versions
 from cardsieve.schemas import STAGED_FACT
 from cardsieve.session import concurrently
 from cardsieve.sources.releases import Output
@@ -30,7 +30,7 @@ def load_arrivals(inbox: str, warehouse: Warehouse) -> None:
     publish_batches(
         arrivals(warehouse.spark, inbox, STAGED_FACT),
         warehouse,
-        lambda batch, draft: merge_staged(draft, warehouse, batch),
+        lambda batch, draft: warehouse.merge(draft, newest_versions(warehouse, batch)),
     )
 
 
