@@ -22,7 +22,6 @@ from cardsieve.queries import checks, cleaning, learning, loading, modelling, re
 from cardsieve.queries.inputs import fact_rows, flat_rows, labels, raw_rows, staged_rows
 from cardsieve.schemas import STAR_TABLES
 from cardsieve.session import get_session
-from cardsieve.sources.catalog import register_release
 from cardsieve.sources.raw_zone import extract_day
 from cardsieve.sources.releases import Output
 from cardsieve.sources.tables import read_star, read_table
@@ -91,7 +90,13 @@ def compact(spark: SparkSession, warehouse: str, database: str | None = None) ->
     stored.compact()
     log.info("The fact is at %s", stored.location("wh_fact"))
     if database:
-        register_release(stored, database, STAR_TABLES)
+        stored.register(database, STAR_TABLES)
+
+
+def obsolete(spark: SparkSession, out: str) -> None:
+    """List the folders of an output or a warehouse that may be deleted once running readers have finished."""
+    for folder in Warehouse(spark, out).obsolete_folders():
+        print(folder)
 
 
 def daily(spark: SparkSession, raw: str, out: str, warehouse: str, run_date: date, gated: bool = False) -> None:
@@ -169,6 +174,7 @@ COMMANDS = (
     load_full,
     load_batches,
     compact,
+    obsolete,
     daily,
     check,
     dashboard,

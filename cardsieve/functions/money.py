@@ -4,6 +4,8 @@ Cents, and medians of cents, are far below 2**53, so a double holds them and the
 without error.
 """
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -16,13 +18,13 @@ def to_cents(amount: Column) -> Column:
 
 
 def from_cents(cents: Column) -> Column:
-    """Cents as an amount."""
-    return (cents / 100).cast(MONEY)
+    """Whole cents as an amount."""
+    return (cents * Decimal("0.01")).cast(MONEY)
 
 
 def median_from_cents(cents: Column) -> Column:
     """A median of cents as an amount, with its half cent."""
-    return (cents / 100).cast(MONEY_MEDIAN)
+    return ((cents * 10).cast("long") * Decimal("0.001")).cast(MONEY_MEDIAN)
 
 
 def money_total(amount: Column | str) -> Column:

@@ -8,23 +8,28 @@ shift those that fall into a clock change.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from cardsieve.functions.text import strip
+from cardsieve.functions.text import WHITE_SPACE
 
 SECONDS_PER_HOUR = 3600
+SECONDS_PER_DAY = 24 * SECONDS_PER_HOUR
 DAY_NAMES = ("Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday", "Sunday")
 
 # The two formats of the exports: year-month-day hour:minute:second, and day/month/year hour:minute.
-ISO_PATTERN = r"\A(?!0000)\d{4}-\d\d?-\d\d? \d\d?:\d\d?:\d\d?\z"
-DAY_FIRST_PATTERN = r"\A(\d\d?)/(\d\d?)/(?!0000)(\d{4}) (\d\d?:\d\d?)\z"
+ISO_FORMAT = r"(?!0000)\d{4}-\d\d?-\d\d? \d\d?:\d\d?:\d\d?"
+DAY_FIRST_FORMAT = r"(\d\d?)/(\d\d?)/(?!0000)(\d{4}) (\d\d?:\d\d?)"
+
+
+def _padded(pattern: str) -> str:
+    return rf"\A[{WHITE_SPACE}]*+{pattern}[{WHITE_SPACE}]*+\z"
 
 
 def parse_export_time(text: Column) -> Column:
     """The time that an export's text stands for, or null if it is in neither format or doesn't exist."""
-    stripped = strip(text)
+    day_first = _padded(DAY_FIRST_FORMAT)
     as_iso = (
-        F.when(text.rlike(ISO_PATTERN), text)
-        .when(stripped.rlike(DAY_FIRST_PATTERN), F.regexp_replace(stripped, DAY_FIRST_PATTERN, "$3-$2-$1 $4:0"))
-        .when(stripped.rlike(ISO_PATTERN), stripped)
+        F.when(text.rlike(rf"\A{ISO_FORMAT}\z"), text)
+        .when(text.rlike(day_first), F.regexp_replace(text, day_first, "$3-$2-$1 $4:0"))
+        .otherwise(F.regexp_extract(text, _padded(f"({ISO_FORMAT})"), 1))
     )
     return as_iso.try_cast("timestamp_ntz")
 
@@ -45,24 +50,40 @@ def time_of_day(moment: Column) -> Column:
     return F.substring(moment.cast("string"), 12, 8)
 
 
-def _dashed(date_id: Column) -> Column:
-    dash = F.lit("-")
-    return F.concat(date_id.substr(1, 4), dash, date_id.substr(5, 2), dash, date_id.substr(7, 2))
-
-
 def from_date_id(date_id: Column) -> Column:
     """The date of a yyyyMMdd key."""
-    return _dashed(date_id).cast("date")
+    number = date_id.cast("int")
+    return F.make_date((number / 10_000).cast("int"), (number / 100).cast("int") % 100, number % 100)
 
 
-def fact_time() -> Column:
-    """The time of a fact row: ``date_id`` plus ``transaction_time``, null if either is."""
-    return F.concat(_dashed(F.col("date_id")), F.lit(" "), "transaction_time").cast("timestamp_ntz")
+def _epoch() -> Column:
+    return F.expr("TIMESTAMP_NTZ '1970-01-01'")
 
 
 def wall_seconds(moment: Column) -> Column:
     """Whole seconds since 1970 on a clock that never changes for the summer."""
-    return (moment - F.lit("1970-01-01").cast("timestamp_ntz")).cast("long")
+    return (moment - _epoch()).cast("long")
+
+
+def from_wall_seconds(seconds: Column) -> Column:
+    """The time that ``wall_seconds`` stand for."""
+    return _epoch() + seconds.cast("interval second")
+
+
+def wall_hour(seconds: Column) -> Column:
+    """The hour of the day, 0 to 23, of ``wall_seconds``."""
+    return (F.pmod(seconds, SECONDS_PER_DAY) / SECONDS_PER_HOUR).cast("int")
+
+
+def fact_day() -> Column:
+    """The ``date_id`` of a fact row as days since 1970."""
+    return F.unix_date(from_date_id(F.col("date_id")))
+
+
+def fact_seconds() -> Column:
+    """The ``wall_seconds`` of a fact row: ``date_id`` plus ``transaction_time``, null if either is."""
+    hour, minute, second = (F.substring("transaction_time", start, 2).cast("long") for start in (1, 4, 7))
+    return ((fact_day() * 24 + hour) * 60 + minute) * 60 + second
 
 
 def day_name(moment: Column) -> Column:

@@ -11,6 +11,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cardsieve.functions.times import wall_hour
 from cardsieve.operators.history import AccountSize
 from cardsieve.operators.signals import gap_seconds, score, with_home_mismatch
 from cardsieve.operators.skew import look_up
@@ -46,7 +47,7 @@ def behaviour_features() -> dict[str, Feature]:
     return {
         "spend_ratio": _graded(2 * F.log2(F.try_divide("cents", "median_cents")), -6, 7),
         "amount_size": _graded(F.log2(F.col("cents") / 100), 1, 10),
-        "hour_of_day": _graded(F.hour("transaction_ts"), 0, 23),
+        "hour_of_day": _graded(wall_hour(F.col("second")), 0, 23),
         "channel": _one_of("channel_type", DOMAINS["channel"]),
         "burst_length": _graded(F.col("window_count"), 1, 5),
         "pause": _graded(F.log(3.0, 1 + gap_seconds() / 60), 0, 7),

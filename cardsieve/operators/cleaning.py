@@ -25,7 +25,7 @@ from cardsieve.operators.conform import conform, with_parsed_time
 from cardsieve.operators.dedupe import first_deliveries
 from cardsieve.operators.impute import ENTRY_ERROR_FACTOR, Baselines, amount_repair, baselines, usual_countries
 from cardsieve.operators.reconcile import settled_attributes
-from cardsieve.operators.skew import look_up
+from cardsieve.operators.skew import look_up, spread
 from cardsieve.schemas import FLAT, MONEY, UNKNOWN
 from cardsieve.session import concurrently
 from cardsieve.sources.scratch import stage
@@ -48,7 +48,7 @@ class Statistics:
         """Gather what fills gaps, which counts repeats, and the majorities, which count only the ``kept`` rows."""
 
         def with_majorities(table: DataFrame, key: str) -> DataFrame:
-            return stage(table.join(settled_attributes(kept, key), key, "left"), "statistics")
+            return stage(table.join(settled_attributes(conform(kept), key), key, "left"), "statistics")
 
         merchants, customers = concurrently(
             raw.sparkSession,
@@ -83,24 +83,20 @@ class Statistics:
         return F.col(self.prefix + name)
 
 
-def kept_rows(raw: DataFrame) -> DataFrame:
-    """The first delivery of each transaction, conformed and with its time parsed."""
-    return with_parsed_time(conform(first_deliveries(raw))).drop("row_id", "transaction_datetime")
-
-
 class Cleaning:
     """One cleaning of a raw table. Creating it does the heavy passes; its methods share them."""
 
     def __init__(self, raw: DataFrame, approximate_medians: bool = False):
         self.raw = raw
         self.kept, spending = concurrently(
-            raw.sparkSession, lambda: kept_rows(raw), lambda: baselines(raw, approximate_medians)
+            raw.sparkSession, lambda: first_deliveries(raw), lambda: baselines(raw, approximate_medians)
         )
         self.statistics = Statistics.learn(raw, self.kept, spending)
 
     def flat_table(self, factor: float = ENTRY_ERROR_FACTOR) -> DataFrame:
         """One cleaned row per transaction."""
-        return self.statistics.attach(self.kept).withColumns(self.statistics.repairs(factor)).select(*FLAT.names)
+        rows = with_parsed_time(conform(spread(self.kept, "row_id", like=self.raw)))
+        return self.statistics.attach(rows).withColumns(self.statistics.repairs(factor)).select(*FLAT.names)
 
     def audit(self) -> DataFrame:
         """Rows in and out, values repaired and values still missing, as ``metric`` and ``row_count``."""
@@ -159,7 +155,7 @@ def restatements(raw: DataFrame, is_new: Column) -> DataFrame:
     """
     earlier_raw = raw.where(~is_new)
     kept, old_spending, new_spending = concurrently(
-        raw.sparkSession, lambda: kept_rows(raw), lambda: baselines(earlier_raw), lambda: baselines(raw)
+        raw.sparkSession, lambda: first_deliveries(raw), lambda: baselines(earlier_raw), lambda: baselines(raw)
     )
     earlier = kept.where(~is_new)
     old, new = concurrently(
@@ -175,5 +171,5 @@ def restatements(raw: DataFrame, is_new: Column) -> DataFrame:
         )
         for name in before
     ]
-    rows = new.attach(old.attach(earlier))
+    rows = new.attach(old.attach(conform(earlier)))
     return rows.select("transaction_id", as_rows(changes)).dropna(subset=["column_name"])

@@ -5,7 +5,7 @@ measures small enough to broadcast, the wide rows are filtered where they lie. O
 shuffled by id once.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardsieve.operators.skew import first_per_key, fits_broadcast, sort_prefix
@@ -15,18 +15,23 @@ DELIVERY_COLUMNS = ("row_id", "dt")
 
 
 def _repeated_ids(raw: DataFrame) -> DataFrame:
-    """Each ``transaction_id`` that came more than once, with its ``first_row_id``."""
-    ids = raw.groupBy("transaction_id").agg(F.min("row_id").alias("first_row_id"), F.count("*").alias("copies"))
+    """Each id that came more than once, as ``repeated_id``, with its ``first_row_id``."""
+    ids = raw.groupBy(F.col("transaction_id").alias("repeated_id")).agg(
+        F.min("row_id").alias("first_row_id"), F.count("*").alias("copies")
+    )
     return stage(ids.where(F.col("copies") > 1).drop("copies"), "repeated-ids")
 
 
+def _is_repeated() -> Column:
+    return F.col("transaction_id").eqNullSafe(F.col("repeated_id"))
+
+
 def first_deliveries(raw: DataFrame) -> DataFrame:
     """The row with the smallest ``row_id`` of each transaction. Reading the result again costs no shuffle."""
     repeated = _repeated_ids(raw)
     if not fits_broadcast(repeated):
         return stage(first_per_key(raw, ["transaction_id"], ["row_id"]), "first-deliveries")
-    marked = raw.join(F.broadcast(repeated), "transaction_id", "left")
-    return marked.where(F.isnull("first_row_id") | (F.col("row_id") == F.col("first_row_id"))).select(*raw.columns)
+    return raw.join(F.broadcast(repeated), _is_repeated() & (F.col("row_id") > F.col("first_row_id")), "left_anti")
 
 
 def first_deliveries_with_copies(raw: DataFrame) -> DataFrame:
@@ -34,8 +39,8 @@ def first_deliveries_with_copies(raw: DataFrame) -> DataFrame:
     repeated = _repeated_ids(raw)
     if not fits_broadcast(repeated):
         return _compare_copies(raw)
-    singles = raw.join(F.broadcast(repeated), "transaction_id", "left_anti")
-    copies = raw.join(F.broadcast(repeated), "transaction_id", "left_semi").select(*raw.columns)
+    singles = raw.join(F.broadcast(repeated), _is_repeated(), "left_anti")
+    copies = raw.join(F.broadcast(repeated), _is_repeated(), "left_semi")
     return _compare_copies(copies).unionByName(singles.withColumns({"copies": F.lit(1), "copies_differ": F.lit(False)}))
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from cardsieve.functions.measures import as_rows, percent, record
 from cardsieve.functions.money import money_total
 from cardsieve.functions.text import or_unknown
-from cardsieve.functions.times import day_name, fact_time, is_weekend
+from cardsieve.functions.times import SECONDS_PER_HOUR, day_name, fact_seconds, from_wall_seconds, is_weekend
 from cardsieve.operators.skew import look_up
 
 # The upper limits of the amount bands. A band includes its lower limit and excludes its upper.
@@ -76,7 +76,8 @@ def by_time(outcomes: DataFrame) -> DataFrame:
         "day_of_week": day_name(moment),
         "weekend": F.when(is_weekend(moment), "weekend").when(moment.isNotNull(), "weekday"),
     }
-    cells = _tally(outcomes.withColumn("moment", fact_time()).withColumns(buckets), *buckets)
+    hours = _tally(outcomes, F.floor(fact_seconds() / SECONDS_PER_HOUR).alias("hours"))
+    cells = hours.withColumn("moment", from_wall_seconds(F.col("hours") * SECONDS_PER_HOUR)).withColumns(buckets)
     breakdowns = cells.select("*", as_rows([record(breakdown=name, bucket=or_unknown(name)) for name in buckets]))
     return breakdowns.groupBy("breakdown", "bucket").agg(*_combined()).drop("amount_total", "fraud_amount")
 

@@ -20,9 +20,9 @@ from pyspark.sql import functions as F
 
 from cardsieve.functions.measures import is_true, total
 from cardsieve.functions.money import to_cents
-from cardsieve.functions.times import SECONDS_PER_HOUR, fact_time, from_date_id, wall_seconds
+from cardsieve.functions.times import SECONDS_PER_HOUR, fact_day, fact_seconds
 from cardsieve.operators.medians import banded_medians, earlier_day_medians
-from cardsieve.operators.skew import first_per_key, hot_keys, look_up, sort_prefix, split_by_keys
+from cardsieve.operators.skew import first_per_key, hot_keys, in_slices, look_up, sort_prefix, split_by_keys
 from cardsieve.operators.votes import winner
 from cardsieve.sources.scratch import stage
 
@@ -40,13 +40,7 @@ class Measure(Protocol):
 
 def timeline(fact: DataFrame) -> DataFrame:
     """Fact rows with the numbers that measures work on: ``second``, ``day`` and ``cents``."""
-    return fact.withColumn("transaction_ts", fact_time()).withColumns(
-        {
-            "second": wall_seconds(F.col("transaction_ts")),
-            "day": F.unix_date(from_date_id(F.col("date_id"))),
-            "cents": to_cents(F.col("amount")),
-        }
-    )
+    return fact.withColumns({"second": fact_seconds(), "day": fact_day(), "cents": to_cents(F.col("amount"))})
 
 
 def with_history(rows: DataFrame, *measures: Measure, hot: list[str] | None = None) -> DataFrame:
@@ -72,15 +66,6 @@ def _by_splitting(rows: DataFrame, measures: tuple[Measure, ...]) -> DataFrame:
     return measured
 
 
-def _in_slices(rows: DataFrame) -> DataFrame:
-    """Number runs of about equally many rows in time order as ``slice``, even if all share one time.
-
-    Range partitioning samples its bounds, so the numbers are written down before anything uses them.
-    """
-    ranged = rows.repartitionByRange(F.col(CUSTOMER), *_time_order())
-    return stage(ranged.withColumn("slice", F.spark_partition_id()), "slices")
-
-
 def _with_account_values(rows: DataFrame, accounts: DataFrame) -> DataFrame:
     """Join one row per large account. There are ``MAX_HOT_KEYS`` of those at most, so they are broadcast."""
     return rows.join(F.broadcast(accounts), CUSTOMER, "left")
@@ -141,15 +126,12 @@ class Previous:
         return {"previous": _if_known(F.struct(*(F.lag(name).over(in_order).alias(name) for name in self.columns)))}
 
     def split(self, rows: DataFrame, onto: DataFrame) -> DataFrame:
-        # The first row of a slice takes over the last row of the customer's slice before it.
-        sliced, carried = _in_slices(onto), F.struct(*self.columns)
-        position = F.struct(F.isnull("second"), "second", "transaction_id")
-        ends = sliced.groupBy("slice", CUSTOMER).agg(F.max_by(carried, position).alias("end"))
-        handed_over = F.lag("end").over(Window.partitionBy(CUSTOMER).orderBy("slice"))
-        handovers = ends.select(CUSTOMER, "slice", handed_over.alias("handed_over"))
-        within = F.lag(carried).over(Window.partitionBy(CUSTOMER, "slice").orderBy(*_time_order()))
-        joined = sliced.withColumn("previous", within).join(handovers, [CUSTOMER, "slice"], "left")
-        return joined.withColumn("previous", F.coalesce("previous", "handed_over")).drop("slice", "handed_over")
+        carried = F.struct(*self.columns)
+        position = F.struct(CUSTOMER, F.isnull("second"), "second", "transaction_id", carried.alias("carried"))
+        sliced, before_slice = in_slices(onto, position, stored=rows)
+        within = F.lag(carried).over(Window.partitionBy("slice", CUSTOMER).orderBy(*_time_order()))
+        across = F.when(before_slice[CUSTOMER] == F.col(CUSTOMER), before_slice["carried"])
+        return sliced.withColumn("previous", within).withColumn("previous", F.coalesce("previous", across)).drop("slice")
 
 
 @dataclass(frozen=True)

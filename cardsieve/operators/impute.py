@@ -80,7 +80,7 @@ def amount_repair(fill_cents: Column, median_cents: Column, factor: float = ENTR
     size = F.abs(filled)
     too_high = is_true(size > factor * median_cents)
     return {
-        "amount": from_cents(F.when(too_high, F.round(size / ENTRY_ERROR_SCALE)).otherwise(size)),
+        "amount": from_cents(F.when(too_high, F.round(size / ENTRY_ERROR_SCALE).cast("long")).otherwise(size)),
         "was_filled": F.col("amount").isNull() & fill_cents.isNotNull(),
         "was_negative": is_true(filled < 0),
         "was_scaled": too_high,

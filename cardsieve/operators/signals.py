@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardsieve.functions.measures import flag, row_sum
-from cardsieve.functions.times import SECONDS_PER_HOUR
+from cardsieve.functions.times import SECONDS_PER_HOUR, from_wall_seconds, wall_hour
 from cardsieve.operators.history import (
     FirstAtMerchant,
     Measure,
@@ -22,9 +22,8 @@ from cardsieve.operators.history import (
 from cardsieve.operators.skew import hot_keys, look_up
 
 SIGNALS = ("geo_mismatch", "amount_anomaly", "odd_hour", "velocity", "new_merchant_high_value", "cnp")
-# The signals that need no other transaction, and those that do.
+# The signals that need no other transaction.
 ROW_SIGNALS = ("odd_hour", "cnp")
-HISTORY_SIGNALS = tuple(name for name in SIGNALS if name not in ROW_SIGNALS)
 
 # A transaction goes to manual review when at least this many signals fire together.
 REVIEW_THRESHOLD = 2
@@ -57,7 +56,7 @@ class SignalRules:
 
     def odd_hour(self) -> Column:
         """The transaction took place between midnight and the end of the night."""
-        return flag(F.hour("transaction_ts") < self.night_end_hour)
+        return flag(wall_hour(F.col("second")) < self.night_end_hour)
 
     def velocity(self) -> Column:
         """The transaction is part of a burst."""
@@ -99,14 +98,16 @@ def score(
     rules: SignalRules = DEFAULT_RULES,
     also: tuple[Measure, ...] = (),
 ) -> DataFrame:
-    """Every fact row with its history measures, the six signals and ``risk_score``.
+    """Every fact row with its ``transaction_ts``, its history measures, the six signals and ``risk_score``.
 
     Measures in ``also`` share the same shuffle. Columns that a caller doesn't use are pruned before it.
     """
     rows = look_up(look_up(timeline(fact), locations, "location_id"), channels, "channel_id")
     measures = (Previous(), rules.trailing_count(), MedianSpend(), FirstAtMerchant(), *also)
-    measured = with_history(rows.withColumns(rules.columns(ROW_SIGNALS)), *measures, hot=hot_keys(fact, "customer_id"))
-    return measured.withColumns(rules.columns(HISTORY_SIGNALS)).withColumn("risk_score", row_sum(SIGNALS))
+    # The channel's signal is settled first, so that a flag is shuffled instead of the channel's name.
+    measured = with_history(rows.withColumn("cnp", rules.cnp()), *measures, hot=hot_keys(fact, "customer_id"))
+    signalled = measured.withColumns(rules.columns(tuple(name for name in SIGNALS if name != "cnp")))
+    return signalled.withColumns({"risk_score": row_sum(SIGNALS), "transaction_ts": from_wall_seconds(F.col("second"))})
 
 
 def away_from_usual() -> Column:

@@ -2,13 +2,22 @@
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
-from cardsieve.functions.measures import total
+from cardsieve.functions.measures import flag, total
 
-# A key with more rows than this is split between tasks.
+# A key with up to this many rows is never split between tasks, and one with many times as many always is.
+# Between the two, it is split if it would take up much of one core's share of the work.
 HOT_KEY_ROWS_SETTING = "spark.cardsieve.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 25_000
+ALWAYS_HOT_FACTOR = 20
+HOT_SHARE_OF_A_CORE = 0.25
 MAX_HOT_KEYS = 20_000
+# Key sizes are estimated from this many rows of the smallest hot key, which is good to about a tenth.
+PROBES_PER_HOT_KEY = 100
+
+SLICES_PER_CORE = 16
+MAX_SLICES = 16_384
 
 # The largest table that is broadcast after being measured.
 BROADCAST_BYTES_SETTING = "spark.cardsieve.broadcastBytes"
@@ -23,18 +32,54 @@ def fits_broadcast(table: DataFrame) -> bool:
     return table.agg(total(row_bytes)).first()[0] <= limit
 
 
+def spread(rows: DataFrame, key: str, like: DataFrame | None = None) -> DataFrame:
+    """Share out stored rows that have too few splits to keep the cores busy. A larger table is not moved.
+
+    If the rows have passed a join, ``like`` is the stored table that they came from.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    splits = (rows if like is None else like).rdd.getNumPartitions()
+    return rows.repartition(cores, key) if 2 * splits < cores else rows
+
+
 def hot_keys(rows: DataFrame, key: str) -> list[str]:
     """The non-null values of ``key`` with too many rows to hand to one task as a group.
 
-    This runs one pre-aggregated pass over the key column. Callers treat hot and ordinary keys by
-    different plans that give the same exact result, so the list only steers the work. It holds the
-    ``MAX_HOT_KEYS`` largest at most; a key left off for that reason has less than one in
-    ``MAX_HOT_KEYS`` of the rows.
+    Callers treat hot and ordinary keys by different plans that give the same exact result over all
+    rows. The list only steers the work, so estimated sizes will do, and they spare a shuffle of the
+    whole column. It holds the ``MAX_HOT_KEYS`` largest at most; a key left off for that reason has
+    less than one in ``MAX_HOT_KEYS`` of the rows.
+    """
+    spark = rows.sparkSession
+    smallest = int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
+    fraction = PROBES_PER_HOT_KEY / max(smallest, PROBES_PER_HOT_KEY)
+    sizes = rows.select(key).sample(fraction, seed=0).rollup(key).agg((F.count("*") / fraction).alias("size"))
+    largest = sizes.where(F.col("size") > smallest).orderBy(F.desc("size")).take(MAX_HOT_KEYS)
+    rows_per_core = max((size for _, size in largest), default=0) / spark.sparkContext.defaultParallelism
+    limit = min(HOT_SHARE_OF_A_CORE * rows_per_core, ALWAYS_HOT_FACTOR * smallest)
+    return [value for value, size in largest if value is not None and size > limit]
+
+
+def in_slices(rows: DataFrame, order: Column, stored: DataFrame) -> tuple[DataFrame, Column]:
+    """Cut rows into many short runs along a total ``order``, however its leading fields are distributed.
+
+    The cuts are made after a bounded number of rows that are picked from ``stored``, a copy of the
+    same rows that is cheap to read. Returns the rows with their run's number as ``slice``, and an
+    expression for the ``order`` of the row that directly precedes the run, which is the cut itself.
     """
-    limit = int(rows.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
-    sizes = rows.where(F.col(key).isNotNull()).groupBy(key).count()
-    largest = sizes.where(F.col("count") > limit).orderBy(F.desc("count"), key).limit(MAX_HOT_KEYS)
-    return [row[key] for row in largest.collect()]
+    wanted = min(SLICES_PER_CORE * rows.sparkSession.sparkContext.defaultParallelism, MAX_SLICES)
+    picked = stored.select(order.alias("cut")).sample(min(wanted / max(stored.count(), 1), 0.5), seed=0)
+    cuts = [text for (text,) in picked.orderBy("cut").select(F.to_json("cut")).take(2 * wanted)]
+
+    def cut_at(position: Column, among: list[str]) -> Column:
+        return F.get(F.from_json(F.lit(f"[{','.join(among)}]"), ArrayType(picked.schema["cut"].dataType)), position)
+
+    # A binary search: each comparison with the middle one of the remaining cuts gives one bit of the number.
+    sliced, number = rows.withColumns({"_order": order, "slice": F.lit(0)}), F.col("slice")
+    for bit in reversed(range(len(cuts).bit_length())):
+        middle = cut_at(number, among=cuts[2**bit - 1 :: 2 ** (bit + 1)])
+        sliced = sliced.withColumn("slice", 2 * number + flag(middle < F.col("_order")))
+    return sliced.drop("_order"), cut_at(number - 1, among=cuts)
 
 
 def split_by_keys(rows: DataFrame, key: str, hot: list[str]) -> tuple[DataFrame, DataFrame]:

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cardsieve.functions.times import day_name, fact_time, is_weekend, time_of_day, to_date_id
+from cardsieve.functions.times import day_name, fact_seconds, from_wall_seconds, is_weekend, time_of_day, to_date_id
 from cardsieve.operators.skew import look_up
 from cardsieve.operators.votes import commonest
 from cardsieve.schemas import CUSTOMER, DIMENSIONS, FACT, FACT_TABLE, UNKNOWN, primary_key
@@ -133,7 +133,7 @@ def fact_table(flat: DataFrame, locations: DataFrame, channels: DataFrame) -> Da
 
 def transaction_details(star: dict[str, DataFrame]) -> DataFrame:
     """Every fact row with its time and the attributes of all five dimensions."""
-    rows = star[FACT_TABLE].withColumn("transaction_ts", fact_time())
+    rows = star[FACT_TABLE].withColumn("transaction_ts", from_wall_seconds(fact_seconds()))
     tables = star | {
         "wh_merchant": star["wh_merchant"].withColumnRenamed("country", "merchant_country"),
         "wh_date": star["wh_date"].drop("full_date"),

@@ -12,7 +12,6 @@ from cardsieve.operators.star import coded_dimensions, described_dimensions, fac
 from cardsieve.schemas import FACT_TABLE, RAW, cast_to, primary_key
 from cardsieve.session import concurrently, row_counts
 from cardsieve.sources.releases import Draft, Output
-from cardsieve.sources.warehouse import write_star_table, write_star_tables
 
 log = logging.getLogger(__name__)
 
@@ -49,12 +48,14 @@ def write_star(
     """Add the six star tables and their row counts to a release. Keys in ``existing`` dimensions are kept."""
 
     def keys_then_fact() -> dict[str, DataFrame]:
-        keys = write_star_tables(draft, coded_dimensions(flat, existing or {}), file_format)
+        keys = draft.write_all(coded_dimensions(flat, existing or {}), file_format)
         fact = fact_table(flat, keys["wh_location"], keys["wh_channel"])
-        return keys | {FACT_TABLE: write_star_table(draft, FACT_TABLE, fact, file_format)}
+        if file_format == "parquet":
+            return keys | {FACT_TABLE: draft.write_by_day(FACT_TABLE, fact, "date_id")}
+        return keys | {FACT_TABLE: draft.write(FACT_TABLE, fact, file_format)}
 
     keyed, described = concurrently(
-        draft.spark, keys_then_fact, lambda: write_star_tables(draft, described_dimensions(flat), file_format)
+        draft.spark, keys_then_fact, lambda: draft.write_all(described_dimensions(flat), file_format)
     )
     star = described | keyed
     draft.notes["row_counts"] = row_counts(star)

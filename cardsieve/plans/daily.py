@@ -18,7 +18,7 @@ from cardsieve.schemas import DIMENSIONS, FACT_TABLE
 from cardsieve.session import concurrently
 from cardsieve.sources.raw_zone import extract_day
 from cardsieve.sources.releases import Draft, Output
-from cardsieve.sources.warehouse import Warehouse, write_star_tables
+from cardsieve.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -73,7 +73,7 @@ class DailyRun:
         with self.warehouse.publishing(run_date=str(self.run_date)) as loading:
             concurrently(
                 draft.spark,
-                lambda: write_star_tables(loading, dimensions),
+                lambda: self.warehouse.store(loading, dimensions),
                 lambda: self.warehouse.merge(loading, fact, full_copy=True),
             )
         draft.notes["fact_rows"] = self.warehouse.fact().count()

@@ -13,7 +13,6 @@ from cardsieve.operators.quality import fact_checks
 from cardsieve.operators.signals import SIGNALS, score
 from cardsieve.schemas import FACT, FACT_TABLE, TEXT, struct_of
 from cardsieve.session import row_counts, small_table
-from cardsieve.sources.catalog import register_release
 from cardsieve.sources.releases import Output
 from cardsieve.sources.scratch import stage
 
@@ -66,7 +65,7 @@ def refresh_dashboard(
         stored = draft.write_all({name: rows for name, (_, rows) in tables.items()})
         counts = draft.notes["row_counts"] = row_counts(stored)
     if database:
-        register_release(output, database, {name: rows.schema for name, rows in stored.items()})
+        output.register(database, stored)
     contents = (
         {"table_name": name, "question": question, "row_count": counts[name]} for name, (question, _) in tables.items()
     )

@@ -9,9 +9,9 @@ from cardsieve.errors import QualityError
 from cardsieve.operators.integrity import orphan_keys, stacked, table_measures
 from cardsieve.schemas import DIMENSIONS, FACT_TABLE, STAR_TABLES
 from cardsieve.session import concurrently, small_table
-from cardsieve.sources.catalog import register_release
-from cardsieve.sources.releases import CSV_OPTIONS, Output
-from cardsieve.sources.warehouse import Warehouse, write_star_table, write_star_tables
+from cardsieve.sources.layout import CSV_OPTIONS
+from cardsieve.sources.releases import Output
+from cardsieve.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -19,7 +19,7 @@ log = logging.getLogger(__name__)
 def export_extracts(star: Mapping[str, DataFrame], extracts: Output) -> None:
     """Publish the star tables as CSV with headers."""
     with extracts.publishing() as draft:
-        write_star_tables(draft, star, "csv")
+        draft.write_all(star, "csv")
 
 
 def extract_paths(extracts: Output) -> dict[str, str]:
@@ -44,8 +44,8 @@ def load_full(extracts: Output, warehouse: Warehouse, database: str | None = Non
     """
     spark, paths = warehouse.spark, extract_paths(extracts)
     with warehouse.publishing(source=extracts.path) as draft:
-        stored = write_star_tables(draft, {name: read_extract(spark, paths[name]) for name in DIMENSIONS})
-        stored[FACT_TABLE] = write_star_table(draft, FACT_TABLE, read_extract(spark, paths[FACT_TABLE]))
+        stored = warehouse.store(draft, {name: read_extract(spark, paths[name]) for name in DIMENSIONS})
+        stored |= warehouse.store(draft, {FACT_TABLE: read_extract(spark, paths[FACT_TABLE])})
 
         measures = stacked(table_measures(name, rows) for name, rows in stored.items())
         references = orphan_keys({FACT_TABLE: stored[FACT_TABLE]}, stored)
@@ -60,5 +60,5 @@ def load_full(extracts: Output, warehouse: Warehouse, database: str | None = Non
     if draft.notes["orphan_rows"]:
         log.warning("Fact rows whose key has no dimension row: %s", draft.notes["orphan_rows"])
     if database:
-        register_release(warehouse, database, STAR_TABLES)
+        warehouse.register(database, STAR_TABLES)
     return small_table(spark, (table.asDict() for table in totals), measures.schema)

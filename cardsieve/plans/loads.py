@@ -43,11 +43,14 @@ def newest_versions(warehouse: Warehouse, staged: DataFrame) -> DataFrame:
     batches' dates onward can be later, and Parquet statistics skip all others.
     """
     earliest = staged.select(F.min("load_date")).scalar()
-    stored = warehouse.fact_versions().where(F.col("load_date") >= earliest)
     origin = F.struct("load_date", "stage_id")
-    rivals = stored.select(F.col("transaction_id").alias("stored_id"), origin.alias("stored_origin"))
     superseded = (F.col("transaction_id") == F.col("stored_id")) & (origin < F.col("stored_origin"))
-    return latest_staged(staged).join(rivals, superseded, "left_anti")
+    newest = latest_staged(staged)
+    for layer in warehouse.fact_layers():
+        recent = layer.where(F.col("load_date") >= earliest)
+        rivals = recent.select(F.col("transaction_id").alias("stored_id"), origin.alias("stored_origin"))
+        newest = newest.join(rivals, superseded, "left_anti")
+    return newest
 
 
 def upsert_batches(warehouse: Warehouse, staged: DataFrame) -> DataFrame:
@@ -70,12 +73,13 @@ def load_log(warehouse: Warehouse) -> DataFrame:
     return small_table(warehouse.spark, _logged_batches(warehouse), LOAD_LOG)
 
 
-def _first_arrivals(warehouse: Warehouse, batches: DataFrame) -> dict[date | None, int]:
-    """How many transactions each batch is the first to bring; under None, how many are stored already."""
-    stored = warehouse.fact_versions().select("transaction_id", F.lit(None).cast("date").alias("load_date"))
-    arrivals = stored.unionByName(batches.select("transaction_id", "load_date")).groupBy("transaction_id")
-    first = F.when(F.bool_and(F.isnotnull("load_date")), F.min("load_date"))
-    return dict(arrivals.agg(first.alias("first")).groupBy("first").count().collect())
+def _first_arrivals(warehouse: Warehouse, batches: DataFrame) -> dict[date, int]:
+    """How many transactions each batch is the first to bring."""
+    unseen = batches.select("transaction_id", "load_date")
+    for layer in warehouse.fact_layers():
+        unseen = unseen.join(layer, "transaction_id", "left_anti")
+    firsts = unseen.groupBy("transaction_id").agg(F.min("load_date").alias("load_date"))
+    return dict(firsts.groupBy("load_date").count().collect())
 
 
 def catch_up(
@@ -91,20 +95,20 @@ def catch_up(
     doesn't hold back later ones. ``before_publish`` is called for each batch when it is written but
     not yet visible; it stops the run by raising.
 
-    The stored fact's keys are read once for the whole run, not once per batch.
+    The batches are matched against the stored fact once for the whole run, not one by one.
     """
     finished = [entry["load_date"] for entry in _logged_batches(warehouse)]
     waiting = ~F.col("load_date").isin(finished)
     distinct = first_per_key(staged.where(waiting), ["load_date", "transaction_id"], [F.desc("stage_id")])
-    checks, batches = concurrently(
+    checks, batches, rows_after = concurrently(
         warehouse.spark,
         lambda: sorted(batch_checks(staged).where(waiting).collect()),
         lambda: stage(distinct, "batches", partition_by="load_date"),
+        lambda: warehouse.fact().count() if warehouse.fact_layers() else 0,
     )
     accepted = [batch.load_date for batch in checks if not (gated and batch.failed_checks)]
     arrivals = _first_arrivals(warehouse, batches.where(F.col("load_date").isin(accepted)))
 
-    rows_after = arrivals.get(None, 0)
     for batch in checks:
         loaded, inserted = batch.load_date in accepted, arrivals.get(batch.load_date, 0)
         replaced = batch.staged_rows - batch.repeated_ids - inserted if loaded else 0
@@ -116,7 +120,7 @@ def catch_up(
                 warehouse.merge(draft, batches.where(of_batch))
             else:
                 refused = staged.where(of_batch).withColumn("failed_checks", F.lit(batch.failed_checks))
-                draft.write(REFUSED_TABLE, refused)
+                draft.append(REFUSED_TABLE, refused)
             if before_publish:
                 before_publish(batch.load_date)
         log.info("Batch %s: %s", batch.load_date, effect)

@@ -23,7 +23,7 @@ def stream_dedupe_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pass each transaction on once as exports arrive, dropping copies however late they come."""
     output = scratch_output(spark, "deduplicated")
     replay(raw_rows(spark, data_dir), "dt", lambda inbox: deliveries.pass_first_deliveries(inbox, output))
-    return output.read_appended(deliveries.FIRST_DELIVERIES_TABLE).select(
+    return output.read(deliveries.FIRST_DELIVERIES_TABLE).select(
         "transaction_id", "row_id", "dt", "customer_id", "merchant_id", "transaction_datetime", "amount"
     )
 
@@ -48,18 +48,18 @@ def stream_baseline_signals(spark: SparkSession, data_dir: str) -> DataFrame:
     baselines = facts.Baselines.from_history(fact_rows(spark, data_dir), read_table(spark, data_dir, "wh_channel"))
     output = scratch_output(spark, "provisional")
     replay(staged_rows(spark, data_dir), "load_date", lambda inbox: facts.score_arrivals(inbox, output, baselines))
-    return output.read_appended(facts.PROVISIONAL_TABLE)
+    return output.read(facts.PROVISIONAL_TABLE)
 
 
 def stream_velocity_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raise burst alerts from the raw feed as it arrives, despite repeated and late rows."""
     output = scratch_output(spark, "bursts")
     replay(raw_rows(spark, data_dir), "dt", lambda inbox: alerts.raise_velocity_alerts(inbox, output))
-    return output.read_appended(alerts.ALERTS_TABLE).select("transaction_id", "customer_id", "transaction_ts")
+    return output.read(alerts.ALERTS_TABLE).select("transaction_id", "customer_id", "transaction_ts")
 
 
 def stream_geo_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raise implausible-travel alerts on arriving fact rows, remembering each customer's last country."""
     output, locations = scratch_output(spark, "travel"), read_table(spark, data_dir, "wh_location")
     replay(fact_rows(spark, data_dir), "date_id", lambda inbox: alerts.raise_geo_alerts(inbox, output, locations))
-    return output.read_appended(alerts.ALERTS_TABLE)
+    return output.read(alerts.ALERTS_TABLE)

@@ -17,6 +17,8 @@ TUNING = {
     "spark.ui.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Hash joins where every partition measures small, since ids with a common prefix are slow to sort.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Per-customer medians have many small groups; the default falls back to sorting after 128.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "65536",
     "spark.sql.codegen.cache.maxEntries": "2000",

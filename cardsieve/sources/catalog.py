@@ -1,33 +1,52 @@
-"""Catalog names for stored tables, so that SQL and reporting tools can find them."""
+"""Catalog entries for stored tables, through which SQL and reporting tools find them."""
 
-from pyspark.sql import SparkSession
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from cardsieve.errors import CardsieveError
-from cardsieve.sources.releases import Output
+from cardsieve.sources.files import Folder
+
+
+@dataclass(frozen=True)
+class Buckets:
+    """A table's division by the hash of its ``keys``. Joins on them leave its rows where they are."""
+
+    keys: list[str]
+    count: int
+
+    @classmethod
+    def by(cls, spark: SparkSession, *keys: str) -> "Buckets":
+        """As many buckets as the session has shuffle partitions, which is how a cluster is sized for its data."""
+        return cls(list(keys), int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+    def arrange(self, rows: DataFrame) -> DataFrame:
+        """Give each bucket's rows to one task."""
+        return rows.repartition(self.count, *self.keys)
 
 
 def register_parquet(
-    spark: SparkSession, name: str, path: str, schema: StructType, partition_by: str | None = None
+    spark: SparkSession,
+    name: str,
+    path: str,
+    schema: StructType,
+    partition_by: str | None = None,
+    buckets: Buckets | None = None,
 ) -> None:
     """Drop the catalog's entry ``name`` and create it anew, with declared types, over existing files.
 
     Only an external table is ever dropped, which leaves its files alone.
     """
-    if spark.catalog.tableExists(name) and spark.catalog.getTable(name).tableType != "EXTERNAL":
-        raise CardsieveError(f"{name} exists and is not an external table")
-    spark.sql("DROP TABLE IF EXISTS IDENTIFIER(:name)", {"name": name})
+    if spark.catalog.tableExists(name):
+        if spark.catalog.getTable(name).tableType != "EXTERNAL":
+            raise CardsieveError(f"{name} exists and is not an external table")
+        spark.sql("DROP TABLE IDENTIFIER(:name)", {"name": name})
     partitioning = f"PARTITIONED BY ({partition_by})" if partition_by else ""
+    bucketing = f"CLUSTERED BY ({', '.join(buckets.keys)}) INTO {buckets.count} BUCKETS" if buckets else ""
     spark.sql(
-        f"CREATE TABLE IDENTIFIER(:name) ({schema.toDDL()}) USING parquet {partitioning} LOCATION :path",
-        {"name": name, "path": path},
+        f"CREATE TABLE IDENTIFIER(:name) ({schema.toDDL()}) USING parquet {partitioning} {bucketing} LOCATION :path",
+        {"name": name, "path": Folder(spark, path).uri()},
     )
     if partition_by:
         spark.catalog.recoverPartitions(name)
-
-
-def register_release(output: Output, database: str, schemas: dict[str, StructType]) -> None:
-    """Point ``<database>.<table>`` at the newest published copy of each table."""
-    for table, schema in schemas.items():
-        partition_by = output.latest(table).tables[table]["partition_by"]
-        register_parquet(output.spark, f"{database}.{table}", output.location(table), schema, partition_by)

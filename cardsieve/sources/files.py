@@ -12,6 +12,10 @@ class Folder:
         self._root = self._hadoop_path(self.path)
         self._file_system = self._root.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def uri(self) -> str:
+        """The full address. The catalog would take a relative path to start from its own folder."""
+        return self._file_system.makeQualified(self._root).toString()
+
     def exists(self) -> bool:
         return self._file_system.exists(self._root)
 

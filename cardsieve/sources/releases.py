@@ -3,44 +3,50 @@
 Overwriting Parquet in place empties a table before it refills it, and cannot replace several
 tables together. So a job writes its tables to a new folder, and then creates one small JSON file
 that names them. That file is the release: readers see the newest one, and a job that dies before
-creating it has changed nothing. Earlier releases are left for the store's retention policy.
+creating it has changed nothing. Nothing here deletes a file; ``obsolete_folders`` says what may go.
 
     <output>/_releases/00000002.json
     <output>/00000002-5f0c.../<table>/part-*.parquet
 """
 
 import json
+import re
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
-from dataclasses import asdict, dataclass, field
+from dataclasses import dataclass, field
 from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
 from cardsieve.errors import ConcurrentWriteError, MissingTableError
-from cardsieve.functions.records import CSV_DIALECT
 from cardsieve.session import concurrently
 from cardsieve.sources.files import Folder
+from cardsieve.sources.layout import Layout
 
-CSV_OPTIONS = CSV_DIALECT | {"header": "true", "multiLine": "true", "lineSep": "\n", "enforceSchema": "false"}
-WRITE_OPTIONS = {"parquet": {}, "csv": CSV_OPTIONS}
-# Null is written as a bare empty field and empty text as "". The reader keeps the two apart only when
-# its own word for null is something else, so it is given a Unicode noncharacter.
-READ_OPTIONS = {"parquet": {}, "csv": CSV_OPTIONS | {"nullValue": "\uffff"}}
+_RELEASE_FOLDER = re.compile(r"(?P<number>\d{8})-[0-9a-f]{32}")
 
 
 @dataclass
 class Release:
-    """The tables that one run published, each with its format and schema, and the run's own notes."""
+    """The tables that one run published, which of them add to earlier rows, and the run's own notes."""
 
     number: int
     folder: str
-    tables: dict[str, dict[str, Any]] = field(default_factory=dict)
+    tables: dict[str, Layout] = field(default_factory=dict)
+    appended: list[str] = field(default_factory=list)
     notes: dict[str, Any] = field(default_factory=dict)
 
+    def to_text(self) -> str:
+        tables = {name: layout.to_json() for name, layout in self.tables.items()}
+        return json.dumps(vars(self) | {"tables": tables}, default=str)
+
+    @classmethod
+    def from_text(cls, text: str) -> "Release":
+        saved = json.loads(text)
+        return cls(**saved | {"tables": {name: Layout.from_json(layout) for name, layout in saved["tables"].items()}})
+
 
 class Output:
     """A folder that one job at a time publishes releases to."""
@@ -58,49 +64,63 @@ class Output:
         names = [name for name in self._index.names() if name.endswith(".json")]
         for name in names:
             if name not in self._parsed:
-                self._parsed[name] = Release(**json.loads(self._index.read_text(name)))
+                self._parsed[name] = Release.from_text(self._index.read_text(name))
         return [self._parsed[name] for name in names if table is None or table in self._parsed[name].tables]
 
+    def parts(self, table: str) -> list[Release]:
+        """The releases that a table now consists of: its newest, or all of them if it is appended to."""
+        releases = self.releases(table)
+        return releases if releases and table in releases[-1].appended else releases[-1:]
+
     def latest(self, table: str) -> Release:
         """The newest release that holds the table."""
-        return self._holding(table)[-1]
+        return self._existing_parts(table)[-1]
 
     def location(self, table: str, release: Release | None = None) -> str:
         """The folder of a table's files in a release, by default its newest."""
         return f"{self.path}/{(release or self.latest(table)).folder}/{table}"
 
     def read(self, table: str, *releases: Release) -> DataFrame:
-        """A table as last published, or its rows from the given releases together."""
-        releases = releases or (self.latest(table),)
+        """A table as it now stands, or its rows from the given releases together."""
+        releases = releases or self._existing_parts(table)
         paths = [self.location(table, release) for release in releases]
         opened_paths, rows = self._opened.get(table, (None, None))
         if paths != opened_paths:
-            entry = releases[-1].tables[table]
-            schema = StructType.fromJson(entry["schema"])
-            stored = self.spark.read.load(paths, entry["format"], schema, **READ_OPTIONS[entry["format"]])
-            rows = stored.select(*schema.names) if entry["partition_by"] else stored
+            rows = releases[-1].tables[table].read(self.spark, *paths)
             self._opened[table] = paths, rows
         return rows
 
-    def read_appended(self, table: str) -> DataFrame:
-        """A table that every release adds rows to."""
-        return self.read(table, *self._holding(table))
-
     @contextmanager
     def publishing(self, **notes: Any) -> Iterator["Draft"]:
         """Collect tables in a draft, and publish it if the block ends without an error."""
         number = max((release.number for release in self.releases()), default=0) + 1
         release = Release(number, f"{number:08d}-{uuid.uuid4().hex}", notes=notes)
         yield Draft(self, release)
-        text = json.dumps(asdict(release), default=str)
-        if not self._index.create_text(f"{number:08d}.json", text, f"{release.folder}.draft"):
+        if not self._index.create_text(f"{number:08d}.json", release.to_text(), f"{release.folder}.draft"):
             raise ConcurrentWriteError(f"Release {number} of {self.path} was published by another job")
 
-    def _holding(self, table: str) -> list[Release]:
-        releases = self.releases(table)
-        if not releases:
+    def register(self, database: str, tables: Iterable[str]) -> None:
+        """Point the catalog's ``<database>.<table>`` at the newest published copy of each table."""
+        for table in tables:
+            release = self.latest(table)
+            release.tables[table].register(self.spark, f"{database}.{table}", self.location(table, release))
+
+    def obsolete_folders(self) -> list[str]:
+        """The folders that no new reader will need: replaced tables, and drafts that can never be published."""
+        releases = self.releases()
+        written = {(table, release.folder) for release in releases for table in release.tables}
+        needed = {(table, part.folder) for table in {table for table, _ in written} for part in self.parts(table)}
+        published = {release.number: release.folder for release in releases}
+        drafts = filter(None, map(_RELEASE_FOLDER.fullmatch, Folder(self.spark, self.path).names()))
+        abandoned = [draft[0] for draft in drafts if published.get(int(draft["number"]), draft[0]) != draft[0]]
+        replaced = [f"{folder}/{table}" for table, folder in written - needed]
+        return sorted(f"{self.path}/{name}" for name in replaced + abandoned)
+
+    def _existing_parts(self, table: str) -> list[Release]:
+        parts = self.parts(table)
+        if not parts:
             raise MissingTableError(f"No table {table} has been published to {self.path}")
-        return releases
+        return parts
 
 
 class Draft:
@@ -113,19 +133,18 @@ class Draft:
         self.number = release.number
         self.notes = release.notes
 
-    def write(
-        self, table: str, rows: DataFrame, file_format: str = "parquet", partition_by: str | None = None
-    ) -> DataFrame:
-        """Write a table and return it as stored."""
-        path = self._output.location(table, self._release)
-        rows.write.save(path, file_format, partitionBy=partition_by, **WRITE_OPTIONS[file_format])
-        self._release.tables[table] = {
-            "format": file_format,
-            "partition_by": partition_by,
-            "schema": rows.schema.jsonValue(),
-        }
+    def write(self, table: str, rows: DataFrame, file_format: str = "parquet", **division: Any) -> DataFrame:
+        """Write a table to replace its earlier copy, and return it as stored. ``division`` is as in ``Layout``."""
+        layout = Layout(rows.schema, file_format, **division)
+        layout.write(rows, self._output.location(table, self._release))
+        self._release.tables[table] = layout
         return self._output.read(table, self._release)
 
+    def append(self, table: str, rows: DataFrame) -> DataFrame:
+        """Write rows to add to those that earlier releases gave the table, and return just them as stored."""
+        self._release.appended.append(table)
+        return self.write(table, rows)
+
     def write_by_day(self, table: str, rows: DataFrame, day: str) -> DataFrame:
         """Write Parquet in one folder per day. A small day gets one file; a large one is split between tasks."""
         return self.write(table, rows.hint("rebalance", day), partition_by=day)

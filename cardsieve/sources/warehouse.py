@@ -1,9 +1,11 @@
 """The stored star schema.
 
-A daily batch restates transactions from all over the calendar, so replacing them in place would
-rewrite nearly every partition of the fact each day. A small load therefore writes only its own rows,
-and reading lays them over the last full copy with an anti join. A large load, one load in every
-``MAX_PENDING_LOADS``, and ``compact`` write the result as the next full copy.
+A daily batch restates transactions from all over the calendar, so folders per day would not narrow
+down a load. The fact is bucketed by transaction id instead: a load shuffles only its own rows to
+meet it. Within a bucket rows are sorted by day, so that readers can still skip days.
+
+A small load writes just its own rows, and reading lays them over the last full copy with an anti
+join. A large load, one load in every ``MAX_PENDING_LOADS``, and ``compact`` write the next full copy.
 """
 
 from collections.abc import Mapping
@@ -15,30 +17,16 @@ from pyspark.sql import functions as F
 
 from cardsieve.operators.merges import upsert
 from cardsieve.operators.skew import first_per_key
-from cardsieve.schemas import DIMENSIONS, FACT, FACT_TABLE, LOADED_FACT, STAR_TABLES, cast_to
+from cardsieve.schemas import DIMENSIONS, FACT, FACT_TABLE, LOADED_FACT, STAR_TABLES, cast_to, primary_key
 from cardsieve.session import concurrently
+from cardsieve.sources.catalog import Buckets
 from cardsieve.sources.releases import Draft, Output, Release
 
+FACT_KEY = primary_key(FACT_TABLE)
 CHANGES_TABLE = "wh_fact_changes"
 MAX_PENDING_LOADS = 30
 
 
-def write_star_table(draft: Draft, name: str, rows: DataFrame, file_format: str = "parquet") -> DataFrame:
-    """Write one star table in its declared types. A Parquet fact is divided by day."""
-    rows = cast_to(rows, STAR_TABLES[name])
-    if name == FACT_TABLE and file_format == "parquet":
-        return draft.write_by_day(name, rows, "date_id")
-    return draft.write(name, rows, file_format)
-
-
-def write_star_tables(
-    draft: Draft, tables: Mapping[str, DataFrame], file_format: str = "parquet"
-) -> dict[str, DataFrame]:
-    """Write star tables side by side and return them as stored."""
-    writes = (partial(write_star_table, draft, name, rows, file_format) for name, rows in tables.items())
-    return dict(zip(tables, concurrently(draft.spark, *writes), strict=True))
-
-
 def _as_loaded(rows: DataFrame) -> DataFrame:
     """Fact rows with ``load_date`` and ``stage_id``, null for rows that were never staged."""
     absent = {name: F.lit(None) for name in ("load_date", "stage_id") if name not in rows.columns}
@@ -48,6 +36,14 @@ def _as_loaded(rows: DataFrame) -> DataFrame:
 class Warehouse(Output):
     """The fact and dimension tables in one folder. Every change to them is one release."""
 
+    def parts(self, table: str) -> list[Release]:
+        """As for any output, except that a full copy of the fact takes in the changes before it."""
+        parts = super().parts(table)
+        if table != CHANGES_TABLE or not parts:
+            return parts
+        full_copy = self.latest(FACT_TABLE)
+        return [release for release in parts if release.number > full_copy.number]
+
     def table(self, name: str) -> DataFrame:
         """The current rows of a table."""
         return self.fact() if name == FACT_TABLE else self.read(name)
@@ -60,15 +56,23 @@ class Warehouse(Output):
         """The current fact: one row per transaction."""
         return self._current().select(*FACT.names)
 
-    def fact_versions(self) -> DataFrame:
-        """Every stored fact row with its origin, including some that are replaced. This needs no shuffle."""
-        base, pending = _as_loaded(self.read(FACT_TABLE)), self._pending()
-        return base.unionByName(self.read(CHANGES_TABLE, *pending).drop("release")) if pending else base
+    def fact_layers(self) -> list[DataFrame]:
+        """The last full copy and the rows loaded since, where they exist. Replaced rows are still among them."""
+        return [_as_loaded(self.read(name)) for name in (FACT_TABLE, CHANGES_TABLE) if self.parts(name)]
+
+    def store(self, draft: Draft, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+        """Write whole star tables side by side, in their declared types, and return them as stored."""
+
+        def write(name: str) -> DataFrame:
+            rows = cast_to(tables[name], STAR_TABLES[name])
+            return self._write_full_copy(draft, rows) if name == FACT_TABLE else draft.write(name, rows)
+
+        return dict(zip(tables, concurrently(self.spark, *(partial(write, name) for name in tables)), strict=True))
 
     def replace(self, tables: Mapping[str, DataFrame], **notes: Any) -> "Warehouse":
         """Replace whole tables, whatever they held before."""
         with self.publishing(**notes) as draft:
-            write_star_tables(draft, tables)
+            self.store(draft, tables)
         return self
 
     def merge(self, draft: Draft, rows: DataFrame, full_copy: bool = False) -> None:
@@ -78,27 +82,39 @@ class Warehouse(Output):
         """
         changes = _as_loaded(rows)
         if not self.releases(FACT_TABLE):
-            draft.write_by_day(FACT_TABLE, changes, "date_id")
-        elif full_copy or len(self._pending()) >= MAX_PENDING_LOADS:
-            draft.write_by_day(FACT_TABLE, upsert(self._current(), changes, "transaction_id"), "date_id")
+            self._write_full_copy(draft, changes)
+        elif full_copy or len(self.parts(CHANGES_TABLE)) >= MAX_PENDING_LOADS:
+            self._write_full_copy(draft, self._overlaid(self._current(), changes), lying_in=self._buckets())
         else:
-            draft.write(CHANGES_TABLE, changes.withColumn("release", F.lit(draft.number)))
+            draft.append(CHANGES_TABLE, changes.withColumn("release", F.lit(draft.number)))
 
     def compact(self) -> None:
         """Write the current fact as one plain Parquet table that any tool can read."""
-        if self._pending():
+        if self.parts(CHANGES_TABLE):
             with self.publishing(compacted=True) as draft:
-                draft.write_by_day(FACT_TABLE, self._current(), "date_id")
+                self._write_full_copy(draft, self._current(), lying_in=self._buckets())
+
+    def _write_full_copy(self, draft: Draft, rows: DataFrame, lying_in: Buckets | None = None) -> DataFrame:
+        buckets = Buckets.by(self.spark, FACT_KEY)
+        arranged = rows if lying_in == buckets else buckets.arrange(rows)
+        return draft.write(FACT_TABLE, arranged, buckets=buckets, sort_by="date_id")
+
+    def _buckets(self) -> Buckets | None:
+        """Those of the last full copy. A fact that the modelling job published has none."""
+        return self.latest(FACT_TABLE).tables[FACT_TABLE].buckets
 
-    def _pending(self) -> list[Release]:
-        base = self.latest(FACT_TABLE)
-        return [release for release in self.releases(CHANGES_TABLE) if release.number > base.number]
+    def _overlaid(self, stored: DataFrame, changes: DataFrame) -> DataFrame:
+        buckets = self._buckets()
+        return upsert(stored, buckets.arrange(changes) if buckets else changes, FACT_KEY)
 
     def _current(self) -> DataFrame:
-        base, pending = _as_loaded(self.read(FACT_TABLE)), self._pending()
+        # Changes first: should a full copy appear between the two looks, it then supersedes them.
+        loads, full_copy = self.parts(CHANGES_TABLE), self.latest(FACT_TABLE)
+        base = _as_loaded(self.read(FACT_TABLE, full_copy))
+        pending = [release for release in loads if release.number > full_copy.number]
         if not pending:
             return base
         changes = self.read(CHANGES_TABLE, *pending)
         if len(pending) > 1:
-            changes = first_per_key(changes, ["transaction_id"], [F.desc("release")])
-        return upsert(base, changes.drop("release"), "transaction_id")
+            changes = first_per_key(changes, [FACT_KEY], [F.desc("release")])
+        return self._overlaid(base, changes.drop("release"))

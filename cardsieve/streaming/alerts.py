@@ -14,6 +14,7 @@ from cardsieve.operators.history import Previous, timeline, with_history
 from cardsieve.operators.signals import DEFAULT_RULES, SignalRules, gap_seconds
 from cardsieve.operators.skew import first_per_key, look_up, matching
 from cardsieve.schemas import FACT, RAW
+from cardsieve.session import concurrently
 from cardsieve.sources.releases import Draft, Output
 from cardsieve.streaming.deliveries import claimed_rows, with_first_claims
 from cardsieve.streaming.runner import arrivals, publish_batches
@@ -45,18 +46,18 @@ def raise_velocity_alerts(inbox: str, output: Output, rules: SignalRules = DEFAU
             .withColumn("slot", F.floor(F.col("second") / counting.seconds))
             .withColumn("block", block)
         )
-        rows = draft.write(SEEN_TABLE, timed.sortWithinPartitions("block"))
+        rows = draft.append(SEEN_TABLE, timed.sortWithinPartitions("block"))
         raised = rows.limit(0)
         if output.releases(SEEN_TABLE):
             slots = F.explode(F.sequence(F.col("slot") - 1, F.col("slot") + 1))
             around = rows.select("customer_id", slots.alias("slot"))
             touched = F.col("block").isin([number for (number,) in around.select(block).distinct().collect()])
-            stored = output.read_appended(SEEN_TABLE).where(touched)
+            stored = output.read(SEEN_TABLE).where(touched)
             rows = rows.unionByName(matching(stored, around, "customer_id", "slot"))
-            raised = output.read_appended(ALERTS_TABLE).where(touched)
+            raised = output.read(ALERTS_TABLE).where(touched)
         bursts = with_history(rows, counting).where(rules.velocity() == 1)
         alerts = bursts.select("transaction_id", "customer_id", "transaction_ts", "block")
-        draft.write(ALERTS_TABLE, alerts.join(raised, "transaction_id", "left_anti"))
+        draft.append(ALERTS_TABLE, alerts.join(raised, "transaction_id", "left_anti"))
 
     feed = arrivals(output.spark, inbox, RAW).select("row_id", "transaction_id", "customer_id", "transaction_datetime")
     publish_batches(with_first_claims(feed), output, process, output_mode="update")
@@ -90,6 +91,8 @@ def raise_geo_alerts(inbox: str, output: Output, locations: DataFrame, rules: Si
         horizon = rows.select(F.max("second") - rules.geo_hours * SECONDS_PER_HOUR).scalar()
         newest_first = [F.desc("second"), F.desc("transaction_id")]
         last_seen = first_per_key(rows.where(F.col("second") >= horizon), ["customer_id"], newest_first)
-        draft.write_all({ALERTS_TABLE: alerts, LAST_SEEN_TABLE: last_seen})
+        concurrently(
+            draft.spark, lambda: draft.append(ALERTS_TABLE, alerts), lambda: draft.write(LAST_SEEN_TABLE, last_seen)
+        )
 
     publish_batches(arrivals(output.spark, inbox, FACT), output, process)

@@ -50,7 +50,7 @@ def pass_first_deliveries(inbox: str, output: Output) -> None:
     publish_batches(
         with_first_claims(arrivals(output.spark, inbox, RAW)),
         output,
-        lambda batch, draft: draft.write(FIRST_DELIVERIES_TABLE, claimed_rows(batch)),
+        lambda batch, draft: draft.append(FIRST_DELIVERIES_TABLE, claimed_rows(batch)),
         output_mode="update",
     )
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardsieve.functions.measures import row_sum
-from cardsieve.functions.times import fact_time
+from cardsieve.functions.times import fact_seconds
 from cardsieve.operators.history import timeline
 from cardsieve.operators.medians import exact_medians
 from cardsieve.operators.signals import DEFAULT_RULES, SignalRules
@@ -14,8 +14,10 @@ from cardsieve.operators.skew import hot_keys, look_up
 from cardsieve.plans.loads import newest_versions
 from cardsieve.schemas import STAGED_FACT
 from cardsieve.session import concurrently
+from cardsieve.sources.catalog import Buckets
+from cardsieve.sources.layout import Layout
 from cardsieve.sources.releases import Output
-from cardsieve.sources.scratch import stage
+from cardsieve.sources.scratch import scratch_folder, stage
 from cardsieve.sources.warehouse import Warehouse
 from cardsieve.streaming.runner import arrivals, publish_batches
 
@@ -24,6 +26,8 @@ PROVISIONAL_TABLE = "provisional_scores"
 # The signals that need no neighbouring transaction, and so can be given at once.
 PROVISIONAL_SIGNALS = ("amount_anomaly", "new_merchant_high_value", "odd_hour", "cnp")
 
+PARTIES = ["customer_id", "merchant_id"]
+
 
 def load_arrivals(inbox: str, warehouse: Warehouse) -> None:
     """Merge arriving staged rows into the fact by transaction id, in whatever order they come."""
@@ -34,6 +38,15 @@ def load_arrivals(inbox: str, warehouse: Warehouse) -> None:
     )
 
 
+def _known_merchants(fact: DataFrame) -> DataFrame:
+    """Who has bought where. This is nearly as long as the fact, so it is bucketed and no batch shuffles it."""
+    spark, pairs = fact.sparkSession, fact.select(*PARTIES).dropna().distinct()
+    layout = Layout(pairs.schema, buckets=Buckets.by(spark, *PARTIES))
+    path = f"{scratch_folder(spark, 'known-merchants')}/rows"
+    layout.write(layout.buckets.arrange(pairs), path)
+    return layout.read(spark, path)
+
+
 @dataclass(frozen=True)
 class Baselines:
     """What the warehouse knows of each customer, worked out once instead of for every batch."""
@@ -44,21 +57,21 @@ class Baselines:
 
     @classmethod
     def from_history(cls, fact: DataFrame, channels: DataFrame) -> "Baselines":
-        pairs = fact.select("customer_id", "merchant_id").dropna().distinct().withColumn("is_known", F.lit(True))
         medians, known_merchants = concurrently(
             fact.sparkSession,
             lambda: stage(exact_medians(timeline(fact), "customer_id", hot_keys(fact, "customer_id")), "medians"),
-            lambda: stage(pairs, "known-merchants"),
+            lambda: _known_merchants(fact),
         )
         return cls(medians, known_merchants, channels)
 
     def score(self, staged: DataFrame, rules: SignalRules = DEFAULT_RULES) -> DataFrame:
         """The provisional signals and their sum for each staged row."""
+        known = staged.select(*PARTIES).distinct().join(self.known_merchants, PARTIES)
         rows = look_up(staged, self.channels, "channel_id")
         rows = look_up(rows, self.medians, "customer_id")
-        rows = look_up(rows, self.known_merchants, "customer_id", "merchant_id")
+        rows = look_up(rows, known.withColumn("is_known", F.lit(True)), *PARTIES)
         measures = {
-            "transaction_ts": fact_time(),
+            "second": fact_seconds(),
             # Staged amounts are not rounded yet, and are compared as they are.
             "cents": F.col("amount") * 100,
             "is_first": F.isnotnull("merchant_id") & F.isnull("is_known"),
@@ -73,5 +86,5 @@ def score_arrivals(inbox: str, output: Output, baselines: Baselines) -> None:
     publish_batches(
         arrivals(output.spark, inbox, STAGED_FACT),
         output,
-        lambda batch, draft: draft.write(PROVISIONAL_TABLE, baselines.score(batch)),
+        lambda batch, draft: draft.append(PROVISIONAL_TABLE, baselines.score(batch)),
     )

@@ -7,6 +7,7 @@ from math import ceil
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cardsieve.operators.skew import spread
 from cardsieve.sources.scratch import scratch_folder
 
 DEFAULT_DELIVERIES = 3
@@ -20,6 +21,7 @@ def replay(rows: DataFrame, day: str, job: Callable[[str], None], deliveries: in
     """
     inbox = scratch_folder(rows.sparkSession, "inbox")
     days = sorted(row[day] for row in rows.select(day).dropna().distinct().collect()) or [None]
+    rows = spread(rows, day)
     for number, run in enumerate(batched(days, ceil(len(days) / deliveries))):
         due = F.col(day).between(run[0], run[-1])
         rows.where(due | F.isnull(day) if number == 0 else due).write.mode("append").parquet(inbox)
