@@ -9,7 +9,9 @@ from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from cardsieve.functions.times import to_date_id
 from cardsieve.operators.cleaning import Cleaning
 from cardsieve.operators.quality import enforce, fact_checks
 from cardsieve.plans.curate import FLAT_TABLE, write_flat, write_star
@@ -57,8 +59,13 @@ class DailyRun:
         draft.notes["delivered_rows"] = extract_day(self.raw, self.run_date).count()
 
     def clean(self, draft: Draft) -> None:
-        """Clean every delivery so far, because a new day shifts the medians and majorities of all."""
-        write_flat(draft, Cleaning(self.raw))
+        """Clean every delivery so far, because a new day shifts the medians and majorities of all.
+
+        The gate is part of this step, so that a retry after a refusal starts from the corrected raw rows.
+        """
+        flat = write_flat(draft, Cleaning(self.raw))
+        if self.gated:
+            enforce(fact_checks(flat.withColumn("date_id", to_date_id(F.col("transaction_ts")))))
 
     def model(self, draft: Draft) -> None:
         """Build the star tables on the keys that the warehouse already uses."""
@@ -67,8 +74,6 @@ class DailyRun:
     def load(self, draft: Draft) -> None:
         """Merge dimensions and fact in one release, so that no fact is ever visible without its keys."""
         fact = self.curated.read(FACT_TABLE)
-        if self.gated:
-            enforce(fact_checks(fact))
         dimensions = overwritten_dimensions(self.warehouse, {name: self.curated.read(name) for name in DIMENSIONS})
         with self.warehouse.publishing(run_date=str(self.run_date)) as loading:
             concurrently(

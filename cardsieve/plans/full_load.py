@@ -31,7 +31,10 @@ def extract_paths(extracts: Output) -> dict[str, str]:
 
 
 def read_extract(spark: SparkSession, path: str) -> DataFrame:
-    """An extract as text columns named by its header, in whatever order they come. Empty text is null."""
+    """An extract as text columns named by its header, in whatever order they come. Empty text is null.
+
+    A value may hold a line break, so each file is read by one task. Hand over a large table as a folder of parts.
+    """
     return spark.read.options(**CSV_OPTIONS).csv(path)
 
 

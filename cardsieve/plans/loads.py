@@ -63,14 +63,15 @@ def upsert_batches(warehouse: Warehouse, staged: DataFrame) -> DataFrame:
     return fact
 
 
-def _logged_batches(warehouse: Warehouse) -> list[dict]:
-    entries = (release.notes["batch"] for release in warehouse.releases() if "batch" in release.notes)
-    return [entry | {"load_date": date.fromisoformat(entry["load_date"])} for entry in entries]
+def _logged_batches(warehouse: Warehouse) -> dict[date, dict]:
+    entries = (release.notes["batch"] for release in warehouse.fact_history() if "batch" in release.notes)
+    return {date.fromisoformat(entry["load_date"]): entry for entry in entries}
 
 
 def load_log(warehouse: Warehouse) -> DataFrame:
-    """One row for each batch that ``catch_up`` has loaded or refused."""
-    return small_table(warehouse.spark, _logged_batches(warehouse), LOAD_LOG)
+    """One row for each batch that ``catch_up`` has loaded or refused, with its last outcome."""
+    entries = (entry | {"load_date": day} for day, entry in _logged_batches(warehouse).items())
+    return small_table(warehouse.spark, entries, LOAD_LOG)
 
 
 def _first_arrivals(warehouse: Warehouse, batches: DataFrame) -> dict[date, int]:
@@ -88,16 +89,18 @@ def catch_up(
     gated: bool = False,
     before_publish: Callable[[date], None] | None = None,
 ) -> DataFrame:
-    """Load the batches that are not in the load log yet, in date order, and return the log.
+    """Load the batches that have not been loaded yet, in date order, and return the load log.
 
     A batch's rows and its log entry are one release, so a run can be stopped anywhere and started
     again. With ``gated``, a batch that fails a check is set aside in ``refused_rows`` instead, and
-    doesn't hold back later ones. ``before_publish`` is called for each batch when it is written but
-    not yet visible; it stops the run by raising.
+    doesn't hold back later ones. Once corrected it is loaded by the next run, without undoing them.
+    ``before_publish`` is called for each batch when it is written but not yet visible; it stops the
+    run by raising.
 
     The batches are matched against the stored fact once for the whole run, not one by one.
     """
-    finished = [entry["load_date"] for entry in _logged_batches(warehouse)]
+    logged = _logged_batches(warehouse)
+    finished = [day for day, entry in logged.items() if entry["loaded"]]
     waiting = ~F.col("load_date").isin(finished)
     distinct = first_per_key(staged.where(waiting), ["load_date", "transaction_id"], [F.desc("stage_id")])
     checks, batches, rows_after = concurrently(
@@ -111,13 +114,16 @@ def catch_up(
 
     for batch in checks:
         loaded, inserted = batch.load_date in accepted, arrivals.get(batch.load_date, 0)
+        if not loaded and batch.load_date in logged:
+            continue
         replaced = batch.staged_rows - batch.repeated_ids - inserted if loaded else 0
         rows_after += inserted
         effect = {"loaded": loaded, "replaced": replaced, "inserted": inserted, "rows_after": rows_after}
         of_batch = F.col("load_date") == batch.load_date
         with warehouse.publishing(batch=batch.asDict() | effect) as draft:
             if loaded:
-                warehouse.merge(draft, batches.where(of_batch))
+                rows, is_late = batches.where(of_batch), any(day > batch.load_date for day in finished)
+                warehouse.merge(draft, newest_versions(warehouse, rows) if is_late else rows)
             else:
                 refused = staged.where(of_batch).withColumn("failed_checks", F.lit(batch.failed_checks))
                 draft.append(REFUSED_TABLE, refused)

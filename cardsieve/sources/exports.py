@@ -7,7 +7,9 @@ in parallel. Both forms are read alike.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cardsieve.errors import MissingExportError
 from cardsieve.functions.records import delivery_day
+from cardsieve.sources.files import Folder
 
 EXPORT_FOLDER = "transactions"
 
@@ -24,11 +26,14 @@ def lay_out(lines: DataFrame, landing_dir: str) -> None:
 
 def read_lines(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Every non-empty ``line_text`` of every export, with its ``file_path``, ``dt`` and sortable ``position``."""
-    stored_as = F.col("_metadata.file_path")
-    lines = spark.read.text(f"{landing_dir}/{EXPORT_FOLDER}", recursiveFileLookup=True).select(
+    folder = Folder(spark, f"{landing_dir}/{EXPORT_FOLDER}")
+    if not folder.exists():
+        raise MissingExportError(f"No export has been delivered to {folder.path}")
+    position = F.struct("_metadata.file_name", "_metadata.file_block_start", F.monotonically_increasing_id())
+    lines = spark.read.text(folder.path, recursiveFileLookup=True).select(
         F.col("value").alias("line_text"),
-        F.regexp_extract(stored_as, f"/({EXPORT_FOLDER}/dt=[^/]+/[^/]+)", 1).alias("file_path"),
-        F.struct("_metadata.file_name", "_metadata.file_block_start", F.monotonically_increasing_id()).alias("position"),
+        F.regexp_extract("_metadata.file_path", f"/({EXPORT_FOLDER}/dt=[^/]+/[^/]+)", 1).alias("file_path"),
+        position.alias("position"),
     )
     named = lines.withColumn("file_path", F.replace("file_path", F.lit("/file="), F.lit("/")))
     exported = named.where((F.col("line_text") != "") & (F.col("file_path") != ""))

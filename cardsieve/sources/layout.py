@@ -11,7 +11,7 @@ from cardsieve.sources.catalog import Buckets, register_parquet
 from cardsieve.sources.files import Folder
 from cardsieve.sources.scratch import scratch_database
 
-CSV_OPTIONS = CSV_DIALECT | {"header": "true", "multiLine": "true", "lineSep": "\n", "enforceSchema": "false"}
+CSV_OPTIONS = CSV_DIALECT | {"header": "true", "multiLine": "true", "enforceSchema": "false"}
 WRITE_OPTIONS = {"parquet": {}, "csv": CSV_OPTIONS}
 # Null is written as a bare empty field and empty text as "". The reader keeps the two apart only when
 # its own word for null is something else, so it is given a Unicode noncharacter.

@@ -44,6 +44,13 @@ class Warehouse(Output):
         full_copy = self.latest(FACT_TABLE)
         return [release for release in parts if release.number > full_copy.number]
 
+    def fact_history(self) -> list[Release]:
+        """The releases since the fact was last replaced as a whole, which undid all loads before."""
+        releases = self.releases()
+        starts = (release.number for release in releases if FACT_TABLE in release.notes.get("replaced_tables", []))
+        start = max(starts, default=0)
+        return [release for release in releases if release.number > start]
+
     def table(self, name: str) -> DataFrame:
         """The current rows of a table."""
         return self.fact() if name == FACT_TABLE else self.read(name)
@@ -67,6 +74,7 @@ class Warehouse(Output):
             rows = cast_to(tables[name], STAR_TABLES[name])
             return self._write_full_copy(draft, rows) if name == FACT_TABLE else draft.write(name, rows)
 
+        draft.notes.setdefault("replaced_tables", []).extend(tables)
         return dict(zip(tables, concurrently(self.spark, *(partial(write, name) for name in tables)), strict=True))
 
     def replace(self, tables: Mapping[str, DataFrame], **notes: Any) -> "Warehouse":

@@ -7,7 +7,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from cardsieve.operators.skew import HOT_KEY_ROWS_SETTING
+from cardsieve.operators.skew import BROADCAST_BYTES_SETTING, HOT_KEY_ROWS_SETTING
 from cardsieve.session import get_session
 from tests.support.awkward import awkward_tables
 from tests.support.tables import session_settings, write_tables
@@ -17,7 +17,9 @@ from tests.support.tables import session_settings, write_tables
 def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
     settings = {
         "spark.sql.shuffle.partitions": "8",
-        "spark.driver.memory": "4g",
+        "spark.driver.memory": "6g",
+        # Thousands of tiny jobs end before the JVM's optimizing compiler would pay off.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
         "spark.ui.showConsoleProgress": "false",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
@@ -50,8 +52,9 @@ def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_tables(tmp_path_factory.mktemp("empty"))
 
 
-@pytest.fixture(params=["windowed", "split"])
+@pytest.fixture(params=["ordinary", "huge"])
 def either_plan(request: pytest.FixtureRequest, spark: SparkSession) -> Iterator[None]:
-    """Run a test twice: with every account treated as ordinary, and with every account treated as very large."""
-    with session_settings(spark, {HOT_KEY_ROWS_SETTING: "0"} if request.param == "split" else {}):
+    """Run a test twice: with every account and table treated as ordinary, and with all treated as very large."""
+    huge = {HOT_KEY_ROWS_SETTING: "0", BROADCAST_BYTES_SETTING: "0"}
+    with session_settings(spark, huge if request.param == "huge" else {}):
         yield

@@ -2,7 +2,7 @@
 
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
-from datetime import date
+from datetime import date, timedelta
 from decimal import Decimal
 from pathlib import Path
 from typing import Any
@@ -54,6 +54,16 @@ def fact_record(transaction_id: str, at: str | None = None, amount: str | None =
     } | others
 
 
+def fact_table(spark: SparkSession, *records: Record) -> DataFrame:
+    return table(spark, "wh_fact", records)
+
+
+def staged_records(*batches: Iterable[Record]) -> list[Record]:
+    """Fact rows in staging order, as one batch a day from the first day on."""
+    dated = [row | {"load_date": FIRST_DAY + timedelta(day)} for day, batch in enumerate(batches) for row in batch]
+    return [row | {"stage_id": number} for number, row in enumerate(dated)]
+
+
 def write_parquet(path: Path, name: str, records: Iterable[Record]) -> None:
     path.parent.mkdir(parents=True, exist_ok=True)
     pq.write_table(pa.Table.from_pylist(list(records), to_arrow_schema(TABLES[name])), path)

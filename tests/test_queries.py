@@ -1,13 +1,15 @@
 """Every query that SQL can state gives the same rows as that SQL does in DuckDB."""
 
+from concurrent.futures import Future, ThreadPoolExecutor
 from importlib import import_module
 
 import pytest
 
 from cardsieve.cli import named_queries
 from cardsieve.errors import MissingExportError
-from cardsieve.operators.skew import HOT_KEY_ROWS_SETTING
+from cardsieve.operators.skew import BROADCAST_BYTES_SETTING, HOT_KEY_ROWS_SETTING
 from tests.support.compare import assert_same_rows, run_sql
+from tests.support.plans import plan_of
 from tests.support.tables import session_settings
 
 QUERIES = named_queries()
@@ -19,28 +21,30 @@ SQL = {
 NEED_AN_EXPORT = ("extract_daily_export", "daily_warehouse_run")
 
 # The plans that very large tables get: nothing is broadcast, and the bigger accounts are split.
-AS_IF_HUGE = {"spark.sql.autoBroadcastJoinThreshold": "-1", HOT_KEY_ROWS_SETTING: "18"}
+AS_IF_HUGE = {"spark.sql.autoBroadcastJoinThreshold": "-1", HOT_KEY_ROWS_SETTING: "18", BROADCAST_BYTES_SETTING: "0"}
+SETTINGS = {"sample_dir": {}, "awkward_dir": AS_IF_HUGE, "empty_dir": {}}
 
 
-@pytest.mark.parametrize("name", SQL)
-def test_on_the_sample_tables(spark, sample_dir, name):
-    assert_same_rows(QUERIES[name](spark, sample_dir), run_sql(sample_dir, SQL[name]))
-
+@pytest.fixture(scope="module", params=SETTINGS)
+def comparisons(request, spark) -> dict[str, Future]:
+    """The outcome of each selected query on one data folder. They run side by side, as each is mostly planning."""
+    tables, data_dir = request.param, request.getfixturevalue(request.param)
 
-@pytest.mark.parametrize("name", SQL)
-def test_on_awkward_rows_with_the_plans_for_huge_tables(spark, awkward_dir, name):
-    expected = run_sql(awkward_dir, SQL[name])
-    assert expected.num_rows > 0
-    with session_settings(spark, AS_IF_HUGE):
-        assert_same_rows(QUERIES[name](spark, awkward_dir), expected)
+    def compare(name: str) -> None:
+        if tables == "empty_dir" and name in NEED_AN_EXPORT:
+            with pytest.raises(MissingExportError):
+                QUERIES[name](spark, data_dir)
+            return
+        result, expected = QUERIES[name](spark, data_dir), run_sql(data_dir, SQL[name])
+        assert expected.num_rows > 0 or tables != "awkward_dir"
+        assert not any(join in plan_of(result) for join in ("CartesianProduct", "NestedLoopJoin"))
+        assert_same_rows(result, expected)
 
+    cases = [item.callspec.params for item in request.session.items if "comparisons" in item.fixturenames]
+    with session_settings(spark, SETTINGS[tables]), ThreadPoolExecutor(6) as pool:
+        return {case["name"]: pool.submit(compare, case["name"]) for case in cases if case["comparisons"] == tables}
 
-@pytest.mark.parametrize("name", [name for name in SQL if name not in NEED_AN_EXPORT])
-def test_on_empty_tables(spark, empty_dir, name):
-    assert_same_rows(QUERIES[name](spark, empty_dir), run_sql(empty_dir, SQL[name]))
 
-
-@pytest.mark.parametrize("name", NEED_AN_EXPORT)
-def test_daily_jobs_fail_when_nothing_was_ever_delivered(spark, empty_dir, name):
-    with pytest.raises(MissingExportError):
-        QUERIES[name](spark, empty_dir)
+@pytest.mark.parametrize("name", SQL)
+def test_query_agrees_with_its_sql(comparisons, name):
+    comparisons[name].result()
