@@ -7,7 +7,6 @@ genuine transactions.
 
 from collections.abc import Mapping, Sequence
 from dataclasses import replace
-from itertools import product
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -116,12 +115,18 @@ def location_signals(graded: DataFrame, customers: DataFrame, threshold: int = R
     definitions = {
         "none": F.lit(0),
         "previous_transaction": F.col("geo_mismatch"),
-        "usual_country": away_from_usual(),
+        "usual_country": F.col("away"),
         "home_country": F.col("home_mismatch"),
     }
     others = (F.col("risk_score") - F.col("geo_mismatch")).alias("others")
-    signals = [signal.alias(name) for name, signal in definitions.items()]
-    counts = with_home_mismatch(graded, customers).groupBy(*signals, others, "is_fraud").count()
+    cases = graded.groupBy(
+        "customer_id", "country", "geo_mismatch", away_from_usual().alias("away"), others, "is_fraud"
+    ).count()
+    counts = (
+        with_home_mismatch(cases, customers)
+        .groupBy(*(signal.alias(name) for name, signal in definitions.items()), "others", "is_fraud")
+        .agg(total("count").alias("count"))
+    )
     chosen = F.coalesce(*(F.when(F.col("definition") == name, F.col(name)) for name in definitions))
     cards = _report_cards(counts, {"definition": list(definitions)}, F.col("others") + chosen >= threshold)
     return _headline(cards, "definition")
@@ -141,8 +146,12 @@ def detection_by_type(scored: DataFrame, labels: DataFrame, threshold: int = REV
 
 def trigger_rates(scored: DataFrame, customers: DataFrame) -> DataFrame:
     """How often each signal fires, beside the away-from-home diagnostic. Needs no labels."""
-    fired = [record(signal_name=name, fired=total(name)) for name in (*SIGNALS, "home_mismatch")]
-    totals = with_home_mismatch(scored, customers).agg(F.count("*").alias("transactions"), F.array(*fired).alias("all"))
+    places = scored.groupBy("customer_id", "country").agg(
+        F.count("*").alias("count"), *(F.sum(name).alias(name) for name in SIGNALS)
+    )
+    counts = {name: F.col(name) for name in SIGNALS} | {"home_mismatch": F.col("home_mismatch") * F.col("count")}
+    fired = F.array(*(record(signal_name=name, fired=total(count)) for name, count in counts.items()))
+    totals = with_home_mismatch(places, customers).agg(total("count").alias("transactions"), fired.alias("all"))
     return totals.select("transactions", F.inline("all")).select(
         "signal_name", "transactions", "fired", percent("fired", "transactions").alias("trigger_pct")
     )

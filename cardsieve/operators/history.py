@@ -131,7 +131,7 @@ class Previous:
         sliced, before_slice = in_slices(onto, position, stored=rows)
         within = F.lag(carried).over(Window.partitionBy("slice", CUSTOMER).orderBy(*_time_order()))
         across = F.when(before_slice[CUSTOMER] == F.col(CUSTOMER), before_slice["carried"])
-        return sliced.withColumn("previous", within).withColumn("previous", F.coalesce("previous", across)).drop("slice")
+        return sliced.withColumn("previous", F.coalesce(within, across)).drop("slice")
 
 
 @dataclass(frozen=True)

@@ -33,14 +33,17 @@ def connected_components(edges: DataFrame) -> DataFrame:
     analysis", 2020). In each pass every node moves to the neighbour, itself included, with the
     smallest hash, and the graph is redrawn on the nodes moved to. It shrinks by a constant factor
     on average, so even a long chain needs only logarithmically many passes, each cheaper than the last.
+
+    Each hash is used for two passes. A hub that has moved to its smallest neighbour in the first then
+    draws in all the others in the second, where a new hash would give it only half of them.
     """
     passes = []
     edges = _proper(edges)
-    for seed in count():
+    for number in count():
         if edges.isEmpty():
             break
         ends = edges.select(as_rows([record(node=F.col(a), other=F.col(b)) for a, b in ("ab", "ba")]))
-        ranks = (record(draw=F.xxhash64(F.lit(seed), name), node=F.col(name)) for name in ("node", "other"))
+        ranks = (record(draw=F.xxhash64(F.lit(number // 2), name), node=F.col(name)) for name in ("node", "other"))
         moves = stage(ends.groupBy("node").agg(F.min(F.least(*ranks))["node"].alias("component")), "moves")
         passes.append(moves)
         edges = _proper(_follow(_follow(edges, moves, "a"), moves, "b"))

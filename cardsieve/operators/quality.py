@@ -28,11 +28,11 @@ def _with_median_count(days: DataFrame, count: Column | str) -> DataFrame:
 def file_audit(lines: DataFrame) -> DataFrame:
     """The records and faults of each export file. A file without records is a placeholder for a missing day."""
     is_record = (F.col("line_no") > 1) & (F.col("line_text") != "")
-    faults = (WRONG_FIELD_COUNT, BAD_NUMBER)
+    faults = [F.count_if(F.col("fault") == kind).alias(kind) for kind in (WRONG_FIELD_COUNT, BAD_NUMBER)]
     files = (
         lines.withColumn("fault", F.when(is_record, fault(F.col("line_text"))))
         .groupBy("file_path")
-        .agg(F.count_if(is_record).alias("records"), *(F.count_if(F.col("fault") == kind).alias(kind) for kind in faults))
+        .agg(F.count_if(is_record).alias("records"), *faults)
     )
     damaged = F.col(WRONG_FIELD_COUNT) + F.col(BAD_NUMBER) > 0
     return files.select(

@@ -17,6 +17,7 @@ MAX_HOT_KEYS = 20_000
 PROBES_PER_HOT_KEY = 100
 
 SLICES_PER_CORE = 16
+ROWS_PER_SLICE = 1_000_000
 MAX_SLICES = 16_384
 
 # The largest table that is broadcast after being measured.
@@ -67,8 +68,9 @@ def in_slices(rows: DataFrame, order: Column, stored: DataFrame) -> tuple[DataFr
     same rows that is cheap to read. Returns the rows with their run's number as ``slice``, and an
     expression for the ``order`` of the row that directly precedes the run, which is the cut itself.
     """
-    wanted = min(SLICES_PER_CORE * rows.sparkSession.sparkContext.defaultParallelism, MAX_SLICES)
-    picked = stored.select(order.alias("cut")).sample(min(wanted / max(stored.count(), 1), 0.5), seed=0)
+    size, cores = max(stored.count(), 1), rows.sparkSession.sparkContext.defaultParallelism
+    wanted = min(max(SLICES_PER_CORE * cores, size // ROWS_PER_SLICE), MAX_SLICES)
+    picked = stored.select(order.alias("cut")).sample(min(wanted / size, 0.5), seed=0)
     cuts = [text for (text,) in picked.orderBy("cut").select(F.to_json("cut")).take(2 * wanted)]
 
     def cut_at(position: Column, among: list[str]) -> Column:

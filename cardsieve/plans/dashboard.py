@@ -33,7 +33,7 @@ def dashboard_tables(star: Mapping[str, DataFrame], labels: DataFrame) -> dict[s
     calendar = star["wh_date"].drop("full_date")
     trend = grading.daily_trend(graded).withColumn("date_id", to_date_id(F.col("full_date")))
     return {
-        "threshold_tradeoff": ("How much fraud does each threshold catch, at what cost?", grading.threshold_sweep(graded)),
+        "threshold_tradeoff": ("What does each threshold catch, at what cost?", grading.threshold_sweep(graded)),
         "detection_by_type": ("Which kinds of fraud get caught?", grading.detection_by_type(graded, labels)),
         "missed_frauds": ("Which frauds got through?", grading.missed_frauds(graded, labels)),
         "signal_triggers": ("How often does each signal fire?", grading.trigger_rates(graded, customers)),
@@ -46,7 +46,7 @@ def dashboard_tables(star: Mapping[str, DataFrame], labels: DataFrame) -> dict[s
         "fraud_by_country": ("Does it cluster by place?", exposure.by_country(graded, locations)),
         "fraud_by_time": ("Does it cluster by time?", exposure.by_time(graded)),
         "fraud_by_amount": ("Does it cluster by size?", exposure.by_amount_band(graded)),
-        "fraud_by_risk_class": ("Do our risk classes predict it?", exposure.by_risk_class(graded, customers, merchants)),
+        "fraud_by_risk_class": ("Do risk classes predict it?", exposure.by_risk_class(graded, customers, merchants)),
         "review_cases": ("What is waiting for manual review?", review.alert_cases(graded)),
         "merchant_priorities": ("Which merchants need a look first?", review.merchant_priorities(graded, merchants)),
         "data_quality": ("Can these numbers be trusted?", fact_checks(graded)),

@@ -18,16 +18,10 @@ QUARANTINE_TABLE = "quarantine"
 
 
 def accepted_records(lines: DataFrame) -> DataFrame:
-    """The well-formed records, typed, with a ``row_id`` that rises with day, file and line.
-
-    The range sort that orders the ids also groups the rows by day, in even tasks, for writing.
-    """
-    order = ("dt", "file_path", "position")
-    ordered = lines.where(is_well_formed(F.col("line_text"))).repartitionByRange(*order).sortWithinPartitions(*order)
-    numbered = ordered.withColumns(
-        {"row_id": F.monotonically_increasing_id(), "record": parse_record(F.col("line_text"))}
-    )
-    return numbered.select("row_id", "file_path", "dt", "record.*")
+    """The well-formed records, with the export's declared columns and types."""
+    text = F.col("line_text")
+    parsed = lines.where(is_well_formed(text)).withColumn("record", parse_record(text))
+    return parsed.select("row_id", "file_path", "dt", "record.*")
 
 
 def rejected_records(lines: DataFrame) -> DataFrame:

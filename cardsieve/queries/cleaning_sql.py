@@ -79,12 +79,13 @@ def cleaning_steps(source: str = "raw_transactions", factor: int = 50) -> str:
 
 def missing_values_of(rows: str, columns: list[str]) -> str:
     counts = " UNION ALL ".join(
-        f"SELECT '{name}' AS column_name, count(*) AS total_rows, count(*) - count({name}) AS missing_rows FROM profiled"
+        f"SELECT '{name}' AS column_name, count(*) AS total_rows, count(*) - count({name}) AS missing_rows FROM given"
         for name in columns
     )
     return f"""
-        WITH profiled AS MATERIALIZED ({rows})
-        SELECT *, ((20000 * missing_rows + total_rows) // nullif(2 * total_rows, 0) * 0.01)::DECIMAL(5, 2) AS missing_pct
+        WITH given AS MATERIALIZED ({rows})
+        SELECT *,
+            ((20000 * missing_rows + total_rows) // nullif(2 * total_rows, 0) * 0.01)::DECIMAL(5, 2) AS missing_pct
         FROM ({counts})"""
 
 
@@ -158,7 +159,9 @@ REPAIR_AMOUNTS_SQL = f"""
 """
 
 DEDUPE_TRANSACTIONS_SQL = f"""
-    WITH versions AS (SELECT {", ".join(EXPORT.names)}, count(*) AS n, min(row_id) AS first_row FROM raw_transactions GROUP BY ALL)
+    WITH versions AS (
+        SELECT {", ".join(EXPORT.names)}, count(*) AS n, min(row_id) AS first_row FROM raw_transactions GROUP BY ALL
+    )
     SELECT raw_transactions.*, copies, copies_differ
     FROM raw_transactions
     JOIN (
@@ -173,7 +176,8 @@ def _reconciled(attribute: str, key: str, fallback: str = "NULL") -> str:
         SELECT '{attribute}' AS attribute, {key} AS entity_id, coalesce(value, {fallback}) AS chosen,
             count(*) AS transactions,
             count(*) FILTER ({attribute} IS DISTINCT FROM coalesce(value, {fallback})) AS overwritten
-        FROM kept LEFT JOIN {commonest("kept", key, attribute, f"{attribute} IS DISTINCT FROM {fallback}")} USING ({key})
+        FROM kept
+        LEFT JOIN {commonest("kept", key, attribute, f"{attribute} IS DISTINCT FROM {fallback}")} USING ({key})
         WHERE {key} IS NOT NULL GROUP BY {key}, value"""
 
 

@@ -10,7 +10,9 @@ GREEDY_RULE_SELECTION_SQL = f"""
             count(*) FILTER (fraud) AS frauds, count(*) FILTER (NOT fraud) AS genuine
         FROM graded GROUP BY 1
     ),
-    matches AS MATERIALIZED (FROM patterns JOIN (SELECT range::INT AS candidate FROM range(1, 64)) ON mask & candidate = candidate),
+    matches AS MATERIALIZED (
+        FROM patterns JOIN (SELECT range::INT AS candidate FROM range(1, 64)) ON mask & candidate = candidate
+    ),
     chosen (round_no, rule_mask, new_frauds, new_false_alarms, total_frauds, total_false_alarms, covered) AS (
         SELECT 0, 0, 0::BIGINT, 0::BIGINT, 0::BIGINT, 0::BIGINT, []::INT[]
         UNION ALL

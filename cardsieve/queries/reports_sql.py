@@ -77,7 +77,8 @@ CUSTOMER_FALSE_ALARM_RATES_SQL = f"""
         GROUP BY customer_id HAVING NOT bool_or(fraud)
     )
     SELECT threshold, count(n) AS genuine_customers, count(*) FILTER (n > 0) AS bothered_customers,
-        coalesce(sum(n), 0)::BIGINT AS alerts, coalesce(max(n), 0) AS max_alerts, 100 * avg((n > 0)::INT) AS bothered_pct
+        coalesce(sum(n), 0)::BIGINT AS alerts, coalesce(max(n), 0) AS max_alerts,
+        100 * avg((n > 0)::INT) AS bothered_pct
     FROM (
         SELECT threshold, len(list_filter(scores, lambda score: score >= threshold)) AS n
         FROM {_THRESHOLDS} LEFT JOIN genuine ON true

@@ -4,15 +4,23 @@ An export may also be a folder ``file=<name>.csv`` of numbered parts, which is h
 in parallel. Both forms are read alike.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
 from cardsieve.errors import MissingExportError
 from cardsieve.functions.records import delivery_day
+from cardsieve.operators.skew import fits_broadcast
+from cardsieve.schemas import TEXT, struct_of
+from cardsieve.session import small_table
 from cardsieve.sources.files import Folder
 
 EXPORT_FOLDER = "transactions"
 
+MAX_FILE_BYTES = 2**40
+# ``monotonically_increasing_id`` counts a task's rows in its lower 33 bits.
+IDS_PER_TASK = 2**33
+
 
 def lay_out(lines: DataFrame, landing_dir: str) -> None:
     """Restore export files, in their dated folders, from a table of their lines."""
@@ -24,17 +32,38 @@ def lay_out(lines: DataFrame, landing_dir: str) -> None:
     in_order.select("dt", "file", "line_text").write.partitionBy("dt", "file").text(f"{landing_dir}/{EXPORT_FOLDER}")
 
 
+def _within_landing(path: Column | str) -> Column:
+    return F.regexp_extract(path, f"/({EXPORT_FOLDER}/dt=[^/]+/.+)", 1)
+
+
+def _numbered_files(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """Each export file's ``number`` in the order of day and name, with its ``file_path`` and ``dt``."""
+    numbered = ({"path": path, "number": number} for number, path in enumerate(sorted(paths)))
+    listed = small_table(spark, numbered, struct_of(path=TEXT, number=LongType()))
+    exports = listed.select("number", _within_landing("path").alias("stored_as")).where(F.col("stored_as") != "")
+    decoded = F.url_decode(F.replace("stored_as", F.lit("+"), F.lit("%2B")))
+    file_path = F.regexp_replace(decoded, "/file=([^/]+)/.*", "/$1")
+    return exports.withColumns({"file_path": file_path, "dt": delivery_day(file_path)})
+
+
 def read_lines(spark: SparkSession, landing_dir: str) -> DataFrame:
-    """Every non-empty ``line_text`` of every export, with its ``file_path``, ``dt`` and sortable ``position``."""
+    """Every non-empty ``line_text`` of every export, with its ``file_path``, ``dt`` and ``row_id``.
+
+    The id rises with day, file and line, without a sort. It is made of the file's number, the byte
+    at which the line's block of the file starts, and the count of lines that the task has read. A
+    task reads fewer lines than a full block has bytes, so the ids of two blocks never meet.
+    """
     folder = Folder(spark, f"{landing_dir}/{EXPORT_FOLDER}")
     if not folder.exists():
         raise MissingExportError(f"No export has been delivered to {folder.path}")
-    position = F.struct("_metadata.file_name", "_metadata.file_block_start", F.monotonically_increasing_id())
-    lines = spark.read.text(folder.path, recursiveFileLookup=True).select(
+    text = spark.read.text(folder.path, recursiveFileLookup=True)
+    lines_read = F.monotonically_increasing_id() % IDS_PER_TASK
+    lines = text.where(F.col("value") != "").select(
         F.col("value").alias("line_text"),
-        F.regexp_extract("_metadata.file_path", f"/({EXPORT_FOLDER}/dt=[^/]+/[^/]+)", 1).alias("file_path"),
-        position.alias("position"),
+        _within_landing("_metadata.file_path").alias("stored_as"),
+        (F.col("_metadata.file_block_start") + lines_read).alias("position"),
     )
-    named = lines.withColumn("file_path", F.replace("file_path", F.lit("/file="), F.lit("/")))
-    exported = named.where((F.col("line_text") != "") & (F.col("file_path") != ""))
-    return exported.withColumn("dt", delivery_day(F.col("file_path")))
+    files = _numbered_files(spark, text.inputFiles())
+    row_id = F.col("number") * MAX_FILE_BYTES + F.col("position")
+    located = lines.join(F.broadcast(files) if fits_broadcast(files) else files, "stored_as")
+    return located.select(row_id.alias("row_id"), "file_path", "dt", "line_text")

@@ -44,9 +44,9 @@ def stage(rows: DataFrame, purpose: str, partition_by: str | None = None) -> Dat
 @contextmanager
 def scratch_database(spark: SparkSession) -> Iterator[str]:
     """The name of a new catalog database that lasts for the block."""
-    arguments = {"name": f"cardsieve_{uuid.uuid4().hex}"}
-    spark.sql("CREATE DATABASE IDENTIFIER(:name) LOCATION :path", arguments | {"path": scratch_folder(spark, "database")})
+    name, path = f"cardsieve_{uuid.uuid4().hex}", scratch_folder(spark, "database")
+    spark.sql(f"CREATE DATABASE {name} LOCATION :path", {"path": Folder(spark, path).uri()})
     try:
-        yield arguments["name"]
+        yield name
     finally:
-        spark.sql("DROP DATABASE IDENTIFIER(:name) CASCADE", arguments)
+        spark.sql(f"DROP DATABASE {name} CASCADE")

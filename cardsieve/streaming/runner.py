@@ -21,7 +21,7 @@ def arrivals(spark: SparkSession, inbox: str, schema: StructType) -> DataFrame:
 
 def run_available(writer: DataStreamWriter, output_dir: str) -> None:
     """Process everything that has arrived since the last run."""
-    writer.option("checkpointLocation", f"{output_dir}/_checkpoint").trigger(availableNow=True).start().awaitTermination()
+    writer.trigger(availableNow=True).start(checkpointLocation=f"{output_dir}/_checkpoint").awaitTermination()
 
 
 def publish_batches(

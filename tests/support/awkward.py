@@ -199,7 +199,7 @@ def _dimensions(random: Random) -> dict[str, list[Record]]:
         ],
         "wh_channel": [
             {"channel_id": key, "channel_type": name}
-            for key, name in {"CH01": "Online", "CH02": "POS", "CH03": "ONLINE", "CH07": "Unknown", "CH99": None}.items()
+            for key, name in dict(CH01="Online", CH02="POS", CH03="ONLINE", CH07="Unknown", CH99=None).items()
         ],
         "wh_date": [
             {"date_id": "20240330", "full_date": date(2024, 3, 30), "month": 3, "quarter": 1, "is_weekend": True},

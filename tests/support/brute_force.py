@@ -1,4 +1,4 @@
-"""The signals worked out row against row in plain Python, to check the distributed versions with."""
+"""Signals and fraud groups worked out row against row in plain Python, to check the distributed versions with."""
 
 from collections import Counter
 from datetime import datetime, timedelta
@@ -68,3 +68,12 @@ def signals(row: Record, channels: list[Record]) -> tuple[int, ...]:
         row["channel_id"] in online,
     )
     return tuple(int(bool(signal)) for signal in fired)
+
+
+def linked_groups(frauds: list[Record]) -> list[set[str]]:
+    """The transaction ids of each group of frauds that shared customers or merchants connect."""
+    groups = []
+    for fraud in frauds:
+        ids = {(key, fraud[key]) for key in ("transaction_id", "customer_id", "merchant_id") if fraud[key] is not None}
+        groups = [ids.union(*(group for group in groups if group & ids)), *filter(ids.isdisjoint, groups)]
+    return [{value for key, value in group if key == "transaction_id"} for group in groups]

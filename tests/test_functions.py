@@ -49,7 +49,8 @@ def test_conforming_ignores_case_and_padding_and_is_stable(spark, texts):
     def once(text):
         return conformed("transaction_country", text)
 
-    variants = F.array(once(value()), once(once(value())), once(F.concat(F.lit(WHITE_SPACE), F.upper(value()), F.lit("\t"))))
+    shouted = F.concat(F.lit(WHITE_SPACE), F.upper(value()), F.lit("\t"))
+    variants = F.array(once(value()), once(once(value())), once(shouted))
     assert all(len(set(results)) == 1 for results in evaluate(spark, variants, texts).values())
 
 

@@ -1,14 +1,17 @@
 """Reading landed CSV exports. The records, corrupted ones included, are made up for the tests."""
 
 from datetime import date
+from itertools import pairwise
 
 import pytest
 
 from cardsieve.errors import MissingExportError
-from cardsieve.plans.ingest import QUARANTINE_TABLE, ingest_exports
+from cardsieve.plans.ingest import QUARANTINE_TABLE, accepted_records, ingest_exports
+from cardsieve.sources.exports import read_lines
 from cardsieve.sources.releases import Output
 from tests.support.exports import HEADER, export_line, land_export
-from tests.support.tables import by_key, file_contents, in_order
+from tests.support.plans import shuffles
+from tests.support.tables import by_key, file_contents, in_order, session_settings
 
 
 @pytest.fixture
@@ -23,10 +26,11 @@ def zone(spark, tmp_path):
 
 def test_fields_arrive_as_written(landing, zone):
     line = export_line("T1", merchant_category='"Café, ""Le Coin"""', channel=" pos\t", amount="-3.5", customer_id='""')
-    land_export(landing, "2024-04-05", [line])
+    land_export(landing, "2024-04-05", [line], name="a+b c.csv")
     row = ingest_exports(str(landing), zone).first()
-    assert (row.file_path, row.dt) == ("transactions/dt=2024-04-05/export.csv", date(2024, 4, 5))
-    assert (row.merchant_category, row.channel, row.amount, row.customer_id) == ('Café, "Le Coin"', " pos\t", -3.5, None)
+    assert (row.file_path, row.dt) == ("transactions/dt=2024-04-05/a+b c.csv", date(2024, 4, 5))
+    assert (row.merchant_category, row.channel) == ('Café, "Le Coin"', " pos\t")
+    assert (row.amount, row.customer_id) == (-3.5, None)
 
 
 def test_every_record_is_accepted_or_quarantined_and_the_files_stay_untouched(landing, zone):
@@ -55,6 +59,15 @@ def test_row_ids_follow_day_file_and_line_whatever_the_line_ends(landing, zone):
     assert in_order(ingest_exports(str(landing), zone), "row_id", "transaction_id") == list("EDCBA")
 
 
+def test_large_files_are_read_in_many_blocks_and_numbered_in_order_without_a_shuffle(spark, landing, zone):
+    transactions = [f"T{number}" for number in range(3000)]
+    for number, (start, end) in enumerate(pairwise([0, 5, 1500, 1510, 3000])):
+        land_export(landing, "2024-04-05", list(map(export_line, transactions[start:end])), name=f"export {number}.csv")
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "2000", "spark.sql.files.openCostInBytes": "1"}):
+        assert shuffles(accepted_records(read_lines(spark, str(landing)))) == 0
+        assert in_order(ingest_exports(str(landing), zone), "row_id", "transaction_id") == transactions
+
+
 def test_a_landing_folder_without_exports_is_an_error(landing, zone):
     with pytest.raises(MissingExportError):
         ingest_exports(str(landing), zone)

@@ -83,9 +83,10 @@ def test_labels_of_the_held_out_days_have_no_influence(spark, awkward_dir, tmp_p
     tables = awkward_tables(seed=1)
     held_out = {row["transaction_id"] for row in tables["wh_fact"] if (row["date_id"] or "") >= FIRST_HELD_OUT_DAY}
     labels = [label | falsified if label["transaction_id"] in held_out else label for label in tables["fraud_labels"]]
+    falsified_dir = write_tables(tmp_path, **tables | {"fraud_labels": labels})
 
     honest = by_key(query(spark, awkward_dir), "transaction_id", column)
-    tempted = by_key(query(spark, write_tables(tmp_path, **tables | {"fraud_labels": labels})), "transaction_id", column)
+    tempted = by_key(query(spark, falsified_dir), "transaction_id", column)
     assert honest and set(honest) <= held_out and None not in honest.values()
     assert tempted == pytest.approx(honest, abs=1e-6)
 

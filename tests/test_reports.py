@@ -11,6 +11,7 @@ from cardsieve.queries import checks_sql, reports, reports_sql, scoring_sql
 from cardsieve.sources.releases import Output
 from cardsieve.sources.scratch import scratch_database
 from cardsieve.sources.tables import read_star, read_table
+from tests.support import brute_force
 from tests.support.compare import assert_same_rows, run_sql
 from tests.support.tables import by_key, fact_record, fact_table
 
@@ -62,6 +63,18 @@ def test_frauds_are_grouped_along_a_long_chain_and_around_a_hub(spark):
     }
 
 
+@pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir", "empty_dir"])
+def test_fraud_groups_match_brute_force(spark, request, tables):
+    data_dir = request.getfixturevalue(tables)
+    frauds = run_sql(data_dir, "FROM wh_fact SEMI JOIN (FROM fraud_labels WHERE is_fraud) USING (transaction_id)")
+    expected = {
+        transaction: (min(group), len(group))
+        for group in brute_force.linked_groups(frauds.to_pylist())
+        for transaction in group
+    }
+    assert by_key(reports.fraud_link_groups(spark, data_dir), "transaction_id", "group_id", "group_frauds") == expected
+
+
 def test_every_dashboard_table_is_published_listed_and_right(spark, awkward_dir, tmp_path):
     star, labels = read_star(spark, awkward_dir), read_table(spark, awkward_dir, "fraud_labels")
     with scratch_database(spark) as database:

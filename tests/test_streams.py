@@ -73,7 +73,8 @@ def test_landing_takes_each_file_once(spark, tmp_path):
 def test_the_first_delivery_is_passed_on_whatever_its_place_in_the_batch(feed, output):
     rows = raw_records(*({"transaction_id": name} for name in "AABACC"))
     feed("raw_transactions", rows[2::-1], rows[:2:-1], lambda inbox: deliveries.pass_first_deliveries(inbox, output))
-    assert by_key(output.read(deliveries.FIRST_DELIVERIES_TABLE), "transaction_id", "row_id") == {"A": 0, "B": 2, "C": 4}
+    passed_on = output.read(deliveries.FIRST_DELIVERIES_TABLE)
+    assert by_key(passed_on, "transaction_id", "row_id") == {"A": 0, "B": 2, "C": 4}
 
 
 def test_fault_counts_take_in_rows_of_an_earlier_day(feed, output):
@@ -86,11 +87,11 @@ def test_fault_counts_take_in_rows_of_an_earlier_day(feed, output):
 
 
 def test_a_late_row_completes_an_earlier_burst_but_a_copy_does_not(feed, output):
-    def row(customer, time):
-        return {"transaction_id": f"{customer} {time}", "customer_id": customer, "transaction_datetime": f"1/3/2024 {time}"}
+    def row(who, time, day="1/3/2024"):
+        return {"transaction_id": f"{who} {time}", "customer_id": who, "transaction_datetime": f"{day} {time}"}
 
     early = [row(customer, time) for customer in "ABC" for time in ("0:10", "0:20", "0:30")] + [row("C", "0:40")]
-    late = [row("A", "late") | {"transaction_datetime": "29/2/2024 23:30"}, row("B", "0:20"), row("C", "0:50")]
+    late = [row("A", "23:30", day="29/2/2024"), row("B", "0:20"), row("C", "0:50")]
     rows = raw_records(*early, *late)
     feed("raw_transactions", rows[:-3], rows[-3:], lambda inbox: alerts.raise_velocity_alerts(inbox, output))
     assert set(by_key(output.read(alerts.ALERTS_TABLE), "transaction_id")) == {"A 0:30", "C 0:40", "C 0:50"}
@@ -111,7 +112,8 @@ def test_the_last_country_is_remembered_across_midnight(spark, feed, output):
 def test_a_correction_stands_even_if_it_arrives_before_the_row_it_corrects(spark, feed, tmp_path):
     warehouse = Warehouse(spark, str(tmp_path / "warehouse"))
     warehouse.replace({FACT_TABLE: fact_table(spark, fact_record("T1", amount="1"))})
-    rows = staged_records([fact_record("T1", amount="2"), fact_record("T2", amount="2")], [fact_record("T1", amount="3")])
+    first_batch = [fact_record("T1", amount="2"), fact_record("T2", amount="2")]
+    rows = staged_records(first_batch, [fact_record("T1", amount="3")])
     feed("staged_fact", rows[2:], rows[:2], lambda inbox: facts.load_arrivals(inbox, warehouse))
     assert by_key(warehouse.fact(), "transaction_id", "amount") == {"T1": 3, "T2": 2}
 
