@@ -13,8 +13,7 @@ from pyspark.sql import functions as F
 
 from cardsieve.functions.times import wall_hour
 from cardsieve.operators.history import AccountSize
-from cardsieve.operators.signals import gap_seconds, score, with_home_mismatch
-from cardsieve.operators.skew import look_up
+from cardsieve.operators.signals import gap_seconds, home_mismatch, score
 from cardsieve.schemas import DOMAINS, RISK_LEVELS
 
 UNKNOWN_CODE = 0
@@ -64,20 +63,14 @@ def with_behaviour(fact: DataFrame, locations: DataFrame, channels: DataFrame) -
 
 
 def profile_features() -> dict[str, Feature]:
-    """What the bank has on file about the two parties, over the columns of ``with_profiles``."""
+    """What the bank has on file about the two parties, over the attributes of their dimensions."""
     return {
-        "abroad": _yes_or_no(F.col("home_mismatch")),
+        "abroad": _yes_or_no(home_mismatch()),
         "segment": _one_of("risk_segment", RISK_LEVELS),
         "tier": _one_of("risk_tier", RISK_LEVELS),
     }
 
 
-def with_profiles(rows: DataFrame, customers: DataFrame, merchants: DataFrame) -> DataFrame:
-    """Add everything that ``profile_features`` reads."""
-    rows = with_home_mismatch(rows, customers)
-    return look_up(rows, merchants.select("merchant_id", "risk_tier"), "merchant_id")
-
-
 def coded(rows: DataFrame, features: Mapping[str, Feature], *kept: str) -> DataFrame:
     """Just ``transaction_id``, the ``kept`` columns and the features' codes."""
     return rows.select("transaction_id", *kept, *(feature.code.alias(name) for name, feature in features.items()))

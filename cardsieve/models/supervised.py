@@ -10,15 +10,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardsieve.functions.times import from_date_id
-from cardsieve.models.features import (
-    Feature,
-    behaviour_features,
-    coded,
-    profile_features,
-    with_behaviour,
-    with_profiles,
-)
+from cardsieve.models.features import Feature, behaviour_features, coded, profile_features, with_behaviour
 from cardsieve.operators.labels import only_frauds, with_outcome
+from cardsieve.operators.star import with_dimensions
 from cardsieve.schemas import FACT_TABLE
 from cardsieve.sources.scratch import stage
 
@@ -60,7 +54,7 @@ def fraud_probabilities(
     """
     fact, features = star[FACT_TABLE], behaviour_features() | profile_features()
     rows = with_behaviour(fact, star["wh_location"], star["wh_channel"])
-    rows = stage(coded(with_profiles(rows, star["wh_customer"], star["wh_merchant"]), features, "day"), "features")
+    rows = stage(coded(with_dimensions(rows, star, "wh_customer", "wh_merchant"), features, "day"), "features")
     earlier, recent = split_by_day(rows, fact, held_out_days)
 
     examples = with_outcome(earlier, labels).withColumn("label", F.col("is_fraud").cast("double"))

@@ -38,6 +38,7 @@ class Statistics:
     A ``prefix`` keeps the columns of two sets of statistics apart on the same rows.
     """
 
+    raw: DataFrame
     fill_cents: int | None
     merchants: DataFrame
     customers: DataFrame
@@ -55,13 +56,15 @@ class Statistics:
             lambda: with_majorities(usual_countries(raw), "merchant_id"),
             lambda: with_majorities(spending.customers, "customer_id"),
         )
-        return cls(spending.fill_cents, merchants, customers, prefix)
-
-    def attach(self, rows: DataFrame) -> DataFrame:
-        """Put each row's merchant and customer statistics beside it."""
-        for key, table in (("merchant_id", self.merchants), ("customer_id", self.customers)):
-            prefixed = {name: self.prefix + name for name in table.columns if name != key}
-            rows = look_up(rows, table.withColumnsRenamed(prefixed), key)
+        return cls(raw, spending.fill_cents, merchants, customers, prefix)
+
+    def attach(self, rows: DataFrame, earlier: "Statistics | None" = None) -> DataFrame:
+        """Put each row's merchant and customer statistics beside it, and in the same joins any ``earlier`` ones."""
+        for key in ("merchant_id", "customer_id"):
+            table = self._table(key)
+            if earlier:
+                table = stage(table.join(earlier._table(key), key, "left"), "statistics")
+            rows = look_up(rows, table, key, source=self.raw)
         return rows
 
     def repairs(self, factor: float = ENTRY_ERROR_FACTOR) -> dict[str, Column]:
@@ -79,6 +82,10 @@ class Statistics:
         """The repaired amount, with the flags that say what was done to it."""
         return amount_repair(F.lit(self.fill_cents).cast("long"), self._known("median_cents"), factor)
 
+    def _table(self, key: str) -> DataFrame:
+        table = self.merchants if key == "merchant_id" else self.customers
+        return table.withColumnsRenamed({name: self.prefix + name for name in table.columns if name != key})
+
     def _known(self, name: str) -> Column:
         return F.col(self.prefix + name)
 
@@ -95,7 +102,7 @@ class Cleaning:
 
     def flat_table(self, factor: float = ENTRY_ERROR_FACTOR) -> DataFrame:
         """One cleaned row per transaction."""
-        rows = with_parsed_time(conform(spread(self.kept, "row_id", like=self.raw)))
+        rows = with_parsed_time(conform(spread(self.kept, "row_id", source=self.raw)))
         return self.statistics.attach(rows).withColumns(self.statistics.repairs(factor)).select(*FLAT.names)
 
     def audit(self) -> DataFrame:
@@ -128,7 +135,7 @@ class Cleaning:
     def altered_amounts(self) -> DataFrame:
         """The transactions whose amount cleaning changed, with the delivered amount and what was done to it."""
         repair = self.statistics.amount_repair()
-        rows = look_up(self.kept, self.statistics.customers, "customer_id").select(
+        rows = self._kept_with_customers().select(
             "transaction_id",
             "customer_id",
             F.col("amount").cast(MONEY).alias("raw_amount"),
@@ -138,7 +145,7 @@ class Cleaning:
 
     def amounts_moved_by(self, new_factor: float, old_factor: float = ENTRY_ERROR_FACTOR) -> DataFrame:
         """The transactions whose cleaned amount depends on which entry-error factor is used."""
-        amounts = look_up(self.kept, self.statistics.customers, "customer_id").select(
+        amounts = self._kept_with_customers().select(
             "transaction_id",
             "customer_id",
             self.statistics.amount_repair(old_factor)["amount"].alias("old_amount"),
@@ -146,6 +153,9 @@ class Cleaning:
         )
         return amounts.where(F.col("old_amount") != F.col("new_amount"))
 
+    def _kept_with_customers(self) -> DataFrame:
+        return look_up(self.kept, self.statistics.customers, "customer_id", source=self.raw)
+
 
 def restatements(raw: DataFrame, is_new: Column) -> DataFrame:
     """The cleaned values of earlier transactions that change once the rows that are ``is_new`` join them.
@@ -171,5 +181,5 @@ def restatements(raw: DataFrame, is_new: Column) -> DataFrame:
         )
         for name in before
     ]
-    rows = new.attach(old.attach(conform(earlier)))
+    rows = new.attach(conform(earlier), earlier=old)
     return rows.select("transaction_id", as_rows(changes)).dropna(subset=["column_name"])

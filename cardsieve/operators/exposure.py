@@ -4,6 +4,8 @@
 dimension key first, so only the totals meet the dimension, and a dominant merchant is one row by then.
 """
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -11,7 +13,7 @@ from cardsieve.functions.measures import as_rows, percent, record
 from cardsieve.functions.money import money_total
 from cardsieve.functions.text import or_unknown
 from cardsieve.functions.times import SECONDS_PER_HOUR, day_name, fact_seconds, from_wall_seconds, is_weekend
-from cardsieve.operators.skew import look_up
+from cardsieve.operators.star import with_dimensions
 
 # The upper limits of the amount bands. A band includes its lower limit and excludes its upper.
 AMOUNT_BAND_LIMITS = (20, 50, 100, 250)
@@ -82,10 +84,10 @@ def by_time(outcomes: DataFrame) -> DataFrame:
     return breakdowns.groupBy("breakdown", "bucket").agg(*_combined()).drop("amount_total", "fraud_amount")
 
 
-def by_risk_class(outcomes: DataFrame, customers: DataFrame, merchants: DataFrame) -> DataFrame:
+def by_risk_class(outcomes: DataFrame, star: Mapping[str, DataFrame]) -> DataFrame:
     """Exposure per customer risk segment and merchant risk tier, with both subtotals and the total."""
-    tiered = look_up(outcomes, merchants.select("merchant_id", "risk_tier"), "merchant_id")
-    per_customer = _tally(tiered, "customer_id", "risk_tier").join(customers, "customer_id", "left")
+    tiered = with_dimensions(outcomes, star, "wh_merchant")
+    per_customer = _tally(tiered, "customer_id", "risk_tier").join(star["wh_customer"], "customer_id", "left")
     classes = ("risk_segment", "risk_tier")
     cube = per_customer.withColumns({name: or_unknown(name) for name in classes}).cube(*classes)
     breakdown = F.lit(["both", "segment", "tier", "total"])[F.grouping_id().cast("int")]

@@ -19,9 +19,9 @@ from cardsieve.operators.signals import (
     REVIEW_THRESHOLD,
     SIGNALS,
     away_from_usual,
+    home_mismatch,
     is_flagged,
     reasons,
-    with_home_mismatch,
 )
 
 THRESHOLDS = (1, 2, 3, 4)
@@ -116,14 +116,14 @@ def location_signals(graded: DataFrame, customers: DataFrame, threshold: int = R
         "none": F.lit(0),
         "previous_transaction": F.col("geo_mismatch"),
         "usual_country": F.col("away"),
-        "home_country": F.col("home_mismatch"),
+        "home_country": home_mismatch(),
     }
     others = (F.col("risk_score") - F.col("geo_mismatch")).alias("others")
     cases = graded.groupBy(
         "customer_id", "country", "geo_mismatch", away_from_usual().alias("away"), others, "is_fraud"
     ).count()
     counts = (
-        with_home_mismatch(cases, customers)
+        cases.join(customers, "customer_id", "left")
         .groupBy(*(signal.alias(name) for name, signal in definitions.items()), "others", "is_fraud")
         .agg(total("count").alias("count"))
     )
@@ -149,9 +149,9 @@ def trigger_rates(scored: DataFrame, customers: DataFrame) -> DataFrame:
     places = scored.groupBy("customer_id", "country").agg(
         F.count("*").alias("count"), *(F.sum(name).alias(name) for name in SIGNALS)
     )
-    counts = {name: F.col(name) for name in SIGNALS} | {"home_mismatch": F.col("home_mismatch") * F.col("count")}
+    counts = {name: F.col(name) for name in SIGNALS} | {"home_mismatch": home_mismatch() * F.col("count")}
     fired = F.array(*(record(signal_name=name, fired=total(count)) for name, count in counts.items()))
-    totals = with_home_mismatch(places, customers).agg(total("count").alias("transactions"), fired.alias("all"))
+    totals = places.join(customers, "customer_id", "left").agg(total("count").alias("transactions"), fired.alias("all"))
     return totals.select("transactions", F.inline("all")).select(
         "signal_name", "transactions", "fired", percent("fired", "transactions").alias("trigger_pct")
     )

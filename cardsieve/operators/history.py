@@ -12,7 +12,9 @@ pre-aggregated counts and from slices of the account, and never holds the accoun
 history and are part of none.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 from typing import Protocol
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -22,20 +24,25 @@ from cardsieve.functions.measures import is_true, total
 from cardsieve.functions.money import to_cents
 from cardsieve.functions.times import SECONDS_PER_HOUR, fact_day, fact_seconds
 from cardsieve.operators.medians import banded_medians, earlier_day_medians
-from cardsieve.operators.skew import first_per_key, hot_keys, in_slices, look_up, sort_prefix, split_by_keys
+from cardsieve.operators.skew import first_per_key, hot_keys, look_up, sort_prefix, split_by_keys
+from cardsieve.operators.slices import Slices
 from cardsieve.operators.votes import winner
+from cardsieve.session import concurrently
 from cardsieve.sources.scratch import stage
 
 CUSTOMER = "customer_id"
 
+Step = Callable[[DataFrame], DataFrame]
+
 
 class Measure(Protocol):
     """Columns derived from a customer's rows on the ``timeline``."""
 
-    def windowed(self) -> dict[str, Column]: ...
+    def windowed(self) -> dict[str, Column]:
+        """The columns as window expressions, by name."""
 
-    def split(self, rows: DataFrame, onto: DataFrame) -> DataFrame:
-        """Derive the columns from ``rows`` and add them to ``onto``: the same rows, with earlier measures."""
+    def split(self, rows: DataFrame) -> Step:
+        """Study the stored rows of the large accounts, and return the step that adds the columns to them."""
 
 
 def timeline(fact: DataFrame) -> DataFrame:
@@ -44,7 +51,7 @@ def timeline(fact: DataFrame) -> DataFrame:
 
 
 def with_history(rows: DataFrame, *measures: Measure, hot: list[str] | None = None) -> DataFrame:
-    """Add the measures' columns to every row. ``hot`` lists the large accounts if they are known already."""
+    """Add the measures' columns to rows that start with their id. ``hot`` lists the large accounts, if known."""
     hot = hot_keys(rows, CUSTOMER) if hot is None else hot
     if not hot:
         return _by_windows(rows, measures)
@@ -60,15 +67,21 @@ def _by_windows(rows: DataFrame, measures: tuple[Measure, ...]) -> DataFrame:
 
 def _by_splitting(rows: DataFrame, measures: tuple[Measure, ...]) -> DataFrame:
     # Set aside once, so that the measures' aggregates don't each search the whole table for these rows.
-    measured = rows = stage(rows, "large-accounts")
-    for measure in measures:
-        measured = measure.split(rows, measured)
-    return measured
+    rows = stage(rows, "large-accounts")
+    for step in concurrently(rows.sparkSession, *(partial(measure.split, rows) for measure in measures)):
+        rows = step(rows)
+    return rows
 
 
-def _with_account_values(rows: DataFrame, accounts: DataFrame) -> DataFrame:
+def _join_per_account(values: DataFrame) -> Step:
     """Join one row per large account. There are ``MAX_HOT_KEYS`` of those at most, so they are broadcast."""
-    return rows.join(F.broadcast(accounts), CUSTOMER, "left")
+    return lambda rows: rows.join(F.broadcast(values), CUSTOMER, "left")
+
+
+def _join_per(key: str, values: DataFrame, source: DataFrame) -> Step:
+    """Join one row per large account and ``key``. One second, merchant or day may hold much of an account."""
+    stored = stage(values, "account-measures")
+    return lambda rows: look_up(rows, stored, CUSTOMER, key, source=source)
 
 
 def _time_order() -> list[Column]:
@@ -100,8 +113,8 @@ class AccountSize:
     def windowed(self) -> dict[str, Column]:
         return {"account_rows": _if_known(F.count("*").over(_whole_account()))}
 
-    def split(self, rows: DataFrame, onto: DataFrame) -> DataFrame:
-        return _with_account_values(onto, rows.groupBy(CUSTOMER).agg(F.count("*").alias("account_rows")))
+    def split(self, rows: DataFrame) -> Step:
+        return _join_per_account(rows.groupBy(CUSTOMER).agg(F.count("*").alias("account_rows")))
 
 
 @dataclass(frozen=True)
@@ -111,8 +124,8 @@ class MedianSpend:
     def windowed(self) -> dict[str, Column]:
         return {"median_cents": _if_known(F.percentile("cents", 0.5).over(_whole_account()))}
 
-    def split(self, rows: DataFrame, onto: DataFrame) -> DataFrame:
-        return _with_account_values(onto, banded_medians(rows, [CUSTOMER]))
+    def split(self, rows: DataFrame) -> Step:
+        return _join_per_account(banded_medians(rows, [CUSTOMER]))
 
 
 @dataclass(frozen=True)
@@ -125,13 +138,19 @@ class Previous:
         in_order = _account().orderBy(*_time_order())
         return {"previous": _if_known(F.struct(*(F.lag(name).over(in_order).alias(name) for name in self.columns)))}
 
-    def split(self, rows: DataFrame, onto: DataFrame) -> DataFrame:
+    def split(self, rows: DataFrame) -> Step:
         carried = F.struct(*self.columns)
         position = F.struct(CUSTOMER, F.isnull("second"), "second", "transaction_id", carried.alias("carried"))
-        sliced, before_slice = in_slices(onto, position, stored=rows)
+        slices = Slices.of(rows, position)
         within = F.lag(carried).over(Window.partitionBy("slice", CUSTOMER).orderBy(*_time_order()))
-        across = F.when(before_slice[CUSTOMER] == F.col(CUSTOMER), before_slice["carried"])
-        return sliced.withColumn("previous", F.coalesce(within, across)).drop("slice")
+        across = F.when(F.col("_before")[CUSTOMER] == F.col(CUSTOMER), F.col("_before.carried"))
+        return lambda onto: (
+            slices.assign(onto)
+            .withColumn("previous", within)
+            .withColumn("_before", slices.preceding())
+            .withColumn("previous", F.coalesce("previous", across))
+            .drop("slice", "_before")
+        )
 
 
 @dataclass(frozen=True)
@@ -143,7 +162,7 @@ class TrailingCount:
     def windowed(self) -> dict[str, Column]:
         return {"window_count": _if_known(self._trailing(F.lit(1), _account()), "second")}
 
-    def split(self, rows: DataFrame, onto: DataFrame) -> DataFrame:
+    def split(self, rows: DataFrame) -> Step:
         # Counts per second are summed in blocks of time. The end of each block is copied to the next.
         length = 24 * max(self.seconds, 1)
         own_block = F.floor(F.col("second") / length)
@@ -154,7 +173,7 @@ class TrailingCount:
             .withColumn("window_count", self._trailing(F.col("count"), Window.partitionBy(CUSTOMER, "block")))
             .where(F.col("block") == own_block)
         )
-        return look_up(onto, counts.select(CUSTOMER, "second", "window_count"), CUSTOMER, "second")
+        return _join_per("second", counts.select(CUSTOMER, "second", "window_count"), rows)
 
     def _trailing(self, count: Column, group: WindowSpec) -> Column:
         # Two running totals take linear time; a sliding frame would be summed anew for every row.
@@ -172,11 +191,12 @@ class FirstAtMerchant:
         position = F.row_number().over(_account("merchant_id").orderBy(*_time_order()))
         return {"is_first": is_true(_if_known(position == 1, "merchant_id"))}
 
-    def split(self, rows: DataFrame, onto: DataFrame) -> DataFrame:
+    def split(self, rows: DataFrame) -> Step:
         earliest = first_per_key(rows, [CUSTOMER, "merchant_id"], _time_order())
         firsts = earliest.select(CUSTOMER, "merchant_id", F.col("transaction_id").alias("first_id"))
         is_first = is_true(F.col("transaction_id") == F.col("first_id"))
-        return look_up(onto, firsts, CUSTOMER, "merchant_id").withColumn("is_first", is_first).drop("first_id")
+        join = _join_per("merchant_id", firsts, rows)
+        return lambda onto: join(onto).withColumn("is_first", is_first).drop("first_id")
 
 
 @dataclass(frozen=True)
@@ -191,11 +211,12 @@ class EarlierDaysMedian:
             "prior_amounts": F.count(cents).over(earlier),
         }
 
-    def split(self, rows: DataFrame, onto: DataFrame) -> DataFrame:
+    def split(self, rows: DataFrame) -> Step:
         medians = earlier_day_medians(rows, CUSTOMER).withColumnsRenamed(
             {"median_cents": "prior_median_cents", "known_amounts": "prior_amounts"}
         )
-        return look_up(onto, medians, CUSTOMER, "day").fillna({"prior_amounts": 0})
+        join = _join_per("day", medians, rows)
+        return lambda onto: join(onto).fillna({"prior_amounts": 0})
 
 
 @dataclass(frozen=True)
@@ -212,7 +233,7 @@ class UsualCountry:
             "history_rows": F.count(country).over(recent),
         }
 
-    def split(self, rows: DataFrame, onto: DataFrame) -> DataFrame:
+    def split(self, rows: DataFrame) -> Step:
         # Each day's count per country votes on the days that follow it.
         daily = rows.dropna(subset=["day", "country"]).groupBy(CUSTOMER, "day", "country").count()
         votes = (
@@ -223,4 +244,5 @@ class UsualCountry:
         usual = votes.groupBy(CUSTOMER, "day").agg(
             winner("country")["value"].alias("usual_country"), total("count").alias("history_rows")
         )
-        return look_up(onto, usual, CUSTOMER, "day").fillna({"history_rows": 0})
+        join = _join_per("day", usual, rows)
+        return lambda onto: join(onto).fillna({"history_rows": 0})

@@ -15,6 +15,7 @@ from cardsieve.operators.medians import approximate_medians, banded_medians, exa
 from cardsieve.operators.skew import hot_keys, look_up
 from cardsieve.operators.votes import commonest
 from cardsieve.session import concurrently
+from cardsieve.sources.scratch import stage
 
 # An amount above this many times the customer's median was entered in cents instead of whole units.
 ENTRY_ERROR_FACTOR = 50
@@ -40,12 +41,13 @@ def _fill(rows: DataFrame, column: str, fallback: str) -> DataFrame:
 def fill_countries(raw: DataFrame) -> DataFrame:
     """Conform the country and give rows without one their merchant's usual one; adds ``was_filled``."""
     rows = raw.withColumn("transaction_country", conformed("transaction_country"))
-    return _fill(look_up(rows, usual_countries(raw), "merchant_id"), "transaction_country", "usual_country")
+    countries = stage(usual_countries(raw), "countries")
+    return _fill(look_up(rows, countries, "merchant_id"), "transaction_country", "usual_country")
 
 
 def fill_tenures(raw: DataFrame) -> DataFrame:
     """Give rows without a tenure their customer's first known one; adds ``was_filled``."""
-    tenures = raw.groupBy("customer_id").agg(_first_tenure())
+    tenures = stage(raw.groupBy("customer_id").agg(_first_tenure()), "tenures")
     return _fill(look_up(raw, tenures, "customer_id"), "customer_tenure_months", "first_tenure")
 
 
@@ -92,5 +94,5 @@ def repair_amounts(raw: DataFrame, factor: float = ENTRY_ERROR_FACTOR) -> DataFr
     fill_cents, customers = baselines(raw)
     median = F.col("median_cents")
     repair = amount_repair(F.lit(fill_cents).cast("long"), median, factor)
-    rows = look_up(raw, customers.select("customer_id", median), "customer_id")
+    rows = look_up(raw, stage(customers.select("customer_id", median), "medians"), "customer_id")
     return rows.withColumns(repair | {"customer_median": median_from_cents(median)}).drop("median_cents")

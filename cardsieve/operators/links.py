@@ -14,10 +14,13 @@ from cardsieve.operators.skew import look_up
 from cardsieve.sources.scratch import stage
 
 
-def _follow(rows: DataFrame, moves: DataFrame, column: str) -> DataFrame:
-    """Replace the nodes in ``column`` by where they moved to. Nodes without a move stay."""
-    moves = moves.select(F.col("node").alias(column), F.col("component").alias("_moved"))
-    return look_up(rows, moves, column).withColumn(column, F.coalesce("_moved", column)).drop("_moved")
+def _follow(stored: DataFrame, moves: DataFrame, *columns: str) -> DataFrame:
+    """Replace the nodes in the columns by where they moved to. Nodes without a move stay."""
+    rows = stored
+    for column in columns:
+        moved = look_up(rows, moves.toDF(column, "_moved"), column, source=stored)
+        rows = moved.withColumn(column, F.coalesce("_moved", column)).drop("_moved")
+    return rows
 
 
 def _proper(edges: DataFrame) -> DataFrame:
@@ -46,7 +49,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         ranks = (record(draw=F.xxhash64(F.lit(number // 2), name), node=F.col(name)) for name in ("node", "other"))
         moves = stage(ends.groupBy("node").agg(F.min(F.least(*ranks))["node"].alias("component")), "moves")
         passes.append(moves)
-        edges = _proper(_follow(_follow(edges, moves, "a"), moves, "b"))
+        edges = _proper(_follow(edges, moves, "a", "b"))
 
     # The moves are composed from the last pass back, so that the small tables are joined first.
     components = passes.pop() if passes else edges.toDF("node", "component")
@@ -71,4 +74,5 @@ def link_groups(frauds: DataFrame) -> DataFrame:
         F.count_distinct("customer_id").alias("group_customers"),
         F.count_distinct("merchant_id").alias("group_merchants"),
     )
-    return look_up(members.select("transaction_id", "component"), groups, "component").drop("component")
+    described = look_up(members.select("transaction_id", "component"), stage(groups, "fraud-groups"), "component")
+    return described.drop("component")

@@ -102,7 +102,7 @@ def score(
 
     Measures in ``also`` share the same shuffle. Columns that a caller doesn't use are pruned before it.
     """
-    rows = look_up(look_up(timeline(fact), locations, "location_id"), channels, "channel_id")
+    rows = look_up(look_up(timeline(fact), locations, "location_id"), channels, "channel_id", source=fact)
     measures = (Previous(), rules.trailing_count(), MedianSpend(), FirstAtMerchant(), *also)
     # The channel's signal is settled first, so that a flag is shuffled instead of the channel's name.
     measured = with_history(rows.withColumn("cnp", rules.cnp()), *measures, hot=hot_keys(fact, "customer_id"))
@@ -115,10 +115,9 @@ def away_from_usual() -> Column:
     return flag(F.col("country") != F.col("usual_country"))
 
 
-def with_home_mismatch(rows: DataFrame, customers: DataFrame) -> DataFrame:
-    """Add the customer's attributes and ``home_mismatch``: the transaction's ``country`` is not their own.
+def home_mismatch() -> Column:
+    """The transaction's ``country`` is not the customer's ``home_country``.
 
     This is a diagnostic and never part of a score, because ordinary shopping abroad sets it off too.
     """
-    homes = look_up(rows, customers, "customer_id")
-    return homes.withColumn("home_mismatch", flag(F.col("country") != F.col("home_country")))
+    return flag(F.col("country") != F.col("home_country"))

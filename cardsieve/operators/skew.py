@@ -2,9 +2,10 @@
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
-from cardsieve.functions.measures import flag, total
+from cardsieve.functions.measures import total
+from cardsieve.sources.files import file_bytes
+from cardsieve.sources.scratch import stage
 
 # A key with up to this many rows is never split between tasks, and one with many times as many always is.
 # Between the two, it is split if it would take up much of one core's share of the work.
@@ -16,34 +17,39 @@ MAX_HOT_KEYS = 20_000
 # Key sizes are estimated from this many rows of the smallest hot key, which is good to about a tenth.
 PROBES_PER_HOT_KEY = 100
 
-SLICES_PER_CORE = 16
-ROWS_PER_SLICE = 1_000_000
-MAX_SLICES = 16_384
+# The number of parts that a hot key is split into for a join.
+SALTS = 1024
 
 # The largest table that is broadcast after being measured.
 BROADCAST_BYTES_SETTING = "spark.cardsieve.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 * 1024**2
 HASH_ENTRY_BYTES = 64
+# A table of a few files is not read to be measured if it would fit at this many times their size.
+FEW_FILES = 16
+FILE_EXPANSION = 64
 
 
 def fits_broadcast(table: DataFrame) -> bool:
-    """Measure whether a stored table is small enough to send to every executor. Its file size would understate it."""
-    limit = int(table.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+    """Measure whether a stored table is small enough to send to every executor."""
+    spark, files = table.sparkSession, table.inputFiles()
+    limit = int(spark.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+    if 0 < len(files) <= FEW_FILES and FILE_EXPANSION * file_bytes(spark, files) <= limit:
+        return True
     row_bytes = HASH_ENTRY_BYTES + F.octet_length(F.concat_ws("", *table.columns))
     return table.agg(total(row_bytes)).first()[0] <= limit
 
 
-def spread(rows: DataFrame, key: str, like: DataFrame | None = None) -> DataFrame:
+def spread(rows: DataFrame, key: str, source: DataFrame | None = None) -> DataFrame:
     """Share out stored rows that have too few splits to keep the cores busy. A larger table is not moved.
 
-    If the rows have passed a join, ``like`` is the stored table that they came from.
+    If the rows have passed a join, ``source`` is the stored table that they came from.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    splits = (rows if like is None else like).rdd.getNumPartitions()
+    splits = (source or rows).rdd.getNumPartitions()
     return rows.repartition(cores, key) if 2 * splits < cores else rows
 
 
-def hot_keys(rows: DataFrame, key: str) -> list[str]:
+def hot_keys(rows: DataFrame, key: str) -> list:
     """The non-null values of ``key`` with too many rows to hand to one task as a group.
 
     Callers treat hot and ordinary keys by different plans that give the same exact result over all
@@ -61,57 +67,42 @@ def hot_keys(rows: DataFrame, key: str) -> list[str]:
     return [value for value, size in largest if value is not None and size > limit]
 
 
-def in_slices(rows: DataFrame, order: Column, stored: DataFrame) -> tuple[DataFrame, Column]:
-    """Cut rows into many short runs along a total ``order``, however its leading fields are distributed.
-
-    The cuts are made after a bounded number of rows that are picked from ``stored``, a copy of the
-    same rows that is cheap to read. Returns the rows with their run's number as ``slice``, and an
-    expression for the ``order`` of the row that directly precedes the run, which is the cut itself.
-    """
-    size, cores = max(stored.count(), 1), rows.sparkSession.sparkContext.defaultParallelism
-    wanted = min(max(SLICES_PER_CORE * cores, size // ROWS_PER_SLICE), MAX_SLICES)
-    picked = stored.select(order.alias("cut")).sample(min(wanted / size, 0.5), seed=0)
-    cuts = [text for (text,) in picked.orderBy("cut").select(F.to_json("cut")).take(2 * wanted)]
-
-    def cut_at(position: Column, among: list[str]) -> Column:
-        return F.get(F.from_json(F.lit(f"[{','.join(among)}]"), ArrayType(picked.schema["cut"].dataType)), position)
-
-    # A binary search: each comparison with the middle one of the remaining cuts gives one bit of the number.
-    sliced, number = rows.withColumns({"_order": order, "slice": F.lit(0)}), F.col("slice")
-    for bit in reversed(range(len(cuts).bit_length())):
-        middle = cut_at(number, among=cuts[2**bit - 1 :: 2 ** (bit + 1)])
-        sliced = sliced.withColumn("slice", 2 * number + flag(middle < F.col("_order")))
-    return sliced.drop("_order"), cut_at(number - 1, among=cuts)
-
-
 def split_by_keys(rows: DataFrame, key: str, hot: list[str]) -> tuple[DataFrame, DataFrame]:
     """The rows of ordinary keys, null included, and the rows of the hot ones."""
     is_hot = F.col(key).isin(hot)
     return rows.where(F.col(key).isNull() | ~is_hot), rows.where(is_hot)
 
 
-def _splittable_join(rows: DataFrame, table: DataFrame, keys: tuple[str, ...], how: str) -> DataFrame:
-    """An equi-join that stays balanced when a key, or null, holds much of ``rows``.
+def _balanced_join(rows: DataFrame, table: DataFrame, keys: list[str], how: str, source: DataFrame) -> DataFrame:
+    if fits_broadcast(table):
+        return rows.join(F.broadcast(table), keys, how)
+    # Adaptive execution tells skew by compressed bytes, and so misses a hot key whose rows are much alike.
+    key_hash = F.xxhash64(*(F.col(key).cast(rows.schema[key].dataType) for key in keys))
+    hot = hot_keys(source.select(key_hash.alias("key_hash")), "key_hash")
+    if not hot:
+        return rows.join(table, keys, how)
+    salts = F.when(key_hash.isin(hot), SALTS).otherwise(1)
+    row_id = next(name for name in source.columns if name not in keys)
+    salted = rows.withColumn("_salt", F.pmod(F.hash(row_id), salts))
+    copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return salted.join(copied, [*keys, "_salt"], how).drop("_salt")
 
-    Spark broadcasts the table if it measures small. Otherwise adaptive execution splits the
-    partitions of hot keys, but only where both sides of the join come straight out of a shuffle;
-    an aggregate on the same key would feed the join directly and prevent it. Null-safe equality
-    joins on derived expressions, which gives both sides their own shuffle.
-    """
-    renamed = {key: f"_joined_{key}" for key in keys}
-    table = table.dropna(subset=list(keys)).withColumnsRenamed(renamed)
-    same_key = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
-    return rows.join(table, same_key, how).drop(*renamed.values())
 
+def look_up(rows: DataFrame, table: DataFrame, *keys: str, source: DataFrame | None = None) -> DataFrame:
+    """Add the columns of a stored ``table`` that has one row per key. Null and unknown keys get nulls.
 
-def look_up(rows: DataFrame, table: DataFrame, *keys: str) -> DataFrame:
-    """Add the columns of ``table``, which has one row per key. Null and unknown keys get nulls."""
-    return _splittable_join(rows, table, keys, "left")
+    The table is broadcast if it measures small. Otherwise both sides are shuffled, and the rows of
+    each hot key, null included, are salted over many tasks by their first other column, their id.
+    If the rows are costly to compute, hot keys are sought in ``source``, the stored table they came from.
+    """
+    added = [name for name in table.columns if name not in keys]
+    return _balanced_join(rows, table, list(keys), "left", source or rows).select(*rows.columns, *added)
 
 
 def matching(rows: DataFrame, wanted: DataFrame, *keys: str) -> DataFrame:
-    """The rows whose key, which must not be null, occurs in ``wanted``."""
-    return _splittable_join(rows, wanted.select(*keys).distinct(), keys, "left_semi")
+    """The stored rows whose key, which must not be null, occurs in ``wanted``. Balanced like ``look_up``."""
+    distinct = stage(wanted.select(*keys).distinct(), "wanted-keys")
+    return _balanced_join(rows, distinct, list(keys), "left_semi", rows).select(*rows.columns)
 
 
 def sort_prefix(*keys: Column | str) -> Column:

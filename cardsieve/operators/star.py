@@ -131,15 +131,17 @@ def fact_table(flat: DataFrame, locations: DataFrame, channels: DataFrame) -> Da
     )
 
 
-def transaction_details(star: dict[str, DataFrame]) -> DataFrame:
+def with_dimensions(rows: DataFrame, star: Mapping[str, DataFrame], *names: str) -> DataFrame:
+    """Add the named dimensions' attributes to rows of the star's fact. A merchant has a ``merchant_country``."""
+    for name in names:
+        dimension = star[name].withColumnRenamed("country", "merchant_country") if name == "wh_merchant" else star[name]
+        rows = look_up(rows, dimension, primary_key(name), source=star[FACT_TABLE])
+    return rows
+
+
+def transaction_details(star: Mapping[str, DataFrame]) -> DataFrame:
     """Every fact row with its time and the attributes of all five dimensions."""
-    rows = star[FACT_TABLE].withColumn("transaction_ts", from_wall_seconds(fact_seconds()))
-    tables = star | {
-        "wh_merchant": star["wh_merchant"].withColumnRenamed("country", "merchant_country"),
-        "wh_date": star["wh_date"].drop("full_date"),
-    }
-    attributes = []
-    for name in DIMENSIONS:
-        rows = look_up(rows, tables[name], primary_key(name))
-        attributes += [column for column in tables[name].columns if column != primary_key(name)]
-    return rows.select("transaction_id", "customer_id", "merchant_id", "transaction_ts", "amount", *attributes)
+    rows = with_dimensions(star[FACT_TABLE], star, *DIMENSIONS)
+    attributes = [name for name in rows.columns if name not in (*FACT.names, "full_date")]
+    moment = from_wall_seconds(fact_seconds()).alias("transaction_ts")
+    return rows.select("transaction_id", "customer_id", "merchant_id", moment, "amount", *attributes)

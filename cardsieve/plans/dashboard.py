@@ -46,7 +46,7 @@ def dashboard_tables(star: Mapping[str, DataFrame], labels: DataFrame) -> dict[s
         "fraud_by_country": ("Does it cluster by place?", exposure.by_country(graded, locations)),
         "fraud_by_time": ("Does it cluster by time?", exposure.by_time(graded)),
         "fraud_by_amount": ("Does it cluster by size?", exposure.by_amount_band(graded)),
-        "fraud_by_risk_class": ("Do risk classes predict it?", exposure.by_risk_class(graded, customers, merchants)),
+        "fraud_by_risk_class": ("Do risk classes predict it?", exposure.by_risk_class(graded, star)),
         "review_cases": ("What is waiting for manual review?", review.alert_cases(graded)),
         "merchant_priorities": ("Which merchants need a look first?", review.merchant_priorities(graded, merchants)),
         "data_quality": ("Can these numbers be trusted?", fact_checks(graded)),

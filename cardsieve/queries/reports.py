@@ -20,7 +20,7 @@ from cardsieve.queries.inputs import (
     scoring_tables,
     scratch_output,
 )
-from cardsieve.sources.tables import read_star, read_table, read_tables
+from cardsieve.sources.tables import read_star, read_table
 
 
 def exports_to_detection_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -113,8 +113,8 @@ def fraud_rate_by_amount_band(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def risk_exposure_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show fraud exposure by customer risk segment and merchant risk tier, with subtotals."""
-    customers, merchants = read_tables(spark, data_dir, "wh_customer", "wh_merchant")
-    return exposure.by_risk_class(outcome_rows(spark, data_dir), customers, merchants)
+    star = read_star(spark, data_dir, "wh_fact", "wh_customer", "wh_merchant")
+    return exposure.by_risk_class(outcome_rows(spark, data_dir), star)
 
 
 def fraud_link_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,11 +13,12 @@ from cardsieve.operators.signals import (
     SIGNALS,
     away_from_usual,
     gap_seconds,
-    with_home_mismatch,
+    home_mismatch,
 )
 from cardsieve.operators.skew import look_up
+from cardsieve.operators.star import with_dimensions
 from cardsieve.queries.inputs import fact_rows, scored_rows, scoring_tables, staged_rows
-from cardsieve.sources.tables import read_table
+from cardsieve.sources.tables import read_star, read_table
 
 
 def _located(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,10 +66,10 @@ def signal_new_merchant_high_value(spark: SparkSession, data_dir: str) -> DataFr
 
 def single_row_signals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mark night-time, card-not-present and away-from-home transactions, none of which needs history."""
-    rows = look_up(_located(spark, data_dir), read_table(spark, data_dir, "wh_channel"), "channel_id")
-    signals = DEFAULT_RULES.columns(ROW_SIGNALS)
-    marked = with_home_mismatch(rows.withColumns(signals), read_table(spark, data_dir, "wh_customer"))
-    return marked.select("transaction_id", *signals, "home_mismatch")
+    star = read_star(spark, data_dir, "wh_fact", "wh_location", "wh_channel", "wh_customer")
+    rows = with_dimensions(timeline(star["wh_fact"]), star, "wh_location", "wh_channel", "wh_customer")
+    signals = DEFAULT_RULES.columns(ROW_SIGNALS) | {"home_mismatch": home_mismatch()}
+    return rows.withColumns(signals).select("transaction_id", *signals)
 
 
 def signal_usual_country(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from cardsieve.errors import CardsieveError
+from cardsieve.session import shuffle_partitions
 from cardsieve.sources.files import Folder
 
 
@@ -18,8 +19,8 @@ class Buckets:
 
     @classmethod
     def by(cls, spark: SparkSession, *keys: str) -> "Buckets":
-        """As many buckets as the session has shuffle partitions, which is how a cluster is sized for its data."""
-        return cls(list(keys), int(spark.conf.get("spark.sql.shuffle.partitions")))
+        """As many buckets as the session has shuffle partitions."""
+        return cls(list(keys), shuffle_partitions(spark))
 
     def arrange(self, rows: DataFrame) -> DataFrame:
         """Give each bucket's rows to one task."""

@@ -1,8 +1,18 @@
 """The few file operations that jobs need, on whichever Hadoop file system a path names."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import SparkSession
 
 
+def file_bytes(spark: SparkSession, uris: Iterable[str]) -> int:
+    """The total size of some files."""
+    hadoop_path, java_uri = spark._jvm.org.apache.hadoop.fs.Path, spark._jvm.java.net.URI
+    configuration = spark._jsc.hadoopConfiguration()
+    paths = (hadoop_path(java_uri(uri)) for uri in uris)
+    return sum(path.getFileSystem(configuration).getFileStatus(path).getLen() for path in paths)
+
+
 class Folder:
     """A folder on local disk, HDFS or an object store. It need not exist yet."""
 

@@ -73,7 +73,7 @@ def raise_geo_alerts(inbox: str, output: Output, locations: DataFrame, rules: Si
 
     def process(batch: DataFrame, draft: Draft) -> None:
         located = look_up(timeline(batch), locations, "location_id")
-        rows = located.select("customer_id", *previous.columns).dropna(subset=["customer_id", "second"])
+        rows = located.select(*previous.columns, "customer_id").dropna(subset=["customer_id", "second"])
         if output.releases(LAST_SEEN_TABLE):
             rows = rows.unionByName(output.read(LAST_SEEN_TABLE))
         alerts = (

@@ -66,10 +66,10 @@ class Baselines:
 
     def score(self, staged: DataFrame, rules: SignalRules = DEFAULT_RULES) -> DataFrame:
         """The provisional signals and their sum for each staged row."""
-        known = staged.select(*PARTIES).distinct().join(self.known_merchants, PARTIES)
+        known = stage(staged.select(*PARTIES).distinct().join(self.known_merchants, PARTIES), "known-in-batch")
         rows = look_up(staged, self.channels, "channel_id")
-        rows = look_up(rows, self.medians, "customer_id")
-        rows = look_up(rows, known.withColumn("is_known", F.lit(True)), *PARTIES)
+        rows = look_up(rows, self.medians, "customer_id", source=staged)
+        rows = look_up(rows, known.withColumn("is_known", F.lit(True)), *PARTIES, source=staged)
         measures = {
             "second": fact_seconds(),
             # Staged amounts are not rounded yet, and are compared as they are.

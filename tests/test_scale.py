@@ -6,7 +6,8 @@ from statistics import median
 from pyspark.sql import functions as F
 
 from cardsieve.operators.medians import exact_medians
-from cardsieve.operators.skew import BROADCAST_BYTES_SETTING, first_per_key, fits_broadcast, hot_keys, in_slices, spread
+from cardsieve.operators.skew import BROADCAST_BYTES_SETTING, first_per_key, fits_broadcast, hot_keys, look_up, spread
+from cardsieve.operators.slices import Slices
 from cardsieve.queries import cleaning, reports, scoring
 from tests.support.plans import plan_of, shuffles
 from tests.support.tables import session_settings
@@ -45,10 +46,23 @@ def test_a_key_is_hot_if_it_would_hold_up_a_core(spark):
     assert hot_keys(spark.range(1_500_000).select(key.alias("key")), "key") == ["a third"]
 
 
+def test_a_look_up_in_a_large_table_spreads_a_hot_key_and_null_over_all_tasks(spark):
+    number = F.col("id")
+    rows = spark.range(300_000).withColumn("key", F.when(number % 3 == 0, 2).when(number % 3 == 2, number))
+    doubles = spark.range(300_000).select(number.alias("key"), (2 * number).alias("double"))
+    unaided = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    with session_settings(spark, unaided | {BROADCAST_BYTES_SETTING: "0"}):
+        tasks = look_up(rows, doubles, "key").groupBy(F.spark_partition_id())
+        sizes = [size for _, size in tasks.agg(F.count_if(F.col("double").eqNullSafe(2 * F.col("key")))).collect()]
+    assert sum(sizes) == 300_000
+    assert max(sizes) < 300_000 / 6
+
+
 def test_slices_are_short_runs_even_when_the_leading_field_is_constant(spark):
     rows = spark.range(20_000)
-    sliced, before_slice = in_slices(rows, F.struct(F.lit("same").alias("account"), "id"), stored=rows)
-    runs = sorted(sliced.groupBy("slice", before_slice["id"]).agg(F.min("id"), F.max("id"), F.count("*")).collect())
+    slices = Slices.of(rows, F.struct(F.lit("same").alias("account"), "id"))
+    grouped = slices.assign(rows).groupBy("slice", slices.preceding()["id"])
+    runs = grouped.agg(F.min("id"), F.max("id"), F.count("*")).collect()
     assert max(size for *_, size in runs) < 20_000 / 4
     for _, preceding, first, last, size in runs:
         assert size == last - first + 1
