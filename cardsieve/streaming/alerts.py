@@ -59,8 +59,9 @@ def raise_velocity_alerts(inbox: str, output: Output, rules: SignalRules = DEFAU
         alerts = bursts.select("transaction_id", "customer_id", "transaction_ts", "block")
         draft.append(ALERTS_TABLE, alerts.join(raised, "transaction_id", "left_anti"))
 
-    feed = arrivals(output.spark, inbox, RAW).select("row_id", "transaction_id", "customer_id", "transaction_datetime")
-    publish_batches(with_first_claims(feed), output, process, output_mode="update")
+    feed = arrivals(output.spark, inbox, RAW, whole_days=True)
+    narrow = feed.select("row_id", "transaction_id", "customer_id", "transaction_datetime")
+    publish_batches(with_first_claims(narrow), output, process, output_mode="update")
 
 
 def raise_geo_alerts(inbox: str, output: Output, locations: DataFrame, rules: SignalRules = DEFAULT_RULES) -> None:
@@ -95,4 +96,4 @@ def raise_geo_alerts(inbox: str, output: Output, locations: DataFrame, rules: Si
             draft.spark, lambda: draft.append(ALERTS_TABLE, alerts), lambda: draft.write(LAST_SEEN_TABLE, last_seen)
         )
 
-    publish_batches(arrivals(output.spark, inbox, FACT), output, process)
+    publish_batches(arrivals(output.spark, inbox, FACT, whole_days=True), output, process)

@@ -48,7 +48,7 @@ def claimed_rows(batch: DataFrame) -> DataFrame:
 def pass_first_deliveries(inbox: str, output: Output) -> None:
     """Append each transaction's first delivery to ``first_deliveries``. Days must arrive in order."""
     publish_batches(
-        with_first_claims(arrivals(output.spark, inbox, RAW)),
+        with_first_claims(arrivals(output.spark, inbox, RAW, whole_days=True)),
         output,
         lambda batch, draft: draft.append(FIRST_DELIVERIES_TABLE, claimed_rows(batch)),
         output_mode="update",

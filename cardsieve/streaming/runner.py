@@ -13,10 +13,16 @@ from pyspark.sql.types import StructType
 
 from cardsieve.sources.releases import Draft, Output
 
+MAX_FILES_PER_BATCH = 20_000
 
-def arrivals(spark: SparkSession, inbox: str, schema: StructType) -> DataFrame:
-    """The Parquet files that appear in ``inbox``, as a stream."""
-    return spark.readStream.schema(schema).parquet(inbox)
+
+def arrivals(spark: SparkSession, inbox: str, schema: StructType, whole_days: bool = False) -> DataFrame:
+    """The Parquet files that appear in ``inbox``, as a stream.
+
+    A backlog is worked off in batches of bounded size, unless the job needs ``whole_days``.
+    """
+    bound = {} if whole_days else {"maxFilesPerTrigger": MAX_FILES_PER_BATCH}
+    return spark.readStream.schema(schema).options(**bound).parquet(inbox)
 
 
 def run_available(writer: DataStreamWriter, output_dir: str) -> None:
