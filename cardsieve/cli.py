@@ -211,6 +211,7 @@ OPTIONS = {
 
 
 def build_parser() -> argparse.ArgumentParser:
+    """One subcommand for each of the ``COMMANDS``."""
     parser = argparse.ArgumentParser(prog="cardsieve", description="Clean, load and analyse card transactions.")
     commands = parser.add_subparsers(required=True, metavar="command")
     for command in COMMANDS:
@@ -225,6 +226,7 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None) -> int:
+    """Run one command and return its exit status."""
     arguments = vars(build_parser().parse_args(argv))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     log.setLevel(logging.INFO)

@@ -14,7 +14,7 @@ class QualityError(CardsieveError):
 
 
 class MissingTableError(CardsieveError):
-    """A table was read before any job published it."""
+    """A table was read before any job published or cataloged it."""
 
 
 class ConcurrentWriteError(CardsieveError):

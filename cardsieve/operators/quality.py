@@ -88,6 +88,11 @@ def fact_checks(fact: DataFrame) -> DataFrame:
     return values.select(as_rows(checks))
 
 
+def row_checks(fact: DataFrame) -> DataFrame:
+    """The checks that a daily run must pass. Day sizes are not among them, since late rows make small days."""
+    return fact_checks(fact).where(F.col("check_name") != "daily_row_count")
+
+
 def enforce(checks: DataFrame) -> None:
     """Fail the run, naming every check that did not pass."""
     failed = [f"{check.check_name} ({check.check_value})" for check in checks.collect() if not check.passed]

@@ -68,7 +68,7 @@ class SignalRules:
 
     def cnp(self) -> Column:
         """Card not present."""
-        return flag(F.lower("channel_type") == "online")
+        return flag(F.col("channel_type").rlike(r"(?i)\Aonline\z"))
 
     def columns(self, names: tuple[str, ...] = SIGNALS) -> dict[str, Column]:
         """The named signals, by name."""
@@ -83,6 +83,7 @@ DEFAULT_RULES = SignalRules()
 
 
 def is_flagged(threshold: int = REVIEW_THRESHOLD) -> Column:
+    """Whether a scored transaction goes to manual review."""
     return F.col("risk_score") >= threshold
 
 
@@ -102,10 +103,11 @@ def score(
 
     Measures in ``also`` share the same shuffle. Columns that a caller doesn't use are pruned before it.
     """
-    rows = look_up(look_up(timeline(fact), locations, "location_id"), channels, "channel_id", source=fact)
+    located = look_up(timeline(fact), locations, "location_id")
+    # The channel's signal is settled per channel, and its flag is shuffled instead of its name.
+    rows = look_up(located, channels.withColumn("cnp", rules.cnp()), "channel_id", source=fact).fillna({"cnp": 0})
     measures = (Previous(), rules.trailing_count(), MedianSpend(), FirstAtMerchant(), *also)
-    # The channel's signal is settled first, so that a flag is shuffled instead of the channel's name.
-    measured = with_history(rows.withColumn("cnp", rules.cnp()), *measures, hot=hot_keys(fact, "customer_id"))
+    measured = with_history(rows, *measures, hot=hot_keys(fact, "customer_id"))
     signalled = measured.withColumns(rules.columns(tuple(name for name in SIGNALS if name != "cnp")))
     return signalled.withColumns({"risk_score": row_sum(SIGNALS), "transaction_ts": from_wall_seconds(F.col("second"))})
 

@@ -30,6 +30,7 @@ class Slices:
 
     @classmethod
     def of(cls, stored: DataFrame, order: Column) -> "Slices":
+        """Pick the cuts for a stored table."""
         size = stored.count()
         wanted = min(max(size // ROWS_PER_SLICE, MIN_SLICES), MAX_SLICES)
         picked = stored.select(order.alias("cut")).sample(wanted / max(size, 2 * wanted), seed=0)

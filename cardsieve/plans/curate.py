@@ -5,6 +5,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 
+from cardsieve.errors import MissingTableError
 from cardsieve.operators.cleaning import Cleaning
 from cardsieve.operators.impute import ENTRY_ERROR_FACTOR
 from cardsieve.operators.profiling import missing_values
@@ -103,4 +104,6 @@ def curate(raw: DataFrame, output: Output, approximate_medians: bool = False) ->
 
 def curate_table(table_name: str, output: Output) -> dict[str, DataFrame]:
     """The cluster job: curate a catalog table, with one-pass approximate medians."""
+    if not output.spark.catalog.tableExists(table_name):
+        raise MissingTableError(f"No table {table_name} is in the catalog")
     return curate(cast_to(output.spark.table(table_name), RAW), output, approximate_medians=True)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from cardsieve.functions.times import to_date_id
 from cardsieve.operators.cleaning import Cleaning
-from cardsieve.operators.quality import enforce, fact_checks
+from cardsieve.operators.quality import enforce, row_checks
 from cardsieve.plans.curate import FLAT_TABLE, write_flat, write_star
 from cardsieve.plans.loads import overwritten_dimensions
 from cardsieve.schemas import DIMENSIONS, FACT_TABLE
@@ -65,7 +65,7 @@ class DailyRun:
         """
         flat = write_flat(draft, Cleaning(self.raw))
         if self.gated:
-            enforce(fact_checks(flat.withColumn("date_id", to_date_id(F.col("transaction_ts")))))
+            enforce(row_checks(flat.withColumn("date_id", to_date_id(F.col("transaction_ts")))))
 
     def model(self, draft: Draft) -> None:
         """Build the star tables on the keys that the warehouse already uses."""
@@ -85,5 +85,5 @@ class DailyRun:
 
     def check(self, draft: Draft) -> None:
         """Record the verdict on the loaded fact, changing nothing in it."""
-        checks = draft.write(VERDICT_TABLE, fact_checks(self.warehouse.fact()))
+        checks = draft.write(VERDICT_TABLE, row_checks(self.warehouse.fact()))
         draft.notes["failed_checks"] = [check.check_name for check in checks.collect() if not check.passed]

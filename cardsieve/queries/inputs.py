@@ -51,6 +51,7 @@ def outcome_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scratch_output(spark: SparkSession, purpose: str) -> Output:
+    """A new, empty output that lasts until the application ends."""
     return Output(spark, scratch_folder(spark, purpose))
 
 

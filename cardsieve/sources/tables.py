@@ -11,6 +11,7 @@ from cardsieve.sources.warehouse import Warehouse
 
 
 def table_path(data_dir: str, name: str) -> str:
+    """Where a table lies in a folder that holds tables side by side."""
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 

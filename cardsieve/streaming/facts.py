@@ -57,6 +57,7 @@ class Baselines:
 
     @classmethod
     def from_history(cls, fact: DataFrame, channels: DataFrame) -> "Baselines":
+        """Work out the baselines from the loaded fact, and store them for the run."""
         medians, known_merchants = concurrently(
             fact.sparkSession,
             lambda: stage(exact_medians(timeline(fact), "customer_id", hot_keys(fact, "customer_id")), "medians"),

@@ -7,8 +7,9 @@ import pytest
 from cardsieve.cli import main
 from cardsieve.sources.releases import Output
 from cardsieve.sources.tables import read_table
+from tests.support.awkward import awkward_tables
 from tests.support.exports import export_line, land_export
-from tests.support.tables import by_key, fact_record, staged_records, write_tables
+from tests.support.tables import by_key, fact_record, staged_records, write_parquet, write_tables
 
 
 @pytest.fixture
@@ -67,3 +68,24 @@ def test_step_by_step_into_a_warehouse_that_then_fails_its_check(run, tmp_path,
 def test_a_missing_table_is_named(run, caplog):
     assert run("clean --raw @nowhere --out @flat") == 1
     assert "No table raw_transactions" in caplog.text
+    assert run("curate-table --table unheard_of --out @curated") == 1
+    assert "No table unheard_of" in caplog.text
+
+
+@pytest.mark.parametrize(
+    ("command", "arriving", "published"),
+    [
+        ("stream-dedupe --out @out", "raw_transactions", "first_deliveries"),
+        ("stream-quality --out @out", "raw_transactions", "daily_faults"),
+        ("stream-velocity --out @out", "raw_transactions", "alerts"),
+        ("stream-travel --warehouse @tables --out @out", "wh_fact", "alerts"),
+        ("stream-scores --warehouse @tables --out @out", "staged_fact", "provisional_scores"),
+        ("stream-load --warehouse @out", "staged_fact", "wh_fact"),
+    ],
+)
+def test_a_stream_command_publishes_what_has_arrived(spark, run, tmp_path, command, arriving, published):
+    tables = awkward_tables(seed=1)
+    write_tables(tmp_path / "tables", **tables)
+    write_parquet(tmp_path / "inbox" / "first.parquet", arriving, tables[arriving])
+    assert run(f"{command} --inbox @inbox") == 0
+    assert not Output(spark, str(tmp_path / "out")).read(published).isEmpty()

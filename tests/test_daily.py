@@ -83,3 +83,8 @@ def test_a_gated_run_refuses_bad_rows_and_takes_them_once_they_are_corrected(dai
     corrected = daily_run(DELIVERED | {"customer_id": "C2"}, gated=True)
     corrected.run()
     assert by_key(corrected.warehouse.fact(), "transaction_id", "customer_id") == {"old": "C1", "T0": "C2"}
+
+
+def test_a_late_row_does_not_close_the_gate(daily_run):
+    run = daily_run(*[DELIVERED] * 9, DELIVERED | {"transaction_datetime": "2/2/2024 9:00"}, gated=True)
+    assert all(check.passed for check in run.run().collect())

@@ -2,6 +2,7 @@
 
 from concurrent.futures import Future, ThreadPoolExecutor
 from importlib import import_module
+from pathlib import Path
 
 import pytest
 
@@ -48,3 +49,8 @@ def comparisons(request, spark) -> dict[str, Future]:
 @pytest.mark.parametrize("name", SQL)
 def test_query_agrees_with_its_sql(comparisons, name):
     comparisons[name].result()
+
+
+def test_every_query_is_documented_in_its_own_words():
+    listing = (Path(__file__).parents[1] / "docs" / "queries.md").read_text()
+    assert [name for name, query in QUERIES.items() if f"| `{name}` | {query.__doc__} |" not in listing] == []

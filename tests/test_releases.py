@@ -1,12 +1,13 @@
 """Publishing tables all at once, and keeping intermediate results in the shared folder."""
 
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 
 from cardsieve.errors import CardsieveError, ConcurrentWriteError, MissingTableError
 from cardsieve.sources.releases import Output
-from cardsieve.sources.scratch import CHECKPOINT_SETTING, scratch_database, stage
+from cardsieve.sources.scratch import CHECKPOINT_SETTING, scratch_database, scratch_folder, stage
 
 
 @pytest.fixture
@@ -73,3 +74,9 @@ def test_staged_rows_lie_in_the_folder_that_the_session_names(spark):
     staged = stage(spark.range(3), "numbers")
     assert ids(staged) == [0, 1, 2]
     assert all(spark.conf.get(CHECKPOINT_SETTING) in file for file in staged.inputFiles())
+
+
+def test_a_cluster_without_a_shared_folder_is_refused():
+    cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
+    with pytest.raises(CardsieveError, match=CHECKPOINT_SETTING):
+        scratch_folder(cluster, "numbers")
