@@ -44,9 +44,9 @@ def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     }
 
 
-def ingest(spark: SparkSession, landing: str, out: str) -> None:
+def ingest(spark: SparkSession, landing: str, out: str, only_new: bool = False) -> None:
     """Read the landed CSV exports into a raw zone, setting malformed records aside."""
-    ingest_exports(landing, Output(spark, out))
+    ingest_exports(landing, Output(spark, out), only_new)
 
 
 def extract(spark: SparkSession, raw: str, run_date: date) -> None:
@@ -205,6 +205,7 @@ OPTIONS = {
     "run_date": {"type": date.fromisoformat, "metavar": "YYYY-MM-DD", "help": "delivery day of the run"},
     "factor": {"type": float, "help": "amounts above this many times the customer's median are divided by 100"},
     "file_format": {"choices": ("csv", "parquet"), "help": "default: %(default)s"},
+    "only_new": {"action": "store_true", "help": "add just the files that no earlier run has taken in"},
     "gated": {"action": "store_true", "help": "refuse data that fails the checks instead of loading it"},
     "name": {"choices": named_queries(), "metavar": "NAME", "help": "one of: %(choices)s"},
 }

@@ -7,14 +7,16 @@ from pyspark.sql import functions as F
 
 from cardsieve.functions.measures import flag, total
 from cardsieve.functions.records import fault, is_header, is_well_formed, parse_record
-from cardsieve.session import concurrently
-from cardsieve.sources.exports import read_lines
+from cardsieve.schemas import TEXT, struct_of
+from cardsieve.session import concurrently, small_table
+from cardsieve.sources.exports import Landing
 from cardsieve.sources.raw_zone import RAW_TABLE
 from cardsieve.sources.releases import Output
 
 log = logging.getLogger(__name__)
 
 QUARANTINE_TABLE = "quarantine"
+FILES_TABLE = "ingested_files"
 
 
 def accepted_records(lines: DataFrame) -> DataFrame:
@@ -35,18 +37,29 @@ def rejected_records(lines: DataFrame) -> DataFrame:
     return counted.withColumns({"fault": fault(text), "copies": copies}).where(F.col("copies") > 0).drop("count")
 
 
-def ingest_exports(landing_dir: str, zone: Output) -> DataFrame:
-    """Publish the raw table and the quarantine for all landed exports, and return the raw table.
+def ingest_exports(landing_dir: str, zone: Output, only_new: bool = False) -> DataFrame:
+    """Publish the raw table and the quarantine for the landed exports, and return the raw table.
 
-    Every record ends up in one of the two. The landed files are only read.
+    Every record ends up in one of the two. The landed files are only read. With ``only_new``, files
+    that an earlier run took in are not opened again, and the others are added to what it published.
     """
-    lines = read_lines(zone.spark, landing_dir)
-    with zone.publishing(source=landing_dir) as draft:
-        raw, quarantine = concurrently(
-            zone.spark,
-            lambda: draft.write(RAW_TABLE, accepted_records(lines), partition_by="dt"),
-            lambda: draft.write(QUARANTINE_TABLE, rejected_records(lines)),
+    spark, landing = zone.spark, Landing(zone.spark, landing_dir)
+    known = {name for (name,) in zone.read(FILES_TABLE).collect()} if only_new and zone.parts(FILES_TABLE) else set()
+    files = [name for name in landing.files if name not in known]
+    if known and not files:
+        log.info("No new export has been delivered")
+        return zone.read(RAW_TABLE)
+
+    lines = landing.lines(files, first_number=len(known))
+    names = small_table(spark, ({"name": name} for name in files), struct_of(name=TEXT))
+    with zone.publishing(source=landing_dir, files=len(files)) as draft:
+        store = draft.append if known else draft.write
+        accepted, quarantined, _ = concurrently(
+            spark,
+            lambda: store(RAW_TABLE, accepted_records(lines), partition_by="dt").count(),
+            lambda: store(QUARANTINE_TABLE, rejected_records(lines)).agg(total("copies")).first()[0],
+            lambda: store(FILES_TABLE, names),
         )
-        draft.notes.update(accepted=raw.count(), quarantined=quarantine.agg(total("copies")).first()[0])
+        draft.notes.update(accepted=accepted, quarantined=quarantined)
     log.info("Ingested exports: %s", draft.notes)
-    return raw
+    return zone.read(RAW_TABLE)

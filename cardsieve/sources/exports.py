@@ -4,7 +4,9 @@ An export may also be a folder ``file=<name>.csv`` of numbered parts, which is h
 in parallel. Both forms are read alike.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import re
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
@@ -16,6 +18,7 @@ from cardsieve.session import small_table
 from cardsieve.sources.files import Folder
 
 EXPORT_FOLDER = "transactions"
+_EXPORT_FILE = f"/({EXPORT_FOLDER}/dt=[^/]+/.+)"
 
 MAX_FILE_BYTES = 2**40
 # ``monotonically_increasing_id`` counts a task's rows in its lower 33 bits.
@@ -32,38 +35,37 @@ def lay_out(lines: DataFrame, landing_dir: str) -> None:
     in_order.select("dt", "file", "line_text").write.partitionBy("dt", "file").text(f"{landing_dir}/{EXPORT_FOLDER}")
 
 
-def _within_landing(path: Column | str) -> Column:
-    return F.regexp_extract(path, f"/({EXPORT_FOLDER}/dt=[^/]+/.+)", 1)
-
+class Landing:
+    """The export ``files`` in a landing folder, in the order of day and name. They are listed once."""
 
-def _numbered_files(spark: SparkSession, paths: list[str]) -> DataFrame:
-    """Each export file's ``number`` in the order of day and name, with its ``file_path`` and ``dt``."""
-    numbered = ({"path": path, "number": number} for number, path in enumerate(sorted(paths)))
-    listed = small_table(spark, numbered, struct_of(path=TEXT, number=LongType()))
-    exports = listed.select("number", _within_landing("path").alias("stored_as")).where(F.col("stored_as") != "")
-    decoded = F.url_decode(F.replace("stored_as", F.lit("+"), F.lit("%2B")))
-    file_path = F.regexp_replace(decoded, "/file=([^/]+)/.*", "/$1")
-    return exports.withColumns({"file_path": file_path, "dt": delivery_day(file_path)})
+    def __init__(self, spark: SparkSession, landing_dir: str):
+        folder = Folder(spark, f"{landing_dir}/{EXPORT_FOLDER}")
+        if not folder.exists():
+            raise MissingExportError(f"No export has been delivered to {folder.path}")
+        self._text = spark.read.text(folder.path, recursiveFileLookup=True)
+        self.files = sorted(found[1] for uri in self._text.inputFiles() if (found := re.search(_EXPORT_FILE, uri)))
 
+    def lines(self, files: list[str], first_number: int = 0) -> DataFrame:
+        """Every non-empty ``line_text`` of some of the files, with its ``file_path``, ``dt`` and ``row_id``.
 
-def read_lines(spark: SparkSession, landing_dir: str) -> DataFrame:
-    """Every non-empty ``line_text`` of every export, with its ``file_path``, ``dt`` and ``row_id``.
+        The id rises with file and line, without a sort. It is made of the file's number, the byte at
+        which the line's block of the file starts, and the count of lines that the task has read. A
+        task reads fewer lines than a full block has bytes, so the ids of two blocks never meet.
+        """
+        stored_as = F.regexp_extract("_metadata.file_path", _EXPORT_FILE, 1)
+        text = self._text if files == self.files else self._text.where(stored_as.isin(files))
+        position = F.col("_metadata.file_block_start") + F.monotonically_increasing_id() % IDS_PER_TASK
+        lines = text.where(F.col("value") != "").select(
+            F.col("value").alias("line_text"), stored_as.alias("stored_as"), position.alias("position")
+        )
+        numbered = self._numbered(files, first_number)
+        located = lines.join(F.broadcast(numbered) if fits_broadcast(numbered) else numbered, "stored_as")
+        row_id = F.col("number") * MAX_FILE_BYTES + F.col("position")
+        return located.select(row_id.alias("row_id"), "file_path", "dt", "line_text")
 
-    The id rises with day, file and line, without a sort. It is made of the file's number, the byte
-    at which the line's block of the file starts, and the count of lines that the task has read. A
-    task reads fewer lines than a full block has bytes, so the ids of two blocks never meet.
-    """
-    folder = Folder(spark, f"{landing_dir}/{EXPORT_FOLDER}")
-    if not folder.exists():
-        raise MissingExportError(f"No export has been delivered to {folder.path}")
-    text = spark.read.text(folder.path, recursiveFileLookup=True)
-    lines_read = F.monotonically_increasing_id() % IDS_PER_TASK
-    lines = text.where(F.col("value") != "").select(
-        F.col("value").alias("line_text"),
-        _within_landing("_metadata.file_path").alias("stored_as"),
-        (F.col("_metadata.file_block_start") + lines_read).alias("position"),
-    )
-    files = _numbered_files(spark, text.inputFiles())
-    row_id = F.col("number") * MAX_FILE_BYTES + F.col("position")
-    located = lines.join(F.broadcast(files) if fits_broadcast(files) else files, "stored_as")
-    return located.select(row_id.alias("row_id"), "file_path", "dt", "line_text")
+    def _numbered(self, files: list[str], first_number: int) -> DataFrame:
+        records = ({"stored_as": name, "number": number} for number, name in enumerate(files, first_number))
+        listed = small_table(self._text.sparkSession, records, struct_of(stored_as=TEXT, number=LongType()))
+        decoded = F.url_decode(F.replace("stored_as", F.lit("+"), F.lit("%2B")))
+        file_path = F.regexp_replace(decoded, "/file=([^/]+)/.*", "/$1")
+        return listed.withColumns({"file_path": file_path, "dt": delivery_day(file_path)})

@@ -13,9 +13,13 @@ from cardsieve.sources.scratch import scratch_database
 
 CSV_OPTIONS = CSV_DIALECT | {"header": "true", "multiLine": "true", "enforceSchema": "false"}
 WRITE_OPTIONS = {"parquet": {}, "csv": CSV_OPTIONS}
-# Null is written as a bare empty field and empty text as "". The reader keeps the two apart only when
-# its own word for null is something else, so it is given a Unicode noncharacter.
-READ_OPTIONS = {"parquet": {}, "csv": CSV_OPTIONS | {"nullValue": "\uffff"}}
+READ_OPTIONS = {
+    # Lets the day folders of several releases be read as one table.
+    "parquet": {"ignoreInvalidPartitionPaths": "true"},
+    # Null is written as a bare empty field and empty text as "". The reader keeps the two apart only when
+    # its own word for null is something else, so it is given a Unicode noncharacter.
+    "csv": CSV_OPTIONS | {"nullValue": "\uffff"},
+}
 
 
 @dataclass(frozen=True)

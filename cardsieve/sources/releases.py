@@ -68,9 +68,10 @@ class Output:
         return [self._parsed[name] for name in names if table is None or table in self._parsed[name].tables]
 
     def parts(self, table: str) -> list[Release]:
-        """The releases that a table now consists of: its newest, or all of them if it is appended to."""
+        """The releases that a table now consists of: the last that replaced it, and all that appended since."""
         releases = self.releases(table)
-        return releases if releases and table in releases[-1].appended else releases[-1:]
+        start = max((release.number for release in releases if table not in release.appended), default=0)
+        return [release for release in releases if release.number >= start]
 
     def latest(self, table: str) -> Release:
         """The newest release that holds the table."""
@@ -140,10 +141,10 @@ class Draft:
         self._release.tables[table] = layout
         return self._output.read(table, self._release)
 
-    def append(self, table: str, rows: DataFrame) -> DataFrame:
+    def append(self, table: str, rows: DataFrame, **division: Any) -> DataFrame:
         """Write rows to add to those that earlier releases gave the table, and return just them as stored."""
         self._release.appended.append(table)
-        return self.write(table, rows)
+        return self.write(table, rows, **division)
 
     def write_by_day(self, table: str, rows: DataFrame, day: str) -> DataFrame:
         """Write Parquet in one folder per day. A small day gets one file; a large one is split between tasks."""

@@ -6,12 +6,15 @@ from pyspark.sql.types import StructType
 
 from cardsieve.operators.conform import conform, with_parsed_time
 from cardsieve.schemas import FLAT, RAW, cast_to
+from cardsieve.session import with_partitions
 from cardsieve.sources.releases import Output
 from cardsieve.streaming.runner import arrivals, publish_batches, run_available
 
 LANDED = StructType([RAW["row_id"], RAW["dt"], *FLAT])
 FIRST_DELIVERIES_TABLE = "first_deliveries"
 DAILY_FAULTS_TABLE = "daily_faults"
+# Only counts per day are shuffled and remembered, however large the feed is.
+MONITOR_PARTITIONS = 2
 
 
 def land_exports(spark: SparkSession, inbox: str, output_dir: str) -> None:
@@ -75,7 +78,7 @@ def daily_faults(raw: DataFrame) -> DataFrame:
 def monitor_quality(inbox: str, output: Output) -> None:
     """Keep ``daily_faults`` current. The state is one row per day, so no row is ever too late."""
     publish_batches(
-        daily_faults(arrivals(output.spark, inbox, RAW)),
+        daily_faults(arrivals(with_partitions(output.spark, MONITOR_PARTITIONS), inbox, RAW)),
         output,
         lambda batch, draft: draft.write(DAILY_FAULTS_TABLE, batch),
         output_mode="complete",

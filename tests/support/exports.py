@@ -1,5 +1,6 @@
 """Writing CSV exports as the bank would land them."""
 
+from datetime import date
 from pathlib import Path
 
 from cardsieve.schemas import EXPORT
@@ -12,7 +13,9 @@ def export_line(transaction_id: str, **fields: str) -> str:
     return ",".join((fields | {"transaction_id": transaction_id}).get(name, "") for name in EXPORT.names)
 
 
-def land_export(landing: Path, day: str, lines: list[str], name: str = "export.csv", line_end: str = "\n") -> None:
+def land_export(
+    landing: Path, day: date | str, lines: list[str], name: str = "export.csv", line_end: str = "\n"
+) -> None:
     folder = landing / "transactions" / f"dt={day}"
     folder.mkdir(parents=True, exist_ok=True)
     (folder / name).write_bytes("".join(line + line_end for line in [HEADER, *lines]).encode())

@@ -33,7 +33,7 @@ def test_two_days_from_landed_files_to_a_review_list(spark, run, tmp_path, caplo
 
     second_day = [purchase("T1", "2024-04-05", "99"), purchase("T2", "2024-04-06", "12.5", transaction_country="eire")]
     land_export(tmp_path / "landing", "2024-04-06", second_day)
-    assert run("ingest --landing @landing --out @raw") == 0
+    assert run("ingest --landing @landing --out @raw --only-new") == 0
     assert run(f"{daily} 2024-04-06") == 0
     assert run("check --warehouse @warehouse") == 0
     assert run("query --name flagged_transactions --data @warehouse --out @review --file-format csv") == 0

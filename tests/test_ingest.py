@@ -7,7 +7,7 @@ import pytest
 
 from cardsieve.errors import MissingExportError
 from cardsieve.plans.ingest import QUARANTINE_TABLE, accepted_records, ingest_exports
-from cardsieve.sources.exports import read_lines
+from cardsieve.sources.exports import Landing
 from cardsieve.sources.releases import Output
 from tests.support.exports import HEADER, export_line, land_export
 from tests.support.plans import shuffles
@@ -64,10 +64,41 @@ def test_large_files_are_read_in_many_blocks_and_numbered_in_order_without_a_shu
     for number, (start, end) in enumerate(pairwise([0, 5, 1500, 1510, 3000])):
         land_export(landing, "2024-04-05", list(map(export_line, transactions[start:end])), name=f"export {number}.csv")
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "2000", "spark.sql.files.openCostInBytes": "1"}):
-        assert shuffles(accepted_records(read_lines(spark, str(landing)))) == 0
+        landed = Landing(spark, str(landing))
+        assert shuffles(accepted_records(landed.lines(landed.files))) == 0
         assert in_order(ingest_exports(str(landing), zone), "row_id", "transaction_id") == transactions
 
 
+def test_new_files_are_added_once_and_a_full_run_starts_afresh(landing, zone):
+    def ingested(**options):
+        return in_order(ingest_exports(str(landing), zone, **options), "row_id", "transaction_id", "dt")
+
+    first_day, next_day = date(2024, 4, 5), date(2024, 4, 6)
+    land_export(landing, first_day, [export_line("A"), "cut"])
+    assert ingested(only_new=True) == [("A", first_day)]
+    land_export(landing, next_day, [], name="placeholder.csv")
+    assert ingested(only_new=True) == [("A", first_day)]
+
+    land_export(landing, first_day, [export_line("sent again")])
+    land_export(landing, first_day, [export_line("B")], name="late.csv")
+    land_export(landing, next_day, [export_line("C"), "cut"])
+    for _ in range(2):
+        assert ingested(only_new=True) == [("A", first_day), ("B", first_day), ("C", next_day)]
+        assert zone.read(QUARANTINE_TABLE).count() == 2
+    assert zone.obsolete_folders() == []
+
+    for only_new in (False, True):
+        assert ingested(only_new=only_new) == [("sent again", first_day), ("B", first_day), ("C", next_day)]
+
+
+def test_files_that_are_not_asked_for_get_no_task(spark, landing):
+    for number in range(4):
+        land_export(landing, "2024-04-05", [export_line("T1")], name=f"export_{number}.csv")
+    landed = Landing(spark, str(landing))
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "2000"}):
+        assert landed.lines(landed.files[:1]).rdd.getNumPartitions() == 1
+
+
 def test_a_landing_folder_without_exports_is_an_error(landing, zone):
     with pytest.raises(MissingExportError):
         ingest_exports(str(landing), zone)
