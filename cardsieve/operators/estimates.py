@@ -10,6 +10,8 @@ from cardsieve.operators.medians import APPROXIMATE_ACCURACY
 from cardsieve.operators.signals import is_flagged
 
 PERCENTILES = (5, 25, 50, 75, 95)
+# Off by a fifth of a percent of the ranks. One task merges the sketches of all others, so they are kept small.
+PERCENTILE_ACCURACY = 500
 
 # 2**14 registers give a standard error of 0.8%, so 5% is six standard errors away.
 SKETCH_BITS = 14
@@ -19,7 +21,7 @@ def amount_quantiles(raw: DataFrame, percentiles: Sequence[int] = PERCENTILES) -
     """Percentiles of the raw, signed amounts. Each is an amount that occurs."""
     summary = raw.agg(
         F.count("amount").alias("known_amounts"),
-        F.percentile_approx("amount", [pct / 100 for pct in percentiles], APPROXIMATE_ACCURACY).alias("amounts"),
+        F.percentile_approx("amount", [pct / 100 for pct in percentiles], PERCENTILE_ACCURACY).alias("amounts"),
     )
     rows = [
         record(pct=pct, known_amounts=F.col("known_amounts"), amount=F.col("amounts")[position])
