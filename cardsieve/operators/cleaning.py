@@ -64,7 +64,7 @@ class Statistics:
             table = self._table(key)
             if earlier:
                 table = stage(table.join(earlier._table(key), key, "left"), "statistics")
-            rows = look_up(rows, table, key, source=self.raw)
+            rows = look_up(rows, table, key, salt="row_id", source=self.raw)
         return rows
 
     def repairs(self, factor: float = ENTRY_ERROR_FACTOR) -> dict[str, Column]:
@@ -154,7 +154,7 @@ class Cleaning:
         return amounts.where(F.col("old_amount") != F.col("new_amount"))
 
     def _kept_with_customers(self) -> DataFrame:
-        return look_up(self.kept, self.statistics.customers, "customer_id", source=self.raw)
+        return look_up(self.kept, self.statistics.customers, "customer_id", salt="row_id", source=self.raw)
 
 
 def restatements(raw: DataFrame, is_new: Column) -> DataFrame:

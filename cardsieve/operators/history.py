@@ -24,8 +24,8 @@ from cardsieve.functions.measures import is_true, total
 from cardsieve.functions.money import to_cents
 from cardsieve.functions.times import SECONDS_PER_HOUR, fact_day, fact_seconds
 from cardsieve.operators.medians import banded_medians, earlier_day_medians
-from cardsieve.operators.skew import first_per_key, hot_keys, look_up, sort_prefix, split_by_keys
-from cardsieve.operators.slices import Slices
+from cardsieve.operators.skew import HotKeys, first_per_key, hot_keys, look_up, sort_prefix
+from cardsieve.operators.slices import SLICE, in_slices
 from cardsieve.operators.votes import winner
 from cardsieve.session import concurrently
 from cardsieve.sources.scratch import stage
@@ -50,12 +50,12 @@ def timeline(fact: DataFrame) -> DataFrame:
     return fact.withColumns({"second": fact_seconds(), "day": fact_day(), "cents": to_cents(F.col("amount"))})
 
 
-def with_history(rows: DataFrame, *measures: Measure, hot: list[str] | None = None) -> DataFrame:
-    """Add the measures' columns to rows that start with their id. ``hot`` lists the large accounts, if known."""
+def with_history(rows: DataFrame, *measures: Measure, hot: HotKeys | None = None) -> DataFrame:
+    """Add the measures' columns to rows that have a transaction id. ``hot`` lists the large accounts, if known."""
     hot = hot_keys(rows, CUSTOMER) if hot is None else hot
     if not hot:
         return _by_windows(rows, measures)
-    ordinary, crowded = split_by_keys(rows, CUSTOMER, hot)
+    ordinary, crowded = hot.split(rows, CUSTOMER, salt="transaction_id")
     return _by_windows(ordinary, measures).unionByName(_by_splitting(crowded, measures))
 
 
@@ -73,15 +73,10 @@ def _by_splitting(rows: DataFrame, measures: tuple[Measure, ...]) -> DataFrame:
     return rows
 
 
-def _join_per_account(values: DataFrame) -> Step:
-    """Join one row per large account. There are ``MAX_HOT_KEYS`` of those at most, so they are broadcast."""
-    return lambda rows: rows.join(F.broadcast(values), CUSTOMER, "left")
-
-
-def _join_per(key: str, values: DataFrame, source: DataFrame) -> Step:
-    """Join one row per large account and ``key``. One second, merchant or day may hold much of an account."""
+def _joining(values: DataFrame, source: DataFrame, *keys: str) -> Step:
+    """Join one row per large account and ``keys``. One second, merchant or day may hold much of an account."""
     stored = stage(values, "account-measures")
-    return lambda rows: look_up(rows, stored, CUSTOMER, key, source=source)
+    return lambda rows: look_up(rows, stored, CUSTOMER, *keys, salt="transaction_id", source=source)
 
 
 def _time_order() -> list[Column]:
@@ -114,7 +109,7 @@ class AccountSize:
         return {"account_rows": _if_known(F.count("*").over(_whole_account()))}
 
     def split(self, rows: DataFrame) -> Step:
-        return _join_per_account(rows.groupBy(CUSTOMER).agg(F.count("*").alias("account_rows")))
+        return _joining(rows.groupBy(CUSTOMER).agg(F.count("*").alias("account_rows")), rows)
 
 
 @dataclass(frozen=True)
@@ -125,7 +120,7 @@ class MedianSpend:
         return {"median_cents": _if_known(F.percentile("cents", 0.5).over(_whole_account()))}
 
     def split(self, rows: DataFrame) -> Step:
-        return _join_per_account(banded_medians(rows, [CUSTOMER]))
+        return _joining(banded_medians(rows, [CUSTOMER]), rows)
 
 
 @dataclass(frozen=True)
@@ -141,15 +136,12 @@ class Previous:
     def split(self, rows: DataFrame) -> Step:
         carried = F.struct(*self.columns)
         position = F.struct(CUSTOMER, F.isnull("second"), "second", "transaction_id", carried.alias("carried"))
-        slices = Slices.of(rows, position)
-        within = F.lag(carried).over(Window.partitionBy("slice", CUSTOMER).orderBy(*_time_order()))
+        within = F.lag(carried).over(Window.partitionBy(SLICE, CUSTOMER).orderBy(*_time_order()))
         across = F.when(F.col("_before")[CUSTOMER] == F.col(CUSTOMER), F.col("_before.carried"))
         return lambda onto: (
-            slices.assign(onto)
-            .withColumn("previous", within)
-            .withColumn("_before", slices.preceding())
-            .withColumn("previous", F.coalesce("previous", across))
-            .drop("slice", "_before")
+            in_slices(onto, [position], _before=(F.max, position))
+            .withColumn("previous", F.coalesce(within, across))
+            .drop(SLICE, "_before")
         )
 
 
@@ -173,7 +165,7 @@ class TrailingCount:
             .withColumn("window_count", self._trailing(F.col("count"), Window.partitionBy(CUSTOMER, "block")))
             .where(F.col("block") == own_block)
         )
-        return _join_per("second", counts.select(CUSTOMER, "second", "window_count"), rows)
+        return _joining(counts.select(CUSTOMER, "second", "window_count"), rows, "second")
 
     def _trailing(self, count: Column, group: WindowSpec) -> Column:
         # Two running totals take linear time; a sliding frame would be summed anew for every row.
@@ -195,7 +187,7 @@ class FirstAtMerchant:
         earliest = first_per_key(rows, [CUSTOMER, "merchant_id"], _time_order())
         firsts = earliest.select(CUSTOMER, "merchant_id", F.col("transaction_id").alias("first_id"))
         is_first = is_true(F.col("transaction_id") == F.col("first_id"))
-        join = _join_per("merchant_id", firsts, rows)
+        join = _joining(firsts, rows, "merchant_id")
         return lambda onto: join(onto).withColumn("is_first", is_first).drop("first_id")
 
 
@@ -215,7 +207,7 @@ class EarlierDaysMedian:
         medians = earlier_day_medians(rows, CUSTOMER).withColumnsRenamed(
             {"median_cents": "prior_median_cents", "known_amounts": "prior_amounts"}
         )
-        join = _join_per("day", medians, rows)
+        join = _joining(medians, rows, "day")
         return lambda onto: join(onto).fillna({"prior_amounts": 0})
 
 
@@ -244,5 +236,5 @@ class UsualCountry:
         usual = votes.groupBy(CUSTOMER, "day").agg(
             winner("country")["value"].alias("usual_country"), total("count").alias("history_rows")
         )
-        join = _join_per("day", usual, rows)
+        join = _joining(usual, rows, "day")
         return lambda onto: join(onto).fillna({"history_rows": 0})

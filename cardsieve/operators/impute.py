@@ -12,7 +12,7 @@ from cardsieve.functions.measures import is_true
 from cardsieve.functions.money import from_cents, median_from_cents, to_cents
 from cardsieve.functions.text import conformed
 from cardsieve.operators.medians import approximate_medians, banded_medians, exact_medians
-from cardsieve.operators.skew import hot_keys, look_up
+from cardsieve.operators.skew import NO_HOT_KEYS, hot_keys, look_up
 from cardsieve.operators.votes import commonest
 from cardsieve.session import concurrently
 from cardsieve.sources.scratch import stage
@@ -42,13 +42,13 @@ def fill_countries(raw: DataFrame) -> DataFrame:
     """Conform the country and give rows without one their merchant's usual one; adds ``was_filled``."""
     rows = raw.withColumn("transaction_country", conformed("transaction_country"))
     countries = stage(usual_countries(raw), "countries")
-    return _fill(look_up(rows, countries, "merchant_id"), "transaction_country", "usual_country")
+    return _fill(look_up(rows, countries, "merchant_id", salt="row_id"), "transaction_country", "usual_country")
 
 
 def fill_tenures(raw: DataFrame) -> DataFrame:
     """Give rows without a tenure their customer's first known one; adds ``was_filled``."""
     tenures = stage(raw.groupBy("customer_id").agg(_first_tenure()), "tenures")
-    return _fill(look_up(raw, tenures, "customer_id"), "customer_tenure_months", "first_tenure")
+    return _fill(look_up(raw, tenures, "customer_id", salt="row_id"), "customer_tenure_months", "first_tenure")
 
 
 class Baselines(NamedTuple):
@@ -68,12 +68,12 @@ def baselines(raw: DataFrame, approximate: bool = False) -> Baselines:
     fill_cents, hot = concurrently(
         raw.sparkSession,
         lambda: overall.select(F.round("median_cents").cast("long")).first()[0],
-        lambda: [] if approximate else hot_keys(raw, "customer_id"),
+        lambda: NO_HOT_KEYS if approximate else hot_keys(raw, "customer_id"),
     )
     sizes = signed.withColumn("cents", F.abs(F.coalesce("cents", F.lit(fill_cents))))
     if approximate:
         return Baselines(fill_cents, approximate_medians(sizes, ["customer_id"], [_first_tenure()]))
-    return Baselines(fill_cents, exact_medians(sizes, "customer_id", hot, [_first_tenure()]))
+    return Baselines(fill_cents, exact_medians(sizes, "customer_id", hot, "row_id", [_first_tenure()]))
 
 
 def amount_repair(fill_cents: Column, median_cents: Column, factor: float = ENTRY_ERROR_FACTOR) -> dict[str, Column]:
@@ -94,5 +94,5 @@ def repair_amounts(raw: DataFrame, factor: float = ENTRY_ERROR_FACTOR) -> DataFr
     fill_cents, customers = baselines(raw)
     median = F.col("median_cents")
     repair = amount_repair(F.lit(fill_cents).cast("long"), median, factor)
-    rows = look_up(raw, stage(customers.select("customer_id", median), "medians"), "customer_id")
+    rows = look_up(raw, stage(customers.select("customer_id", median), "medians"), "customer_id", salt="row_id")
     return rows.withColumns(repair | {"customer_median": median_from_cents(median)}).drop("median_cents")

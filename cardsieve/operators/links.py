@@ -14,13 +14,14 @@ from cardsieve.operators.skew import look_up
 from cardsieve.sources.scratch import stage
 
 
-def _follow(stored: DataFrame, moves: DataFrame, *columns: str) -> DataFrame:
+def follow(stored: DataFrame, moves: DataFrame, *columns: str) -> DataFrame:
     """Replace the nodes in the columns by where they moved to. Nodes without a move stay."""
-    rows = stored
+    # Rows are told apart by what they held before, because many of them may move to the same hub.
+    rows = stored.withColumn("_origin", F.xxhash64(*stored.columns))
     for column in columns:
-        moved = look_up(rows, moves.toDF(column, "_moved"), column, source=stored)
+        moved = look_up(rows, moves.toDF(column, "_moved"), column, salt="_origin", source=stored)
         rows = moved.withColumn(column, F.coalesce("_moved", column)).drop("_moved")
-    return rows
+    return rows.drop("_origin")
 
 
 def _proper(edges: DataFrame) -> DataFrame:
@@ -49,12 +50,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
         ranks = (record(draw=F.xxhash64(F.lit(number // 2), name), node=F.col(name)) for name in ("node", "other"))
         moves = stage(ends.groupBy("node").agg(F.min(F.least(*ranks))["node"].alias("component")), "moves")
         passes.append(moves)
-        edges = _proper(_follow(edges, moves, "a", "b"))
+        edges = _proper(follow(edges, moves, "a", "b"))
 
     # The moves are composed from the last pass back, so that the small tables are joined first.
     components = passes.pop() if passes else edges.toDF("node", "component")
     for moves in reversed(passes):
-        components = _follow(moves, components, "component")
+        components = follow(moves, components, "component")
     return components
 
 
@@ -67,12 +68,12 @@ def link_groups(frauds: DataFrame) -> DataFrame:
     frauds = stage(frauds.select("transaction_id", "customer_id", "merchant_id"), "frauds")
     components = connected_components(frauds.select(node("customer").alias("a"), node("merchant").alias("b")))
     anchored = frauds.withColumn("component", F.coalesce(node("customer"), node("merchant"), node("transaction")))
-    members = stage(_follow(anchored, components, "component"), "linked-frauds")
+    members = stage(follow(anchored, components, "component"), "linked-frauds")
     groups = members.groupBy("component").agg(
         F.min("transaction_id").alias("group_id"),
         F.count("*").alias("group_frauds"),
         F.count_distinct("customer_id").alias("group_customers"),
         F.count_distinct("merchant_id").alias("group_merchants"),
     )
-    described = look_up(members.select("transaction_id", "component"), stage(groups, "fraud-groups"), "component")
-    return described.drop("component")
+    labelled = members.select("transaction_id", "component")
+    return look_up(labelled, stage(groups, "fraud-groups"), "component", salt="transaction_id").drop("component")

@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cardsieve.operators.skew import sort_prefix, split_by_keys
+from cardsieve.operators.skew import HotKeys, sort_prefix
 
 # Approximate medians are off by at most one in this many ranks.
 APPROXIMATE_ACCURACY = 10_000
@@ -57,9 +57,10 @@ def banded_medians(rows: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     return _read_median(values, _middle_bands(bands, keys), keys).drop("known_amounts")
 
 
-def exact_medians(rows: DataFrame, key: str, hot: list[str], also: Sequence[Column] = ()) -> DataFrame:
+def exact_medians(rows: DataFrame, key: str, hot: HotKeys, salt: str, also: Sequence[Column] = ()) -> DataFrame:
     """The median of each non-null key, in bands for the ``hot`` ones. Aggregates in ``also`` share the pass."""
-    ordinary, crowded = split_by_keys(rows.dropna(subset=[key]), key, hot)
+    keyed = rows.dropna(subset=[key])
+    ordinary, crowded = hot.split(keyed, key, salt) if hot else (keyed, None)
     # A partial median holds all its values, so small groups are cheaper to shuffle as bare rows.
     gathered = ordinary.withColumn("_prefix", sort_prefix(key)).repartition("_prefix")
     medians = gathered.groupBy("_prefix", key).agg(F.median("cents").alias("median_cents"), *also).drop("_prefix")

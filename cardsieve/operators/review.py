@@ -105,8 +105,8 @@ def score_changes(fact: DataFrame, staged: DataFrame, locations: DataFrame, chan
     batch = stage(latest_staged(staged).select(*fact.columns), "batch")
     replaced = fact.join(batch, "transaction_id", "left_semi")
     touched = batch.select("customer_id").union(replaced.select("customer_id"))
-    histories = matching(fact, touched, "customer_id").unionByName(replaced.where(F.isnull("customer_id")))
-    before = stage(histories, "touched-histories")
+    histories = matching(fact, touched, "customer_id", salt="transaction_id")
+    before = stage(histories.unionByName(replaced.where(F.isnull("customer_id"))), "touched-histories")
 
     def scores(rows: DataFrame, name: str) -> DataFrame:
         return score(rows, locations, channels).select("transaction_id", F.col("risk_score").alias(name))

@@ -103,9 +103,10 @@ def score(
 
     Measures in ``also`` share the same shuffle. Columns that a caller doesn't use are pruned before it.
     """
-    located = look_up(timeline(fact), locations, "location_id")
+    located = look_up(timeline(fact), locations, "location_id", salt="transaction_id")
     # The channel's signal is settled per channel, and its flag is shuffled instead of its name.
-    rows = look_up(located, channels.withColumn("cnp", rules.cnp()), "channel_id", source=fact).fillna({"cnp": 0})
+    flags = channels.withColumn("cnp", rules.cnp())
+    rows = look_up(located, flags, "channel_id", salt="transaction_id", source=fact).fillna({"cnp": 0})
     measures = (Previous(), rules.trailing_count(), MedianSpend(), FirstAtMerchant(), *also)
     measured = with_history(rows, *measures, hot=hot_keys(fact, "customer_id"))
     signalled = measured.withColumns(rules.columns(tuple(name for name in SIGNALS if name != "cnp")))

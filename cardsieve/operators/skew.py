@@ -1,10 +1,13 @@
 """Keeping one very common key from ending up in one task, and large tables out of broadcasts."""
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardsieve.functions.measures import total
-from cardsieve.sources.files import file_bytes
+from cardsieve.session import shuffle_partitions
+from cardsieve.sources.files import stored_bytes
 from cardsieve.sources.scratch import stage
 
 # A key with up to this many rows is never split between tasks, and one with many times as many always is.
@@ -13,30 +16,48 @@ HOT_KEY_ROWS_SETTING = "spark.cardsieve.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 25_000
 ALWAYS_HOT_FACTOR = 20
 HOT_SHARE_OF_A_CORE = 0.25
-MAX_HOT_KEYS = 20_000
 # Key sizes are estimated from this many rows of the smallest hot key, which is good to about a tenth.
 PROBES_PER_HOT_KEY = 100
 
-# The number of parts that a hot key is split into for a join.
-SALTS = 1024
+# For a join, a key that is just hot is split into this many parts and a larger one into more, until
+# every task gets enough of them to even out.
+SALTS_PER_HOT_KEY = 64
+SALTS_PER_TASK = 16
+# The number of copies of a list of hot keys that is itself too long to broadcast.
+LIST_COPIES = 1024
 
 # The largest table that is broadcast after being measured.
 BROADCAST_BYTES_SETTING = "spark.cardsieve.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 * 1024**2
-HASH_ENTRY_BYTES = 64
-# A table of a few files is not read to be measured if it would fit at this many times their size.
-FEW_FILES = 16
-FILE_EXPANSION = 64
+HASH_ENTRY_BYTES = 48
+FIELD_BYTES = 8
+
+
+def _broadcast_limit(table: DataFrame) -> int:
+    return int(table.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+
+
+def is_large(table: DataFrame, share: float = 1.0) -> bool:
+    """Whether a ``share`` of a table's files alone is more than may be broadcast. No row is read."""
+    return share * stored_bytes(table) > _broadcast_limit(table)
 
 
 def fits_broadcast(table: DataFrame) -> bool:
-    """Measure whether a stored table is small enough to send to every executor."""
-    spark, files = table.sparkSession, table.inputFiles()
-    limit = int(spark.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
-    if 0 < len(files) <= FEW_FILES and FILE_EXPANSION * file_bytes(spark, files) <= limit:
-        return True
-    row_bytes = HASH_ENTRY_BYTES + F.octet_length(F.concat_ws("", *table.columns))
-    return table.agg(total(row_bytes)).first()[0] <= limit
+    """Whether a stored table is small enough to send to every executor.
+
+    Large files refuse it unread. Small files prove nothing, since repeated values take almost no
+    room in them, so a table is accepted only after its rows have been measured.
+    """
+    if is_large(table):
+        return False
+    content = F.octet_length(F.concat_ws("", *(F.col(name).cast("string") for name in table.columns)))
+    row_bytes = HASH_ENTRY_BYTES + FIELD_BYTES * len(table.columns) + content.cast("long")
+    return table.agg(total(row_bytes)).first()[0] <= _broadcast_limit(table)
+
+
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """A stored table, marked for broadcast if it measures small. For joins in which no key can be hot."""
+    return F.broadcast(table) if fits_broadcast(table) else table
 
 
 def spread(rows: DataFrame, key: str, source: DataFrame | None = None) -> DataFrame:
@@ -49,60 +70,114 @@ def spread(rows: DataFrame, key: str, source: DataFrame | None = None) -> DataFr
     return rows.repartition(cores, key) if 2 * splits < cores else rows
 
 
-def hot_keys(rows: DataFrame, key: str) -> list:
-    """The non-null values of ``key`` with too many rows to hand to one task as a group.
+def _salted_join(rows: DataFrame, table: DataFrame, keys: list[str], how: str, salt: str, salts: Column) -> DataFrame:
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(salt), salts).cast("int")).drop("_parts")
+    copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1))).drop("_parts")
+    return salted.join(copied, [*keys, "_salt"], how).drop("_salt")
+
+
+@dataclass(frozen=True)
+class HotKeys:
+    """The values of a key, null included, that have too many rows to hand to one task. False if there are none.
 
     Callers treat hot and ordinary keys by different plans that give the same exact result over all
-    rows. The list only steers the work, so estimated sizes will do, and they spare a shuffle of the
-    whole column. It holds the ``MAX_HOT_KEYS`` largest at most; a key left off for that reason has
-    less than one in ``MAX_HOT_KEYS`` of the rows.
+    rows. The list only steers the work, so hashes and estimated sizes will do. It is a stored
+    table, and may be of any length.
     """
-    spark = rows.sparkSession
-    smallest = int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
-    fraction = PROBES_PER_HOT_KEY / max(smallest, PROBES_PER_HOT_KEY)
-    sizes = rows.select(key).sample(fraction, seed=0).rollup(key).agg((F.count("*") / fraction).alias("size"))
-    largest = sizes.where(F.col("size") > smallest).orderBy(F.desc("size")).take(MAX_HOT_KEYS)
-    rows_per_core = max((size for _, size in largest), default=0) / spark.sparkContext.defaultParallelism
-    limit = min(HOT_SHARE_OF_A_CORE * rows_per_core, ALWAYS_HOT_FACTOR * smallest)
-    return [value for value, size in largest if value is not None and size > limit]
 
+    key_hash: Column | None = None
+    table: DataFrame | None = None
+    is_small: bool = True
 
-def split_by_keys(rows: DataFrame, key: str, hot: list[str]) -> tuple[DataFrame, DataFrame]:
-    """The rows of ordinary keys, null included, and the rows of the hot ones."""
-    is_hot = F.col(key).isin(hot)
-    return rows.where(F.col(key).isNull() | ~is_hot), rows.where(is_hot)
+    def __bool__(self) -> bool:
+        return self.table is not None
 
+    def with_parts(self, rows: DataFrame, salt: str) -> DataFrame:
+        """Add ``_parts``, the number of parts that the row's key is split into: 1 unless it is hot."""
+        hashed = rows.withColumn("_key_hash", self.key_hash)
+        if self.is_small:
+            marked = hashed.join(F.broadcast(self.table), "_key_hash", "left")
+        else:
+            copies = min(LIST_COPIES, SALTS_PER_TASK * shuffle_partitions(rows.sparkSession))
+            marked = _salted_join(hashed, self.table, ["_key_hash"], "left", salt, F.lit(copies))
+        return marked.withColumn("_parts", F.coalesce("_salts", F.lit(1))).drop("_key_hash", "_salts")
 
-def _balanced_join(rows: DataFrame, table: DataFrame, keys: list[str], how: str, source: DataFrame) -> DataFrame:
-    if fits_broadcast(table):
-        return rows.join(F.broadcast(table), keys, how)
-    # Adaptive execution tells skew by compressed bytes, and so misses a hot key whose rows are much alike.
-    key_hash = F.xxhash64(*(F.col(key).cast(rows.schema[key].dataType) for key in keys))
-    hot = hot_keys(source.select(key_hash.alias("key_hash")), "key_hash")
-    if not hot:
-        return rows.join(table, keys, how)
-    salts = F.when(key_hash.isin(hot), SALTS).otherwise(1)
-    row_id = next(name for name in source.columns if name not in keys)
-    salted = rows.withColumn("_salt", F.pmod(F.hash(row_id), salts))
-    copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return salted.join(copied, [*keys, "_salt"], how).drop("_salt")
+    def split(self, rows: DataFrame, key: str, salt: str) -> tuple[DataFrame, DataFrame]:
+        """The rows of ordinary keys, null included, and the rows of the hot ones."""
+        marked, is_hot = self.with_parts(rows, salt), (F.col("_parts") > 1) & F.isnotnull(key)
+        return marked.where(~is_hot).drop("_parts"), marked.where(is_hot).drop("_parts")
+
+
+NO_HOT_KEYS = HotKeys()
 
 
-def look_up(rows: DataFrame, table: DataFrame, *keys: str, source: DataFrame | None = None) -> DataFrame:
-    """Add the columns of a stored ``table`` that has one row per key. Null and unknown keys get nulls.
+def hot_keys(rows: DataFrame, *keys: str, count: str | None = None) -> HotKeys:
+    """Find the hot values of a key, from a sample of the rows or from a column that holds each key's ``count``."""
+    spark = rows.sparkSession
+    smallest = int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
+    fraction = PROBES_PER_HOT_KEY / max(smallest, PROBES_PER_HOT_KEY)
+    key_hash = F.xxhash64(*(F.col(key).cast(rows.schema[key].dataType) for key in keys))
+    probes = rows.where(F.col(count) > smallest) if count else rows.select(*keys).sample(fraction, seed=0)
+    size = F.sum(count) if count else F.count("*") / fraction
+    sizes = probes.withColumn("_key_hash", key_hash).rollup("_key_hash").agg(size.alias("size"))
+
+    # The rollup's grand total comes first, then the largest key.
+    largest = [row.size for row in sizes.where(F.col("size") > smallest).orderBy(F.desc("size")).take(2)]
+    rows_per_core = max(largest, default=0) / spark.sparkContext.defaultParallelism
+    limit = max(smallest, min(HOT_SHARE_OF_A_CORE * rows_per_core, ALWAYS_HOT_FACTOR * smallest))
+    if len(largest) < 2 or largest[1] <= limit:
+        return NO_HOT_KEYS
+
+    by_size = F.ceil(SALTS_PER_HOT_KEY * F.col("size") / max(limit, SALTS_PER_HOT_KEY / 2))
+    salts = F.least(by_size, F.lit(SALTS_PER_TASK * shuffle_partitions(spark))).cast("int")
+    table = stage(sizes.dropna().where(F.col("size") > limit).select("_key_hash", salts.alias("_salts")), "hot-keys")
+    return HotKeys(key_hash, table, fits_broadcast(table))
+
+
+def balanced_join(
+    rows: DataFrame,
+    table: DataFrame,
+    *keys: str,
+    salt: str,
+    how: str = "inner",
+    source: DataFrame | None = None,
+    hot: HotKeys | None = None,
+) -> DataFrame:
+    """Join rows, of which one key may have any share, to a stored ``table`` that has few rows per key.
 
     The table is broadcast if it measures small. Otherwise both sides are shuffled, and the rows of
-    each hot key, null included, are salted over many tasks by their first other column, their id.
-    If the rows are costly to compute, hot keys are sought in ``source``, the stored table they came from.
+    each hot key, null included, are dealt out over many tasks by ``salt``, a column that tells the
+    rows of one key apart. Hot keys are sought in the rows, unless they are known as ``hot`` or are
+    cheaper to find in ``source``, the stored table that the rows came from.
     """
+    if fits_broadcast(table):
+        return rows.join(F.broadcast(table), list(keys), how)
+    # Adaptive execution tells skew by compressed bytes, and so misses a hot key whose rows are much alike.
+    hot = hot_keys(source or rows, *keys) if hot is None else hot
+    if not hot:
+        return rows.join(table, list(keys), how)
+    sides = hot.with_parts(rows, salt), hot.with_parts(table, keys[0])
+    return _salted_join(*sides, list(keys), how, salt, F.col("_parts"))
+
+
+def look_up(
+    rows: DataFrame,
+    table: DataFrame,
+    *keys: str,
+    salt: str,
+    source: DataFrame | None = None,
+    hot: HotKeys | None = None,
+) -> DataFrame:
+    """Add the columns of a stored ``table`` with one row per key, by a ``balanced_join``. Unknown keys get nulls."""
     added = [name for name in table.columns if name not in keys]
-    return _balanced_join(rows, table, list(keys), "left", source or rows).select(*rows.columns, *added)
+    joined = balanced_join(rows, table, *keys, salt=salt, how="left", source=source, hot=hot)
+    return joined.select(*rows.columns, *added)
 
 
-def matching(rows: DataFrame, wanted: DataFrame, *keys: str) -> DataFrame:
-    """The stored rows whose key, which must not be null, occurs in ``wanted``. Balanced like ``look_up``."""
+def matching(rows: DataFrame, wanted: DataFrame, *keys: str, salt: str) -> DataFrame:
+    """The rows whose key, which must not be null, occurs in ``wanted``, by a ``balanced_join``."""
     distinct = stage(wanted.select(*keys).distinct(), "wanted-keys")
-    return _balanced_join(rows, distinct, list(keys), "left_semi", rows).select(*rows.columns)
+    return balanced_join(rows, distinct, *keys, salt=salt, how="left_semi").select(*rows.columns)
 
 
 def sort_prefix(*keys: Column | str) -> Column:

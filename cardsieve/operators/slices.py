@@ -1,54 +1,35 @@
-"""Cutting an ordered table into short runs, for windows over a group that is too large for one task."""
+"""Running calculations along an order that is too long for one task."""
 
-from dataclasses import dataclass
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType
 
-from cardsieve.functions.measures import flag
+from cardsieve.operators.skew import broadcast_if_small
 from cardsieve.session import shuffle_partitions
+from cardsieve.sources.scratch import stage
 
-# Every task carries the cuts, so there are only as many as the rows call for.
-ROWS_PER_SLICE = 20_000
-MIN_SLICES = 128
-MAX_SLICES = 16_384
+SLICE = "_slice"
+ROWS_PER_SLICE = 2_000_000
 
+Aggregate = Callable[[Column], Column]
 
-@dataclass(frozen=True)
-class Slices:
-    """Runs of rows along a total ``order``, a struct. Each but the last ends with one of the ``cuts``.
 
-    The cuts are the order values, as JSON, of a bounded number of rows picked at random. So the runs
-    are short even if most rows share the order's leading fields, and the row that precedes a run is
-    known without looking at the run before.
-    """
+def in_slices(rows: DataFrame, order: Sequence[Column | str], **carried: tuple[Aggregate, Column]) -> DataFrame:
+    """Cut rows into consecutive runs along ``order``, one per task, and tell each run what came before it.
+
+    Adds the run's number as ``SLICE``. Each ``carried`` column is an aggregate that can be applied to
+    its own results, such as ``sum`` or ``max``, of a value over all rows of the earlier runs, and
+    null in the first. A window over the run then finishes the calculation.
 
-    order: Column
-    order_type: DataType
-    cuts: list[str]
-
-    @classmethod
-    def of(cls, stored: DataFrame, order: Column) -> "Slices":
-        """Pick the cuts for a stored table."""
-        size = stored.count()
-        wanted = min(max(size // ROWS_PER_SLICE, MIN_SLICES), MAX_SLICES)
-        picked = stored.select(order.alias("cut")).sample(wanted / max(size, 2 * wanted), seed=0)
-        cuts = picked.orderBy("cut").select(F.to_json("cut")).take(2 * wanted)
-        return cls(order, picked.schema["cut"].dataType, [text for (text,) in cuts])
-
-    def assign(self, rows: DataFrame) -> DataFrame:
-        """Number each row's run as ``slice``, and share the runs out between tasks."""
-        sliced = rows.withColumns({"_order": self.order, "slice": F.lit(0)})
-        # A binary search: each comparison with the middle one of the remaining cuts gives one bit of the number.
-        for bit in reversed(range(len(self.cuts).bit_length())):
-            middle = F.get(self._as_array(self.cuts[2**bit - 1 :: 2 ** (bit + 1)]), "slice")
-            sliced = sliced.withColumn("slice", 2 * F.col("slice") + flag(middle < F.col("_order")))
-        return sliced.drop("_order").repartition(shuffle_partitions(rows.sparkSession), "slice")
-
-    def preceding(self) -> Column:
-        """The order value of the row just before a row's ``slice``; null in the first."""
-        return F.get(self._as_array(self.cuts), F.col("slice") - 1)
-
-    def _as_array(self, cuts: list[str]) -> Column:
-        return F.from_json(F.lit(f"[{','.join(cuts)}]"), ArrayType(self.order_type))
+    The number of runs follows the number of rows, and they are short even if most rows share the
+    order's leading fields. Spark samples the cuts, so the runs are stored before anything relies on
+    them. The rows are read three times and should be cheap to compute.
+    """
+    count = max(shuffle_partitions(rows.sparkSession), rows.count() // ROWS_PER_SLICE)
+    runs = stage(rows.repartitionByRange(count, *order).withColumn(SLICE, F.spark_partition_id()), "slices")
+    totals = runs.groupBy(SLICE).agg(*(combine(value).alias(name) for name, (combine, value) in carried.items()))
+    # The one ordered window sees a row per run.
+    earlier = Window.orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
+    before = totals.withColumns({name: combine(F.col(name)).over(earlier) for name, (combine, _) in carried.items()})
+    return runs.repartitionById(count, SLICE).join(broadcast_if_small(stage(before, "slice-totals")), SLICE, "left")

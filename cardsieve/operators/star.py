@@ -83,7 +83,8 @@ class CodedDimension:
 
     def resolve(self, flat: DataFrame, dimension: DataFrame) -> DataFrame:
         """Add this dimension's key to flat rows."""
-        return look_up(flat, dimension.select(self.key, F.col(self.member).alias(self.flat_column)), self.flat_column)
+        keys = dimension.select(self.key, F.col(self.member).alias(self.flat_column))
+        return look_up(flat, keys, self.flat_column, salt="transaction_id")
 
     def as_members(self, dimension: DataFrame) -> DataFrame:
         """The dimension under column names that all coded dimensions share."""
@@ -135,7 +136,7 @@ def with_dimensions(rows: DataFrame, star: Mapping[str, DataFrame], *names: str)
     """Add the named dimensions' attributes to rows of the star's fact. A merchant has a ``merchant_country``."""
     for name in names:
         dimension = star[name].withColumnRenamed("country", "merchant_country") if name == "wh_merchant" else star[name]
-        rows = look_up(rows, dimension, primary_key(name), source=star[FACT_TABLE])
+        rows = look_up(rows, dimension, primary_key(name), salt="transaction_id", source=star[FACT_TABLE])
     return rows
 
 

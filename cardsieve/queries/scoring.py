@@ -22,7 +22,8 @@ from cardsieve.sources.tables import read_star, read_table
 
 
 def _located(spark: SparkSession, data_dir: str) -> DataFrame:
-    return look_up(timeline(fact_rows(spark, data_dir)), read_table(spark, data_dir, "wh_location"), "location_id")
+    locations = read_table(spark, data_dir, "wh_location")
+    return look_up(timeline(fact_rows(spark, data_dir)), locations, "location_id", salt="transaction_id")
 
 
 def risk_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,16 +1,18 @@
 """The few file operations that jobs need, on whichever Hadoop file system a path names."""
 
-from collections.abc import Iterable
+from pyspark.sql import DataFrame, SparkSession
 
-from pyspark.sql import SparkSession
+FILES_SIZED = 8
 
 
-def file_bytes(spark: SparkSession, uris: Iterable[str]) -> int:
-    """The total size of some files."""
+def stored_bytes(table: DataFrame) -> int:
+    """About how large the files are that a table reads, going by a few of them. 0 if it reads none."""
+    spark, uris = table.sparkSession, table._jdf.inputFiles()
     hadoop_path, java_uri = spark._jvm.org.apache.hadoop.fs.Path, spark._jvm.java.net.URI
-    configuration = spark._jsc.hadoopConfiguration()
-    paths = (hadoop_path(java_uri(uri)) for uri in uris)
-    return sum(path.getFileSystem(configuration).getFileStatus(path).getLen() for path in paths)
+    configuration, count = spark._jsc.hadoopConfiguration(), len(uris)
+    paths = [hadoop_path(java_uri(uris[position])) for position in range(0, count, count // FILES_SIZED + 1)]
+    sizes = [path.getFileSystem(configuration).getFileStatus(path).getLen() for path in paths]
+    return count * sum(sizes) // max(len(sizes), 1)
 
 
 class Folder:

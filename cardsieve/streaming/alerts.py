@@ -53,7 +53,7 @@ def raise_velocity_alerts(inbox: str, output: Output, rules: SignalRules = DEFAU
             around = rows.select("customer_id", slots.alias("slot"))
             touched = F.col("block").isin([number for (number,) in around.select(block).distinct().collect()])
             stored = output.read(SEEN_TABLE).where(touched)
-            rows = rows.unionByName(matching(stored, around, "customer_id", "slot"))
+            rows = rows.unionByName(matching(stored, around, "customer_id", "slot", salt="transaction_id"))
             raised = output.read(ALERTS_TABLE).where(touched)
         bursts = with_history(rows, counting).where(rules.velocity() == 1)
         alerts = bursts.select("transaction_id", "customer_id", "transaction_ts", "block")
@@ -73,7 +73,7 @@ def raise_geo_alerts(inbox: str, output: Output, locations: DataFrame, rules: Si
     previous = Previous(("transaction_id", "second", "country"))
 
     def process(batch: DataFrame, draft: Draft) -> None:
-        located = look_up(timeline(batch), locations, "location_id")
+        located = look_up(timeline(batch), locations, "location_id", salt="transaction_id")
         rows = located.select(*previous.columns, "customer_id").dropna(subset=["customer_id", "second"])
         if output.releases(LAST_SEEN_TABLE):
             rows = rows.unionByName(output.read(LAST_SEEN_TABLE))

@@ -58,9 +58,10 @@ class Baselines:
     @classmethod
     def from_history(cls, fact: DataFrame, channels: DataFrame) -> "Baselines":
         """Work out the baselines from the loaded fact, and store them for the run."""
+        hot = hot_keys(fact, "customer_id")
         medians, known_merchants = concurrently(
             fact.sparkSession,
-            lambda: stage(exact_medians(timeline(fact), "customer_id", hot_keys(fact, "customer_id")), "medians"),
+            lambda: stage(exact_medians(timeline(fact), "customer_id", hot, salt="transaction_id"), "medians"),
             lambda: _known_merchants(fact),
         )
         return cls(medians, known_merchants, channels)
@@ -68,9 +69,9 @@ class Baselines:
     def score(self, staged: DataFrame, rules: SignalRules = DEFAULT_RULES) -> DataFrame:
         """The provisional signals and their sum for each staged row."""
         known = stage(staged.select(*PARTIES).distinct().join(self.known_merchants, PARTIES), "known-in-batch")
-        rows = look_up(staged, self.channels, "channel_id")
-        rows = look_up(rows, self.medians, "customer_id", source=staged)
-        rows = look_up(rows, known.withColumn("is_known", F.lit(True)), *PARTIES, source=staged)
+        rows = look_up(staged, self.channels, "channel_id", salt="stage_id")
+        rows = look_up(rows, self.medians, "customer_id", salt="stage_id", source=staged)
+        rows = look_up(rows, known.withColumn("is_known", F.lit(True)), *PARTIES, salt="stage_id", source=staged)
         measures = {
             "second": fact_seconds(),
             # Staged amounts are not rounded yet, and are compared as they are.

@@ -3,16 +3,29 @@
 from random import Random
 from statistics import median
 
+import pytest
 from pyspark.sql import functions as F
 
+from cardsieve.operators.links import follow
 from cardsieve.operators.medians import exact_medians
-from cardsieve.operators.skew import BROADCAST_BYTES_SETTING, first_per_key, fits_broadcast, hot_keys, look_up, spread
-from cardsieve.operators.slices import Slices
+from cardsieve.operators.skew import (
+    BROADCAST_BYTES_SETTING,
+    HOT_KEY_ROWS_SETTING,
+    first_per_key,
+    fits_broadcast,
+    hot_keys,
+    look_up,
+    spread,
+)
+from cardsieve.operators.slices import SLICE, in_slices
 from cardsieve.queries import cleaning, reports, scoring
+from cardsieve.sources.scratch import stage
 from tests.support.plans import plan_of, shuffles
 from tests.support.tables import session_settings
 
 FULL_PLANS = {"spark.sql.maxMetadataStringLength": "1000"}
+NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1", BROADCAST_BYTES_SETTING: "0"}
+UNAIDED = NO_BROADCASTS | {"spark.sql.adaptive.enabled": "false"}
 
 
 def test_all_six_signals_share_one_shuffle_and_stay_out_of_python(spark, sample_dir):
@@ -43,29 +56,50 @@ def test_a_key_is_hot_if_it_would_hold_up_a_core(spark):
         .when(number % 300 == 2, "a few thousand")
         .otherwise(number.cast("string"))
     )
-    assert hot_keys(spark.range(1_500_000).select(key.alias("key")), "key") == ["a third"]
+    rows = spark.range(1_500_000).withColumn("key", key)
+    _, crowded = hot_keys(rows, "key").split(rows, "key", salt="id")
+    assert crowded.groupBy("key").count().collect() == [("a third", 500_000)]
+
+
+@pytest.mark.parametrize("settings", [{}, NO_BROADCASTS])
+def test_every_hot_key_is_split_however_many_there_are(spark, settings):
+    rows = spark.range(50_000).withColumn("key", F.col("id") % 25_000)
+    with session_settings(spark, settings | {HOT_KEY_ROWS_SETTING: "0", "spark.sql.shuffle.partitions": "2"}):
+        ordinary, crowded = hot_keys(rows, "key").split(rows, "key", salt="id")
+        assert (ordinary.count(), crowded.count()) == (0, 50_000)
+
+
+@pytest.mark.parametrize("hub", ["m1", "m2077", "mMER9"])
+def test_the_edges_of_a_hub_are_spread_even_after_their_other_ends_moved_to_it(spark, hub):
+    edges = spark.range(200_000).select(F.concat(F.lit("c"), "id").alias("a"), F.lit(hub).alias("b"))
+    edges, moves = stage(edges, "edges"), stage(edges.union(edges.select("b", "b").limit(1)), "moves")
+    with session_settings(spark, UNAIDED | {"spark.sql.shuffle.partitions": "32"}):
+        tasks = follow(edges, moves, "a", "b").groupBy(F.spark_partition_id())
+        sizes = [size for _, size in tasks.agg(F.count_if(F.col("a") == F.col("b"))).collect()]
+    assert (len(sizes), sum(sizes)) == (32, 200_000)
+    assert max(sizes) < 3 * median(sizes)
 
 
 def test_a_look_up_in_a_large_table_spreads_a_hot_key_and_null_over_all_tasks(spark):
     number = F.col("id")
     rows = spark.range(300_000).withColumn("key", F.when(number % 3 == 0, 2).when(number % 3 == 2, number))
     doubles = spark.range(300_000).select(number.alias("key"), (2 * number).alias("double"))
-    unaided = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
-    with session_settings(spark, unaided | {BROADCAST_BYTES_SETTING: "0"}):
-        tasks = look_up(rows, doubles, "key").groupBy(F.spark_partition_id())
+    with session_settings(spark, UNAIDED):
+        tasks = look_up(rows, doubles, "key", salt="id").groupBy(F.spark_partition_id())
         sizes = [size for _, size in tasks.agg(F.count_if(F.col("double").eqNullSafe(2 * F.col("key")))).collect()]
     assert sum(sizes) == 300_000
     assert max(sizes) < 300_000 / 6
 
 
-def test_slices_are_short_runs_even_when_the_leading_field_is_constant(spark):
-    rows = spark.range(20_000)
-    slices = Slices.of(rows, F.struct(F.lit("same").alias("account"), "id"))
-    grouped = slices.assign(rows).groupBy("slice", slices.preceding()["id"])
-    runs = grouped.agg(F.min("id"), F.max("id"), F.count("*")).collect()
-    assert max(size for *_, size in runs) < 20_000 / 4
-    for _, preceding, first, last, size in runs:
-        assert size == last - first + 1
+def test_slices_are_short_runs_even_when_the_leading_field_is_constant(spark, monkeypatch):
+    monkeypatch.setattr("cardsieve.operators.slices.ROWS_PER_SLICE", 1000)
+    rows = spark.range(20_000).withColumn("account", F.lit("same"))
+    sliced = in_slices(rows, ["account", "id"], preceding=(F.max, F.col("id")))
+    runs = sliced.groupBy(SLICE, "preceding").agg(F.min("id"), F.max("id"), F.count("*"))
+    assert shuffles(runs) == 1
+    assert runs.count() == 20
+    for _, preceding, first, last, size in runs.collect():
+        assert size == last - first + 1 < 2000
         assert preceding == (first - 1 if first else None)
 
 
@@ -82,12 +116,24 @@ def test_a_table_is_measured_before_it_is_broadcast(spark):
         assert not fits_broadcast(wide)
 
 
+def test_a_small_file_that_expands_past_the_limit_is_not_broadcast(spark):
+    notes = stage(spark.range(20_000, numPartitions=1).withColumn("note", F.repeat(F.lit("x"), 5000)), "notes")
+    assert not fits_broadcast(notes)
+    assert fits_broadcast(notes.select("id"))
+
+
+def test_large_files_refuse_a_broadcast_unread(spark):
+    unreadable = stage(spark.range(10_000), "numbers").withColumn("id", F.raise_error("read").cast("long"))
+    with session_settings(spark, {BROADCAST_BYTES_SETTING: "1000"}):
+        assert not fits_broadcast(unreadable)
+
+
 def test_a_table_with_enough_splits_is_not_spread(spark):
     rows = spark.range(1000, numPartitions=spark.sparkContext.defaultParallelism)
     assert shuffles(spread(rows, "id")) == 0
 
 
-def test_medians_in_bands_are_exact(spark):
+def test_medians_in_bands_are_exact(spark, either_plan):
     random = Random(3)
     groups = {
         "one": [7],
@@ -100,5 +146,4 @@ def test_medians_in_bands_are_exact(spark):
     records = [(key, cents) for key, values in groups.items() for cents in [None, *values]]
     rows = spark.createDataFrame([*records, ("no amounts", None), (None, 1)], "key string, cents long")
     expected = {key: median(values) for key, values in groups.items()} | {"no amounts": None}
-    for hot in ([], list(expected)):
-        assert dict(exact_medians(rows, "key", hot).collect()) == expected
+    assert dict(exact_medians(rows, "key", hot_keys(rows, "key"), salt="cents").collect()) == expected
