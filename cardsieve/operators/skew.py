@@ -134,6 +134,22 @@ def hot_keys(rows: DataFrame, *keys: str, count: str | None = None) -> HotKeys:
     return HotKeys(key_hash, table, fits_broadcast(table))
 
 
+def shuffled_join(
+    rows: DataFrame, table: DataFrame, *keys: str, salt: str, how: str = "inner", hot: HotKeys | None = None
+) -> DataFrame:
+    """Join rows, of which one key may have any share, to a large ``table`` that has few rows per key.
+
+    The rows of each hot key, null included, are dealt out over many tasks by ``salt``, a column that
+    tells the rows of one key apart. Hot keys are sought in the rows unless they are known as ``hot``.
+    """
+    # Adaptive execution tells skew by compressed bytes, and so misses a hot key whose rows are much alike.
+    hot = hot_keys(rows, *keys) if hot is None else hot
+    if not hot:
+        return rows.join(table, list(keys), how)
+    sides = hot.with_parts(rows, salt), hot.with_parts(table, keys[0])
+    return _salted_join(*sides, list(keys), how, salt, F.col("_parts"))
+
+
 def balanced_join(
     rows: DataFrame,
     table: DataFrame,
@@ -143,21 +159,14 @@ def balanced_join(
     source: DataFrame | None = None,
     hot: HotKeys | None = None,
 ) -> DataFrame:
-    """Join rows, of which one key may have any share, to a stored ``table`` that has few rows per key.
+    """A ``shuffled_join``, unless the stored table measures small enough to be broadcast.
 
-    The table is broadcast if it measures small. Otherwise both sides are shuffled, and the rows of
-    each hot key, null included, are dealt out over many tasks by ``salt``, a column that tells the
-    rows of one key apart. Hot keys are sought in the rows, unless they are known as ``hot`` or are
-    cheaper to find in ``source``, the stored table that the rows came from.
+    If the rows are costly to compute, hot keys are sought in ``source``, the stored table they came from.
     """
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), list(keys), how)
-    # Adaptive execution tells skew by compressed bytes, and so misses a hot key whose rows are much alike.
     hot = hot_keys(source or rows, *keys) if hot is None else hot
-    if not hot:
-        return rows.join(table, list(keys), how)
-    sides = hot.with_parts(rows, salt), hot.with_parts(table, keys[0])
-    return _salted_join(*sides, list(keys), how, salt, F.col("_parts"))
+    return shuffled_join(rows, table, *keys, salt=salt, how=how, hot=hot)
 
 
 def look_up(
