@@ -79,8 +79,9 @@ def _retrieval_order(
     for _ in documents:
         yield chosen, None if scores is None else float(scores[chosen])
         is_used[chosen] = True
-        filled = filled % sequence_tokens + len(documents[chosen])
-        if scores is None or filled >= sequence_tokens:
+        offset = filled % sequence_tokens
+        filled = offset + len(documents[chosen])
+        if scores is None or offset == 0 or filled > sequence_tokens:
             scores = np.where(is_used, -1, index.scores(chosen))
         scores[chosen] = -1
         chosen = int(scores.argmax())
