@@ -14,7 +14,7 @@ from cardsieve.functions.measures import as_rows, is_true, record
 from cardsieve.llm.as_of import as_of_join
 from cardsieve.llm.documents import let, store
 from cardsieve.llm.urls import canonical_url
-from cardsieve.operators.skew import first_per_key, look_up, matching
+from cardsieve.operators.skew import first_per_key, matching, shuffled_join
 
 NOT_MODIFIED_PROFILE = "/revisit/server-not-modified"
 
@@ -134,4 +134,5 @@ def with_payloads(resolved: DataFrame, records: DataFrame) -> DataFrame:
     )
     needed = matching(bodies, resolved.dropna(subset=["payload_sha256"]), "payload_sha256", salt="record_id")
     distinct = store(first_per_key(needed, ["payload_sha256"], ["record_id"]).drop("record_id"), "payloads")
-    return look_up(resolved, distinct, "payload_sha256", salt="record_id")
+    whole = shuffled_join(resolved, distinct, "payload_sha256", salt="record_id", how="left")
+    return whole.select(*resolved.columns, "payload")

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from cardsieve.llm.documents import store, text_bytes
 from cardsieve.llm.tasks import Rows, map_rows, map_to_columns
 from cardsieve.llm.tokenizing import TokenizerFile
-from cardsieve.operators.skew import balanced_join
+from cardsieve.operators.skew import shuffled_join
 
 # Stands before a text, because tokenizers treat its first word differently. Later pre-tokens begin with a space.
 OPENING = "\n"
@@ -28,7 +28,7 @@ PRE_TOKEN = re.compile(r"(?s).[^ ]*+(?:(?<=[\s▁]) [^ ]*+)*+")
 # Later pre-tokens are encoded behind this word, whose own pieces are then taken off.
 LEAD = "a"
 
-COMMON_BYTES = 96 * 1024**2
+COMMON_BYTES = 48 * 1024**2
 ENTRY_BYTES = 90
 TALLY_ENTRIES = 500_000
 TALLY_TEXT_BYTES = 64 * 1024**2
@@ -115,7 +115,7 @@ def count_tokens(docs: DataFrame, tokenizer: TokenizerFile, common_bytes: int =
     numbered = store(begun.withColumn("row", F.monotonically_increasing_id()), "pre-token-frequencies")
 
     rare = numbered.select("row", F.inline(F.arrays_zip("pre_token", "frequency")))
-    priced = balanced_join(rare, vocabulary.drop("occurrences"), "pre_token", salt="row")
+    priced = shuffled_join(rare, vocabulary.drop("occurrences"), "pre_token", salt="row")
     rest = priced.groupBy("row").agg(F.sum(F.col("frequency") * F.col("pieces")).alias("rare_tokens"))
     n_tokens = F.col("common_tokens") + F.coalesce("rare_tokens", F.lit(0))
     return numbered.join(rest, "row", "left").select("doc_id", "n_bytes", n_tokens.alias("n_tokens"))
