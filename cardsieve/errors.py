@@ -19,3 +19,7 @@ class MissingTableError(CardsieveError):
 
 class ConcurrentWriteError(CardsieveError):
     """Another job published to the same folder first; this job's output stays invisible."""
+
+
+class ConvergenceError(CardsieveError):
+    """A model's loss was still falling when its fit was given up."""

@@ -37,8 +37,10 @@ def _yes_or_no(condition: Column) -> Feature:
 
 
 def _one_of(name: str, values: tuple[str, ...]) -> Feature:
-    position = F.array_position(F.lit([value.lower() for value in values]), F.lower(name))
-    return Feature(F.coalesce(position, F.lit(UNKNOWN_CODE)).cast("int"), len(values))
+    """A code for each documented value, and a last one for all others. A new value is not a missing one."""
+    position, other = F.array_position(F.lit([value.lower() for value in values]), F.lower(name)), len(values) + 1
+    code = F.when(position == 0, other).otherwise(F.coalesce(position, F.lit(UNKNOWN_CODE)))
+    return Feature(code.cast("int"), other)
 
 
 def behaviour_features() -> dict[str, Feature]:

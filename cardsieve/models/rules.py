@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, LongType
 
+from cardsieve.errors import ConvergenceError
 from cardsieve.functions.measures import row_sum
 from cardsieve.operators.grading import signal_patterns
 from cardsieve.operators.signals import SIGNALS
@@ -87,8 +88,8 @@ def _fit_logistic(design: np.ndarray, sizes: np.ndarray, frauds: np.ndarray, pen
             step /= 2
         weights -= step
         if np.abs(step).max() < STEP_TOLERANCE:
-            break
-    return weights
+            return weights
+    raise ConvergenceError(f"The signal weights did not converge in {MAX_NEWTON_STEPS} steps")
 
 
 def signal_weights(graded: DataFrame, penalty: float = WEIGHT_PENALTY) -> DataFrame:

@@ -2,13 +2,15 @@
 
 from collections.abc import Mapping
 
-from pyspark.ml import Pipeline, PipelineModel
+import numpy as np
+from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import IndexToString, OneHotEncoder, StringIndexer, VectorAssembler
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cardsieve.errors import ConvergenceError
+from cardsieve.functions.measures import row_sum
 from cardsieve.functions.times import from_date_id
 from cardsieve.models.features import Feature, behaviour_features, coded, profile_features, with_behaviour
 from cardsieve.operators.labels import only_frauds, with_outcome
@@ -17,7 +19,8 @@ from cardsieve.schemas import FACT_TABLE
 from cardsieve.sources.scratch import stage
 
 HELD_OUT_DAYS = 21
-MAX_ITERATIONS = 30
+# A fit ends when its loss stops falling, which takes some dozens of steps. One that gets this far fails.
+MAX_ITERATIONS = 2000
 FRAUD_PENALTY = 1e-4
 TYPE_PENALTY = 2e-2
 
@@ -33,16 +36,29 @@ def _patterns(examples: DataFrame, features: Mapping[str, Feature], target: str)
     return stage(examples.groupBy(*features, target).count(), "patterns")
 
 
-def _fit(patterns: DataFrame, features: Mapping[str, Feature], penalty: float) -> PipelineModel:
-    """A logistic regression of ``label``, with one weight for each level of each feature."""
+def _fitted_margins(patterns: DataFrame, features: Mapping[str, Feature], penalty: float) -> list[Column]:
+    """Fit a logistic regression of ``label``, with one weight for each level of each feature.
+
+    Returns each class's log odds as a plain sum of the row's weights, so that predicting builds no vectors.
+    """
     encoded = [f"{name}_levels" for name in features]
-    return Pipeline(
+    encoder, _, model = Pipeline(
         stages=[
             OneHotEncoder(inputCols=list(features), outputCols=encoded, handleInvalid="keep"),
             VectorAssembler(inputCols=encoded, outputCol="features"),
             LogisticRegression(weightCol="count", regParam=penalty, maxIter=MAX_ITERATIONS),
         ]
-    ).fit(patterns)
+    ).fit(patterns).stages
+    if model.summary.totalIterations >= MAX_ITERATIONS:
+        raise ConvergenceError(f"The logistic regression did not converge in {MAX_ITERATIONS} steps")
+
+    def margin(intercept: float, weights: np.ndarray) -> Column:
+        tables = zip(features, np.split(weights, np.cumsum(encoder.categorySizes)[:-1]), strict=True)
+        return row_sum(F.coalesce(F.get(F.lit(table), name), F.lit(0.0)) for name, table in tables) + float(intercept)
+
+    margins = list(map(margin, model.interceptVector.toArray(), model.coefficientMatrix.toArray()))
+    # With two classes, only the second has weights.
+    return margins if len(margins) > 1 else [F.lit(0.0), *margins]
 
 
 def fraud_probabilities(
@@ -62,8 +78,8 @@ def fraud_probabilities(
     outcomes = [row.label for row in patterns.select("label").distinct().collect()]
     if len(outcomes) < 2:
         return recent.select("transaction_id", F.lit(max(outcomes, default=0.0)).alias("fraud_probability"))
-    predicted = _fit(patterns, features, FRAUD_PENALTY).transform(recent)
-    return predicted.select("transaction_id", vector_to_array("probability")[1].alias("fraud_probability"))
+    _, log_odds = _fitted_margins(patterns, features, FRAUD_PENALTY)
+    return recent.select("transaction_id", (1 / (1 + F.exp(-log_odds))).alias("fraud_probability"))
 
 
 def fraud_types(
@@ -78,6 +94,6 @@ def fraud_types(
     if patterns.isEmpty():
         return recent.select("transaction_id", F.lit(None).cast("string").alias("predicted_type"))
     types = StringIndexer(inputCol="fraud_type", outputCol="label", stringOrderType="alphabetAsc").fit(patterns)
-    predicted = _fit(types.transform(patterns), features, TYPE_PENALTY).transform(recent.drop("fraud_type"))
-    naming = IndexToString(inputCol="prediction", outputCol="predicted_type", labels=types.labels)
-    return naming.transform(predicted).select("transaction_id", "predicted_type")
+    margins = F.array(*_fitted_margins(types.transform(patterns), features, TYPE_PENALTY))
+    likeliest = F.element_at(F.lit(types.labels), F.array_position("margins", F.array_max("margins")).cast("int"))
+    return recent.withColumn("margins", margins).select("transaction_id", likeliest.alias("predicted_type"))

@@ -6,13 +6,14 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from cardsieve.errors import ConvergenceError
 from cardsieve.models.rules import WEIGHT_PENALTY
 from cardsieve.operators.signals import SIGNALS
 from cardsieve.queries import learning
 from tests.support import brute_force
 from tests.support.awkward import awkward_tables
 from tests.support.compare import run_sql
-from tests.support.tables import by_key, write_tables
+from tests.support.tables import CHANNELS, by_key, fact_record, write_tables
 
 OUTCOMES_SQL = """
 SELECT transaction_id,
@@ -91,6 +92,29 @@ def test_labels_of_the_held_out_days_have_no_influence(spark, awkward_dir, tmp_p
     assert tempted == pytest.approx(honest, abs=1e-6)
 
 
+def test_an_undocumented_channel_is_unusual_and_a_missing_one_is_not(spark, tmp_path):
+    channel_ids = ["CH03", None, *["CH01"] * 100, *["CH02"] * 20]
+    fact = [fact_record(f"T{n}", customer_id=f"C{n}", channel_id=channel) for n, channel in enumerate(channel_ids)]
+    channels = [*CHANNELS, {"channel_id": "CH03", "channel_type": "Mobile"}]
+    scored = learning.learned_anomaly_scores(spark, write_tables(tmp_path, wh_fact=fact, wh_channel=channels))
+    scores = by_key(scored, "transaction_id", "anomaly_score")
+    mobile, missing, online, in_store = (scores[f"T{number}"] for number in (0, 1, 2, 121))
+    assert mobile > in_store > missing > online
+
+
+@pytest.mark.parametrize(
+    ("query", "limit"),
+    [
+        (learning.learned_fraud_probabilities, "supervised.MAX_ITERATIONS"),
+        (learning.learned_signal_weights, "rules.MAX_NEWTON_STEPS"),
+    ],
+)
+def test_a_fit_that_does_not_converge_says_so(spark, awkward_dir, monkeypatch, query, limit):
+    monkeypatch.setattr(f"cardsieve.models.{limit}", 2)
+    with pytest.raises(ConvergenceError, match="2 steps"):
+        query(spark, awkward_dir)
+
+
 def test_signal_weights_are_where_the_loss_is_flat(spark, awkward_dir):
     tables = awkward_tables(seed=1)
     rows = brute_force.histories(tables["wh_fact"], tables["wh_location"])
