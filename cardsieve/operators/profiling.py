@@ -109,8 +109,10 @@ def amount_missingness(raw: DataFrame) -> DataFrame:
     )
     expected = F.col("rows") * F.col("share")
     cells = F.try_divide((F.col("missing") - expected) ** 2, expected * (1 - F.col("share")))
-    return values.groupBy("column_name").agg(
-        F.count("*").alias("distinct_values"),
+    even_if_empty = raw.sparkSession.range(1).select(F.explode(F.lit(list(CATEGORICALS))).alias("column_name"))
+    columns = values.unionByName(even_if_empty, allowMissingColumns=True).groupBy("column_name")
+    return columns.agg(
+        F.count("rows").alias("distinct_values"),
         F.sum(cells).alias("chi_square"),
-        (F.count("*") - 1).alias("degrees_of_freedom"),
+        (F.count("rows") - 1).alias("degrees_of_freedom"),
     )

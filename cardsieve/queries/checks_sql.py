@@ -79,11 +79,11 @@ AMOUNT_MISSINGNESS_TEST_SQL = f"""
             nullif(n * sum(absent) OVER w / sum(n) OVER w, 0) AS expected_absent
         FROM observed WINDOW w AS (PARTITION BY column_name)
     )
-    SELECT column_name, count(*) AS distinct_values,
+    SELECT column_name, count(n) AS distinct_values,
         sum((known - expected_known) ^ 2 / expected_known + (absent - expected_absent) ^ 2 / expected_absent)
             AS chi_square,
-        count(*) - 1 AS degrees_of_freedom
-    FROM compared GROUP BY ALL
+        count(n) - 1 AS degrees_of_freedom
+    FROM (SELECT unnest({list(CATEGORICALS)}) AS column_name) LEFT JOIN compared USING (column_name) GROUP BY ALL
 """
 
 WAREHOUSE_QUALITY_CHECK_SQL = """
