@@ -19,7 +19,7 @@ from cardsieve.plans.daily import DailyRun
 from cardsieve.plans.dashboard import refresh_dashboard
 from cardsieve.plans.ingest import ingest_exports
 from cardsieve.queries import checks, cleaning, learning, loading, modelling, reports, scoring, streams
-from cardsieve.queries.inputs import fact_rows, flat_rows, labels, raw_rows, staged_rows
+from cardsieve.queries.inputs import delivered_rows, fact_rows, flat_rows, labels, staged_rows, stored_baselines
 from cardsieve.schemas import STAR_TABLES
 from cardsieve.session import get_session
 from cardsieve.sources.raw_zone import extract_day
@@ -51,17 +51,17 @@ def ingest(spark: SparkSession, landing: str, out: str, only_new: bool = False)
 
 def extract(spark: SparkSession, raw: str, run_date: date) -> None:
     """Confirm that a day's export has been delivered."""
-    log.info("%d rows were delivered for %s", extract_day(raw_rows(spark, raw), run_date).count(), run_date)
+    log.info("%d rows were delivered for %s", extract_day(delivered_rows(spark, raw), run_date).count(), run_date)
 
 
 def clean(spark: SparkSession, raw: str, out: str) -> None:
     """Clean the raw zone into the flat table."""
-    curate.publish_flat(raw_rows(spark, raw), Output(spark, out))
+    curate.publish_flat(delivered_rows(spark, raw), Output(spark, out))
 
 
 def reprocess(spark: SparkSession, raw: str, out: str, factor: float) -> None:
     """Clean all history again with another entry-error factor, and show amounts that move."""
-    curate.reprocess(raw_rows(spark, raw), Output(spark, out), factor).show()
+    curate.reprocess(delivered_rows(spark, raw), Output(spark, out), factor).show()
 
 
 def model(spark: SparkSession, flat: str, out: str, file_format: str = "csv") -> None:
@@ -93,6 +93,11 @@ def compact(spark: SparkSession, warehouse: str, database: str | None = None) ->
         stored.register(database, STAR_TABLES)
 
 
+def compact_output(spark: SparkSession, out: str) -> None:
+    """Write each table that a stream job or ingestion has appended to as one folder."""
+    log.info("Compacted: %s", ", ".join(Warehouse(spark, out).compact_appended()) or "nothing")
+
+
 def obsolete(spark: SparkSession, out: str) -> None:
     """List the folders of an output or a warehouse that may be deleted once running readers have finished."""
     for folder in Warehouse(spark, out).obsolete_folders():
@@ -101,7 +106,8 @@ def obsolete(spark: SparkSession, out: str) -> None:
 
 def daily(spark: SparkSession, raw: str, out: str, warehouse: str, run_date: date, gated: bool = False) -> None:
     """Extract, clean, model, load and check. After a failure, the same command resumes at the failed step."""
-    enforce(DailyRun(raw_rows(spark, raw), run_date, Output(spark, out), Warehouse(spark, warehouse), gated).run())
+    run = DailyRun(delivered_rows(spark, raw), run_date, Output(spark, out), Warehouse(spark, warehouse), gated)
+    enforce(run.run())
 
 
 def check(spark: SparkSession, warehouse: str) -> None:
@@ -143,8 +149,8 @@ def stream_travel(spark: SparkSession, inbox: str, warehouse: str, out: str) ->
 
 def stream_scores(spark: SparkSession, inbox: str, warehouse: str, out: str) -> None:
     """Give provisional scores to the staged rows that have arrived since the last run."""
-    baselines = facts.Baselines.from_history(fact_rows(spark, warehouse), read_table(spark, warehouse, "wh_channel"))
-    facts.score_arrivals(inbox, Output(spark, out), baselines)
+    output = Output(spark, out)
+    facts.score_arrivals(inbox, output, stored_baselines(output, warehouse))
 
 
 def stream_load(spark: SparkSession, inbox: str, warehouse: str) -> None:
@@ -174,6 +180,7 @@ COMMANDS = (
     load_full,
     load_batches,
     compact,
+    compact_output,
     obsolete,
     daily,
     check,

@@ -25,7 +25,7 @@ from cardsieve.operators.conform import conform, with_parsed_time
 from cardsieve.operators.dedupe import first_deliveries
 from cardsieve.operators.impute import ENTRY_ERROR_FACTOR, Baselines, amount_repair, baselines, usual_countries
 from cardsieve.operators.reconcile import settled_attributes
-from cardsieve.operators.skew import look_up, spread
+from cardsieve.operators.skew import HotKeys, hot_keys, is_large, look_up, spread
 from cardsieve.schemas import FLAT, MONEY, UNKNOWN
 from cardsieve.session import concurrently
 from cardsieve.sources.scratch import stage
@@ -35,13 +35,15 @@ from cardsieve.sources.scratch import stage
 class Statistics:
     """What cleaning has learned from a set of raw rows.
 
-    A ``prefix`` keeps the columns of two sets of statistics apart on the same rows.
+    ``hot`` has the hot values of each key, where they are known. A ``prefix`` keeps the columns of
+    two sets of statistics apart on the same rows.
     """
 
     raw: DataFrame
     fill_cents: int | None
     merchants: DataFrame
     customers: DataFrame
+    hot: dict[str, HotKeys | None]
     prefix: str = ""
 
     @classmethod
@@ -51,12 +53,14 @@ class Statistics:
         def with_majorities(table: DataFrame, key: str) -> DataFrame:
             return stage(table.join(settled_attributes(conform(kept), key), key, "left"), "statistics")
 
-        merchants, customers = concurrently(
+        merchants, customers, hot_merchants = concurrently(
             raw.sparkSession,
             lambda: with_majorities(usual_countries(raw), "merchant_id"),
             lambda: with_majorities(spending.customers, "customer_id"),
+            lambda: hot_keys(raw, "merchant_id") if is_large(raw) else None,
         )
-        return cls(raw, spending.fill_cents, merchants, customers, prefix)
+        hot = {"merchant_id": hot_merchants, "customer_id": spending.hot_customers}
+        return cls(raw, spending.fill_cents, merchants, customers, hot, prefix)
 
     def attach(self, rows: DataFrame, earlier: "Statistics | None" = None) -> DataFrame:
         """Put each row's merchant and customer statistics beside it, and in the same joins any ``earlier`` ones."""
@@ -64,9 +68,13 @@ class Statistics:
             table = self._table(key)
             if earlier:
                 table = stage(table.join(earlier._table(key), key, "left"), "statistics")
-            rows = look_up(rows, table, key, salt="row_id", source=self.raw)
+            rows = self._look_up(rows, table, key)
         return rows
 
+    def attach_customers(self, rows: DataFrame) -> DataFrame:
+        """Put just each row's customer statistics beside it."""
+        return self._look_up(rows, self._table("customer_id"), "customer_id")
+
     def repairs(self, factor: float = ENTRY_ERROR_FACTOR) -> dict[str, Column]:
         """The cleaned value of each column that depends on other rows, for rows with the statistics attached."""
         return {
@@ -82,6 +90,9 @@ class Statistics:
         """The repaired amount, with the flags that say what was done to it."""
         return amount_repair(F.lit(self.fill_cents).cast("long"), self._known("median_cents"), factor)
 
+    def _look_up(self, rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
+        return look_up(rows, table, key, salt="row_id", source=self.raw, hot=self.hot[key])
+
     def _table(self, key: str) -> DataFrame:
         table = self.merchants if key == "merchant_id" else self.customers
         return table.withColumnsRenamed({name: self.prefix + name for name in table.columns if name != key})
@@ -135,7 +146,7 @@ class Cleaning:
     def altered_amounts(self) -> DataFrame:
         """The transactions whose amount cleaning changed, with the delivered amount and what was done to it."""
         repair = self.statistics.amount_repair()
-        rows = self._kept_with_customers().select(
+        rows = self.statistics.attach_customers(self.kept).select(
             "transaction_id",
             "customer_id",
             F.col("amount").cast(MONEY).alias("raw_amount"),
@@ -145,7 +156,7 @@ class Cleaning:
 
     def amounts_moved_by(self, new_factor: float, old_factor: float = ENTRY_ERROR_FACTOR) -> DataFrame:
         """The transactions whose cleaned amount depends on which entry-error factor is used."""
-        amounts = self._kept_with_customers().select(
+        amounts = self.statistics.attach_customers(self.kept).select(
             "transaction_id",
             "customer_id",
             self.statistics.amount_repair(old_factor)["amount"].alias("old_amount"),
@@ -153,9 +164,6 @@ class Cleaning:
         )
         return amounts.where(F.col("old_amount") != F.col("new_amount"))
 
-    def _kept_with_customers(self) -> DataFrame:
-        return look_up(self.kept, self.statistics.customers, "customer_id", salt="row_id", source=self.raw)
-
 
 def restatements(raw: DataFrame, is_new: Column) -> DataFrame:
     """The cleaned values of earlier transactions that change once the rows that are ``is_new`` join them.

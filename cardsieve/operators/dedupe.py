@@ -1,17 +1,18 @@
 """Repeated deliveries. Rows are copies if they share a transaction id, and the first one counts.
 
-Few ids repeat, so the work starts by listing those that do, from two narrow columns. If that list
-measures small enough to broadcast, the wide rows are filtered where they lie. Otherwise they are
-shuffled by id once.
+A large table is shuffled by id once. In a smaller one, whose repeated ids can be expected to fit a
+broadcast, those are listed from two narrow columns and the wide rows are filtered where they lie.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardsieve.operators.skew import first_per_key, fits_broadcast, sort_prefix
+from cardsieve.operators.skew import broadcast_if_small, first_per_key, fits_broadcast, is_large, sort_prefix
 from cardsieve.sources.scratch import stage
 
 DELIVERY_COLUMNS = ("row_id", "dt")
+# With one row in fifty a repeat, their list takes about this share of the bytes of the raw files.
+REPEATS_SHARE = 0.1
 
 
 def _repeated_ids(raw: DataFrame) -> DataFrame:
@@ -28,19 +29,21 @@ def _is_repeated() -> Column:
 
 def first_deliveries(raw: DataFrame) -> DataFrame:
     """The row with the smallest ``row_id`` of each transaction. Reading the result again costs no shuffle."""
-    repeated = _repeated_ids(raw)
-    if not fits_broadcast(repeated):
+    if is_large(raw, REPEATS_SHARE):
         return stage(first_per_key(raw, ["transaction_id"], ["row_id"]), "first-deliveries")
-    return raw.join(F.broadcast(repeated), _is_repeated() & (F.col("row_id") > F.col("first_row_id")), "left_anti")
+    repeated, is_later = _repeated_ids(raw), _is_repeated() & (F.col("row_id") > F.col("first_row_id"))
+    if fits_broadcast(repeated):
+        return raw.join(F.broadcast(repeated), is_later, "left_anti")
+    return stage(raw.join(repeated, is_later, "left_anti"), "first-deliveries")
 
 
 def first_deliveries_with_copies(raw: DataFrame) -> DataFrame:
     """First deliveries, with how often each came (``copies``) and whether they disagree (``copies_differ``)."""
-    repeated = _repeated_ids(raw)
-    if not fits_broadcast(repeated):
+    if is_large(raw, REPEATS_SHARE):
         return _compare_copies(raw)
-    singles = raw.join(F.broadcast(repeated), _is_repeated(), "left_anti")
-    copies = raw.join(F.broadcast(repeated), _is_repeated(), "left_semi")
+    repeated = broadcast_if_small(_repeated_ids(raw))
+    singles = raw.join(repeated, _is_repeated(), "left_anti")
+    copies = raw.join(repeated, _is_repeated(), "left_semi")
     return _compare_copies(copies).unionByName(singles.withColumns({"copies": F.lit(1), "copies_differ": F.lit(False)}))
 
 

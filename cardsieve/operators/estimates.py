@@ -6,8 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardsieve.functions.measures import as_rows, record, total
-from cardsieve.operators.medians import APPROXIMATE_ACCURACY
+from cardsieve.operators.medians import group_medians
 from cardsieve.operators.signals import is_flagged
+from cardsieve.operators.skew import hot_keys
 
 PERCENTILES = (5, 25, 50, 75, 95)
 # Off by a fifth of a percent of the ranks. One task merges the sketches of all others, so they are kept small.
@@ -31,15 +32,11 @@ def amount_quantiles(raw: DataFrame, percentiles: Sequence[int] = PERCENTILES) -
 
 
 def customer_medians(raw: DataFrame) -> DataFrame:
-    """Each customer's median absolute amount. It is a true middle value for all but very large accounts."""
-    return (
-        raw.dropna(subset=["customer_id"])
-        .groupBy("customer_id")
-        .agg(
-            F.count("amount").alias("known_amounts"),
-            F.percentile_approx(F.abs("amount"), 0.5, APPROXIMATE_ACCURACY).alias("median_amount"),
-        )
-    )
+    """A middle one of each customer's absolute amounts. Very large accounts are counted in bands, not sketched."""
+    # The amounts are not turned into cents, so that one of them comes back unchanged.
+    sizes, known = raw.withColumn("cents", F.abs("amount")), F.count("amount").alias("known_amounts")
+    medians = group_medians(sizes, "customer_id", hot_keys(raw, "customer_id"), "row_id", [known], approximate=True)
+    return medians.select("customer_id", "known_amounts", F.col("median_cents").alias("median_amount"))
 
 
 def customer_reach(scored: DataFrame) -> DataFrame:

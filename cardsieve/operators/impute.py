@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from cardsieve.functions.measures import is_true
 from cardsieve.functions.money import from_cents, median_from_cents, to_cents
 from cardsieve.functions.text import conformed
-from cardsieve.operators.medians import approximate_medians, banded_medians, exact_medians
-from cardsieve.operators.skew import NO_HOT_KEYS, hot_keys, look_up
+from cardsieve.operators.medians import banded_medians, group_medians
+from cardsieve.operators.skew import HotKeys, hot_keys, look_up
 from cardsieve.operators.votes import commonest
 from cardsieve.session import concurrently
 from cardsieve.sources.scratch import stage
@@ -56,6 +56,7 @@ class Baselines(NamedTuple):
 
     fill_cents: int | None
     customers: DataFrame
+    hot_customers: HotKeys
 
 
 def baselines(raw: DataFrame, approximate: bool = False) -> Baselines:
@@ -64,16 +65,15 @@ def baselines(raw: DataFrame, approximate: bool = False) -> Baselines:
     The first is computed here and now, so that every later step sees the same single value.
     """
     signed = raw.withColumn("cents", to_cents(F.col("amount")))
-    overall = approximate_medians(signed) if approximate else banded_medians(signed)
+    overall = banded_medians(signed, approximate=approximate)
     fill_cents, hot = concurrently(
         raw.sparkSession,
         lambda: overall.select(F.round("median_cents").cast("long")).first()[0],
-        lambda: NO_HOT_KEYS if approximate else hot_keys(raw, "customer_id"),
+        lambda: hot_keys(raw, "customer_id"),
     )
     sizes = signed.withColumn("cents", F.abs(F.coalesce("cents", F.lit(fill_cents))))
-    if approximate:
-        return Baselines(fill_cents, approximate_medians(sizes, ["customer_id"], [_first_tenure()]))
-    return Baselines(fill_cents, exact_medians(sizes, "customer_id", hot, "row_id", [_first_tenure()]))
+    customers = group_medians(sizes, "customer_id", hot, "row_id", [_first_tenure()], approximate)
+    return Baselines(fill_cents, customers, hot)
 
 
 def amount_repair(fill_cents: Column, median_cents: Column, factor: float = ENTRY_ERROR_FACTOR) -> dict[str, Column]:
@@ -91,8 +91,9 @@ def amount_repair(fill_cents: Column, median_cents: Column, factor: float = ENTR
 
 def repair_amounts(raw: DataFrame, factor: float = ENTRY_ERROR_FACTOR) -> DataFrame:
     """Fill missing amounts, drop minus signs and undo entry errors; adds the flags and ``customer_median``."""
-    fill_cents, customers = baselines(raw)
+    fill_cents, customers, hot = baselines(raw)
     median = F.col("median_cents")
     repair = amount_repair(F.lit(fill_cents).cast("long"), median, factor)
-    rows = look_up(raw, stage(customers.select("customer_id", median), "medians"), "customer_id", salt="row_id")
+    medians = stage(customers.select("customer_id", median), "medians")
+    rows = look_up(raw, medians, "customer_id", salt="row_id", hot=hot)
     return rows.withColumns(repair | {"customer_median": median_from_cents(median)}).drop("median_cents")

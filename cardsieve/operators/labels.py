@@ -4,11 +4,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardsieve.functions.measures import is_true
+from cardsieve.operators.skew import fits_broadcast, matching
+from cardsieve.sources.scratch import stage
 
 
 def confirmed_frauds(labels: DataFrame) -> DataFrame:
-    """One row per transaction that any label confirms as fraud, with the smallest ``fraud_type`` given."""
-    return labels.where("is_fraud").groupBy("transaction_id").agg(F.min("fraud_type").alias("fraud_type"))
+    """One row per transaction that any label confirms as fraud, with the smallest ``fraud_type`` given.
+
+    It is marked for broadcast if the confirming labels, of which it has no more, measure small.
+    """
+    confirming = labels.where("is_fraud").select("transaction_id", "fraud_type")
+    frauds = confirming.groupBy("transaction_id").agg(F.min("fraud_type").alias("fraud_type"))
+    return F.broadcast(frauds) if fits_broadcast(confirming) else frauds
 
 
 def with_outcome(rows: DataFrame, labels: DataFrame) -> DataFrame:
@@ -22,6 +29,13 @@ def only_frauds(rows: DataFrame, labels: DataFrame) -> DataFrame:
     return rows.join(confirmed_frauds(labels), "transaction_id")
 
 
+def defrauded_histories(fact: DataFrame, labels: DataFrame) -> DataFrame:
+    """All that is needed to score the confirmed frauds: they themselves, and their customers' other rows."""
+    frauds = stage(only_frauds(fact, labels).select(*fact.columns), "frauds")
+    histories = matching(fact, frauds, "customer_id", salt="transaction_id")
+    return stage(histories.unionByName(frauds.where(F.isnull("customer_id"))), "defrauded-histories")
+
+
 def label_conflicts(labels: DataFrame) -> DataFrame:
     """The transactions that are both confirmed and cleared, or confirmed as more than one kind of fraud."""
     verdicts = labels.groupBy("transaction_id").agg(

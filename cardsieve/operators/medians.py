@@ -1,4 +1,4 @@
-"""Exact medians of money for groups of any size.
+"""Medians of money for groups of any size.
 
 Spark's ``median`` keeps all distinct values of a group in memory, which suits ordinary customers.
 For large groups the amounts are first counted in bands. The band totals show which band holds the
@@ -6,11 +6,12 @@ middle rank, and only that band's values are then put in order. Band b covers th
 up to (b+1)**2, so even amounts near ten billion make at most two million bands of at most two
 million values, however many rows there are. Everyday amounts make about a thousand of each.
 
-All functions read a ``cents`` column, skip its nulls, average the middle two values and return
-``median_cents``.
+All functions read a ``cents`` column, skip its nulls and return ``median_cents``. The exact median
+averages the middle two values. An ``approximate`` one is always a value that occurs: a sketch's
+middle for an ordinary group, and the lower of the middle two for a large one.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -45,35 +46,35 @@ def _middle_bands(band_counts: DataFrame, keys: Sequence[str]) -> DataFrame:
     return _holding_middle(sized, keys, "band").drop("count")
 
 
-def _read_median(value_counts: DataFrame, middle_bands: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _read_median(
+    value_counts: DataFrame, middle_bands: DataFrame, keys: Sequence[str], pick: Callable[[str], Column] = F.avg
+) -> DataFrame:
     middle = _holding_middle(value_counts.join(middle_bands, [*keys, "band"]), keys, "cents")
-    return middle.groupBy(*keys).agg(F.avg("cents").alias("median_cents"), F.max("size").alias("known_amounts"))
+    median = pick("cents").cast("double").alias("median_cents")
+    return middle.groupBy(*keys).agg(median, F.max("size").alias("known_amounts"))
 
 
-def banded_medians(rows: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+def banded_medians(rows: DataFrame, keys: Sequence[str] = (), approximate: bool = False) -> DataFrame:
     """The median of each group that has amounts; without keys, one row for the whole table."""
     values = rows.dropna(subset=[*keys, "cents"]).groupBy(*keys, "cents").count().withColumn("band", _band())
     bands = values.groupBy(*keys, "band").agg(F.sum("count").alias("count"))
-    return _read_median(values, _middle_bands(bands, keys), keys).drop("known_amounts")
+    return _read_median(values, _middle_bands(bands, keys), keys, F.min if approximate else F.avg).drop("known_amounts")
 
 
-def exact_medians(rows: DataFrame, key: str, hot: HotKeys, salt: str, also: Sequence[Column] = ()) -> DataFrame:
+def group_medians(
+    rows: DataFrame, key: str, hot: HotKeys, salt: str, also: Sequence[Column] = (), approximate: bool = False
+) -> DataFrame:
     """The median of each non-null key, in bands for the ``hot`` ones. Aggregates in ``also`` share the pass."""
     keyed = rows.dropna(subset=[key])
     ordinary, crowded = hot.split(keyed, key, salt) if hot else (keyed, None)
-    # A partial median holds all its values, so small groups are cheaper to shuffle as bare rows.
+    # A partial median or sketch holds all values of a small group, so those are cheaper to shuffle as bare rows.
     gathered = ordinary.withColumn("_prefix", sort_prefix(key)).repartition("_prefix")
-    medians = gathered.groupBy("_prefix", key).agg(F.median("cents").alias("median_cents"), *also).drop("_prefix")
+    median = F.percentile_approx("cents", 0.5, APPROXIMATE_ACCURACY) if approximate else F.median("cents")
+    medians = gathered.groupBy("_prefix", key).agg(median.cast("double").alias("median_cents"), *also).drop("_prefix")
     if not hot:
         return medians
     others = crowded.groupBy(key).agg(F.count("*").alias("count"), *also).drop("count")
-    return medians.unionByName(others.join(banded_medians(crowded, [key]), key, "left"))
-
-
-def approximate_medians(rows: DataFrame, keys: Sequence[str] = (), also: Sequence[Column] = ()) -> DataFrame:
-    """A value near the middle of each group, from one pass with a fixed-size sketch."""
-    middle = F.percentile_approx("cents", 0.5, APPROXIMATE_ACCURACY).cast("double")
-    return rows.dropna(subset=list(keys)).groupBy(*keys).agg(middle.alias("median_cents"), *also)
+    return medians.unionByName(others.join(banded_medians(crowded, [key], approximate), key, "left"))
 
 
 def _carried_forward(counts: DataFrame, entry: Sequence[str]) -> DataFrame:

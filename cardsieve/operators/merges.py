@@ -1,9 +1,8 @@
 """Replacing rows by key. Applying the same rows twice equals applying them once."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cardsieve.operators.skew import first_per_key
 from cardsieve.schemas import LOADED_FACT, cast_to
 
 
@@ -13,8 +12,13 @@ def upsert(stored: DataFrame, incoming: DataFrame, key: str) -> DataFrame:
 
 
 def latest_staged(staged: DataFrame) -> DataFrame:
-    """The last staged version of each transaction, in the fact's types: the amount is rounded to cents."""
-    return cast_to(first_per_key(staged, ["transaction_id"], [F.desc("load_date"), F.desc("stage_id")]), LOADED_FACT)
+    """The last staged version of each transaction, in the fact's types: the amount is rounded to cents.
+
+    Rows are shuffled by their id alone, which leaves them in the fact's buckets. Spark keeps one row
+    per id before the shuffle as well, so an id may have any number of versions.
+    """
+    newest_first = Window.partitionBy("transaction_id").orderBy(F.desc("load_date"), F.desc("stage_id"))
+    return cast_to(staged.withColumn("age", F.row_number().over(newest_first)).where(F.col("age") == 1), LOADED_FACT)
 
 
 def with_change_kind(after: DataFrame, before: DataFrame, key: str) -> DataFrame:

@@ -93,6 +93,11 @@ def row_checks(fact: DataFrame) -> DataFrame:
     return fact_checks(fact).where(F.col("check_name") != "daily_row_count")
 
 
+def is_faulty() -> Column:
+    """Whether a fact row would by itself fail the ``row_checks``."""
+    return F.isnull("customer_id") | (F.col("amount") < 0)
+
+
 def enforce(checks: DataFrame) -> None:
     """Fail the run, naming every check that did not pass."""
     failed = [f"{check.check_name} ({check.check_value})" for check in checks.collect() if not check.passed]

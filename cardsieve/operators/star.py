@@ -10,6 +10,7 @@ from cardsieve.functions.times import day_name, fact_seconds, from_wall_seconds,
 from cardsieve.operators.skew import look_up
 from cardsieve.operators.votes import commonest
 from cardsieve.schemas import CUSTOMER, DIMENSIONS, FACT, FACT_TABLE, UNKNOWN, primary_key
+from cardsieve.sources.scratch import stage
 
 
 def customer_dimension(flat: DataFrame) -> DataFrame:
@@ -106,21 +107,21 @@ CHANNELS = CodedDimension("channel", "wh_channel", "channel_id", "channel_type",
 CODED_DIMENSIONS = (LOCATIONS, CHANNELS)
 
 
-def coded_dimensions(flat: DataFrame, existing: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
-    """The location and channel dimensions by table name. Those that are in ``existing`` keep their keys."""
-    return {
-        coding.table: coding.extend(flat, existing[coding.table]) if coding.table in existing else coding.build(flat)
+def small_dimensions(flat: DataFrame, existing: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    """Locations, channels and dates by table name, from one pass. Those in ``existing`` keep their keys."""
+    columns = [*(coding.flat_column for coding in CODED_DIMENSIONS), "transaction_ts"]
+    days = flat.withColumn("transaction_ts", F.col("transaction_ts").cast("date"))
+    members = stage(days.groupingSets([[name] for name in columns], *columns).count(), "members")
+    coded = {
+        coding.table: coding.extend(members, known) if (known := existing.get(coding.table)) else coding.build(members)
         for coding in CODED_DIMENSIONS
     }
+    return coded | {"wh_date": date_dimension(members)}
 
 
-def described_dimensions(flat: DataFrame) -> dict[str, DataFrame]:
-    """The three dimensions whose keys come with the data, by table name."""
-    return {
-        "wh_customer": customer_dimension(flat),
-        "wh_merchant": merchant_dimension(flat),
-        "wh_date": date_dimension(flat),
-    }
+def party_dimensions(flat: DataFrame) -> dict[str, DataFrame]:
+    """The customer and merchant dimensions, by table name."""
+    return {"wh_customer": customer_dimension(flat), "wh_merchant": merchant_dimension(flat)}
 
 
 def fact_table(flat: DataFrame, locations: DataFrame, channels: DataFrame) -> DataFrame:

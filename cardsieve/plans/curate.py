@@ -2,17 +2,20 @@
 
 import logging
 from collections.abc import Mapping
+from functools import partial
+from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
 
 from cardsieve.errors import MissingTableError
 from cardsieve.operators.cleaning import Cleaning
 from cardsieve.operators.impute import ENTRY_ERROR_FACTOR
-from cardsieve.operators.profiling import missing_values
-from cardsieve.operators.star import coded_dimensions, described_dimensions, fact_table
-from cardsieve.schemas import FACT_TABLE, RAW, cast_to, primary_key
-from cardsieve.session import concurrently, row_counts
-from cardsieve.sources.releases import Draft, Output
+from cardsieve.operators.star import fact_table, party_dimensions, small_dimensions
+from cardsieve.schemas import FACT_TABLE, primary_key
+from cardsieve.session import concurrently
+from cardsieve.sources.raw_zone import set_aside_out_of_range
+from cardsieve.sources.releases import Draft, Output, by_day
 
 log = logging.getLogger(__name__)
 
@@ -21,25 +24,22 @@ PREVIEW_TABLES = ("wh_customer", "wh_merchant")
 PREVIEW_ROWS = 3
 
 
-def note_cleaning(draft: Draft, raw: DataFrame, flat: DataFrame) -> None:
-    """Record in a release the rows in and out, and what is still missing after cleaning."""
-    rows_in, profile = concurrently(draft.spark, raw.count, lambda: missing_values(flat).collect())
-    columns = {column.column_name: column for column in profile}
-    rows_out = columns["transaction_id"].total_rows
+def write_flat(draft: Draft, cleaning: Cleaning, factor: float = ENTRY_ERROR_FACTOR) -> DataFrame:
+    """Add the flat table to a release, with the rows in and out and what is still missing, counted as it is written."""
+    rows, counts = cleaning.flat_table(factor), Observation()
+    nulls = (F.count_if(F.isnull(name)).alias(name) for name in rows.columns)
+    observed = rows.observe(counts, F.count("*").alias("rows_out"), *nulls)
+    flat, rows_in = concurrently(draft.spark, lambda: draft.write(FLAT_TABLE, observed), cleaning.raw.count)
+    missing = counts.get
+    rows_out = missing.pop("rows_out")
     draft.notes["cleaning"] = {
         "rows_in": rows_in,
         "repeats_removed": rows_in - rows_out,
         "rows_out": rows_out,
-        "tenures_missing": columns["customer_tenure_months"].missing_rows,
-        "missing_pct": {name: float(column.missing_pct or 0) for name, column in columns.items()},
+        "tenures_missing": missing["customer_tenure_months"],
+        "missing_pct": {name: round(100 * missing[name] / max(rows_out, 1), 2) for name in rows.columns},
     }
-    log.info("Cleaned: %s", draft.notes["cleaning"])
-
-
-def write_flat(draft: Draft, cleaning: Cleaning, factor: float = ENTRY_ERROR_FACTOR) -> DataFrame:
-    """Add the flat table, and a summary of the cleaning, to a release."""
-    flat = draft.write(FLAT_TABLE, cleaning.flat_table(factor))
-    note_cleaning(draft, cleaning.raw, flat)
+    log.info("Cleaned: %s", draft.notes)
     return flat
 
 
@@ -47,33 +47,40 @@ def write_star(
     draft: Draft, flat: DataFrame, file_format: str = "parquet", existing: Mapping[str, DataFrame] | None = None
 ) -> dict[str, DataFrame]:
     """Add the six star tables and their row counts to a release. Keys in ``existing`` dimensions are kept."""
+    row_counts = draft.notes["row_counts"] = {}
+
+    def write(name: str, rows: DataFrame, **division: Any) -> DataFrame:
+        counts = Observation()
+        stored = draft.write(name, rows.observe(counts, F.count("*").alias("rows")), file_format, **division)
+        row_counts[name] = counts.get["rows"]
+        return stored
+
+    def write_all(tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+        stored = concurrently(draft.spark, *(partial(write, name, rows) for name, rows in tables.items()))
+        return dict(zip(tables, stored, strict=True))
 
     def keys_then_fact() -> dict[str, DataFrame]:
-        keys = draft.write_all(coded_dimensions(flat, existing or {}), file_format)
+        keys = write_all(small_dimensions(flat, existing or {}))
         fact = fact_table(flat, keys["wh_location"], keys["wh_channel"])
         if file_format == "parquet":
-            return keys | {FACT_TABLE: draft.write_by_day(FACT_TABLE, fact, "date_id")}
-        return keys | {FACT_TABLE: draft.write(FACT_TABLE, fact, file_format)}
-
-    keyed, described = concurrently(
-        draft.spark, keys_then_fact, lambda: draft.write_all(described_dimensions(flat), file_format)
-    )
-    star = described | keyed
-    draft.notes["row_counts"] = row_counts(star)
-    log.info("Modelled: %s", draft.notes["row_counts"])
-    return star
+            return keys | {FACT_TABLE: write(FACT_TABLE, by_day(fact, "date_id"), partition_by="date_id")}
+        return keys | {FACT_TABLE: write(FACT_TABLE, fact)}
 
+    keyed, parties = concurrently(draft.spark, keys_then_fact, lambda: write_all(party_dimensions(flat)))
+    log.info("Modelled: %s", row_counts)
+    return parties | keyed
 
-def publish_flat(raw: DataFrame, output: Output) -> DataFrame:
-    """Clean all raw rows and publish the flat table in place of the earlier one."""
+
+def publish_flat(delivered: DataFrame, output: Output) -> DataFrame:
+    """Clean all delivered rows and publish the flat table in place of the earlier one."""
     with output.publishing() as draft:
-        return write_flat(draft, Cleaning(raw))
+        return write_flat(draft, Cleaning(set_aside_out_of_range(delivered, draft)))
 
 
-def reprocess(raw: DataFrame, output: Output, factor: float) -> DataFrame:
+def reprocess(delivered: DataFrame, output: Output, factor: float) -> DataFrame:
     """Publish the flat table anew under another entry-error factor, and return the amounts that moved."""
-    cleaning = Cleaning(raw)
     with output.publishing(entry_error_factor=factor) as draft:
+        cleaning = Cleaning(set_aside_out_of_range(delivered, draft))
         _, moved = concurrently(
             output.spark,
             lambda: write_flat(draft, cleaning, factor),
@@ -94,16 +101,15 @@ def publish_star(flat: DataFrame, output: Output, file_format: str = "csv") -> d
     return star
 
 
-def curate(raw: DataFrame, output: Output, approximate_medians: bool = False) -> dict[str, DataFrame]:
+def curate(delivered: DataFrame, output: Output, approximate_medians: bool = False) -> dict[str, DataFrame]:
     """Clean and model in one run, publish the flat and star tables as Parquet, and return the star."""
     with output.publishing() as draft:
-        flat = draft.write(FLAT_TABLE, Cleaning(raw, approximate_medians).flat_table())
-        star, _ = concurrently(output.spark, lambda: write_star(draft, flat), lambda: note_cleaning(draft, raw, flat))
-    return star
+        cleaning = Cleaning(set_aside_out_of_range(delivered, draft), approximate_medians)
+        return write_star(draft, write_flat(draft, cleaning))
 
 
 def curate_table(table_name: str, output: Output) -> dict[str, DataFrame]:
-    """The cluster job: curate a catalog table, with one-pass approximate medians."""
+    """The cluster job: curate a catalog table, with approximate medians."""
     if not output.spark.catalog.tableExists(table_name):
         raise MissingTableError(f"No table {table_name} is in the catalog")
-    return curate(cast_to(output.spark.table(table_name), RAW), output, approximate_medians=True)
+    return curate(output.spark.table(table_name), output, approximate_medians=True)

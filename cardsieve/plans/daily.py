@@ -13,12 +13,12 @@ from pyspark.sql import functions as F
 
 from cardsieve.functions.times import to_date_id
 from cardsieve.operators.cleaning import Cleaning
-from cardsieve.operators.quality import enforce, row_checks
+from cardsieve.operators.quality import enforce, is_faulty, row_checks
 from cardsieve.plans.curate import FLAT_TABLE, write_flat, write_star
 from cardsieve.plans.loads import overwritten_dimensions
 from cardsieve.schemas import DIMENSIONS, FACT_TABLE
 from cardsieve.session import concurrently
-from cardsieve.sources.raw_zone import extract_day
+from cardsieve.sources.raw_zone import extract_day, set_aside_out_of_range
 from cardsieve.sources.releases import Draft, Output
 from cardsieve.sources.warehouse import Warehouse
 
@@ -48,8 +48,7 @@ class DailyRun:
 
     def remaining_steps(self) -> tuple[str, ...]:
         """The steps after the last finished one if this date's run was stopped, otherwise all."""
-        releases = self.curated.releases()
-        last = releases[-1].notes if releases else {}
+        last = next((release.notes for release in self.curated.newest_first()), {})
         if last.get("run_date") != str(self.run_date):
             return STEPS
         return STEPS[STEPS.index(last["step"]) + 1 :] or STEPS
@@ -63,9 +62,16 @@ class DailyRun:
 
         The gate is part of this step, so that a retry after a refusal starts from the corrected raw rows.
         """
-        flat = write_flat(draft, Cleaning(self.raw))
+        flat = write_flat(draft, Cleaning(set_aside_out_of_range(self.raw, draft)))
         if self.gated:
-            enforce(row_checks(flat.withColumn("date_id", to_date_id(F.col("transaction_ts")))))
+            self._guard(flat.withColumn("date_id", to_date_id(F.col("transaction_ts"))))
+
+    def _guard(self, facts: DataFrame) -> None:
+        """Refuse faults that the warehouse doesn't have yet. One that was let in before holds up no later day."""
+        if self.warehouse.has(FACT_TABLE):
+            facts = facts.join(self.warehouse.fact().where(is_faulty()), "transaction_id", "left_anti")
+        if not facts.isEmpty():
+            enforce(row_checks(facts))
 
     def model(self, draft: Draft) -> None:
         """Build the star tables on the keys that the warehouse already uses."""

@@ -25,7 +25,7 @@ def export_extracts(star: Mapping[str, DataFrame], extracts: Output) -> None:
 def extract_paths(extracts: Output) -> dict[str, str]:
     """Where the six extracts are: in the folder's newest release, or else directly in it as ``<table>.csv``."""
     return {
-        name: extracts.location(name) if extracts.releases(name) else f"{extracts.path}/{name}.csv"
+        name: extracts.location(name) if extracts.has(name) else f"{extracts.path}/{name}.csv"
         for name in STAR_TABLES
     }
 

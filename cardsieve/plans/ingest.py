@@ -5,10 +5,9 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardsieve.functions.measures import flag, total
+from cardsieve.functions.measures import as_rows, flag, record, total
 from cardsieve.functions.records import fault, is_header, is_well_formed, parse_record
-from cardsieve.schemas import TEXT, struct_of
-from cardsieve.session import concurrently, small_table
+from cardsieve.session import concurrently
 from cardsieve.sources.exports import Landing
 from cardsieve.sources.raw_zone import RAW_TABLE
 from cardsieve.sources.releases import Output
@@ -19,20 +18,21 @@ QUARANTINE_TABLE = "quarantine"
 FILES_TABLE = "ingested_files"
 
 
-def accepted_records(lines: DataFrame) -> DataFrame:
-    """The well-formed records, with the export's declared columns and types."""
+def classified(lines: DataFrame) -> DataFrame:
+    """Each line matched once. A well-formed one has the export's declared columns, any other its ``line_text``."""
     text = F.col("line_text")
-    parsed = lines.where(is_well_formed(text)).withColumn("record", parse_record(text))
-    return parsed.select("row_id", "file_path", "dt", "record.*")
+    # Coming from a generator, the parsed record can't be worked out anew for each column that reads it.
+    parsed = lines.select("*", as_rows([record(fields=F.when(is_well_formed(text), parse_record(text)))]))
+    return parsed.select("row_id", "file_path", "dt", "fields.*", F.when(F.isnull("fields"), text).alias("line_text"))
 
 
-def rejected_records(lines: DataFrame) -> DataFrame:
-    """Each malformed line with its file, its ``fault`` and its number of ``copies`` in that file.
+def rejected_records(malformed: DataFrame) -> DataFrame:
+    """Each distinct malformed line of a file, with its ``fault`` and its number of ``copies`` there.
 
     One header per file is no record. Any further one is, and is rejected like other bad lines.
     """
     text = F.col("line_text")
-    counted = lines.where(~is_well_formed(text)).groupBy("file_path", "dt", "line_text").count()
+    counted = malformed.groupBy("file_path", "dt", "line_text").count()
     copies = F.col("count") - flag(is_header(text))
     return counted.withColumns({"fault": fault(text), "copies": copies}).where(F.col("copies") > 0).drop("count")
 
@@ -40,26 +40,26 @@ def rejected_records(lines: DataFrame) -> DataFrame:
 def ingest_exports(landing_dir: str, zone: Output, only_new: bool = False) -> DataFrame:
     """Publish the raw table and the quarantine for the landed exports, and return the raw table.
 
-    Every record ends up in one of the two. The landed files are only read. With ``only_new``, files
-    that an earlier run took in are not opened again, and the others are added to what it published.
+    Every record ends up in one of the two, and each line is read once. The landed files are not
+    changed. With ``only_new``, just the files that no earlier run took in are added to what it published.
     """
-    spark, landing = zone.spark, Landing(zone.spark, landing_dir)
-    known = {name for (name,) in zone.read(FILES_TABLE).collect()} if only_new and zone.parts(FILES_TABLE) else set()
-    files = [name for name in landing.files if name not in known]
-    if known and not files:
+    landing, known = Landing(zone.spark, landing_dir), zone.read(FILES_TABLE) if zone.has(FILES_TABLE) else None
+    files, is_adding = landing.files(known, only_new), only_new and known is not None
+    if is_adding and files.isEmpty():
         log.info("No new export has been delivered")
         return zone.read(RAW_TABLE)
 
-    lines = landing.lines(files, first_number=len(known))
-    names = small_table(spark, ({"name": name} for name in files), struct_of(name=TEXT))
-    with zone.publishing(source=landing_dir, files=len(files)) as draft:
-        store = draft.append if known else draft.write
-        accepted, quarantined, _ = concurrently(
-            spark,
-            lambda: store(RAW_TABLE, accepted_records(lines), partition_by="dt").count(),
-            lambda: store(QUARANTINE_TABLE, rejected_records(lines)).agg(total("copies")).first()[0],
-            lambda: store(FILES_TABLE, names),
+    with zone.publishing(source=landing_dir) as draft:
+        store = draft.append if is_adding else draft.write
+        files = store(FILES_TABLE, files)
+        lines = classified(landing.lines(files))
+        raw, malformed = draft.sift(RAW_TABLE, lines, F.isnull("line_text"), lines.columns[:-1], "dt", is_adding)
+        counts = concurrently(
+            zone.spark,
+            files.count,
+            raw.count,
+            lambda: store(QUARANTINE_TABLE, rejected_records(malformed)).agg(total("copies")).first()[0],
         )
-        draft.notes.update(accepted=accepted, quarantined=quarantined)
+        draft.notes.update(zip(("files", "accepted", "quarantined"), counts, strict=True))
     log.info("Ingested exports: %s", draft.notes)
     return zone.read(RAW_TABLE)

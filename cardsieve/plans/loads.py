@@ -14,6 +14,8 @@ from cardsieve.operators.skew import first_per_key
 from cardsieve.operators.star import CODED_DIMENSIONS
 from cardsieve.schemas import TEXT, primary_key, struct_of
 from cardsieve.session import concurrently, small_table
+from cardsieve.sources.catalog import Buckets
+from cardsieve.sources.layout import stage_in_buckets
 from cardsieve.sources.scratch import stage
 from cardsieve.sources.warehouse import Warehouse
 
@@ -54,10 +56,11 @@ def newest_versions(warehouse: Warehouse, staged: DataFrame) -> DataFrame:
 
 
 def upsert_batches(warehouse: Warehouse, staged: DataFrame) -> DataFrame:
-    """Load all staged batches at once, store the merged fact and return it."""
-    changes = stage(newest_versions(warehouse, staged), "changes")
+    """Load all staged batches at once, store the merged fact and return it. Staged rows are shuffled once."""
+    buckets = Buckets.by(warehouse.spark, "transaction_id")
+    changes = stage_in_buckets(newest_versions(warehouse, staged), buckets, "changes")
     with warehouse.publishing() as draft:
-        warehouse.merge(draft, changes, full_copy=True)
+        warehouse.merge(draft, changes, full_copy=True, lying_in=buckets)
     fact = warehouse.fact()
     log.info("The fact has %d rows after the load", fact.count())
     return fact

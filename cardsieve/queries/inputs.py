@@ -2,18 +2,24 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cardsieve.operators.labels import with_outcome
+from cardsieve.operators.labels import defrauded_histories, with_outcome
 from cardsieve.operators.signals import score
 from cardsieve.sources.releases import Output
 from cardsieve.sources.scratch import scratch_folder
-from cardsieve.sources.tables import read_star, read_table, read_tables
+from cardsieve.sources.tables import read_as_stored, read_star, read_table, read_tables, table_version
 from cardsieve.sources.warehouse import Warehouse
+from cardsieve.streaming.facts import Baselines
 
 
 def raw_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "raw_transactions")
 
 
+def delivered_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw rows including those whose numbers are out of range, for the jobs that set them aside."""
+    return read_as_stored(spark, data_dir, "raw_transactions")
+
+
 def flat_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "flat_transactions")
 
@@ -40,6 +46,12 @@ def scored_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return score(*scoring_tables(spark, data_dir))
 
 
+def scored_victim_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The scored rows of just the customers who had a fraud, for reports that speak of frauds alone."""
+    fact, locations, channels = scoring_tables(spark, data_dir)
+    return score(defrauded_histories(fact, labels(spark, data_dir)), locations, channels)
+
+
 def graded_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scored fact with each transaction's outcome."""
     return with_outcome(scored_rows(spark, data_dir), labels(spark, data_dir))
@@ -50,6 +62,13 @@ def outcome_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_outcome(fact_rows(spark, data_dir), labels(spark, data_dir))
 
 
+def stored_baselines(output: Output, data_dir: str) -> Baselines:
+    """The baselines of the data folder's fact, which the output keeps until the fact changes."""
+    version = table_version(output.spark, data_dir, "wh_fact")
+    fact, channels = read_tables(output.spark, data_dir, "wh_fact", "wh_channel")
+    return Baselines.stored_in(output, fact, version, channels)
+
+
 def scratch_output(spark: SparkSession, purpose: str) -> Output:
     """A new, empty output that lasts until the application ends."""
     return Output(spark, scratch_folder(spark, purpose))

@@ -16,7 +16,7 @@ from cardsieve.queries.inputs import (
     labels,
     outcome_rows,
     raw_rows,
-    scored_rows,
+    scored_victim_rows,
     scoring_tables,
     scratch_output,
 )
@@ -37,7 +37,7 @@ def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def detection_by_fraud_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which kinds of fraud the rule catches and which it misses."""
-    return grading.detection_by_type(scored_rows(spark, data_dir), labels(spark, data_dir))
+    return grading.detection_by_type(scored_victim_rows(spark, data_dir), labels(spark, data_dir))
 
 
 def signal_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,7 +52,7 @@ def signal_combination_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def missed_fraud_cases(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the confirmed frauds that the rule lets through."""
-    return grading.missed_frauds(scored_rows(spark, data_dir), labels(spark, data_dir))
+    return grading.missed_frauds(scored_victim_rows(spark, data_dir), labels(spark, data_dir))
 
 
 def customer_false_alarm_rates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,14 @@ from pyspark.sql import functions as F
 
 from cardsieve.functions.money import money_total
 from cardsieve.functions.text import or_unknown
-from cardsieve.queries.inputs import fact_rows, raw_rows, scratch_output, scratch_warehouse, staged_rows
+from cardsieve.queries.inputs import (
+    fact_rows,
+    raw_rows,
+    scratch_output,
+    scratch_warehouse,
+    staged_rows,
+    stored_baselines,
+)
 from cardsieve.sources.scratch import scratch_folder
 from cardsieve.sources.tables import read_table
 from cardsieve.streaming import alerts, deliveries, facts
@@ -45,8 +52,8 @@ def stream_fact_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_baseline_signals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give staged rows a provisional score on arrival, against each customer's warehouse history."""
-    baselines = facts.Baselines.from_history(fact_rows(spark, data_dir), read_table(spark, data_dir, "wh_channel"))
     output = scratch_output(spark, "provisional")
+    baselines = stored_baselines(output, data_dir)
     replay(staged_rows(spark, data_dir), "load_date", lambda inbox: facts.score_arrivals(inbox, output, baselines))
     return output.read(facts.PROVISIONAL_TABLE)
 

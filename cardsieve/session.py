@@ -43,12 +43,11 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def with_partitions(spark: SparkSession, count: int) -> SparkSession:
-    """A session like this one but for its number of shuffle partitions, which a stream's state follows."""
+def with_settings(spark: SparkSession, settings: Mapping[str, str | int]) -> SparkSession:
+    """A session like this one but for some settings, which whatever is read through it follows."""
     session = spark.newSession()
-    for name, value in spark.conf.getAll.items() - session.conf.getAll.items():
+    for name, value in [*(spark.conf.getAll.items() - session.conf.getAll.items()), *settings.items()]:
         session.conf.set(name, value)
-    session.conf.set("spark.sql.shuffle.partitions", count)
     return session
 
 

@@ -4,25 +4,28 @@ An export may also be a folder ``file=<name>.csv`` of numbered parts, which is h
 in parallel. Both forms are read alike.
 """
 
-import re
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType
 
-from cardsieve.errors import MissingExportError
+from cardsieve.errors import CardsieveError, MissingExportError
+from cardsieve.functions.measures import total
 from cardsieve.functions.records import delivery_day
-from cardsieve.operators.skew import fits_broadcast
-from cardsieve.schemas import TEXT, struct_of
-from cardsieve.session import small_table
+from cardsieve.operators.skew import broadcast_if_small
+from cardsieve.session import with_settings
 from cardsieve.sources.files import Folder
 
 EXPORT_FOLDER = "transactions"
 _EXPORT_FILE = f"/({EXPORT_FOLDER}/dt=[^/]+/.+)"
 
-MAX_FILE_BYTES = 2**40
-# ``monotonically_increasing_id`` counts a task's rows in its lower 33 bits.
-IDS_PER_TASK = 2**33
+# A row id is the day times this, plus a place among the bytes of that day's files. That allows 140 TB a day.
+IDS_PER_DAY = 2**47
+# Days from 1790 to 2149 have ids of their own. Any beyond share those of the first or the last.
+LAST_DAY = 2**16 - 1
+# A compressed file may have this many lines for each of its bytes.
+COMPRESSED = r"\.(gz|bz2|deflate|lz4|snappy|zst)\z"
+LINES_PER_COMPRESSED_BYTE = 1024
+# ``monotonically_increasing_id`` counts a partition's rows in its lower 33 bits.
+IDS_PER_PARTITION = 2**33
 
 
 def lay_out(lines: DataFrame, landing_dir: str) -> None:
@@ -35,37 +38,77 @@ def lay_out(lines: DataFrame, landing_dir: str) -> None:
     in_order.select("dt", "file", "line_text").write.partitionBy("dt", "file").text(f"{landing_dir}/{EXPORT_FOLDER}")
 
 
+def _file_name() -> Column:
+    return F.regexp_extract("_metadata.file_path", _EXPORT_FILE, 1)
+
+
+def _file_path(name: Column) -> Column:
+    decoded = F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))
+    return F.regexp_replace(decoded, "/file=([^/]+)/.*", "/$1")
+
+
 class Landing:
-    """The export ``files`` in a landing folder, in the order of day and name. They are listed once."""
+    """The export files in a landing folder. Their list is a table, however long it is."""
 
     def __init__(self, spark: SparkSession, landing_dir: str):
-        folder = Folder(spark, f"{landing_dir}/{EXPORT_FOLDER}")
-        if not folder.exists():
-            raise MissingExportError(f"No export has been delivered to {folder.path}")
-        self._text = spark.read.text(folder.path, recursiveFileLookup=True)
-        self.files = sorted(found[1] for uri in self._text.inputFiles() if (found := re.search(_EXPORT_FILE, uri)))
-
-    def lines(self, files: list[str], first_number: int = 0) -> DataFrame:
-        """Every non-empty ``line_text`` of some of the files, with its ``file_path``, ``dt`` and ``row_id``.
-
-        The id rises with file and line, without a sort. It is made of the file's number, the byte at
-        which the line's block of the file starts, and the count of lines that the task has read. A
-        task reads fewer lines than a full block has bytes, so the ids of two blocks never meet.
+        self._spark, self._folder = spark, Folder(spark, f"{landing_dir}/{EXPORT_FOLDER}")
+        if not self._folder.exists():
+            raise MissingExportError(f"No export has been delivered to {self._folder.path}")
+
+    def files(self, known: DataFrame | None = None, only_new: bool = False) -> DataFrame:
+        """Each file's ``name``, ``dt``, ``size`` and time, and its row ids from ``first_id`` up to ``end_id``.
+
+        Ids rise with the day. Within a day, the files that are ``known`` from an earlier call keep
+        their order and the others follow by name. So the order is the same whether all files are
+        numbered anew, or ``only_new`` ones are numbered on from the known.
         """
-        stored_as = F.regexp_extract("_metadata.file_path", _EXPORT_FILE, 1)
-        text = self._text if files == self.files else self._text.where(stored_as.isin(files))
-        position = F.col("_metadata.file_block_start") + F.monotonically_increasing_id() % IDS_PER_TASK
-        lines = text.where(F.col("value") != "").select(
-            F.col("value").alias("line_text"), stored_as.alias("stored_as"), position.alias("position")
+        listed = self._spark.read.load(self._folder.path, "binaryFile", recursiveFileLookup=True)
+        changed = F.unix_millis("modificationTime").alias("changed_ms")
+        files = listed.select(_file_name().alias("name"), F.col("length").alias("size"), changed).where("name != ''")
+        files = files.withColumn("dt", delivery_day(F.col("name")))
+        day = F.greatest(F.lit(-LAST_DAY), F.least(F.lit(LAST_DAY), F.unix_date("dt")))
+        files, order = files.withColumn("day_id", day.cast("long") * IDS_PER_DAY), ["dt", "name"]
+
+        free_id = F.col("day_id")
+        if known and only_new:
+            used = known.groupBy("day_id").agg(F.max("end_id").alias("free_id"))
+            files = files.join(known, "name", "left_anti").join(used, "day_id", "left")
+            free_id = F.coalesce("free_id", "day_id")
+        elif known:
+            files = files.join(known.select("name", F.col("first_id").alias("former_id")), "name", "left")
+            order.insert(1, F.asc_nulls_last("former_id"))
+
+        ids = F.col("size") * F.when(F.col("name").rlike(COMPRESSED), LINES_PER_COMPRESSED_BYTE).otherwise(1)
+        end_id = free_id + F.sum(ids).over(Window.partitionBy("day_id").orderBy(*order))
+        ranges = (end_id - ids).alias("first_id"), end_id.alias("end_id")
+        return files.select("name", "dt", "size", "changed_ms", "day_id", *ranges)
+
+    def lines(self, files: DataFrame) -> DataFrame:
+        """Every non-empty ``line_text`` of a stored table of ``files``, with its ``file_path``, ``dt`` and ``row_id``.
+
+        The id rises with the line, without a sort: to the file's first id come the byte at which the
+        line's block starts and the count of lines before it in that block. A block has fewer lines
+        than bytes, so the ids of two blocks never meet. Files of other days, and files that are
+        older than all of these, are not opened.
+        """
+        scope = F.collect_set(F.unix_date("dt")), F.min("changed_ms"), F.max(F.col("end_id") - F.col("day_id"))
+        count, size, days, oldest, most_ids = files.agg(F.count("*"), total("size"), *scope).first()
+        if count and most_ids > IDS_PER_DAY:
+            raise CardsieveError(f"The exports of one day in {self._folder.path} exceed {IDS_PER_DAY} bytes")
+
+        # Each block is read as a partition of its own, which restarts the count. Tasks are then filled as usual.
+        settings = self._spark._jsparkSession.sessionState().conf()
+        task_bytes, file_cost = settings.filesMaxPartitionBytes(), settings.filesOpenCostInBytes()
+        one_block_each = {"spark.sql.files.openCostInBytes": task_bytes, "spark.sql.files.maxPartitionNum": 2**31 - 1}
+        text = with_settings(self._spark, one_block_each).read.text(self._folder.path, recursiveFileLookup=True)
+        tasks = max(self._spark.sparkContext.defaultParallelism, (size + count * file_cost) // task_bytes)
+
+        is_recent = F.unix_millis("_metadata.file_modification_time") >= oldest
+        is_due = F.unix_date(delivery_day(F.nullif(_file_name(), F.lit("")))).isin(days)
+        position = F.col("_metadata.file_block_start") + F.monotonically_increasing_id() % IDS_PER_PARTITION
+        lines = text.where(is_recent & is_due & (F.col("value") != "")).select(
+            F.col("value").alias("line_text"), _file_name().alias("name"), position.alias("position")
         )
-        numbered = self._numbered(files, first_number)
-        located = lines.join(F.broadcast(numbered) if fits_broadcast(numbered) else numbered, "stored_as")
-        row_id = F.col("number") * MAX_FILE_BYTES + F.col("position")
-        return located.select(row_id.alias("row_id"), "file_path", "dt", "line_text")
-
-    def _numbered(self, files: list[str], first_number: int) -> DataFrame:
-        records = ({"stored_as": name, "number": number} for number, name in enumerate(files, first_number))
-        listed = small_table(self._text.sparkSession, records, struct_of(stored_as=TEXT, number=LongType()))
-        decoded = F.url_decode(F.replace("stored_as", F.lit("+"), F.lit("%2B")))
-        file_path = F.regexp_replace(decoded, "/file=([^/]+)/.*", "/$1")
-        return listed.withColumns({"file_path": file_path, "dt": delivery_day(file_path)})
+        places = files.select("name", _file_path(F.col("name")).alias("file_path"), "dt", "first_id")
+        located = lines.coalesce(tasks).join(broadcast_if_small(places), "name")
+        return located.select((F.col("first_id") + F.col("position")).alias("row_id"), "file_path", "dt", "line_text")

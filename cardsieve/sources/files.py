@@ -31,6 +31,14 @@ class Folder:
     def exists(self) -> bool:
         return self._file_system.exists(self._root)
 
+    def create(self) -> None:
+        self._file_system.mkdirs(self._root)
+
+    def stamp(self) -> str:
+        """Text that changes when files are added, removed or written anew."""
+        changed = self._file_system.getFileStatus(self._root).getModificationTime()
+        return f"{self.uri()} {changed} {self._file_system.getContentSummary(self._root).getLength()}"
+
     def names(self) -> list[str]:
         """The names of the files and folders directly inside, sorted."""
         if not self.exists():

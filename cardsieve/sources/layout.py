@@ -1,5 +1,6 @@
 """How a table lies in its folder: the format of its files, and how its rows are divided between them."""
 
+import uuid
 from dataclasses import asdict, dataclass
 from typing import Any
 
@@ -9,7 +10,7 @@ from pyspark.sql.types import StructType
 from cardsieve.functions.records import CSV_DIALECT
 from cardsieve.sources.catalog import Buckets, register_parquet
 from cardsieve.sources.files import Folder
-from cardsieve.sources.scratch import scratch_database
+from cardsieve.sources.scratch import scratch_database, scratch_folder
 
 CSV_OPTIONS = CSV_DIALECT | {"header": "true", "multiLine": "true", "enforceSchema": "false"}
 WRITE_OPTIONS = {"parquet": {}, "csv": CSV_OPTIONS}
@@ -17,8 +18,8 @@ READ_OPTIONS = {
     # Lets the day folders of several releases be read as one table.
     "parquet": {"ignoreInvalidPartitionPaths": "true"},
     # Null is written as a bare empty field and empty text as "". The reader keeps the two apart only when
-    # its own word for null is something else, so it is given a Unicode noncharacter.
-    "csv": CSV_OPTIONS | {"nullValue": "\uffff"},
+    # its own word for null is something else, so it is given one that no table can have stored.
+    "csv": CSV_OPTIONS | {"nullValue": uuid.uuid4().hex},
 }
 
 
@@ -27,6 +28,7 @@ class Layout:
     """All that is needed to write a table and to read it back. ``sort_by`` orders the rows of each bucket.
 
     Spark knows about buckets only through the catalog, so a bucketed table gets a passing entry there.
+    A table that shares its folder with rows that were sifted out of it lies in a ``subfolder``.
     """
 
     schema: StructType
@@ -34,6 +36,7 @@ class Layout:
     partition_by: str | None = None
     buckets: Buckets | None = None
     sort_by: str | None = None
+    subfolder: str = ""
 
     def write(self, rows: DataFrame, path: str) -> None:
         """Write the rows to a new folder. Each task writes a file for every day or bucket that it has rows of."""
@@ -66,3 +69,10 @@ class Layout:
     def from_json(cls, saved: dict[str, Any]) -> "Layout":
         buckets = Buckets(**saved["buckets"]) if saved["buckets"] else None
         return cls(**saved | {"schema": StructType.fromJson(saved["schema"]), "buckets": buckets})
+
+
+def stage_in_buckets(rows: DataFrame, buckets: Buckets, purpose: str) -> DataFrame:
+    """Like ``stage``, for rows that already lie in the buckets. Later joins on their keys then leave them there."""
+    layout, path = Layout(rows.schema, buckets=buckets), f"{scratch_folder(rows.sparkSession, purpose)}/rows"
+    layout.write(rows, path)
+    return layout.read(rows.sparkSession, path)

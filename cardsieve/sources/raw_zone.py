@@ -5,19 +5,26 @@ Cleaning only ever reads it, so history can be reprocessed when a rule changes.
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardsieve.errors import MissingExportError
-from cardsieve.sources.releases import Output
+from cardsieve.functions.measures import is_true
+from cardsieve.schemas import RAW, cast_to
+from cardsieve.sources.releases import Draft, Output, by_day
 
 RAW_TABLE = "raw_transactions"
+OUT_OF_RANGE_TABLE = "out_of_range_rows"
+
+# The first values that the warehouse's columns can't hold: twelve digits of cents, and a 32-bit tenure.
+AMOUNT_LIMIT = 1e10 - 0.005
+TENURE_LIMIT = 2**31
 
 
 def land(raw: DataFrame, zone: Output) -> DataFrame:
     """Publish raw rows, divided by ``dt``, and return them as stored."""
     with zone.publishing() as draft:
-        return draft.write_by_day(RAW_TABLE, raw, "dt")
+        return draft.write(RAW_TABLE, by_day(raw, "dt"), partition_by="dt")
 
 
 def newest_day(raw: DataFrame) -> date | None:
@@ -34,3 +41,23 @@ def extract_day(raw: DataFrame, run_date: date | None) -> DataFrame:
     if delivered.isEmpty():
         raise MissingExportError(f"No export has been delivered for {run_date}")
     return delivered
+
+
+def _is_out_of_range() -> Column:
+    amount, tenure = F.col("amount"), F.col("customer_tenure_months")
+    return (amount >= AMOUNT_LIMIT) | (amount <= -AMOUNT_LIMIT) | (tenure >= TENURE_LIMIT) | (tenure < -TENURE_LIMIT)
+
+
+def within_range(delivered: DataFrame) -> DataFrame:
+    """The delivered rows whose numbers the warehouse can hold, in the types that cleaning expects."""
+    return cast_to(delivered.where(~is_true(_is_out_of_range())), RAW)
+
+
+def set_aside_out_of_range(delivered: DataFrame, draft: Draft) -> DataFrame:
+    """Add the rows that are not ``within_range`` and their number to a release, and return the others.
+
+    Such a row, with a card number for an amount say, counts as not delivered, so a corrected copy of
+    it is taken. Finding them is cheap, as Parquet statistics rule out nearly every file.
+    """
+    draft.notes["out_of_range_rows"] = draft.write(OUT_OF_RANGE_TABLE, delivered.where(_is_out_of_range())).count()
+    return within_range(delivered) if draft.notes["out_of_range_rows"] else cast_to(delivered, RAW)

@@ -18,7 +18,7 @@ from dataclasses import dataclass, field
 from functools import partial
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from cardsieve.errors import ConcurrentWriteError, MissingTableError
 from cardsieve.session import concurrently
@@ -28,6 +28,11 @@ from cardsieve.sources.layout import Layout
 _RELEASE_FOLDER = re.compile(r"(?P<number>\d{8})-[0-9a-f]{32}")
 
 
+def by_day(rows: DataFrame, day: str) -> DataFrame:
+    """Arrange rows to be written in a folder per day. A small day gets one file; a large one is split between tasks."""
+    return rows.hint("rebalance", day)
+
+
 @dataclass
 class Release:
     """The tables that one run published, which of them add to earlier rows, and the run's own notes."""
@@ -59,19 +64,30 @@ class Output:
         self._parsed: dict[str, Release] = {}
         self._opened: dict[str, tuple[list[str], DataFrame]] = {}
 
-    def releases(self, table: str | None = None) -> list[Release]:
-        """The published releases, oldest first; with ``table``, those that hold it."""
-        names = [name for name in self._index.names() if name.endswith(".json")]
-        for name in names:
+    def newest_first(self, table: str | None = None) -> Iterator[Release]:
+        """The published releases; with ``table``, those that hold it. Older files are not opened until asked for."""
+        for name in reversed([name for name in self._index.names() if name.endswith(".json")]):
             if name not in self._parsed:
                 self._parsed[name] = Release.from_text(self._index.read_text(name))
-        return [self._parsed[name] for name in names if table is None or table in self._parsed[name].tables]
+            if table is None or table in self._parsed[name].tables:
+                yield self._parsed[name]
+
+    def releases(self, table: str | None = None) -> list[Release]:
+        """All published releases, oldest first; with ``table``, those that hold it."""
+        return list(self.newest_first(table))[::-1]
+
+    def has(self, table: str) -> bool:
+        """Whether the table was ever published."""
+        return any(self.newest_first(table))
 
     def parts(self, table: str) -> list[Release]:
         """The releases that a table now consists of: the last that replaced it, and all that appended since."""
-        releases = self.releases(table)
-        start = max((release.number for release in releases if table not in release.appended), default=0)
-        return [release for release in releases if release.number >= start]
+        parts = []
+        for release in self.newest_first(table):
+            parts.append(release)
+            if table not in release.appended:
+                break
+        return parts[::-1]
 
     def latest(self, table: str) -> Release:
         """The newest release that holds the table."""
@@ -79,7 +95,9 @@ class Output:
 
     def location(self, table: str, release: Release | None = None) -> str:
         """The folder of a table's files in a release, by default its newest."""
-        return f"{self.path}/{(release or self.latest(table)).folder}/{table}"
+        release = release or self.latest(table)
+        subfolder = release.tables[table].subfolder if table in release.tables else ""
+        return f"{self.path}/{release.folder}/{table}{subfolder}"
 
     def read(self, table: str, *releases: Release) -> DataFrame:
         """A table as it now stands, or its rows from the given releases together."""
@@ -94,12 +112,26 @@ class Output:
     @contextmanager
     def publishing(self, **notes: Any) -> Iterator["Draft"]:
         """Collect tables in a draft, and publish it if the block ends without an error."""
-        number = max((release.number for release in self.releases()), default=0) + 1
+        number = next((release.number for release in self.newest_first()), 0) + 1
         release = Release(number, f"{number:08d}-{uuid.uuid4().hex}", notes=notes)
         yield Draft(self, release)
         if not self._index.create_text(f"{number:08d}.json", release.to_text(), f"{release.folder}.draft"):
             raise ConcurrentWriteError(f"Release {number} of {self.path} was published by another job")
 
+    def compact_appended(self) -> list[str]:
+        """Write each table that consists of several releases as one, and return their names.
+
+        Readers then open one folder per table, and no older release file.
+        """
+        appended = {table for release in self.releases() for table in release.appended}
+        tables = sorted(table for table in appended if len(self.parts(table)) > 1)
+        if tables:
+            with self.publishing(compacted=True) as draft:
+                for table in tables:
+                    layout = self.latest(table).tables[table]
+                    draft.write(table, self.read(table), layout.file_format, partition_by=layout.partition_by)
+        return tables
+
     def register(self, database: str, tables: Iterable[str]) -> None:
         """Point the catalog's ``<database>.<table>`` at the newest published copy of each table."""
         for table in tables:
@@ -146,9 +178,22 @@ class Draft:
         self._release.appended.append(table)
         return self.write(table, rows, **division)
 
-    def write_by_day(self, table: str, rows: DataFrame, day: str) -> DataFrame:
-        """Write Parquet in one folder per day. A small day gets one file; a large one is split between tasks."""
-        return self.write(table, rows.hint("rebalance", day), partition_by=day)
+    def sift(
+        self, table: str, rows: DataFrame, belongs: Column, columns: list[str], day: str, append: bool = False
+    ) -> tuple[DataFrame, DataFrame]:
+        """In one pass, write or append the rows that belong to a table, and put the others beside it.
+
+        Returns both as stored: the table's new rows with just its ``columns``, and the others with all.
+        """
+        folder = self._output.location(table, self._release)
+        rows.withColumn("belongs", belongs).write.parquet(folder, partitionBy=["belongs", day])
+        for verdict in ("true", "false"):
+            Folder(self.spark, f"{folder}/belongs={verdict}").create()
+        self._release.tables[table] = Layout(rows.select(*columns).schema, partition_by=day, subfolder="/belongs=true")
+        if append:
+            self._release.appended.append(table)
+        others = Layout(rows.schema, partition_by=day).read(self.spark, f"{folder}/belongs=false")
+        return self._output.read(table, self._release), others
 
     def write_all(self, tables: Mapping[str, DataFrame], file_format: str = "parquet") -> dict[str, DataFrame]:
         """Write independent tables side by side and return them as stored."""

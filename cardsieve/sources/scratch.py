@@ -20,7 +20,7 @@ def _shared_folder(spark: SparkSession) -> str:
         return configured
     if context.master.partition("[")[0] != "local":
         raise CardsieveError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="cardsieve-"))
+    context.setCheckpointDir(Folder(spark, tempfile.gettempdir()).create_temporary(f"cardsieve-{uuid.uuid4().hex}"))
     return context.getCheckpointDir()
 
 

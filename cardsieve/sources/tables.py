@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cardsieve.schemas import STAR_TABLES, TABLES, cast_to
 from cardsieve.sources.files import Folder
+from cardsieve.sources.raw_zone import RAW_TABLE, within_range
 from cardsieve.sources.warehouse import Warehouse
 
 
@@ -15,12 +16,28 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One table, with its declared schema."""
+def read_as_stored(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """One table with all its rows, in whatever types the job that published it gave them."""
     path = table_path(data_dir, name)
     if Folder(spark, path).exists():
         return spark.read.schema(TABLES[name]).parquet(path)
-    return cast_to(Warehouse(spark, data_dir).table(name), TABLES[name])
+    return Warehouse(spark, data_dir).table(name)
+
+
+def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """One table, with its declared schema. Of an ingested raw table, that leaves out what cleaning sets aside."""
+    rows = read_as_stored(spark, data_dir, name)
+    if rows.schema == TABLES[name]:
+        return rows
+    return within_range(rows) if name == RAW_TABLE else cast_to(rows, TABLES[name])
+
+
+def table_version(spark: SparkSession, data_dir: str, name: str) -> str:
+    """Text that changes whenever the table may have."""
+    folder = Folder(spark, table_path(data_dir, name))
+    if folder.exists():
+        return folder.stamp()
+    return next((release.folder for release in Warehouse(spark, data_dir).newest_first()), "")
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:

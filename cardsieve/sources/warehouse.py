@@ -10,6 +10,7 @@ join. A large load, one load in every ``MAX_PENDING_LOADS``, and ``compact`` wri
 
 from collections.abc import Mapping
 from functools import partial
+from itertools import takewhile
 from typing import Any
 
 from pyspark.sql import DataFrame
@@ -38,11 +39,10 @@ class Warehouse(Output):
 
     def parts(self, table: str) -> list[Release]:
         """As for any output, except that a full copy of the fact takes in the changes before it."""
-        parts = super().parts(table)
-        if table != CHANGES_TABLE or not parts:
-            return parts
-        full_copy = self.latest(FACT_TABLE)
-        return [release for release in parts if release.number > full_copy.number]
+        if table != CHANGES_TABLE:
+            return super().parts(table)
+        recent = takewhile(lambda release: FACT_TABLE not in release.tables, self.newest_first())
+        return [release for release in recent if table in release.tables][::-1]
 
     def fact_history(self) -> list[Release]:
         """The releases since the fact was last replaced as a whole, which undid all loads before."""
@@ -57,7 +57,7 @@ class Warehouse(Output):
 
     def dimensions(self) -> dict[str, DataFrame]:
         """The dimensions that have been loaded so far, by table name."""
-        return {name: self.read(name) for name in DIMENSIONS if self.releases(name)}
+        return {name: self.read(name) for name in DIMENSIONS if self.has(name)}
 
     def fact(self) -> DataFrame:
         """The current fact: one row per transaction."""
@@ -83,16 +83,17 @@ class Warehouse(Output):
             self.store(draft, tables)
         return self
 
-    def merge(self, draft: Draft, rows: DataFrame, full_copy: bool = False) -> None:
+    def merge(self, draft: Draft, rows: DataFrame, full_copy: bool = False, lying_in: Buckets | None = None) -> None:
         """Let ``rows``, one per transaction, replace the stored rows with their id once the draft is published.
 
         Ask for a ``full_copy`` when the rows are a large part of the fact, so that readers needn't merge them.
+        Rows that are ``lying_in`` the fact's buckets already are not shuffled for it.
         """
         changes = _as_loaded(rows)
-        if not self.releases(FACT_TABLE):
-            self._write_full_copy(draft, changes)
+        if not self.has(FACT_TABLE):
+            self._write_full_copy(draft, changes, lying_in)
         elif full_copy or len(self.parts(CHANGES_TABLE)) >= MAX_PENDING_LOADS:
-            self._write_full_copy(draft, self._overlaid(self._current(), changes), lying_in=self._buckets())
+            self._write_full_copy(draft, self._overlaid(self._current(), changes, lying_in), lying_in=self._buckets())
         else:
             draft.append(CHANGES_TABLE, changes.withColumn("release", F.lit(draft.number)))
 
@@ -102,6 +103,11 @@ class Warehouse(Output):
             with self.publishing(compacted=True) as draft:
                 self._write_full_copy(draft, self._current(), lying_in=self._buckets())
 
+    def compact_appended(self) -> list[str]:
+        """As for any output, once the changes have been folded into the fact."""
+        self.compact()
+        return super().compact_appended()
+
     def _write_full_copy(self, draft: Draft, rows: DataFrame, lying_in: Buckets | None = None) -> DataFrame:
         buckets = Buckets.by(self.spark, FACT_KEY)
         arranged = rows if lying_in == buckets else buckets.arrange(rows)
@@ -111,9 +117,9 @@ class Warehouse(Output):
         """Those of the last full copy. A fact that the modelling job published has none."""
         return self.latest(FACT_TABLE).tables[FACT_TABLE].buckets
 
-    def _overlaid(self, stored: DataFrame, changes: DataFrame) -> DataFrame:
+    def _overlaid(self, stored: DataFrame, changes: DataFrame, lying_in: Buckets | None = None) -> DataFrame:
         buckets = self._buckets()
-        return upsert(stored, buckets.arrange(changes) if buckets else changes, FACT_KEY)
+        return upsert(stored, changes if buckets in (None, lying_in) else buckets.arrange(changes), FACT_KEY)
 
     def _current(self) -> DataFrame:
         # Changes first: should a full copy appear between the two looks, it then supersedes them.

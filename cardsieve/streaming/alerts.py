@@ -16,7 +16,7 @@ from cardsieve.operators.skew import first_per_key, look_up, matching
 from cardsieve.schemas import FACT, RAW
 from cardsieve.session import concurrently
 from cardsieve.sources.releases import Draft, Output
-from cardsieve.streaming.deliveries import claimed_rows, with_first_claims
+from cardsieve.streaming.deliveries import first_arrivals, with_copy_counts
 from cardsieve.streaming.runner import arrivals, publish_batches
 
 ALERTS_TABLE = "alerts"
@@ -39,7 +39,7 @@ def raise_velocity_alerts(inbox: str, output: Output, rules: SignalRules = DEFAU
 
     def process(batch: DataFrame, draft: Draft) -> None:
         timed = (
-            with_parsed_time(claimed_rows(batch))
+            with_parsed_time(first_arrivals(batch))
             .select("transaction_id", "customer_id", "transaction_ts")
             .dropna()
             .withColumn("second", wall_seconds(F.col("transaction_ts")))
@@ -48,7 +48,7 @@ def raise_velocity_alerts(inbox: str, output: Output, rules: SignalRules = DEFAU
         )
         rows = draft.append(SEEN_TABLE, timed.sortWithinPartitions("block"))
         raised = rows.limit(0)
-        if output.releases(SEEN_TABLE):
+        if output.has(SEEN_TABLE):
             slots = F.explode(F.sequence(F.col("slot") - 1, F.col("slot") + 1))
             around = rows.select("customer_id", slots.alias("slot"))
             touched = F.col("block").isin([number for (number,) in around.select(block).distinct().collect()])
@@ -60,8 +60,8 @@ def raise_velocity_alerts(inbox: str, output: Output, rules: SignalRules = DEFAU
         draft.append(ALERTS_TABLE, alerts.join(raised, "transaction_id", "left_anti"))
 
     feed = arrivals(output.spark, inbox, RAW, whole_days=True)
-    narrow = feed.select("row_id", "transaction_id", "customer_id", "transaction_datetime")
-    publish_batches(with_first_claims(narrow), output, process, output_mode="update")
+    narrow = feed.select("row_id", "dt", "transaction_id", "customer_id", "transaction_datetime")
+    publish_batches(with_copy_counts(narrow), output, process, output_mode="update")
 
 
 def raise_geo_alerts(inbox: str, output: Output, locations: DataFrame, rules: SignalRules = DEFAULT_RULES) -> None:
@@ -75,7 +75,7 @@ def raise_geo_alerts(inbox: str, output: Output, locations: DataFrame, rules: Si
     def process(batch: DataFrame, draft: Draft) -> None:
         located = look_up(timeline(batch), locations, "location_id", salt="transaction_id")
         rows = located.select(*previous.columns, "customer_id").dropna(subset=["customer_id", "second"])
-        if output.releases(LAST_SEEN_TABLE):
+        if output.has(LAST_SEEN_TABLE):
             rows = rows.unionByName(output.read(LAST_SEEN_TABLE))
         alerts = (
             with_history(rows, previous)

@@ -1,12 +1,13 @@
 """Stream jobs on the raw feed: landing it, removing repeats and watching its quality."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cardsieve.operators.conform import conform, with_parsed_time
+from cardsieve.operators.skew import sort_prefix
 from cardsieve.schemas import FLAT, RAW, cast_to
-from cardsieve.session import with_partitions
+from cardsieve.session import with_settings
 from cardsieve.sources.releases import Output
 from cardsieve.streaming.runner import arrivals, publish_batches, run_available
 
@@ -14,7 +15,7 @@ LANDED = StructType([RAW["row_id"], RAW["dt"], *FLAT])
 FIRST_DELIVERIES_TABLE = "first_deliveries"
 DAILY_FAULTS_TABLE = "daily_faults"
 # Only counts per day are shuffled and remembered, however large the feed is.
-MONITOR_PARTITIONS = 2
+MONITOR_SETTINGS = {"spark.sql.shuffle.partitions": 2}
 
 
 def land_exports(spark: SparkSession, inbox: str, output_dir: str) -> None:
@@ -29,31 +30,34 @@ def landed_exports(spark: SparkSession, output_dir: str) -> DataFrame:
     return spark.read.schema(LANDED).parquet(f"{output_dir}/landed").select(*LANDED.names)
 
 
-def with_first_claims(deliveries: DataFrame) -> DataFrame:
-    """Add to a stream of raw rows one claim per transaction in each batch: the ``row_id`` of its first row ever.
+def with_copy_counts(deliveries: DataFrame) -> DataFrame:
+    """Add to a stream of raw rows one row per transaction in each batch, with its ``copies_so_far``.
 
     ``dropDuplicates`` would keep an arbitrary row within a batch, and send all copies of an id to
     one task. This aggregate is reduced before the shuffle, and its state is just an id and a number
     per transaction. There is no watermark, since a copy must be dropped however late it comes.
-    Run it in update mode, and read each batch with ``claimed_rows``.
+    Run it in update mode, and read each batch with ``first_arrivals``.
     """
-    claims = deliveries.groupBy("transaction_id").agg(F.min("row_id").alias("row_id"))
-    return deliveries.unionByName(claims.select("row_id", F.lit(True).alias("is_claim")), allowMissingColumns=True)
+    counts = deliveries.groupBy("transaction_id").agg(F.count("*").alias("copies_so_far"))
+    return deliveries.unionByName(counts, allowMissingColumns=True)
 
 
-def claimed_rows(batch: DataFrame) -> DataFrame:
-    """The rows of a batch that are first deliveries, in one pass over the batch."""
-    claimed = F.bool_or("is_claim").over(Window.partitionBy("row_id"))
-    firsts = batch.withColumn("claimed", claimed).where(F.col("claimed") & F.isnull("is_claim"))
-    return firsts.drop("claimed", "is_claim")
+def first_arrivals(batch: DataFrame) -> DataFrame:
+    """The first row, by day and ``row_id``, of each transaction that has all its copies so far in this batch."""
+    columns, is_delivery = batch.drop("copies_so_far").columns, F.isnull("copies_so_far")
+    transactions = batch.groupBy(sort_prefix("transaction_id"), "transaction_id").agg(
+        F.min(F.when(is_delivery, F.struct("dt", "row_id", F.struct(*columns).alias("row")))).alias("first"),
+        (F.count_if(is_delivery) == F.max("copies_so_far")).alias("is_new"),
+    )
+    return transactions.where("is_new").select("first.row.*")
 
 
 def pass_first_deliveries(inbox: str, output: Output) -> None:
-    """Append each transaction's first delivery to ``first_deliveries``. Days must arrive in order."""
+    """Append each transaction's first delivery to ``first_deliveries``. A copy in a late file is still a copy."""
     publish_batches(
-        with_first_claims(arrivals(output.spark, inbox, RAW, whole_days=True)),
+        with_copy_counts(arrivals(output.spark, inbox, RAW, whole_days=True)),
         output,
-        lambda batch, draft: draft.append(FIRST_DELIVERIES_TABLE, claimed_rows(batch)),
+        lambda batch, draft: draft.append(FIRST_DELIVERIES_TABLE, first_arrivals(batch)),
         output_mode="update",
     )
 
@@ -78,7 +82,7 @@ def daily_faults(raw: DataFrame) -> DataFrame:
 def monitor_quality(inbox: str, output: Output) -> None:
     """Keep ``daily_faults`` current. The state is one row per day, so no row is ever too late."""
     publish_batches(
-        daily_faults(arrivals(with_partitions(output.spark, MONITOR_PARTITIONS), inbox, RAW)),
+        daily_faults(arrivals(with_settings(output.spark, MONITOR_SETTINGS), inbox, RAW)),
         output,
         lambda batch, draft: draft.write(DAILY_FAULTS_TABLE, batch),
         output_mode="complete",

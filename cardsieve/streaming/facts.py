@@ -8,20 +8,21 @@ from pyspark.sql import functions as F
 from cardsieve.functions.measures import row_sum
 from cardsieve.functions.times import fact_seconds
 from cardsieve.operators.history import timeline
-from cardsieve.operators.medians import exact_medians
+from cardsieve.operators.medians import group_medians
 from cardsieve.operators.signals import DEFAULT_RULES, SignalRules
 from cardsieve.operators.skew import hot_keys, look_up
 from cardsieve.plans.loads import newest_versions
 from cardsieve.schemas import STAGED_FACT
 from cardsieve.session import concurrently
 from cardsieve.sources.catalog import Buckets
-from cardsieve.sources.layout import Layout
 from cardsieve.sources.releases import Output
-from cardsieve.sources.scratch import scratch_folder, stage
+from cardsieve.sources.scratch import stage
 from cardsieve.sources.warehouse import Warehouse
 from cardsieve.streaming.runner import arrivals, publish_batches
 
 PROVISIONAL_TABLE = "provisional_scores"
+MEDIANS_TABLE = "baseline_medians"
+MERCHANTS_TABLE = "baseline_merchants"
 
 # The signals that need no neighbouring transaction, and so can be given at once.
 PROVISIONAL_SIGNALS = ("amount_anomaly", "new_merchant_high_value", "odd_hour", "cnp")
@@ -38,39 +39,45 @@ def load_arrivals(inbox: str, warehouse: Warehouse) -> None:
     )
 
 
-def _known_merchants(fact: DataFrame) -> DataFrame:
-    """Who has bought where. This is nearly as long as the fact, so it is bucketed and no batch shuffles it."""
-    spark, pairs = fact.sparkSession, fact.select(*PARTIES).dropna().distinct()
-    layout = Layout(pairs.schema, buckets=Buckets.by(spark, *PARTIES))
-    path = f"{scratch_folder(spark, 'known-merchants')}/rows"
-    layout.write(layout.buckets.arrange(pairs), path)
-    return layout.read(spark, path)
-
-
 @dataclass(frozen=True)
 class Baselines:
-    """What the warehouse knows of each customer, worked out once instead of for every batch."""
+    """What the warehouse knows of each customer.
+
+    Both tables grow with the fact, so they are bucketed: a batch takes its few keys to them and
+    brings back the rows that it needs, and never shuffles or measures them.
+    """
 
     medians: DataFrame
     known_merchants: DataFrame
     channels: DataFrame
 
     @classmethod
-    def from_history(cls, fact: DataFrame, channels: DataFrame) -> "Baselines":
-        """Work out the baselines from the loaded fact, and store them for the run."""
-        hot = hot_keys(fact, "customer_id")
-        medians, known_merchants = concurrently(
-            fact.sparkSession,
-            lambda: stage(exact_medians(timeline(fact), "customer_id", hot, salt="transaction_id"), "medians"),
-            lambda: _known_merchants(fact),
+    def stored_in(cls, output: Output, fact: DataFrame, fact_version: str, channels: DataFrame) -> "Baselines":
+        """The baselines that an output holds. They are published first unless it has those of this version."""
+        if not output.has(MEDIANS_TABLE) or output.latest(MEDIANS_TABLE).notes["fact_version"] != fact_version:
+            medians = group_medians(timeline(fact), "customer_id", hot_keys(fact, "customer_id"), "transaction_id")
+            by_customer, by_parties = Buckets.by(output.spark, "customer_id"), Buckets.by(output.spark, *PARTIES)
+            pairs = fact.select(*PARTIES).dropna().distinct()
+            with output.publishing(fact_version=fact_version) as draft:
+                concurrently(
+                    output.spark,
+                    lambda: draft.write(MEDIANS_TABLE, by_customer.arrange(medians), buckets=by_customer),
+                    lambda: draft.write(MERCHANTS_TABLE, by_parties.arrange(pairs), buckets=by_parties),
+                )
+        return cls(output.read(MEDIANS_TABLE), output.read(MERCHANTS_TABLE), channels)
+
+    def needed_for(self, staged: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The rows of the two tables that concern some staged rows."""
+        return (
+            staged.select("customer_id").distinct().join(self.medians, "customer_id"),
+            staged.select(*PARTIES).distinct().join(self.known_merchants, PARTIES),
         )
-        return cls(medians, known_merchants, channels)
 
     def score(self, staged: DataFrame, rules: SignalRules = DEFAULT_RULES) -> DataFrame:
         """The provisional signals and their sum for each staged row."""
-        known = stage(staged.select(*PARTIES).distinct().join(self.known_merchants, PARTIES), "known-in-batch")
+        medians, known = (stage(needed, "batch-baselines") for needed in self.needed_for(staged))
         rows = look_up(staged, self.channels, "channel_id", salt="stage_id")
-        rows = look_up(rows, self.medians, "customer_id", salt="stage_id", source=staged)
+        rows = look_up(rows, medians, "customer_id", salt="stage_id", source=staged)
         rows = look_up(rows, known.withColumn("is_known", F.lit(True)), *PARTIES, salt="stage_id", source=staged)
         measures = {
             "second": fact_seconds(),

@@ -40,7 +40,8 @@ def publish_batches(
     """
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        if any(release.notes.get("batch_id") == batch_id for release in output.releases()):
+        published = (release.notes["batch_id"] for release in output.newest_first() if "batch_id" in release.notes)
+        if batch_id <= next(published, -1):
             batch.write.format("noop").mode("append").save()
             return
         with output.publishing(batch_id=batch_id) as draft:

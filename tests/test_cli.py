@@ -65,6 +65,45 @@ def test_step_by_step_into_a_warehouse_that_then_fails_its_check(run, tmp_path,
     assert [line.rpartition("/")[2] for line in capsys.readouterr().out.split()] == ["wh_fact", "wh_fact_changes"]
 
 
+def test_numbers_that_the_warehouse_cannot_hold_are_set_aside_and_counted(spark, run, tmp_path):
+    # The card number in place of an amount is a well-known dummy, made up for tests.
+    lines = [
+        purchase("T1", "2024-04-05", "9999999999.99", customer_id="C2"),
+        purchase("T2", "2024-04-05", "4111111111111111"),
+        purchase("T3", "2024-04-05", "10", customer_tenure_months="99999999999"),
+        purchase("T3", "2024-04-05", "12"),
+    ]
+    land_export(tmp_path / "landing", "2024-04-05", lines)
+    assert run("ingest --landing @landing --out @raw") == 0
+    assert run("daily --raw @raw --out @curated --warehouse @warehouse --run-date 2024-04-05") == 0
+    assert run("query --name repair_amounts --data @raw") == 0
+
+    curated, fact = Output(spark, str(tmp_path / "curated")), read_table(spark, str(tmp_path / "warehouse"), "wh_fact")
+    assert by_key(fact, "transaction_id", "amount") == {"T1": Decimal("9999999999.99"), "T3": 12}
+    assert by_key(curated.read("out_of_range_rows"), "transaction_id", "amount", "customer_tenure_months") == {
+        "T2": (4111111111111111, None),
+        "T3": (10, 99999999999),
+    }
+    assert curated.latest("out_of_range_rows").notes["out_of_range_rows"] == 2
+
+
+def test_a_repair_made_as_the_runbook_says_outlasts_later_runs(spark, run, tmp_path):
+    daily, landing = "daily --raw @raw --out @curated --warehouse @warehouse --run-date", tmp_path / "landing"
+    land_export(landing, "2024-04-05", [purchase("T1", "2024-04-05", "10", customer_id="")])
+    assert run("ingest --landing @landing --out @raw --only-new") == 0
+    assert run(f"{daily} 2024-04-05") == 1
+
+    land_export(landing, "2024-04-05", [purchase("T1", "2024-04-05", "10", customer_id="C7")])
+    assert run("ingest --landing @landing --out @raw") == 0
+    assert run(f"{daily} 2024-04-05") == 0
+
+    land_export(landing, "2024-04-06", [purchase("T2", "2024-04-06", "10")])
+    assert run("ingest --landing @landing --out @raw --only-new") == 0
+    assert run(f"{daily} 2024-04-06") == 0
+    fact = read_table(spark, str(tmp_path / "warehouse"), "wh_fact")
+    assert by_key(fact, "transaction_id", "customer_id") == {"T1": "C7", "T2": "C1"}
+
+
 def test_a_missing_table_is_named(run, caplog):
     assert run("clean --raw @nowhere --out @flat") == 1
     assert "No table raw_transactions" in caplog.text

@@ -88,3 +88,10 @@ def test_a_gated_run_refuses_bad_rows_and_takes_them_once_they_are_corrected(dai
 def test_a_late_row_does_not_close_the_gate(daily_run):
     run = daily_run(*[DELIVERED] * 9, DELIVERED | {"transaction_datetime": "2/2/2024 9:00"}, gated=True)
     assert all(check.passed for check in run.run().collect())
+
+
+def test_a_fault_that_is_loaded_already_does_not_close_the_gate_on_later_days(spark, daily_run):
+    run = daily_run(DELIVERED | {"customer_id": None}, DELIVERED, gated=True)
+    run.warehouse.replace({FACT_TABLE: fact_table(spark, fact_record("T0", customer_id=None))})
+    run.run()
+    assert by_key(run.warehouse.fact(), "transaction_id", "customer_id") == {"T0": None, "T1": "C1"}

@@ -3,7 +3,7 @@
 from bisect import bisect_left, bisect_right
 from collections import defaultdict
 from decimal import ROUND_HALF_UP, Decimal
-from itertools import product
+from itertools import pairwise, product
 from random import Random
 from statistics import median_high, median_low
 
@@ -11,9 +11,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from cardsieve.operators.estimates import customer_reach
-from cardsieve.queries import checks, modelling, scoring
+from cardsieve.queries import checks, cleaning_sql, modelling, modelling_sql, scoring
 from tests.support import brute_force
 from tests.support.awkward import awkward_tables
+from tests.support.compare import assert_same_rows, run_sql
+from tests.support.plans import plan_of
 from tests.support.tables import by_key, raw_records, write_tables
 
 
@@ -57,6 +59,12 @@ def test_customer_medians_are_within_a_thousandth_of_the_middle(spark, raw, raw_
         assert rank_error(sizes, middle, (known + 1) / 2) <= 0.001 * known + 0.5
 
 
+def test_no_sketch_is_shuffled_and_a_very_large_account_is_counted_in_bands(spark, raw_dir):
+    steps = plan_of(checks.approx_customer_medians(spark, raw_dir)).splitlines()
+    assert not any("Exchange" in step and "percentile_approx" in below for step, below in pairwise(steps))
+    assert any("band" in step for step in steps)
+
+
 def test_estimates_of_empty_tables(spark, empty_dir):
     assert {row[1:] for row in checks.approx_amount_quantiles(spark, empty_dir).collect()} == {(0, None)}
     assert checks.approx_customer_medians(spark, empty_dir).isEmpty()
@@ -89,7 +97,7 @@ def test_many_customers_are_counted_within_five_percent(spark):
     assert reach["202403"] == pytest.approx((300_000, 150_000), rel=0.05)
 
 
-def test_the_catalog_job_cleans_amounts_as_some_choice_of_middle_values_would(spark, awkward_dir):
+def test_the_catalog_job_cleans_amounts_as_some_choice_of_middle_values_would(spark, awkward_dir, tmp_path):
     rows = sorted(awkward_tables(seed=1)["raw_transactions"], key=lambda row: row["row_id"])
     signed = [None if row.get("amount") is None else Decimal(f"{row['amount']:.2f}") for row in rows]
     allowed = defaultdict(set)
@@ -106,3 +114,7 @@ def test_the_catalog_job_cleans_amounts_as_some_choice_of_middle_values_would(sp
     curated = by_key(fact, "transaction_id", "customer_id", "merchant_id", "amount")
     assert set(curated) == set(allowed)
     assert all(row in allowed[transaction] for transaction, row in curated.items())
+
+    flat = run_sql(awkward_dir, cleaning_sql.CLEAN_TRANSACTIONS_SQL).to_pylist()
+    exact = run_sql(write_tables(tmp_path, flat_transactions=flat), modelling_sql.BUILD_STAR_SCHEMA_SQL)
+    assert_same_rows(fact.drop("amount"), exact.drop_columns("amount"))

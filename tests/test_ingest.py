@@ -1,16 +1,20 @@
 """Reading landed CSV exports. The records, corrupted ones included, are made up for the tests."""
 
+import os
 from datetime import date
 from itertools import pairwise
 
 import pytest
+from pyspark.sql import functions as F
 
 from cardsieve.errors import MissingExportError
-from cardsieve.plans.ingest import QUARANTINE_TABLE, accepted_records, ingest_exports
+from cardsieve.operators.dedupe import first_deliveries
+from cardsieve.plans.ingest import QUARANTINE_TABLE, classified, ingest_exports
 from cardsieve.sources.exports import Landing
 from cardsieve.sources.releases import Output
+from cardsieve.sources.scratch import stage
 from tests.support.exports import HEADER, export_line, land_export
-from tests.support.plans import shuffles
+from tests.support.plans import plan_of, shuffles
 from tests.support.tables import by_key, file_contents, in_order, session_settings
 
 
@@ -65,7 +69,8 @@ def test_large_files_are_read_in_many_blocks_and_numbered_in_order_without_a_shu
         land_export(landing, "2024-04-05", list(map(export_line, transactions[start:end])), name=f"export {number}.csv")
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "2000", "spark.sql.files.openCostInBytes": "1"}):
         landed = Landing(spark, str(landing))
-        assert shuffles(accepted_records(landed.lines(landed.files))) == 0
+        lines = classified(landed.lines(stage(landed.files(), "files")))
+        assert (shuffles(lines), plan_of(lines).count("FileScan text"), plan_of(lines).count("RLIKE")) == (0, 1, 1)
         assert in_order(ingest_exports(str(landing), zone), "row_id", "transaction_id") == transactions
 
 
@@ -91,12 +96,37 @@ def test_new_files_are_added_once_and_a_full_run_starts_afresh(landing, zone):
         assert ingested(only_new=only_new) == [("sent again", first_day), ("B", first_day), ("C", next_day)]
 
 
+def test_late_files_give_the_same_first_deliveries_whether_added_or_ingested_in_full(landing, zone):
+    land_export(landing, "2024-04-06", [export_line("T1", amount="6"), export_line("T2", amount="6")])
+    ingest_exports(str(landing), zone)
+    land_export(landing, "2024-04-05", [export_line("T1", amount="5")])
+    land_export(landing, "2024-04-06", [export_line("T2", amount="7")], name="another.csv")
+    for only_new in (True, False):
+        kept = first_deliveries(ingest_exports(str(landing), zone, only_new))
+        assert by_key(kept, "transaction_id", "amount") == {"T1": 5, "T2": 6}
+
+
+def test_ids_do_not_run_out_after_many_million_files_or_on_far_off_days(spark, landing):
+    for day in ("0001-01-01", "2024-04-05", "9999-12-31"):
+        land_export(landing, day, [export_line("T1")])
+    landed, number = Landing(spark, str(landing)), F.col("id")
+    (day_id,) = landed.files().where("dt = '2024-04-05'").select("day_id").first()
+    known = spark.range(2**23 + 1).select(
+        number.cast("string").alias("name"), F.lit(day_id).alias("day_id"), (day_id + 210_000 * number).alias("end_id")
+    )
+    lines = sorted(landed.lines(stage(landed.files(known, only_new=True), "files")).select("row_id", "dt").collect())
+    assert [line.dt.year for line in lines] == [1, 1, 2024, 2024, 9999, 9999]
+    assert lines[2].row_id == day_id + 210_000 * 2**23
+
+
 def test_files_that_are_not_asked_for_get_no_task(spark, landing):
-    for number in range(4):
-        land_export(landing, "2024-04-05", [export_line("T1")], name=f"export_{number}.csv")
+    for day in range(1, 5):
+        land_export(landing, f"2024-04-0{day}", [export_line("T1")])
+    land_export(landing, "2024-04-02", [export_line("T1")], name="earlier.csv")
+    os.utime(next(landing.rglob("earlier.csv")), (0, 0))
     landed = Landing(spark, str(landing))
-    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "2000"}):
-        assert landed.lines(landed.files[:1]).rdd.getNumPartitions() == 1
+    files = stage(landed.files().where("name like '%02/export.csv'"), "files")
+    assert landed.lines(files).rdd.getNumPartitions() == 1
 
 
 def test_a_landing_folder_without_exports_is_an_error(landing, zone):

@@ -38,6 +38,21 @@ def test_writing_replaces_and_appending_adds(spark, output):
     assert reopened.obsolete_folders() == [output.location("replaced", output.releases()[0])]
 
 
+def test_a_compacted_table_is_one_folder_and_needs_no_older_release_file(spark, output):
+    for start in range(3):
+        with output.publishing() as draft:
+            draft.append("numbers", spark.range(start, start + 1))
+    assert output.compact_appended() == ["numbers"]
+    assert (output.compact_appended(), len(output.obsolete_folders())) == ([], 3)
+
+    for older in sorted(Path(output.path).glob("_releases/*.json"))[:-1]:
+        older.write_text("unreadable")
+    reopened = Output(spark, output.path)
+    with reopened.publishing() as draft:
+        draft.append("numbers", spark.range(3, 4))
+    assert (ids(reopened.read("numbers")), len(reopened.parts("numbers"))) == ([0, 1, 2, 3], 2)
+
+
 def test_a_failed_run_changes_nothing_and_its_folder_becomes_obsolete(spark, output):
     with pytest.raises(InterruptedError), output.publishing() as draft:
         draft.write("numbers", spark.range(9))

@@ -1,13 +1,15 @@
 """The properties that matter on a large cluster: few shuffles, narrow scans, and no key held by one task."""
 
 from random import Random
-from statistics import median
+from statistics import median, median_low
 
 import pytest
 from pyspark.sql import functions as F
 
+from cardsieve.operators.labels import defrauded_histories, with_outcome
 from cardsieve.operators.links import follow
-from cardsieve.operators.medians import exact_medians
+from cardsieve.operators.medians import group_medians
+from cardsieve.operators.merges import latest_staged
 from cardsieve.operators.skew import (
     BROADCAST_BYTES_SETTING,
     HOT_KEY_ROWS_SETTING,
@@ -18,10 +20,13 @@ from cardsieve.operators.skew import (
     spread,
 )
 from cardsieve.operators.slices import SLICE, in_slices
+from cardsieve.plans.loads import upsert_batches
 from cardsieve.queries import cleaning, reports, scoring
+from cardsieve.sources.layout import Layout
 from cardsieve.sources.scratch import stage
+from cardsieve.sources.warehouse import Warehouse
 from tests.support.plans import plan_of, shuffles
-from tests.support.tables import session_settings
+from tests.support.tables import by_key, fact_record, fact_table, session_settings, staged_records, table
 
 FULL_PLANS = {"spark.sql.maxMetadataStringLength": "1000"}
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1", BROADCAST_BYTES_SETTING: "0"}
@@ -41,6 +46,37 @@ def test_a_report_reads_only_its_columns_and_the_confirmed_labels(spark, sample_
     assert "EqualTo(is_fraud,true)" in plan
 
 
+@pytest.mark.parametrize(("limit", "is_broadcast"), [("1000", True), ("10", False)])
+def test_confirmed_labels_are_broadcast_just_if_they_measure_small(spark, limit, is_broadcast):
+    labels = table(spark, "fraud_labels", [{"transaction_id": f"T{n}", "is_fraud": n == 0} for n in range(100)])
+    with session_settings(spark, NO_BROADCASTS | {BROADCAST_BYTES_SETTING: limit}):
+        plan = plan_of(with_outcome(fact_table(spark, fact_record("T0")), labels))
+    assert ("BroadcastHashJoin" in plan) == is_broadcast
+
+
+def test_reports_on_frauds_score_only_the_customers_who_had_one(spark, either_plan):
+    customers = {"fraud": "C1", "history": "C1", "bystander": "C2", "nameless fraud": None, "nameless": None}
+    fact = fact_table(spark, *(fact_record(name, customer_id=customer) for name, customer in customers.items()))
+    labels = table(spark, "fraud_labels", [{"transaction_id": name, "is_fraud": "fraud" in name} for name in customers])
+    assert set(by_key(defrauded_histories(fact, labels), "transaction_id")) == {"fraud", "history", "nameless fraud"}
+
+
+def test_a_load_shuffles_the_staged_rows_once_and_the_stored_fact_never(spark, tmp_path, monkeypatch):
+    warehouse = Warehouse(spark, str(tmp_path)).replace({"wh_fact": fact_table(spark, fact_record("T0"))})
+    staged = stage(table(spark, "staged_fact", staged_records([fact_record(f"T{n}") for n in range(50)])), "staged")
+    plans, write = [], Layout.write
+
+    def recording(layout, rows, path):
+        plans.append(plan_of(rows))
+        write(layout, rows, path)
+
+    monkeypatch.setattr(Layout, "write", recording)
+    with session_settings(spark, NO_BROADCASTS):
+        assert upsert_batches(warehouse, staged).count() == 50
+    assert "".join(plans).count("Exchange hashpartitioning") == 1
+    assert "WindowGroupLimit" in plan_of(latest_staged(staged)).partition("Exchange")[2]
+
+
 def test_the_daily_extract_reads_one_folder(spark, sample_dir):
     with session_settings(spark, FULL_PLANS):
         plan = plan_of(cleaning.extract_daily_export(spark, sample_dir))
@@ -145,5 +181,6 @@ def test_medians_in_bands_are_exact(spark, either_plan):
     }
     records = [(key, cents) for key, values in groups.items() for cents in [None, *values]]
     rows = spark.createDataFrame([*records, ("no amounts", None), (None, 1)], "key string, cents long")
-    expected = {key: median(values) for key, values in groups.items()} | {"no amounts": None}
-    assert dict(exact_medians(rows, "key", hot_keys(rows, "key"), salt="cents").collect()) == expected
+    for approximate, middle in ((False, median), (True, median_low)):
+        medians = group_medians(rows, "key", hot_keys(rows, "key"), salt="cents", approximate=approximate)
+        assert dict(medians.collect()) == {key: middle(values) for key, values in groups.items()} | {"no amounts": None}

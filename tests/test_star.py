@@ -35,6 +35,12 @@ def test_new_members_never_renumber_old_ones_and_digits_are_never_cut(spark):
     assert sorted(CHANNELS.extend(flat, extended).collect()) == sorted(extended.collect())
 
 
+def test_no_id_is_mistaken_for_null_in_csv(spark, tmp_path):
+    ids = ["\uffff", "", "null", "\\N", None]
+    star = publish_star(flat_with(spark, "customer_id", *ids), Output(spark, str(tmp_path)))
+    assert set(by_key(star[FACT_TABLE], "customer_id")) == set(ids)
+
+
 @pytest.mark.parametrize("file_format", ["csv", "parquet"])
 def test_a_rerun_replaces_all_six_tables_and_every_key_has_its_member(spark, awkward_dir, tmp_path, file_format):
     publish_star(flat_with(spark, "customer_id", "GONE"), Output(spark, str(tmp_path)), file_format)

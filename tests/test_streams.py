@@ -5,11 +5,13 @@ from datetime import timedelta
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from cardsieve.queries.inputs import stored_baselines
 from cardsieve.schemas import FACT_TABLE
 from cardsieve.sources.files import Folder
 from cardsieve.sources.releases import Output
 from cardsieve.sources.warehouse import Warehouse
 from cardsieve.streaming import alerts, deliveries, facts
+from tests.support.plans import plan_of, shuffles
 from tests.support.tables import (
     CHANNELS,
     FIRST_DAY,
@@ -18,6 +20,7 @@ from tests.support.tables import (
     fact_record,
     fact_table,
     raw_records,
+    session_settings,
     staged_records,
     table,
     write_parquet,
@@ -77,6 +80,18 @@ def test_the_first_delivery_is_passed_on_whatever_its_place_in_the_batch(feed, o
     assert by_key(passed_on, "transaction_id", "row_id") == {"A": 0, "B": 2, "C": 4}
 
 
+def test_a_copy_in_a_late_file_of_an_earlier_day_is_not_passed_on_again(feed, output):
+    late, first, next_day, first_day = raw_records(
+        {"transaction_id": "A"},
+        {"transaction_id": "A", "dt": NEXT_DAY},
+        {"transaction_id": "B", "dt": NEXT_DAY},
+        {"transaction_id": "B"},
+    )
+    rest = [late, next_day, first_day]
+    feed("raw_transactions", [first], rest, lambda inbox: deliveries.pass_first_deliveries(inbox, output))
+    assert by_key(output.read(deliveries.FIRST_DELIVERIES_TABLE), "transaction_id", "row_id") == {"A": 1, "B": 3}
+
+
 def test_fault_counts_take_in_rows_of_an_earlier_day(feed, output):
     rows = raw_records({"dt": NEXT_DAY}, {"amount": -1.0}, {"transaction_datetime": "29/02/2024 23:59"})
     feed("raw_transactions", rows[:2], rows[2:], lambda inbox: deliveries.monitor_quality(inbox, output))
@@ -119,9 +134,30 @@ def test_a_correction_stands_even_if_it_arrives_before_the_row_it_corrects(spark
 
 
 def test_provisional_scores_use_unrounded_amounts_and_a_history_that_stays_fixed(spark, feed, output):
-    baselines = facts.Baselines.from_history(fact_table(spark, fact_record("T0")), table(spark, "wh_channel", CHANNELS))
+    history, channels = fact_table(spark, fact_record("T0")), table(spark, "wh_channel", CHANNELS)
+    baselines = facts.Baselines.stored_in(output, history, "first", channels)
     elsewhere = fact_record("T2", amount="30.0001", merchant_id="M2")
     rows = staged_records([fact_record("T1", amount="50.0001"), elsewhere], [elsewhere])
     feed("staged_fact", rows[:2], rows[2:], lambda inbox: facts.score_arrivals(inbox, output, baselines))
     scores = output.read(facts.PROVISIONAL_TABLE)
     assert by_key(scores, "stage_id", "amount_anomaly", "new_merchant_high_value") == {0: (1, 0), 1: (0, 1), 2: (0, 1)}
+
+
+def test_baselines_are_reused_until_the_warehouse_changes_and_are_never_shuffled(spark, output, tmp_path):
+    def load(amount):
+        fact = fact_table(spark, fact_record("T0", amount=amount))
+        warehouse.replace({FACT_TABLE: fact, "wh_channel": table(spark, "wh_channel", CHANNELS)})
+
+    def start():
+        return stored_baselines(Output(spark, output.path), warehouse.path)
+
+    warehouse = Warehouse(spark, str(tmp_path / "warehouse"))
+    load("1")
+    assert [start().medians.first().median_cents for _ in range(2)] == [100, 100]
+    assert len(output.releases()) == 1
+    load("2")
+    baselines, batch = start(), table(spark, "staged_fact", staged_records([fact_record("T1")]))
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        medians, merchants = baselines.needed_for(batch)
+        assert all(shuffles(rows) == 1 and "Bucketed: true" in plan_of(rows) for rows in (medians, merchants))
+    assert medians.collect() == [("C1", 200)]
