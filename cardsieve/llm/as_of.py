@@ -11,7 +11,7 @@ from cardsieve.operators.slices import SLICE, in_slices
 
 
 def as_of_join(rows: DataFrame, versions: DataFrame, keys: Sequence[str], time: str, strict: bool = False) -> DataFrame:
-    """Add as a struct the ``version`` with the row's keys and the latest time up to its own, or before it if ``strict``.
+    """Add as a struct the latest ``version`` of the row's keys up to its time, or before it if ``strict``.
 
     Null keys and times match nothing. Of versions with the same time the greatest counts, compared
     column by column. Both tables are merged into one order that is cut into slices regardless of

@@ -103,8 +103,8 @@ def _repeat_words(found: Column) -> Column:
         return F.sort_array(F.filter(ordered, has_twin)["start"])
 
     def covered(ordered: Column) -> Column:
-        added = F.transform(ordered, lambda start, index: F.least(start - F.get(ordered, index - 1), F.lit(REPEAT_WINDOW)))
-        return F.aggregate(added, F.lit(0), lambda so_far, more: so_far + more)
+        steps = F.transform(ordered, lambda start, index: start - F.get(ordered, index - 1))
+        return F.aggregate(steps, F.lit(0), lambda so_far, step: so_far + F.least(step, F.lit(REPEAT_WINDOW)))
 
     # Most texts repeat no window, which hashes show cheaply. Only the others have their windows sorted.
     hashes = F.transform(starts, lambda start: F.xxhash64(window(start)))
@@ -119,9 +119,8 @@ def _repeat_words(found: Column) -> Column:
 def _entries(docs: DataFrame, label: Column) -> DataFrame:
     """A ledger row for each document, under a column that stands for the document."""
     lines = F.filter(F.split(whole_text(), "\n"), lambda line: line.rlike(SPACED_WORD))
-    parts = docs.select(
-        label.alias("label"), whole_text().alias("text"), words(whole_text(), SPACED_WORD).alias("words"), lines.alias("lines")
-    )
+    parts = docs.select(label, whole_text(), words(whole_text(), SPACED_WORD), lines)
+    parts = parts.toDF("label", "text", "words", "lines")
     counts = {
         "n_words": F.size("words"),
         "word_chars": F.length(F.concat_ws("", "words")),

@@ -68,9 +68,9 @@ def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     measures = record_size().alias("size"), F.crc32(text_bytes()).alias("text_crc32")
     measured = store(read_documents(spark, data_dir).select("doc_id", *measures), "sizes")
-    return assign_shards(measured, SHARDS, F.col("size"), [F.col("doc_id"), F.col("text_crc32")]).select(
-        "row.*", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"), "byte_offset"
-    )
+    placed = assign_shards(measured, SHARDS, F.col("size"), [F.col("doc_id"), F.col("text_crc32")])
+    law, grown_shard = F.lit("bytes").alias("law"), F.lit(None).cast("int").alias("grown_shard")
+    return placed.select("row.*", law, "shard", "slot", grown_shard, "byte_offset")
 
 
 def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:

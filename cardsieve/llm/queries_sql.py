@@ -76,7 +76,8 @@ ledger AS (
            len(regexp_extract_all(whole, '[#*$%&|<>]')) AS n_symbols,
            len(lines) - len(list_distinct(lines)) AS n_dup_lines, coalesce(covered, 0) AS n_repeat_words,
            len(lines) AS n_lines,
-           len([1 FOR line IN lines IF regexp_matches(line, '[.!?"''”»。！？][\x20\x09-\x0D]*$')]) AS n_sentence_lines,
+           len([1 FOR line IN lines IF regexp_matches(line, '[.!?"''”»。！？][\x20\x09-\x0D]*$')])
+           AS n_sentence_lines,
            len([1 FOR n IN range(1, len(words)) IF words[n] = words[n + 1]]) AS n_doubled_words
     FROM docs LEFT JOIN repeats USING (doc_id)
 ),

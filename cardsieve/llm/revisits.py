@@ -61,8 +61,8 @@ def _resolution() -> Column:
     agrees = F.when(new_tag.isNotNull(), same_tag).otherwise(new_date == old_date)
     return (
         F.when(F.isnull("version"), "no_original")
-        .when(new_tag.isNull() & new_date.isNull(), F.when(old_tag.isNull() & old_date.isNull(), RESOLVED).otherwise("unverified"))
-        .when(agrees, RESOLVED)
+        .when(agrees | F.coalesce(new_tag, new_date, old_tag, old_date).isNull(), RESOLVED)
+        .when(F.coalesce(new_tag, new_date).isNull(), "unverified")
         .otherwise("validator_mismatch")
     )
 

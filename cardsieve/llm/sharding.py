@@ -49,8 +49,8 @@ def assign_shards(rows: DataFrame, shards: int, size: Column, order: Sequence[Co
     twice_middle = (2 * F.col("byte_offset") + F.col("size")).cast("decimal(20,0)")
     cut = placed.withColumn("shard", F.call_function("div", twice_middle * shards, F.lit(2 * all_bytes)).cast("int"))
     openings = stage(cut.groupBy("shard").agg(F.min("rank").alias("opening")), "shard-openings")
-    slot = F.col("rank") - F.col("opening")
-    return look_up(cut, openings, "shard", salt="rank").select("row", "size", "byte_offset", "shard", slot.alias("slot"))
+    slot = (F.col("rank") - F.col("opening")).alias("slot")
+    return look_up(cut, openings, "shard", salt="rank").select("row", "size", "byte_offset", "shard", slot)
 
 
 def write_shards(docs: DataFrame, shards: int, path: str) -> DataFrame:

@@ -29,7 +29,8 @@ def brute_force(texts, rule):
 
 
 def groups(spark, texts, rule):
-    return in_order(near_duplicate_groups(documents(spark, texts), rule), "doc_id", "n_shingles", "component_id", "kept")
+    found = near_duplicate_groups(documents(spark, texts), rule)
+    return in_order(found, "doc_id", "n_shingles", "component_id", "kept")
 
 
 def test_stars_settle_a_long_chain_and_a_hub_with_the_greatest_id(spark):

@@ -38,7 +38,8 @@ def measurements(whole):
 
 
 def test_measurements_equal_a_plain_count(spark):
-    jumbles = ["".join(Random(seed).choices(["a ", "A ", "a\n", "#", "\n"], [9, 1, 3, 1, 1], k=seed)) for seed in range(80)]
+    fragments = ["a ", "A ", "a\n", "#", "\n"]
+    jumbles = ["".join(Random(seed).choices(fragments, [9, 1, 3, 1, 1], k=seed)) for seed in range(80)]
     texts = [*ODD_TEXTS, *jumbles, "a " * 8, "a " * 9, text(prose(0, 50_000), prose(0, 9))]
     measured = quality.rule_ledger(documents(spark, texts))
     columns = "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"
@@ -59,7 +60,8 @@ def test_an_ablation_is_what_switching_the_rule_would_change(ledger):
     report = by_key(quality.ablations(ledger), "rule", "failing_documents", "decided_documents", "implies", "overlaps")
     assert report["too_few_words"] == (2, 2, "short_text", "short_text")
     assert report["short_text"] == (3, 1, "", "too_few_words")
-    switched = [quality.Policy(rule.bit, tuple({rule.name} ^ {*quality.STANDARD_POLICY.rules})) for rule in quality.RULES]
+    standard = set(quality.STANDARD_POLICY.rules)
+    switched = [quality.Policy(rule.bit, tuple({rule.name} ^ standard)) for rule in quality.RULES]
     kept = by_key(quality.policy_yields(ledger, tuple(switched)), "policy_version", "kept_documents")
     assert [report[rule.name][1] for rule in quality.RULES] == [abs(kept[rule.bit] - 3) for rule in quality.RULES]
 

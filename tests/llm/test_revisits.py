@@ -41,7 +41,7 @@ def parsed(spark, *records):
 def test_spellings_of_an_address_become_one(spark):
     expected = {
         " HTTP://User:pw@Example.COM.:080 ": "http://example.com/",
-        "https://example.com:443/a/./b/../%63%2f%zz?b=2&utm_source=x&&a=%7e#top": "https://example.com/a/c%2F%zz?a=~&b=2",
+        "https://a.test:443/a/./b/../%63%2f%zz?b=2&utm_source=x&&a=%7e#top": "https://a.test/a/c%2F%zz?a=~&b=2",
         "https://example.com:80/A//b/..": "https://example.com:80/A//",
         "http://[::1]:8080/../x?": "http://[::1]:8080/x",
         "http://example.com?q=a@b": "http://example.com/?q=a@b",
@@ -55,10 +55,10 @@ def test_spellings_of_an_address_become_one(spark):
 
 @pytest.mark.parametrize("strict", [False, True])
 def test_the_as_of_join_is_exact_across_slices_of_one_hot_key(spark, strict):
-    random = Random(strict)
+    random, names, times = Random(strict), ["hot"] * 6 + ["a", "b", None], [None, *range(25)]
 
     def draw(count):
-        return [(random.choice(["hot"] * 6 + ["a", "b", None]), random.choice([None, *range(25)]), n) for n in range(count)]
+        return [(random.choice(names), random.choice(times), n) for n in range(count)]
 
     rows, versions = draw(900), draw(20)
     usable = [version for version in versions if None not in version]
@@ -79,7 +79,8 @@ def test_archives_are_read_plain_or_zipped_and_damage_is_reported(spark, tmp_pat
     (tmp_path / "junk.warc").write_bytes(b"not an archive")
     records = read_archives(spark, str(tmp_path)).withColumn("second", F.unix_seconds("warc_date"))
     moment = datetime(2024, 3, 1, 10, tzinfo=UTC).timestamp()
-    assert by_key(records, "record_id", "warc_type", "second", "truncated", "http_status", "http_headers", "payload") == {
+    columns = "warc_type", "second", "truncated", "http_status", "http_headers", "payload"
+    assert by_key(records, "record_id", *columns) == {
         "one": ("response", moment, False, 200, "A: 1\r\nB: 2", b"\xff\r\n\r\nWARC/1.1 one"),
         "two": ("revisit", moment + 86_400, False, 304, "", b""),
         "cut": ("response", None, True, 200, "", b"\xff\r\n\r\nWARC/1.1"),

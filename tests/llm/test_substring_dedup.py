@@ -75,7 +75,8 @@ def test_near_repeats_are_found_whole_and_lesser_overlaps_are_left_alone(spark):
 
 def test_cutting_leaves_the_first_copy_and_all_other_text_as_it_was(spark):
     long, copy = prose(5, 40_000), "\t".join(PASSAGE).upper()
-    texts = [f" \n{text(long)}  \r\n {text(PASSAGE)}", f" Before,\n{copy}\n\nafter. ", copy, text(long, ["end"]), *ODD_TEXTS]
+    texts = [f" \n{text(long)}  \r\n {text(PASSAGE)}", f" Before,\n{copy}\n\nafter. ", copy, text(long, ["end"])]
+    texts += ODD_TEXTS
     cut = cut_repeated_passages(documents(spark, texts))
     assert in_order(cut, "document.doc_id", "text", "n_removed_words", "source_ids") == [
         (texts[0], 0, []),

@@ -18,7 +18,7 @@ TEXTS = [*ODD_TEXTS, *JUMBLES, text(prose(0, 30_000))]
 
 @pytest.mark.parametrize(
     ("name", "common_bytes"),
-    [("piece_bpe_32k.model", 0), ("piece_bpe_32k.model", 20_000), ("byte_bpe_50k.json", 10**8), ("word_bpe_49k.json", 9000)],
+    [(PIECES.name, 0), (PIECES.name, 20_000), ("byte_bpe_50k.json", 10**8), ("word_bpe_49k.json", 9000)],
 )
 def test_counts_are_the_tokenizers_however_much_is_broadcast(spark, name, common_bytes):
     tokenizer, whole = TokenizerFile.read(name), [text or "" for text in TEXTS]
@@ -29,7 +29,8 @@ def test_counts_are_the_tokenizers_however_much_is_broadcast(spark, name, common
 
 def test_each_pre_token_is_counted_once_for_the_whole_corpus(spark):
     vocabulary = piece_counts(documents(spark, ["the the  cat", "the the"] * 3), PIECES)
-    assert by_key(vocabulary, "pre_token", "occurrences", "pieces") == {"\nthe": (6, 1), " the": (6, 1), "  cat": (3, 2)}
+    counts = by_key(vocabulary, "pre_token", "occurrences", "pieces")
+    assert counts == {"\nthe": (6, 1), " the": (6, 1), "  cat": (3, 2)}
 
 
 def test_a_tokenizer_whose_pieces_span_words_is_refused(spark):

@@ -43,7 +43,8 @@ def test_entries_become_intervals_that_do_not_overlap(spark):
         (None, "bad.test", "block", 1, None),
     )
     intervals = validity_intervals(listed).select("pattern", "action", "valid_from", "valid_to").collect()
-    assert sorted(intervals) == [("bad.test", "block", day(a), day(b)) for a, b in [(0, 5), (8, 10), (10, 12), (30, None)]]
+    expected = [(0, 5), (8, 10), (10, 12), (30, None)]
+    assert sorted(intervals) == [("bad.test", "block", day(start), day(end)) for start, end in expected]
 
 
 def test_domains_paths_and_the_edges_of_an_interval(spark):
