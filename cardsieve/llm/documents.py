@@ -6,7 +6,7 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardsieve.operators.skew import balanced_join, first_per_key, matching
+from cardsieve.operators.skew import first_per_key, matching, shuffled_join
 from cardsieve.sources.scratch import stage
 
 BLANK = r"[\x20\x09-\x0D]"
@@ -82,4 +82,4 @@ def one_per_id(docs: DataFrame) -> DataFrame:
 def with_texts(rows: DataFrame, docs: DataFrame, key: str, salt: str, text: Column) -> DataFrame:
     """Add to stored rows the ``text`` of the document that ``key`` names. Many rows may name the same one."""
     wanted = matching(docs.select(F.col("doc_id").alias(key), "text"), rows, key, salt=key)
-    return balanced_join(rows, store(wanted.select(key, text.alias("text")), "texts"), key, salt=salt)
+    return shuffled_join(rows, store(wanted.select(key, text.alias("text")), "texts"), key, salt=salt)

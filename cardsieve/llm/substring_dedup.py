@@ -34,7 +34,7 @@ from cardsieve.llm.documents import (
 )
 from cardsieve.llm.shingles import mixed, shingle_hashes, word_hashes
 from cardsieve.llm.tasks import Rows, map_rows
-from cardsieve.operators.skew import balanced_join, broadcast_if_small, hot_keys
+from cardsieve.operators.skew import broadcast_if_small, hot_keys, shuffled_join
 
 # Windows point to the same place if their shifts from the source round to the same multiple of this many words.
 LANE_WORDS = 64
@@ -76,7 +76,7 @@ def _with_first_occurrence(rows: DataFrame, keys: list[str], place: str) -> Data
     here = record(source_id=F.col("doc_id"), source_place=F.col(place))
     firsts = rows.groupBy(*keys).agg(F.min(here).alias("first"), F.max("doc_id").alias("last"), F.count("*").alias("n"))
     shared = store(firsts.where(F.col("first.source_id") < F.col("last")).select(*keys, "first.*", "n"), "shared")
-    paired = balanced_join(rows, shared.drop("n"), *keys, salt="doc_id", hot=hot_keys(shared, *keys, count="n"))
+    paired = shuffled_join(rows, shared.drop("n"), *keys, salt="doc_id", hot=hot_keys(shared, *keys, count="n"))
     return paired.where(F.struct("source_id", "source_place") != here)
 
 
