@@ -2,12 +2,13 @@
 
 from bisect import bisect_right
 from collections.abc import Iterator
-from itertools import accumulate
+from itertools import accumulate, pairwise
 from typing import NamedTuple
 
 import numpy as np
 
 ROUNDING = 1e-6
+COMPARED_AT_A_TIME = 1024
 
 
 class Match(NamedTuple):
@@ -26,25 +27,39 @@ def run_sums(shingles: np.ndarray, width: int) -> np.ndarray:
     return totals[width:] - totals[:-width]
 
 
-def _common_runs(mine: list[int], theirs: list[int], reach: int) -> Iterator[Match]:
-    """Cover every value of ``mine`` that occurs in ``theirs`` by runs that are equal in both.
+def _run_length(mine: np.ndarray, theirs: np.ndarray) -> int:
+    """For how many values two arrays are equal from their beginnings."""
+    shorter = min(len(mine), len(theirs))
+    for start in range(0, shorter, COMPARED_AT_A_TIME):
+        end = min(start + COMPARED_AT_A_TIME, shorter)
+        differs = mine[start:end] != theirs[start:end]
+        if differs[first := differs.argmax()]:
+            return start + int(first)
+    return shorter
+
+
+def _common_runs(mine: np.ndarray, theirs: np.ndarray, reach: int, at_least: float = 1) -> list[Match]:
+    """Cover every value of ``mine`` that occurs in ``theirs`` by runs that are equal in both, if ``at_least`` do.
 
     A value that occurs several times is sought within ``reach`` of where the last run ended.
     """
-    first_places = dict(zip(reversed(theirs), reversed(range(len(theirs))), strict=True))
-    end = source_end = 0
-    for start, value in enumerate(mine):
-        if start < end or value not in first_places:
-            continue
-        ahead = theirs[source_end : source_end + reach]
-        source_start = source_end + ahead.index(value) if value in ahead else first_places[value]
-        end, source_end = start, source_start
-        while end < len(mine) and source_end < len(theirs) and mine[end] == theirs[source_end]:
-            end, source_end = end + 1, source_end + 1
-        yield Match(start, end, source_start, source_end)
-
-
-def _chains(runs: Iterator[Match], reach: int) -> Iterator[list[Match]]:
+    if not len(theirs):
+        return []
+    order = theirs.argsort(kind="stable")
+    places = order.take(theirs[order].searchsorted(mine), mode="clip")
+    (shared,) = (theirs[places] == mine).nonzero()
+    runs, done, source_end = [], 0, 0
+    while done < len(shared) >= at_least:
+        start = int(shared[done])
+        (ahead,) = (theirs[source_end : source_end + reach] == mine[start]).nonzero()
+        source_start = source_end + int(ahead[0]) if len(ahead) else int(places[start])
+        length = _run_length(mine[start:], theirs[source_start:])
+        done, source_end = done + length, source_start + length
+        runs.append(Match(start, start + length, source_start, source_end))
+    return runs
+
+
+def _chains(runs: list[Match], reach: int) -> Iterator[list[Match]]:
     """Series of runs that follow each other closely in both texts."""
     chain = []
     for run in runs:
@@ -55,24 +70,29 @@ def _chains(runs: Iterator[Match], reach: int) -> Iterator[list[Match]]:
     yield chain
 
 
-def exact_matches(mine: np.ndarray, theirs: np.ndarray, width: int) -> list[Match]:
-    """Passages that together cover every run of ``width`` shingles that both texts have."""
-    runs = _common_runs(run_sums(mine, width).tolist(), run_sums(theirs, width).tolist(), width)
-    return [run._replace(end=run.end + width - 1, source_end=run.source_end + width - 1) for run in runs]
+def _exact_matches(mine: np.ndarray, theirs: np.ndarray, runs: list[Match], width: int) -> list[Match]:
+    if all(one.end < following.start for one, following in pairwise(runs)):
+        return [run for run in runs if run.end - run.start >= width]
+    # Where two runs meet, the source may have them in one piece somewhere else.
+    whole = _common_runs(run_sums(mine, width), run_sums(theirs, width), width)
+    return [run._replace(end=run.end + width - 1, source_end=run.source_end + width - 1) for run in whole]
 
 
-def near_matches(mine: np.ndarray, theirs: np.ndarray, width: int, threshold: float) -> Iterator[Match]:
-    """Long passages of at least ``width`` shingles whose Jaccard similarity reaches the threshold.
+def _jaccard(mine: np.ndarray, theirs: np.ndarray) -> float:
+    own, source = set(mine.tolist()), set(theirs.tolist())
+    common = len(own & source)
+    return common / (len(own) + len(source) - common)
 
-    A passage begins and ends with shared wording, so it never takes in the original text around it.
-    From each common run it goes on to the farthest run for which enough shingles line up.
-    """
-    mine, theirs = mine.tolist(), theirs.tolist()
-    for chain in _chains(_common_runs(mine, theirs, width), width):
+
+def _near_matches(
+    mine: np.ndarray, theirs: np.ndarray, runs: list[Match], width: int, threshold: float
+) -> Iterator[Match]:
+    """From each common run, the passage up to the farthest run for which enough shingles line up."""
+    for chain in _chains(runs, width):
         # With m of a and b shingles lined up, m / (a + b - m) >= t just if t (a + b) - (1 + t) m <= 0.
         # That debt adds up along the chain, so the farthest end is found by bisection.
         lined_up = [(1 + threshold) * count for count in accumulate((run.end - run.start for run in chain), initial=0)]
-        debts = [threshold * (run.end + run.source_end) - credit for run, credit in zip(chain, lined_up[1:], strict=True)]
+        debts = [threshold * (run.end + run.source_end) - lined_up[number] for number, run in enumerate(chain, 1)]
         least_ahead, used = list(accumulate(reversed(debts), min))[::-1], 0
         for number, first in enumerate(chain):
             opening = threshold * (first.start + first.source_start) - lined_up[number]
@@ -80,8 +100,19 @@ def near_matches(mine: np.ndarray, theirs: np.ndarray, width: int, threshold: fl
             last = chain[farthest - 1]
             if number < used or last.end - first.start < width:
                 continue
-            own, source = set(mine[first.start : last.end]), set(theirs[first.source_start : last.source_end])
-            common = len(own & source)
-            if (similarity := common / (len(own) + len(source) - common)) >= threshold:
+            own, source = mine[first.start : last.end], theirs[first.source_start : last.source_end]
+            if (similarity := 1.0 if last is first else _jaccard(own, source)) >= threshold:
                 used = farthest
                 yield Match(first.start, last.end, first.source_start, last.source_end, similarity)
+
+
+def align(mine: np.ndarray, theirs: np.ndarray, width: int, threshold: float) -> tuple[list[Match], list[Match]]:
+    """The passages of at least ``width`` shingles whose Jaccard similarity reaches the threshold, and the exact ones.
+
+    A passage begins and ends with shared wording, so it never takes in the original text around it.
+    Either list covers every run of ``width`` shingles that both texts have.
+    """
+    runs = _common_runs(mine, theirs, width, at_least=threshold * width)
+    near, exact = list(_near_matches(mine, theirs, runs, width, threshold)), _exact_matches(mine, theirs, runs, width)
+    left_out = [run for run in exact if not any(one.start <= run.start and run.end <= one.end for one in near)]
+    return near + left_out, exact

@@ -15,10 +15,9 @@ import numpy as np
 from pyspark.sql import DataFrame
 
 from cardsieve.llm.documents import text_bytes
-from cardsieve.llm.shingles import coefficients, shingle_hashes, word_hashes
-from cardsieve.llm.tasks import Rows, in_chunks, map_to_columns
+from cardsieve.llm.shingles import coefficients, shingled
+from cardsieve.llm.tasks import Rows, map_to_columns, text_chunks
 
-BYTES_AT_A_TIME = 256 * 1024
 # A shingle's rank is its hash in the upper half and its place in the lower, so that ties go to the left.
 PLACE_BITS = np.uint64(2**32 - 1)
 # Set in the rank of every shingle, and in none of the walls between texts.
@@ -77,10 +76,9 @@ def compact_windows(docs: DataFrame, shingle_words: int, width: int, hashes: int
     factors = coefficients(hashes, seed=3) | np.uint64(1)
 
     def build(rows: Rows) -> Iterator[list[np.ndarray]]:
-        for chunk in in_chunks(rows, lambda row: len(row[1]) + 1, BYTES_AT_A_TIME):
-            ids = np.array([doc_id for doc_id, _ in chunk], np.int64)
-            texts = [shingle_hashes(word_hashes(text), shingle_words) for _, text in chunk]
-            for text, min_hash, *places in cartesian_tops(texts, factors, width):
+        for doc_ids, texts in text_chunks(rows):
+            ids = np.array(doc_ids, np.int64)
+            for text, min_hash, *places in cartesian_tops(shingled(texts, shingle_words), factors, width):
                 yield [ids[text], min_hash.view(np.int64), *(place.astype(np.int32) for place in places)]
 
     schema = "doc_id long, min_hash long, `left` int, centre int, `right` int"

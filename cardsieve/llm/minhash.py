@@ -28,7 +28,7 @@ from cardsieve.functions.measures import as_rows, record
 from cardsieve.llm.components import star_components
 from cardsieve.llm.documents import one_per_id, store, text_bytes, with_texts
 from cardsieve.llm.shingles import coefficients, mixed, shingle_hashes, word_hashes
-from cardsieve.llm.tasks import Rows, map_groups, map_rows
+from cardsieve.llm.tasks import Rows, map_groups, map_rows, text_chunks
 from cardsieve.operators.skew import balanced_join, broadcast_if_small, hot_keys
 
 # A signature keeps two bytes of each minimum.
@@ -74,11 +74,12 @@ class Resemblance:
         expected = self.hashes * self.threshold
         return expected - SIGNATURE_TOLERANCE * sqrt(expected * (1 - self.threshold))
 
-    def shingle_set(self, text: bytes) -> np.ndarray:
-        """The distinct shingles of a text, hashed and sorted."""
-        hashed = word_hashes(text)
-        ordered = np.sort(shingle_hashes(hashed, min(self.shingle_words, len(hashed)) or 1))
-        return np.concatenate([ordered[:1], ordered[1:][ordered[1:] != ordered[:-1]]])
+    def with_sets(self, rows: Rows) -> Rows:
+        """Rows that end with a text, with its distinct shingles in its place, hashed and sorted."""
+        for *columns, texts in text_chunks(rows):
+            for *others, hashed in zip(*columns, word_hashes(texts), strict=True):
+                ordered = np.sort(shingle_hashes(hashed, min(self.shingle_words, len(hashed)) or 1))
+                yield *others, np.concatenate([ordered[:1], ordered[1:][ordered[1:] != ordered[:-1]]])
 
 
 DEFAULT_RESEMBLANCE = Resemblance()
@@ -98,8 +99,7 @@ def _sketches(docs: DataFrame, rule: Resemblance) -> DataFrame:
         return mixed(minima >> 32).astype(SIGNATURE_TYPE).tobytes()
 
     def sketch(rows: Rows) -> Rows:
-        for doc_id, text in rows:
-            shingles = rule.shingle_set(text)
+        for doc_id, shingles in rule.with_sets(rows):
             if len(shingles):
                 yield doc_id, len(shingles), xxh3_128_digest(shingles), signature(shingles)
             else:
@@ -197,7 +197,7 @@ def _links(tiles: DataFrame, sketches: DataFrame, docs: DataFrame, rule: Resembl
         return ((tile, doc_id, group_of[doc_id], others) for doc_id, others in partners.items())
 
     def confirm(_: int, members: Rows) -> Iterator[tuple[int, int]]:
-        held = {doc_id: (group, others, rule.shingle_set(text)) for doc_id, group, others, text in members}
+        held = {doc_id: rest for doc_id, *rest in rule.with_sets(members)}
         joined = {group: {group} for group, _, _ in held.values()}
         for doc_id, (group, others, mine) in held.items():
             for other in others:
@@ -249,6 +249,7 @@ def near_duplicate_groups(docs: DataFrame, rule: Resemblance = DEFAULT_RESEMBLAN
 def drop_near_duplicates(docs: DataFrame, rule: Resemblance = DEFAULT_RESEMBLANCE) -> DataFrame:
     """The documents that ``near_duplicate_groups`` keeps, with all their columns."""
     named = one_per_id(docs)
-    later = store(_groups(named, rule).where(F.col("doc_id") != F.col("component_id")).select("doc_id"), "dropped")
+    followers = _groups(named, rule).where(F.col("doc_id") != F.col("component_id"))
+    later = store(followers.select("doc_id"), "dropped")
     kept = named.join(broadcast_if_small(later), named["doc_id"] == later["doc_id"], "left_anti")
     return kept.union(docs.where(F.isnull("doc_id")))

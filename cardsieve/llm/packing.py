@@ -20,7 +20,7 @@ from xxhash import xxh3_64_intdigest
 
 from cardsieve.llm.bm25 import InvertedIndex, Statistics
 from cardsieve.llm.documents import store, text_bytes
-from cardsieve.llm.tasks import Rows, in_chunks, map_groups, map_rows
+from cardsieve.llm.tasks import Rows, in_chunks, map_groups, map_rows, text_chunks
 from cardsieve.llm.tokenizing import PackedEncoder, TokenizerFile
 
 SEQUENCE_TOKENS = 4096
@@ -28,7 +28,6 @@ SHARD_TOKENS = 2**21
 # A document takes this much room in a shard beside its tokens, which bounds the number of tiny ones.
 DOCUMENT_TOKENS = 64
 SEQUENCES_PER_SHARD = 2**32
-BYTES_AT_A_TIME = 256 * 1024
 
 ID_TYPE = np.dtype("<u4")
 PIECES = "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, score double, ids binary"
@@ -39,8 +38,8 @@ def _encoded(docs: DataFrame, tokenizer: TokenizerFile, end_id: int, id_type: np
 
     def encode(rows: Rows) -> Rows:
         encoder = PackedEncoder(tokenizer, id_type)
-        for chunk in in_chunks(rows, lambda row: len(row[1]) + 1, BYTES_AT_A_TIME):
-            for (doc_id, _), ids in zip(chunk, encoder([text for _, text in chunk]), strict=True):
+        for doc_ids, texts in text_chunks(rows):
+            for doc_id, ids in zip(doc_ids, encoder(texts), strict=True):
                 yield doc_id, len(ids) // id_type.itemsize + 1, ids + end
 
     return store(map_rows(docs.select("doc_id", text_bytes()), encode, "doc_id long, doc_tokens long, ids binary"), "ids")

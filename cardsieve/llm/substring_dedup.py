@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardsieve.functions.measures import as_rows, record
-from cardsieve.llm.alignment import exact_matches, near_matches, run_sums
+from cardsieve.llm.alignment import align, run_sums
 from cardsieve.llm.compact_windows import compact_windows
 from cardsieve.llm.documents import (
     BLANK,
@@ -32,7 +32,7 @@ from cardsieve.llm.documents import (
     with_texts,
     words,
 )
-from cardsieve.llm.shingles import mixed, shingle_hashes, word_hashes
+from cardsieve.llm.shingles import mixed, shingled
 from cardsieve.llm.tasks import Rows, map_rows
 from cardsieve.operators.skew import broadcast_if_small, hot_keys, shuffled_join
 
@@ -134,22 +134,17 @@ def _verified(candidates: DataFrame, familiar: DataFrame, docs: DataFrame, rule:
     """Per document, its verified ``passages``, and where familiar ones without an exact source start."""
     width, overhang = rule.width, rule.shingle_words - 1
 
-    def shingled(text: bytes) -> np.ndarray:
-        return shingle_hashes(word_hashes(text), rule.shingle_words)
-
     def verify(rows: Rows) -> Rows:
         for doc_id, stretches, familiar_bounds, text in rows:
-            shingles, passages = shingled(text), set()
-            unsettled = np.zeros(len(shingles), bool)
+            shingles, *excerpts = shingled([text, *(one.pop("excerpt") for one in stretches)], rule.shingle_words)
+            passages, unsettled = set(), np.zeros(len(shingles), bool)
             for since, until in familiar_bounds:
                 unsettled[since:until] = True
-            for since, until, source_id, source_since, excerpt in map(dict.values, stretches):
-                mine, theirs = shingles[since:until], shingled(excerpt)
-                matches = list(near_matches(mine, theirs, width, rule.threshold))
-                for exact in exact_matches(mine, theirs, width):
+            for stretch, excerpt in zip(stretches, excerpts, strict=True):
+                since, until, source_id, source_since = stretch.values()
+                matches, exact_matches = align(shingles[since:until], excerpt, width, rule.threshold)
+                for exact in exact_matches:
                     unsettled[since + exact.start : since + exact.end - width + 1] = False
-                    if not any(near.start <= exact.start and exact.end <= near.end for near in matches):
-                        matches.append(exact)
                 for start, end, source_start, source_end, similarity in matches:
                     source = source_id, source_since + source_start, source_since + source_end + overhang
                     passages.add((since + start, since + end + overhang, *source, similarity))

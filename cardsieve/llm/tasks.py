@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 Rows = Iterator[tuple]
 
 ROWS_AT_A_TIME = 256
+TEXT_BYTES_AT_A_TIME = 256 * 1024
 
 
 def _rows(batches: Iterable[pa.RecordBatch]) -> Rows:
@@ -68,3 +69,9 @@ def in_chunks(rows: Iterable[tuple], size: Callable[[tuple], int], limit: int) -
             chunk, filled = [], 0
     if chunk:
         yield chunk
+
+
+def text_chunks(rows: Iterable[tuple]) -> Iterator[tuple[tuple, ...]]:
+    """Rows that end with a text, as columns of about as much text as fits a processor's cache."""
+    chunks = in_chunks(rows, lambda row: len(row[-1]) + 1, TEXT_BYTES_AT_A_TIME)
+    return (tuple(zip(*chunk, strict=True)) for chunk in chunks)

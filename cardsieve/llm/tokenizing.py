@@ -82,7 +82,7 @@ class PackedEncoder:
             self._ends_word[[number for piece, number in loaded.get_vocab().items() if piece.endswith(suffix)]] = True
         self._is_wordwise = bool(suffix) and self._by_word([PROBE.encode()]) == self._whole([PROBE])
 
-    def __call__(self, texts: list[bytes]) -> list[bytes]:
+    def __call__(self, texts: Iterable[bytes]) -> list[bytes]:
         if self._is_wordwise:
             return self._by_word(texts)
         return self._whole([text.decode(errors="replace") for text in texts])
@@ -90,7 +90,7 @@ class PackedEncoder:
     def _whole(self, texts: Iterable[str]) -> list[bytes]:
         return [array(self._id_type.char, ids).tobytes() for ids in self._encode(list(texts))]
 
-    def _by_word(self, texts: list[bytes]) -> list[bytes]:
+    def _by_word(self, texts: Iterable[bytes]) -> list[bytes]:
         if len(self._known) > CACHED_WORDS:
             self._known.clear()
         worded = [CLOSING_MARK.sub(rb" \g<0>", text).split() for text in texts]
