@@ -29,7 +29,7 @@ from cardsieve.llm.components import star_components
 from cardsieve.llm.documents import one_per_id, store, text_bytes, with_texts
 from cardsieve.llm.shingles import coefficients, mixed, shingle_hashes, word_hashes
 from cardsieve.llm.tasks import Rows, map_groups, map_rows, text_chunks
-from cardsieve.operators.skew import balanced_join, broadcast_if_small, hot_keys
+from cardsieve.operators.skew import balanced_join, broadcast_if_small, hot_keys, shuffled_join
 
 # A signature keeps two bytes of each minimum.
 SIGNATURE_TYPE = np.dtype(np.uint16)
@@ -126,7 +126,7 @@ def _bucket_members(sketches: DataFrame, rule: Resemblance) -> DataFrame:
     entries = banded.select("doc_id", "band", bucket.alias("bucket"))
     buckets = entries.groupBy("bucket").agg(F.min("doc_id").alias("first"), F.count("*").alias("size"))
     shared = store(buckets.where(F.col("size") > 1), "buckets")
-    members = balanced_join(entries, shared, "bucket", salt="doc_id", hot=hot_keys(shared, "bucket", count="size"))
+    members = shuffled_join(entries, shared, "bucket", salt="doc_id", hot=hot_keys(shared, "bucket", count="size"))
     return store(members.where(F.col("doc_id") != F.col("first")), "bucket-members")
 
 
@@ -210,7 +210,7 @@ def _links(tiles: DataFrame, sketches: DataFrame, docs: DataFrame, rule: Resembl
                     joined.update(dict.fromkeys(merged, merged))
                     yield doc_id, other
 
-    signed = balanced_join(store(tiles, "tiles"), sketches.drop("digest"), "doc_id", salt="tile")
+    signed = shuffled_join(store(tiles, "tiles"), sketches.drop("digest"), "doc_id", salt="tile")
     signed = signed.select("band", "tile", "doc_id", "group", "side", "n_shingles", "signature")
     schema = "tile long, doc_id long, group long, partners array<long>"
     alike = store(map_groups(signed, ["band", "tile"], ["doc_id"], verify_signatures, schema), "alike-signatures")
