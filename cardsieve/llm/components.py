@@ -10,26 +10,27 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardsieve.functions.measures import as_rows, record
-from cardsieve.llm.documents import store
+from cardsieve.llm.documents import store_narrow
 from cardsieve.operators.skew import look_up
 
 
 def _with_smallest_neighbour(edges: DataFrame, of: str, other: str) -> DataFrame:
     smallest = edges.groupBy(F.col("node").alias("of")).agg(F.min("component"))
-    return look_up(edges, store(smallest.toDF(of, "smallest"), "smallest-neighbours"), of, salt=other)
+    return look_up(edges, store_narrow(smallest.toDF(of, "smallest"), "smallest-neighbours"), of, salt=other)
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Every node hands its greater neighbours to the smallest of its neighbours and itself."""
     moved = _with_smallest_neighbour(edges, "component", "node")
-    return store(moved.select("node", F.coalesce("smallest", "component").alias("component")).distinct(), "edges")
+    handed_on = moved.select("node", F.coalesce("smallest", "component").alias("component"))
+    return store_narrow(handed_on.distinct(), "edges")
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Every node ties itself and its other smaller neighbours to the smallest of them."""
     node = F.when(F.col("component") == F.col("smallest"), F.col("node")).otherwise(F.col("component"))
     moved = _with_smallest_neighbour(edges, "node", "component")
-    return store(moved.select(node.alias("node"), F.col("smallest").alias("component")).distinct(), "edges")
+    return store_narrow(moved.select(node.alias("node"), F.col("smallest").alias("component")).distinct(), "edges")
 
 
 def _are_stars(edges: DataFrame) -> bool:
@@ -45,7 +46,7 @@ def star_components(links: DataFrame) -> DataFrame:
     The smallest node of a component has no row. Repeated pairs, loops and pairs with a null count for nothing.
     """
     ends = links.select(F.greatest(*links.columns).alias("node"), F.least(*links.columns).alias("component"))
-    edges = store(ends.where(F.col("node") != F.col("component")).distinct(), "edges")
+    edges = store_narrow(ends.where(F.col("node") != F.col("component")).distinct(), "edges")
     while not _are_stars(edges):
         edges = _small_star(_large_star(edges))
     return edges

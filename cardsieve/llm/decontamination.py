@@ -20,7 +20,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cardsieve.llm.documents import PLAIN_WORD, ascii_lower, store, whole_text, word_count, words
+from cardsieve.llm.documents import PLAIN_WORD, ascii_lower, store, store_narrow, whole_text, word_count, words
 from cardsieve.operators.skew import balanced_join, look_up, matching
 
 # Tells a row from every row that could have another result, and is never null.
@@ -84,13 +84,13 @@ def _item_windows(benchmark: DataFrame, rule: Overlap) -> DataFrame:
     cut = F.explode(F.transform(starts, lambda start: F.slice("words", start, rule.window_words)))
     windows = benchmark.select("item_id", _words()).select("item_id", cut.alias("window"))
     phrases = windows.select("item_id", F.array_join("window", " ").alias("phrase"), F.size("window").alias("length"))
-    return store(phrases.where(F.col("length") > 0).distinct(), "item-windows")
+    return store_narrow(phrases.where(F.col("length") > 0).distinct(), "item-windows")
 
 
 def _candidates(docs: DataFrame, windows: DataFrame, rule: Overlap) -> DataFrame:
     """The stretches that pass the filters: a row's key, a ``start``, and the ``phrase`` that may stand there."""
     phrases = windows.select("phrase", "length").distinct().withColumn("words", F.split("phrase", " "))
-    tokens = store(phrases.select("phrase", "length", _shingles("words", rule.width())), "window-shingles")
+    tokens = store_narrow(phrases.select("phrase", "length", _shingles("words", rule.width())), "window-shingles")
     widths = [width for (width,) in tokens.select(rule.width()).distinct().collect()] or [rule.shingle_words]
 
     worded = _keyed(docs, _words()).withColumn("width", F.explode(F.lit(widths)))
@@ -98,12 +98,12 @@ def _candidates(docs: DataFrame, windows: DataFrame, rule: Overlap) -> DataFrame
     everywhere = sized.select(*ROW_KEY, "n_words", _shingles("words", F.col("width"))).withColumnRenamed("offset", "at")
     occurrences = store(matching(everywhere, tokens, "shingle", salt="id_hash"), "shingle-occurrences")
 
-    counts = store(occurrences.groupBy("shingle").count(), "shingle-counts")
+    counts = store_narrow(occurrences.groupBy("shingle").count(), "shingle-counts")
     rarest_first = Window.partitionBy("phrase").orderBy(F.asc_nulls_first("count"), "shingle", "offset")
     ranked = look_up(tokens, counts, "shingle", salt="phrase").withColumn("rank", F.row_number().over(rarest_first))
     prefixes = ranked.where((F.col("rank") <= rule.allowed_misses() + 1) & F.isnotnull("count")).drop("rank", "count")
 
-    joined = balanced_join(occurrences, store(prefixes, "prefixes"), "shingle", salt="id_hash")
+    joined = balanced_join(occurrences, store_narrow(prefixes, "prefixes"), "shingle", salt="id_hash")
     start, room = F.col("at") - F.col("offset"), F.col("n_words") - F.col("length")
     fitting = joined.where((room >= 0) & start.between(0, room))
     return store(fitting.select(*ROW_KEY, "n_words", start.alias("start"), "length", "phrase").distinct(), "candidates")
@@ -118,7 +118,7 @@ def _hits(docs: DataFrame, windows: DataFrame, rule: Overlap) -> DataFrame:
     def with_wording(stretch: Column) -> Column:
         return stretch.withField("found", F.slice("words", stretch["start"] + 1, stretch["length"]))
 
-    fetched = balanced_join(_keyed(docs, "text"), store(wanted, "stretches"), *ROW_KEY, salt="id_hash")
+    fetched = balanced_join(_keyed(docs, "text"), store_narrow(wanted, "stretches"), *ROW_KEY, salt="id_hash")
     worded = fetched.select(*ROW_KEY, "stretches", _words())
     stretches = worded.select(*ROW_KEY, F.inline(F.transform("stretches", with_wording))).distinct()
 
@@ -157,7 +157,7 @@ def benchmark_overlap(docs: DataFrame, benchmark: DataFrame, rule: Overlap = DEF
     hits = _hits(docs, windows, rule)
     quoted = balanced_join(hits.select(*ROW_KEY, "phrase"), windows, "phrase", salt="id_hash")
     items = quoted.groupBy(*ROW_KEY).agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
-    findings = store(_coverage(hits).drop("n_words").join(items, list(ROW_KEY)), "findings")
+    findings = store_narrow(_coverage(hits).drop("n_words").join(items, list(ROW_KEY)), "findings")
 
     counted = _keyed(docs, "doc_id", word_count(whole_text(), PLAIN_WORD).alias("n_words"))
     nothing = {"n_hit": F.lit(0), "spans": F.array(), "item_ids": F.array()}
@@ -169,6 +169,6 @@ def benchmark_overlap(docs: DataFrame, benchmark: DataFrame, rule: Overlap = DEF
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, rule: Overlap = DEFAULT_OVERLAP) -> DataFrame:
     """The documents that are not contaminated, with all their columns."""
     coverage = _coverage(_hits(docs, _item_windows(benchmark, rule), rule))
-    contaminated = store(coverage.where(rule.contaminates()).select(*ROW_KEY), "contaminated")
+    contaminated = store_narrow(coverage.where(rule.contaminates()).select(*ROW_KEY), "contaminated")
     boxed = _keyed(docs, F.struct("*").alias("document"))
     return balanced_join(boxed, contaminated, *ROW_KEY, salt="id_hash", how="left_anti").select("document.*")

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardsieve.operators.skew import first_per_key, matching, shuffled_join
+from cardsieve.session import shuffle_partitions
 from cardsieve.sources.scratch import stage
 
 BLANK = r"[\x20\x09-\x0D]"
@@ -21,6 +22,7 @@ STORING = {
     "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
     "spark.sql.parquet.compression.codec": "zstd",
 }
+NARROW_PARTITIONS_PER_TASK = 8
 
 
 def store(rows: DataFrame, purpose: str) -> DataFrame:
@@ -36,6 +38,13 @@ def store(rows: DataFrame, purpose: str) -> DataFrame:
             settings.set(name, value)
 
 
+def store_narrow(rows: DataFrame, purpose: str) -> DataFrame:
+    """``store`` for ids and counts, which would make tiny files if they were written by as many tasks as texts are."""
+    spark = rows.sparkSession
+    tasks = max(spark.sparkContext.defaultParallelism, shuffle_partitions(spark) // NARROW_PARTITIONS_PER_TASK)
+    return store(rows.coalesce(tasks), purpose)
+
+
 def whole_text() -> Column:
     """The ``text`` column, with null as empty."""
     return F.coalesce("text", F.lit(""))

@@ -26,7 +26,7 @@ from xxhash import xxh3_128_digest
 
 from cardsieve.functions.measures import as_rows, record
 from cardsieve.llm.components import star_components
-from cardsieve.llm.documents import one_per_id, store, text_bytes, with_texts
+from cardsieve.llm.documents import one_per_id, store, store_narrow, text_bytes, with_texts
 from cardsieve.llm.shingles import coefficients, mixed, shingle_hashes, word_hashes
 from cardsieve.llm.tasks import Rows, map_groups, map_rows, text_chunks
 from cardsieve.operators.skew import balanced_join, broadcast_if_small, hot_keys, shuffled_join
@@ -113,9 +113,9 @@ def _exact_copies(sketches: DataFrame) -> DataFrame:
     """Each document whose set equals an earlier one's, with the first of them as its ``original``."""
     digests = sketches.select("doc_id", "digest").dropna()
     sets = digests.groupBy("digest").agg(F.min("doc_id").alias("original"), F.count("*").alias("count"))
-    repeated = store(sets.where(F.col("count") > 1).drop("count"), "repeated-sets")
+    repeated = store_narrow(sets.where(F.col("count") > 1).drop("count"), "repeated-sets")
     copies = balanced_join(digests, repeated, "digest", salt="doc_id").where(F.col("doc_id") != F.col("original"))
-    return store(copies.select("doc_id", "original"), "copies")
+    return store_narrow(copies.select("doc_id", "original"), "copies")
 
 
 def _bucket_members(sketches: DataFrame, rule: Resemblance) -> DataFrame:
@@ -145,7 +145,7 @@ def _tiles_across_groups(members: DataFrame, components: DataFrame) -> DataFrame
     """
     known = broadcast_if_small(components.toDF("doc_id", "component"))
     labelled = members.where(F.col("size") > 2).join(known, "doc_id", "left")
-    grouped = store(labelled.withColumn("group", F.coalesce("component", "doc_id")), "grouped-members")
+    grouped = store_narrow(labelled.withColumn("group", F.coalesce("component", "doc_id")), "grouped-members")
 
     groups = grouped.groupBy("bucket", "group").count()
     apart = F.when(F.max("count") > BLOCK_DOCUMENTS, F.max("count")).otherwise(0)
@@ -155,7 +155,7 @@ def _tiles_across_groups(members: DataFrame, components: DataFrame) -> DataFrame
         F.ceil(apart / BLOCK_DOCUMENTS).alias("crowd_blocks"),
         F.ceil((F.sum("count") - apart) / BLOCK_DOCUMENTS).alias("mixed_blocks"),
     )
-    unsettled = store(cuts.where(F.col("groups") > 1), "unsettled-buckets")
+    unsettled = store_narrow(cuts.where(F.col("groups") > 1), "unsettled-buckets")
 
     in_crowd, draw, mixed_blocks = F.col("group") == F.col("crowd"), F.xxhash64("doc_id"), F.col("mixed_blocks")
     block = F.when(in_crowd, mixed_blocks + F.pmod(draw, "crowd_blocks")).otherwise(F.pmod(draw, mixed_blocks))
@@ -210,7 +210,7 @@ def _links(tiles: DataFrame, sketches: DataFrame, docs: DataFrame, rule: Resembl
                     joined.update(dict.fromkeys(merged, merged))
                     yield doc_id, other
 
-    signed = shuffled_join(store(tiles, "tiles"), sketches.drop("digest"), "doc_id", salt="tile")
+    signed = shuffled_join(store_narrow(tiles, "tiles"), sketches.drop("digest"), "doc_id", salt="tile")
     signed = signed.select("band", "tile", "doc_id", "group", "side", "n_shingles", "signature")
     schema = "tile long, doc_id long, group long, partners array<long>"
     alike = store(map_groups(signed, ["band", "tile"], ["doc_id"], verify_signatures, schema), "alike-signatures")
@@ -250,6 +250,6 @@ def drop_near_duplicates(docs: DataFrame, rule: Resemblance = DEFAULT_RESEMBLANC
     """The documents that ``near_duplicate_groups`` keeps, with all their columns."""
     named = one_per_id(docs)
     followers = _groups(named, rule).where(F.col("doc_id") != F.col("component_id"))
-    later = store(followers.select("doc_id"), "dropped")
+    later = store_narrow(followers.select("doc_id"), "dropped")
     kept = named.join(broadcast_if_small(later), named["doc_id"] == later["doc_id"], "left_anti")
     return kept.union(docs.where(F.isnull("doc_id")))

@@ -27,6 +27,7 @@ from cardsieve.llm.documents import (
     let,
     one_per_id,
     store,
+    store_narrow,
     text_bytes,
     whole_text,
     with_texts,
@@ -118,7 +119,7 @@ def _candidates(collisions: DataFrame, docs: DataFrame, rule: Repetition) -> Dat
         (F.max("until") + 2 * rule.min_words).alias("until"),
     )
     single_spaced = F.trim(F.regexp_replace("text", rf"{BLANK}{{2,}}|[\x09-\x0D]", " "))
-    sources = with_texts(store(stretches, "stretches"), docs, "source_id", "doc_id", single_spaced)
+    sources = with_texts(store_narrow(stretches, "stretches"), docs, "source_id", "doc_id", single_spaced)
 
     shift = F.col("lane") * LANE_WORDS
     source_since = F.greatest(F.col("since") + shift - LANE_WORDS // 2, F.lit(0))
@@ -239,7 +240,7 @@ def cut_repeated_passages(docs: DataFrame, rule: Repetition = DEFAULT_REPETITION
     def boxed(rows: DataFrame) -> DataFrame:
         return rows.select("doc_id", F.struct("*").alias("document"))
 
-    marked = boxed(named).join(broadcast_if_small(store(repeats, "repeats")), "doc_id", "left")
+    marked = boxed(named).join(broadcast_if_small(store_narrow(repeats, "repeats")), "doc_id", "left")
     everything = marked.unionByName(boxed(docs.where(F.isnull("doc_id"))), allowMissingColumns=True)
     cut = everything.select("document", "source_ids", as_rows([_cut(F.col("document.text"), F.col("spans"))]))
     removed, sources = F.col("removed").cast("long"), F.coalesce("source_ids", F.array())
