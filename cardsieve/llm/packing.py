@@ -15,7 +15,6 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from cardsieve.llm.bm25 import InvertedIndex, Statistics
@@ -30,7 +29,9 @@ DOCUMENT_TOKENS = 64
 SEQUENCES_PER_SHARD = 2**32
 
 ID_TYPE = np.dtype("<u4")
-PIECES = "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, score double, ids binary"
+PIECES = """
+    doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, score double, ids binary
+"""
 
 
 def _encoded(docs: DataFrame, tokenizer: TokenizerFile, end_id: int, id_type: np.dtype) -> DataFrame:
@@ -42,7 +43,8 @@ def _encoded(docs: DataFrame, tokenizer: TokenizerFile, end_id: int, id_type: np
             for doc_id, ids in zip(doc_ids, encoder(texts), strict=True):
                 yield doc_id, len(ids) // id_type.itemsize + 1, ids + end
 
-    return store(map_rows(docs.select("doc_id", text_bytes()), encode, "doc_id long, doc_tokens long, ids binary"), "ids")
+    schema = "doc_id long, doc_tokens long, ids binary"
+    return store(map_rows(docs.select("doc_id", text_bytes()), encode, schema), "ids")
 
 
 def _with_shards(encoded: DataFrame, statistics: Statistics, id_type: np.dtype, shard_tokens: int) -> DataFrame:
@@ -109,10 +111,13 @@ def pack_by_retrieval(
     encoded = _encoded(docs, tokenizer, end_id, id_type)
     statistics = Statistics.gather(encoded, vocabulary_size, id_type)
 
+    def room(row: tuple[int, bytes]) -> int:
+        return len(row[1]) // id_type.itemsize + DOCUMENT_TOKENS
+
     def pack(shard: int, members: Rows) -> Rows:
         filled = 0
         # Only rows that are equal in id and text can overfill a shard. They are then indexed in turns.
-        for chunk in in_chunks(members, lambda row: len(row[1]) // id_type.itemsize + DOCUMENT_TOKENS, 2 * shard_tokens):
+        for chunk in in_chunks(members, room, 2 * shard_tokens):
             documents = [np.frombuffer(ids, id_type) for _, ids in chunk]
             for chosen, score in _retrieval_order(documents, statistics, filled, sequence_tokens):
                 ids, start = documents[chosen].astype(ID_TYPE), 0

@@ -55,7 +55,8 @@ def map_groups(
         for key, members in groupby(given, lambda row: row[:width]):
             yield from function(*key, (row[width:] for row in members))
 
-    return map_rows(rows.select(*keys, *others).repartition(*keys).sortWithinPartitions(*keys, *order), by_group, schema)
+    gathered = rows.select(*keys, *others).repartition(*keys).sortWithinPartitions(*keys, *order)
+    return map_rows(gathered, by_group, schema)
 
 
 def in_chunks(rows: Iterable[tuple], size: Callable[[tuple], int], limit: int) -> Iterator[list[tuple]]:
