@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from cardsieve.functions.measures import is_true
 from cardsieve.operators.skew import fits_broadcast, matching
-from cardsieve.sources.scratch import stage
 
 
 def confirmed_frauds(labels: DataFrame) -> DataFrame:
@@ -31,9 +30,9 @@ def only_frauds(rows: DataFrame, labels: DataFrame) -> DataFrame:
 
 def defrauded_histories(fact: DataFrame, labels: DataFrame) -> DataFrame:
     """All that is needed to score the confirmed frauds: they themselves, and their customers' other rows."""
-    frauds = stage(only_frauds(fact, labels).select(*fact.columns), "frauds")
+    frauds = only_frauds(fact, labels).select(*fact.columns)
     histories = matching(fact, frauds, "customer_id", salt="transaction_id")
-    return stage(histories.unionByName(frauds.where(F.isnull("customer_id"))), "defrauded-histories")
+    return histories.unionByName(frauds.where(F.isnull("customer_id")))
 
 
 def label_conflicts(labels: DataFrame) -> DataFrame:

@@ -20,6 +20,7 @@ from cardsieve.operators.history import (
     with_history,
 )
 from cardsieve.operators.skew import hot_keys, look_up
+from cardsieve.session import concurrently
 
 SIGNALS = ("geo_mismatch", "amount_anomaly", "odd_hour", "velocity", "new_merchant_high_value", "cnp")
 # The signals that need no other transaction.
@@ -103,12 +104,16 @@ def score(
 
     Measures in ``also`` share the same shuffle. Columns that a caller doesn't use are pruned before it.
     """
-    located = look_up(timeline(fact), locations, "location_id", salt="transaction_id")
-    # The channel's signal is settled per channel, and its flag is shuffled instead of its name.
-    flags = channels.withColumn("cnp", rules.cnp())
-    rows = look_up(located, flags, "channel_id", salt="transaction_id", source=fact).fillna({"cnp": 0})
+
+    def described() -> DataFrame:
+        located = look_up(timeline(fact), locations, "location_id", salt="transaction_id")
+        # The channel's signal is settled per channel, and its flag is shuffled instead of its name.
+        flags = channels.withColumn("cnp", rules.cnp())
+        return look_up(located, flags, "channel_id", salt="transaction_id", source=fact).fillna({"cnp": 0})
+
+    rows, hot = concurrently(fact.sparkSession, described, lambda: hot_keys(fact, "customer_id"))
     measures = (Previous(), rules.trailing_count(), MedianSpend(), FirstAtMerchant(), *also)
-    measured = with_history(rows, *measures, hot=hot_keys(fact, "customer_id"))
+    measured = with_history(rows, *measures, hot=hot)
     signalled = measured.withColumns(rules.columns(tuple(name for name in SIGNALS if name != "cnp")))
     return signalled.withColumns({"risk_score": row_sum(SIGNALS), "transaction_ts": from_wall_seconds(F.col("second"))})
 

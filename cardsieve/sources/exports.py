@@ -11,7 +11,7 @@ from cardsieve.errors import CardsieveError, MissingExportError
 from cardsieve.functions.measures import total
 from cardsieve.functions.records import delivery_day
 from cardsieve.operators.skew import broadcast_if_small
-from cardsieve.session import with_settings
+from cardsieve.session import concurrently, with_settings
 from cardsieve.sources.files import Folder
 
 EXPORT_FOLDER = "transactions"
@@ -44,7 +44,7 @@ def _file_name() -> Column:
 
 def _file_path(name: Column) -> Column:
     decoded = F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))
-    return F.regexp_replace(decoded, "/file=([^/]+)/.*", "/$1")
+    return F.regexp_replace(decoded, "/file=([^/]+)/.*", "/$1").alias("file_path")
 
 
 class Landing:
@@ -69,7 +69,8 @@ class Landing:
         day = F.greatest(F.lit(-LAST_DAY), F.least(F.lit(LAST_DAY), F.unix_date("dt")))
         files, order = files.withColumn("day_id", day.cast("long") * IDS_PER_DAY), ["dt", "name"]
 
-        free_id = F.col("day_id")
+        # Names compress so well that their shuffled size would pass for one that fits a hash join.
+        free_id, known = F.col("day_id"), known and known.hint("merge")
         if known and only_new:
             used = known.groupBy("day_id").agg(F.max("end_id").alias("free_id"))
             files = files.join(known, "name", "left_anti").join(used, "day_id", "left")
@@ -91,16 +92,19 @@ class Landing:
         than bytes, so the ids of two blocks never meet. Files of other days, and files that are
         older than all of these, are not opened.
         """
-        scope = F.collect_set(F.unix_date("dt")), F.min("changed_ms"), F.max(F.col("end_id") - F.col("day_id"))
-        count, size, days, oldest, most_ids = files.agg(F.count("*"), total("size"), *scope).first()
-        if count and most_ids > IDS_PER_DAY:
-            raise CardsieveError(f"The exports of one day in {self._folder.path} exceed {IDS_PER_DAY} bytes")
-
-        # Each block is read as a partition of its own, which restarts the count. Tasks are then filled as usual.
         settings = self._spark._jsparkSession.sessionState().conf()
         task_bytes, file_cost = settings.filesMaxPartitionBytes(), settings.filesOpenCostInBytes()
+        # Each block is read as a partition of its own, which restarts the count. Tasks are then filled as usual.
         one_block_each = {"spark.sql.files.openCostInBytes": task_bytes, "spark.sql.files.maxPartitionNum": 2**31 - 1}
-        text = with_settings(self._spark, one_block_each).read.text(self._folder.path, recursiveFileLookup=True)
+        scope = F.collect_set(F.unix_date("dt")), F.min("changed_ms"), F.max(F.col("end_id") - F.col("day_id"))
+        text, places, (count, size, days, oldest, most_ids) = concurrently(
+            self._spark,
+            lambda: with_settings(self._spark, one_block_each).read.text(self._folder.path, recursiveFileLookup=True),
+            lambda: broadcast_if_small(files.select("name", _file_path(F.col("name")), "dt", "first_id")),
+            files.agg(F.count("*"), total("size"), *scope).first,
+        )
+        if count and most_ids > IDS_PER_DAY:
+            raise CardsieveError(f"The exports of one day in {self._folder.path} exceed {IDS_PER_DAY} bytes")
         tasks = max(self._spark.sparkContext.defaultParallelism, (size + count * file_cost) // task_bytes)
 
         is_recent = F.unix_millis("_metadata.file_modification_time") >= oldest
@@ -109,6 +113,5 @@ class Landing:
         lines = text.where(is_recent & is_due & (F.col("value") != "")).select(
             F.col("value").alias("line_text"), _file_name().alias("name"), position.alias("position")
         )
-        places = files.select("name", _file_path(F.col("name")).alias("file_path"), "dt", "first_id")
-        located = lines.coalesce(tasks).join(broadcast_if_small(places), "name")
+        located = lines.coalesce(tasks).join(places, "name")
         return located.select((F.col("first_id") + F.col("position")).alias("row_id"), "file_path", "dt", "line_text")

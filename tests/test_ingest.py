@@ -106,6 +106,14 @@ def test_late_files_give_the_same_first_deliveries_whether_added_or_ingested_in_
         assert by_key(kept, "transaction_id", "amount") == {"T1": 5, "T2": 6}
 
 
+def test_a_compacted_raw_zone_goes_on_taking_new_files(landing, zone):
+    for number in range(3):
+        assert len(zone.compact_appended()) == (3 if number == 2 else 0)
+        land_export(landing, "2024-04-05", [export_line(f"T{number}")], name=f"export_{9 - number}.csv")
+        raw = ingest_exports(str(landing), zone, only_new=True)
+    assert in_order(raw, "row_id", "transaction_id", "dt") == [(f"T{number}", date(2024, 4, 5)) for number in range(3)]
+
+
 def test_ids_do_not_run_out_after_many_million_files_or_on_far_off_days(spark, landing):
     for day in ("0001-01-01", "2024-04-05", "9999-12-31"):
         land_export(landing, day, [export_line("T1")])
