@@ -29,7 +29,7 @@ from cardsieve.llm.components import star_components
 from cardsieve.llm.documents import one_per_id, store, store_narrow, text_bytes, with_texts
 from cardsieve.llm.shingles import coefficients, mixed, shingle_hashes, word_hashes
 from cardsieve.llm.tasks import Rows, map_groups, map_rows, text_chunks
-from cardsieve.operators.skew import balanced_join, broadcast_if_small, hot_keys, shuffled_join
+from cardsieve.operators.skew import balanced_join, broadcast_if_small, hot_keys, matching, shuffled_join
 
 # A signature keeps two bytes of each minimum.
 SIGNATURE_TYPE = np.dtype(np.uint16)
@@ -210,7 +210,10 @@ def _links(tiles: DataFrame, sketches: DataFrame, docs: DataFrame, rule: Resembl
                     joined.update(dict.fromkeys(merged, merged))
                     yield doc_id, other
 
-    signed = shuffled_join(store_narrow(tiles, "tiles"), sketches.drop("digest"), "doc_id", salt="tile")
+    tiles = store_narrow(tiles, "tiles")
+    # Most documents are in no tile, and their signatures stay where they are.
+    wanted = matching(sketches.drop("digest"), tiles, "doc_id", salt="doc_id")
+    signed = shuffled_join(tiles, wanted, "doc_id", salt="tile")
     signed = signed.select("band", "tile", "doc_id", "group", "side", "n_shingles", "signature")
     schema = "tile long, doc_id long, group long, partners array<long>"
     alike = store(map_groups(signed, ["band", "tile"], ["doc_id"], verify_signatures, schema), "alike-signatures")
