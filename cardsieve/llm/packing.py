@@ -27,6 +27,7 @@ SHARD_TOKENS = 2**21
 # A document takes this much room in a shard beside its tokens, which bounds the number of tiny ones.
 DOCUMENT_TOKENS = 64
 SEQUENCES_PER_SHARD = 2**32
+ENCODED_BYTES_AT_A_TIME = 40 * 1024**2
 
 ID_TYPE = np.dtype("<u4")
 PIECES = """
@@ -39,7 +40,7 @@ def _encoded(docs: DataFrame, tokenizer: TokenizerFile, end_id: int, id_type: np
 
     def encode(rows: Rows) -> Rows:
         encoder = PackedEncoder(tokenizer, id_type)
-        for doc_ids, texts in text_chunks(rows):
+        for doc_ids, texts in text_chunks(rows, ENCODED_BYTES_AT_A_TIME):
             for doc_id, ids in zip(doc_ids, encoder(texts), strict=True):
                 yield doc_id, len(ids) // id_type.itemsize + 1, ids + end
 

@@ -12,6 +12,7 @@ Rows = Iterator[tuple]
 
 ROWS_AT_A_TIME = 256
 TEXT_BYTES_AT_A_TIME = 256 * 1024
+ROW_BYTES = 200
 
 
 def _rows(batches: Iterable[pa.RecordBatch]) -> Rows:
@@ -72,7 +73,7 @@ def in_chunks(rows: Iterable[tuple], size: Callable[[tuple], int], limit: int) -
         yield chunk
 
 
-def text_chunks(rows: Iterable[tuple]) -> Iterator[tuple[tuple, ...]]:
-    """Rows that end with a text, as columns of about as much text as fits a processor's cache."""
-    chunks = in_chunks(rows, lambda row: len(row[-1]) + 1, TEXT_BYTES_AT_A_TIME)
+def text_chunks(rows: Iterable[tuple], limit: int = TEXT_BYTES_AT_A_TIME) -> Iterator[tuple[tuple, ...]]:
+    """Rows that end with a text, as columns of about ``limit`` bytes. The default fits a processor's cache."""
+    chunks = in_chunks(rows, lambda row: len(row[-1]) + ROW_BYTES, limit)
     return (tuple(zip(*chunk, strict=True)) for chunk in chunks)

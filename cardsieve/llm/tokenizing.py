@@ -8,19 +8,23 @@ import re
 from array import array
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass, field
-from itertools import batched, chain, filterfalse, pairwise
+from itertools import batched, pairwise
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
+Loaded = SentencePieceProcessor | Tokenizer
+
 FOLDER_VARIABLE = "TOKENIZER_DIR"
 
-WORDS_PER_CALL = 200
-CACHED_WORDS = 800_000
-# A full stop or a comma right after a letter. Cutting it off leaves far fewer distinct words.
-CLOSING_MARK = re.compile(rb"[.,](?<=[a-z].)")
+TEXTS_PER_CALL = 200
+# Punctuation right after a small letter. Cutting it off leaves far fewer distinct words.
+CLOSING_MARK = "([a-zß-öø-ÿ])([!-/:;?])"
+COMBINING_ACCENT = "[\u0300-\u036f]"
 PROBE = " It's a probe,\tof 12 words...  (Ünïcode, e.g. 世界)\n"
 
 
@@ -40,7 +44,7 @@ class TokenizerFile:
     def is_sentencepiece(self) -> bool:
         return self.name.endswith(".model")
 
-    def load(self) -> SentencePieceProcessor | Tokenizer:
+    def load(self) -> Loaded:
         """The library's own object, without truncation or padding."""
         if self.is_sentencepiece:
             return SentencePieceProcessor(model_proto=self.content)
@@ -56,52 +60,67 @@ class TokenizerFile:
         loaded = self.load()
         return loaded.get_piece_size() if self.is_sentencepiece else max(loaded.get_vocab().values()) + 1
 
-    def encoder(self) -> Callable[[list[str]], list[list[int]]]:
+    def encoder(self, loaded: Loaded | None = None) -> Callable[[list[str]], list[list[int]]]:
         """A function from texts to their ids, which adds no special tokens."""
-        loaded = self.load()
+        loaded = loaded or self.load()
         if self.is_sentencepiece:
             return lambda texts: loaded.encode(texts, num_threads=1)
         return lambda texts: [encoding.ids for encoding in loaded.encode_batch_fast(texts, add_special_tokens=False)]
 
 
+def _per_distinct_word(texts: pa.Array, encode: Callable[[pa.Array], pa.Array]) -> pa.Array:
+    """For each text, the bytes that ``encode`` gives its words, end to end. It is given each distinct word once."""
+    split = pc.ascii_split_whitespace(texts)
+    words = split.flatten().dictionary_encode()
+    return pc.binary_join(pa.ListArray.from_arrays(split.offsets, encode(words.dictionary).take(words.indices)), b"")
+
+
 class PackedEncoder:
     """Encodes UTF-8 texts to their ids as bytes, with the same result as the library.
 
-    A vocabulary that marks the ends of words and ignores white space gives a word the same ids
-    wherever it stands. With such a one each distinct word is encoded once and then remembered,
-    which is many times faster.
+    A vocabulary that marks the ends of words and ignores case and white space gives a word the same
+    ids wherever it stands. With such a one each distinct word of a call is encoded once, which makes
+    a call with many texts many times faster.
     """
 
     def __init__(self, file: TokenizerFile, id_type: np.dtype):
-        self._encode, self._id_type = file.encoder(), id_type
-        self._known: dict[bytes, bytes] = {}
-        self._ends_word = np.zeros(file.vocabulary_size(), bool)
         loaded = file.load()
+        self._encode, self._id_type = file.encoder(loaded), id_type
         suffix = None if file.is_sentencepiece else getattr(loaded.model, "end_of_word_suffix", None)
         if suffix:
-            self._ends_word[[number for piece, number in loaded.get_vocab().items() if piece.endswith(suffix)]] = True
-        self._is_wordwise = bool(suffix) and self._by_word([PROBE.encode()]) == self._whole([PROBE])
+            vocabulary = loaded.get_vocab()
+            self._ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+            self._ends_word[[number for piece, number in vocabulary.items() if piece.endswith(suffix)]] = True
+            # Added tokens and letters with combining accents do depend on their exact spelling.
+            added = (re.escape(token.content) for token in loaded.get_added_tokens_decoder().values())
+            self._delicate = "|".join([COMBINING_ACCENT, *added])
+        self._is_wordwise = bool(suffix) and self._by_word([PROBE]) == self._whole([PROBE])
 
     def __call__(self, texts: Iterable[bytes]) -> list[bytes]:
-        if self._is_wordwise:
-            return self._by_word(texts)
-        return self._whole([text.decode(errors="replace") for text in texts])
+        decoded = (text.decode(errors="replace") for text in texts)
+        return self._by_word(decoded) if self._is_wordwise else self._whole(decoded)
 
     def _whole(self, texts: Iterable[str]) -> list[bytes]:
-        return [array(self._id_type.char, ids).tobytes() for ids in self._encode(list(texts))]
-
-    def _by_word(self, texts: Iterable[bytes]) -> list[bytes]:
-        if len(self._known) > CACHED_WORDS:
-            self._known.clear()
-        worded = [CLOSING_MARK.sub(rb" \g<0>", text).split() for text in texts]
-        new = {word: word.decode(errors="replace") for word in filterfalse(self._known.__contains__, chain(*worded))}
-        simple = [word for word, spelled in new.items() if spelled.isalpha()]
-        for some in batched(simple, WORDS_PER_CALL):
-            self._known.update(zip(some, self._together([new.pop(word) for word in some]), strict=True))
-        self._known.update(zip(new, self._whole(new.values()), strict=True))
-        return [b"".join(map(self._known.__getitem__, found)) for found in worded]
-
-    def _together(self, words: list[str]) -> Iterator[bytes]:
+        calls = (self._encode(list(some)) for some in batched(texts, TEXTS_PER_CALL))
+        return [array(self._id_type.char, ids).tobytes() for encoded in calls for ids in encoded]
+
+    def _by_word(self, texts: Iterable[str]) -> list[bytes]:
+        def encode_spellings(spellings: pa.Array) -> pa.Array:
+            plain = pc.replace_substring_regex(pc.ascii_lower(spellings), CLOSING_MARK, r"\1 \2")
+            is_delicate = pc.match_substring_regex(spellings, self._delicate, ignore_case=True)
+            return _per_distinct_word(pc.if_else(is_delicate, spellings, plain), self._encode_words)
+
+        return _per_distinct_word(pa.array(texts, pa.string()), encode_spellings).to_pylist()
+
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        packed = dict.fromkeys(words.to_numpy(zero_copy_only=False))
+        for some in batched([word for word in packed if word.isalpha()], TEXTS_PER_CALL):
+            packed.update(zip(some, self._together(some), strict=True))
+        others = [word for word, ids in packed.items() if ids is None]
+        packed.update(zip(others, self._whole(others), strict=True))
+        return pa.array(packed.values(), pa.binary())
+
+    def _together(self, words: tuple[str, ...]) -> Iterator[bytes]:
         """Encode words of letters in one call, and tell them apart by the pieces that end a word."""
         (packed,) = self._whole([" ".join(words)])
         ends = np.flatnonzero(self._ends_word[np.frombuffer(packed, self._id_type)]) + 1
