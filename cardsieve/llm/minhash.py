@@ -8,8 +8,11 @@ threshold, and a group is a connected component of the links.
 3. Each member of a bucket is compared with its first member. That joins up a crowd of near copies
    of any size with as many comparisons as it has members.
 4. Where a bucket still holds several groups, their members are compared across groups, in tiles of
-   bounded size. So every pair in a bucket is either compared or known to be connected already.
+   bounded size.
+5. A bucket that is crowded with unconnected members would take too many tiles. They are put in new
+   buckets by their rare shingles instead, which go through steps 3 and 4.
 
+So every pair in a bucket is compared, known to be connected already, or proven too different.
 A comparison verifies the signatures, and then confirms the link on the full sets. Nothing is linked
 wrongly, and a pair right at the threshold is missed a few times in a million.
 """
@@ -27,6 +30,7 @@ from xxhash import xxh3_128_digest
 from cardsieve.functions.measures import as_rows, record
 from cardsieve.llm.components import star_components
 from cardsieve.llm.documents import one_per_id, store, store_narrow, text_bytes, with_texts
+from cardsieve.llm.rare_shingles import rare_shingle_buckets
 from cardsieve.llm.shingles import coefficients, mixed, shingle_hashes, word_hashes
 from cardsieve.llm.tasks import Rows, map_groups, map_rows, text_chunks
 from cardsieve.operators.skew import balanced_join, broadcast_if_small, hot_keys, matching, shuffled_join
@@ -48,12 +52,16 @@ class Resemblance:
     Words are divided by ASCII white space, with A to Z in lower case. A text with fewer than
     ``shingle_words`` is one shingle. There are as many bands of ``band_hashes`` minima as it takes
     for a pair at the ``threshold`` to share none with ``miss_probability``.
+
+    A bucket is crowded if over ``crowded_members`` stay outside its largest group. That only
+    chooses the cheaper of two ways to find their links.
     """
 
     shingle_words: int = 5
     threshold: float = 0.8
     band_hashes: int = 6
     miss_probability: float = 1e-6
+    crowded_members: int = 16 * BLOCK_DOCUMENTS
 
     def __post_init__(self) -> None:
         if not (0 < self.threshold <= 1 and 0 < self.miss_probability < 1):
@@ -137,29 +145,37 @@ def _tiles_with_first(members: DataFrame) -> DataFrame:
     return pairs.select(F.lit(0).alias("band"), F.xxhash64(*pairs.columns).alias("tile"), as_rows(both))
 
 
-def _tiles_across_groups(members: DataFrame, components: DataFrame) -> DataFrame:
-    """Tiles that bring together every two members of a bucket who are not connected yet.
+def _with_groups(rows: DataFrame, components: DataFrame) -> DataFrame:
+    """Add the ``group`` that each document is known to be in so far, and store the rows."""
+    labelled = rows.join(broadcast_if_small(components.toDF("doc_id", "group")), "doc_id", "left")
+    return store_narrow(labelled.withColumn("group", F.coalesce("group", "doc_id")), "grouped-members")
 
-    A bucket is cut into blocks and a tile is a pair of them. The largest group of a crowded bucket
-    gets blocks of its own, which are not paired with each other.
-    """
-    known = broadcast_if_small(components.toDF("doc_id", "component"))
-    labelled = members.where(F.col("size") > 2).join(known, "doc_id", "left")
-    grouped = store_narrow(labelled.withColumn("group", F.coalesce("component", "doc_id")), "grouped-members")
 
+def _unsettled_buckets(members: DataFrame, components: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The members with their groups, and the buckets that hold several groups, each with its cut into blocks.
+
+    A bucket's largest group is its ``main`` one and gets blocks of its own, if it fills more than one.
+    """
+    grouped = _with_groups(members.where(F.col("size") > 2), components)
     groups = grouped.groupBy("bucket", "group").count()
     apart = F.when(F.max("count") > BLOCK_DOCUMENTS, F.max("count")).otherwise(0)
     cuts = groups.groupBy("bucket").agg(
-        F.count("*").alias("groups"),
-        F.when(apart > 0, F.max(F.struct("count", "group"))["group"]).alias("crowd"),
-        F.ceil(apart / BLOCK_DOCUMENTS).alias("crowd_blocks"),
+        (F.sum("count") - F.max("count")).alias("outsiders"),
+        F.when(apart > 0, F.max(F.struct("count", "group"))["group"]).alias("main"),
+        F.ceil(apart / BLOCK_DOCUMENTS).alias("main_blocks"),
         F.ceil((F.sum("count") - apart) / BLOCK_DOCUMENTS).alias("mixed_blocks"),
     )
-    unsettled = store_narrow(cuts.where(F.col("groups") > 1), "unsettled-buckets")
+    return grouped, store_narrow(cuts.where(F.col("outsiders") > 0), "unsettled-buckets")
+
 
-    in_crowd, draw, mixed_blocks = F.col("group") == F.col("crowd"), F.xxhash64("doc_id"), F.col("mixed_blocks")
-    block = F.when(in_crowd, mixed_blocks + F.pmod(draw, "crowd_blocks")).otherwise(F.pmod(draw, mixed_blocks))
-    facing = F.when(in_crowd, mixed_blocks).otherwise(mixed_blocks + F.col("crowd_blocks"))
+def _tiles_across_groups(grouped: DataFrame, unsettled: DataFrame) -> DataFrame:
+    """Tiles that bring together every two members of a bucket who are not connected yet.
+
+    A tile is a pair of blocks. Those of the main group are not paired with each other.
+    """
+    in_main, draw, mixed_blocks = F.col("group") == F.col("main"), F.xxhash64("doc_id"), F.col("mixed_blocks")
+    block = F.when(in_main, mixed_blocks + F.pmod(draw, "main_blocks")).otherwise(F.pmod(draw, mixed_blocks))
+    facing = F.when(in_main, mixed_blocks).otherwise(mixed_blocks + F.col("main_blocks"))
     return (
         balanced_join(grouped, unsettled, "bucket", salt="doc_id")
         .withColumns({"block": block, "other": F.explode(F.sequence(F.lit(0), facing - 1))})
@@ -221,15 +237,44 @@ def _links(tiles: DataFrame, sketches: DataFrame, docs: DataFrame, rule: Resembl
     return store(map_groups(fetched, ["tile"], ["doc_id"], confirm, "node long, component long"), "links")
 
 
+def _divided(crowd: DataFrame, docs: DataFrame, rule: Resemblance) -> DataFrame:
+    """The members of new buckets, by rare shingles, for stored documents with their ``group``."""
+
+    def listed(rows: Rows) -> Rows:
+        return ((*others, len(shingles), shingles.view(np.int64)) for *others, shingles in rule.with_sets(rows))
+
+    texts = docs.select("doc_id", text_bytes()).join(broadcast_if_small(crowd), "doc_id")
+    schema = "doc_id long, group long, n_shingles long, shingles array<long>"
+    sets = store(map_rows(texts.select("doc_id", "group", "text"), listed, schema), "shingle-sets")
+    # As of the first band, so that no pair is left to an earlier one.
+    return rare_shingle_buckets(sets, rule.threshold).withColumn("band", F.lit(0))
+
+
+def _components(members: DataFrame, sketches: DataFrame, docs: DataFrame, rule: Resemblance) -> DataFrame:
+    """The connected components of all links within buckets."""
+
+    def extended(known: DataFrame, tiles: DataFrame) -> DataFrame:
+        further = _links(tiles, sketches, docs, rule)
+        return known if further.isEmpty() else star_components(known.union(further))
+
+    components = star_components(_links(_tiles_with_first(members), sketches, docs, rule))
+    grouped, unsettled = _unsettled_buckets(members, components)
+    is_crowded = F.col("outsiders") > rule.crowded_members
+    components = extended(components, _tiles_across_groups(grouped, unsettled.where(~is_crowded)))
+    if unsettled.where(is_crowded).isEmpty():
+        return components
+
+    crowd = matching(grouped, unsettled.where(is_crowded), "bucket", salt="doc_id").select("doc_id").distinct()
+    divided = _divided(_with_groups(crowd, components), docs, rule)
+    components = extended(components, _tiles_with_first(divided.where(~F.col("in_group_of_first"))))
+    return extended(components, _tiles_across_groups(*_unsettled_buckets(divided, components)))
+
+
 def _groups(docs: DataFrame, rule: Resemblance) -> DataFrame:
     sketches = _sketches(docs, rule)
     copies = broadcast_if_small(_exact_copies(sketches))
     members = _bucket_members(sketches.dropna().join(copies, "doc_id", "left_anti"), rule)
-
-    components = star_components(_links(_tiles_with_first(members), sketches, docs, rule))
-    further = _links(_tiles_across_groups(members, components), sketches, docs, rule)
-    if not further.isEmpty():
-        components = star_components(components.union(further))
+    components = _components(members, sketches, docs, rule)
 
     sized = sketches.select("doc_id", "n_shingles").join(copies, "doc_id", "left")
     nodes = sized.withColumn("node", F.coalesce("original", "doc_id"))

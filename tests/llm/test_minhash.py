@@ -81,6 +81,18 @@ def test_a_cloud_of_edits_around_the_threshold_is_grouped_exactly(spark, monkeyp
     assert groups(spark, texts, rule) == brute_force(texts, rule)
 
 
+def test_a_crowd_that_is_divided_by_rare_shingles_loses_no_link(spark):
+    # With one band of one hash, all of these share a single bucket, whose first member resembles no other.
+    rule = Resemblance(shingle_words=1, threshold=0.995, band_hashes=1, miss_probability=0.5, crowded_members=3)
+    shared, drift = prose(5, 3000), prose(30, 60)
+    loners = [text(shared, prose(seed, 20)) for seed in range(10, 22)]
+    chain = [text(shared, drift[start : start + 20]) for start in (14, 0, 21, 7, 40)]
+    texts = [*loners, text(shared, prose(15, 20), ["twin"]), *chain]
+    expected = brute_force(texts, rule)
+    assert [label for _, label, _ in expected[-6:]] == [5, 13, 13, 13, 13, 17]
+    assert groups(spark, texts, rule) == expected
+
+
 def test_the_first_of_each_group_stays(spark):
     base = prose(7, 200)
     texts = [text(replaced(base, 9)), text(prose(8, 50)), text(base), text(base), None, None]
