@@ -1,9 +1,10 @@
 """What the operators share: words, document identity and intermediate tables."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from string import ascii_lowercase, ascii_uppercase
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardsieve.operators.skew import first_per_key, matching, shuffled_join
@@ -25,19 +26,26 @@ STORING = {
 NARROW_PARTITIONS_PER_TASK = 8
 
 
-def store(rows: DataFrame, purpose: str) -> DataFrame:
-    """``stage`` for steps that handle whole texts: the result goes to the shared checkpoint folder."""
-    settings = rows.sparkSession.conf
+@contextmanager
+def storing(spark: SparkSession) -> Iterator[None]:
+    """For the block, the settings under which steps that handle whole texts write their results."""
+    settings = spark.conf
     before = {name: settings.get(name) for name in STORING}
     try:
         for name, value in STORING.items():
             settings.set(name, value)
-        return stage(rows, purpose)
+        yield
     finally:
         for name, value in before.items():
             settings.set(name, value)
 
 
+def store(rows: DataFrame, purpose: str) -> DataFrame:
+    """``stage`` for steps that handle whole texts: the result goes to the shared checkpoint folder."""
+    with storing(rows.sparkSession):
+        return stage(rows, purpose)
+
+
 def store_narrow(rows: DataFrame, purpose: str) -> DataFrame:
     """``store`` for ids and counts, which would make tiny files if they were written by as many tasks as texts are."""
     spark = rows.sparkSession

@@ -7,6 +7,9 @@ one before it kept. Its result is written to the shared checkpoint folder and re
 executor costs no more than a part of one stage. All stages but the last return documents with the
 columns that they were given. Null and empty texts fall at the first stage; a later stage that is
 given them treats them, like null and repeated ids, as its operator says.
+
+The command keeps each stage's result in the output folder instead, and prints its rows and its place.
+After a failure, the same command resumes at the failed stage.
 """
 
 import argparse
@@ -15,12 +18,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardsieve.llm.decontamination import drop_contaminated
-from cardsieve.llm.documents import store
+from cardsieve.llm.documents import store, storing
 from cardsieve.llm.minhash import drop_near_duplicates
 from cardsieve.llm.quality import keep_passing
 from cardsieve.llm.queries import read_benchmark, read_documents, training_pieces
 from cardsieve.llm.substring_dedup import drop_repeated_passages
 from cardsieve.session import get_session
+from cardsieve.sources.releases import Output
+from cardsieve.sources.tables import table_version
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -68,12 +73,31 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def publish(data_dir: str, output: Output) -> DataFrame:
+    """Like ``run``, but publish each stage's result under its name, with the number of its ``rows`` in the notes.
+
+    A stage is skipped if the output has its result for the same input. So the work outlasts the
+    application, and is done anew only when the documents or the benchmark change.
+    """
+    spark, docs = output.spark, read_documents(output.spark, data_dir)
+    source = [table_version(spark, data_dir, table) for table in ("documents", "benchmark")]
+    for name, function in STAGES:
+        if not (output.has(name) and output.latest(name).notes.get("source") == source):
+            with output.publishing(source=source) as draft, storing(spark):
+                draft.notes["rows"] = draft.write(name, function(spark, docs, data_dir)).count()
+        docs, source = output.read(name), [output.latest(name).folder]
+    return docs
+
+
 def main() -> None:
     parser = argparse.ArgumentParser(description="Filter, deduplicate, decontaminate and pack a corpus.")
     parser.add_argument("data_dir", help="folder with documents.parquet and benchmark.parquet")
-    parser.add_argument("out_dir", help="new folder for the packed pieces")
+    parser.add_argument("out_dir", help="folder for the result of each stage")
     arguments = parser.parse_args()
-    run(get_session(), arguments.data_dir).write.parquet(arguments.out_dir)
+    output = Output(get_session(), arguments.out_dir)
+    publish(arguments.data_dir, output)
+    for name, _ in STAGES:
+        print(f"{name}: {output.latest(name).notes['rows']} rows in {output.location(name)}")
 
 
 if __name__ == "__main__":

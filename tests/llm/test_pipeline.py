@@ -1,10 +1,12 @@
 """Each stage of the pipeline catches its own kind of fault, and clean documents come through whole."""
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
 from cardsieve.llm.tokenizing import TokenizerFile
+from cardsieve.sources.releases import Output
 from tests.llm.support import benchmark, documents, prose, replaced, text
 from tests.support.tables import in_order
 
@@ -31,6 +33,31 @@ def test_planted_faults_go_and_the_rest_is_packed(spark, tmp_path):
     assert {piece.doc_id: np.frombuffer(piece.ids, "<u4").tolist() for piece in pieces} == expected
 
 
+def test_publishing_resumes_at_the_failed_stage_and_starts_anew_for_new_documents(spark, tmp_path, monkeypatch):
+    started = []
+
+    def dropping(doc_id):
+        def apply(spark, docs, data_dir):
+            started.append(doc_id)
+            stopping = F.assert_true(F.lit(started != [0, 1]), "stopped")
+            return docs.where(stopping.isNull() & (F.col("doc_id") != doc_id))
+
+        return f"without_{doc_id}", apply
+
+    def published():
+        kept = corpus_pipeline.publish(str(tmp_path), Output(spark, str(tmp_path / "out")))
+        return sorted(row.text for row in kept.collect())
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [dropping(0), dropping(1)])
+    documents(spark, "abc").write.parquet(str(tmp_path / "documents.parquet"))
+    with pytest.raises(Exception, match="stopped"):
+        published()
+    assert (published(), published(), started) == (["c"], ["c"], [0, 1, 1])
+
+    documents(spark, "xyz").write.parquet(str(tmp_path / "documents.parquet"), mode="append")
+    assert (published(), started[3:]) == (["c", "z"], [0, 1])
+
+
 def test_the_length_column_follows_the_cut_text(spark):
     docs = documents(spark, [text(PASSAGE), text(PASSAGE, ["née"])]).withColumn("n_chars", F.lit(None).cast("long"))
     cut = corpus_pipeline.dedupe_passages(spark, docs, "unused")
