@@ -19,7 +19,7 @@ from cardsieve.operators.history import (
     timeline,
     with_history,
 )
-from cardsieve.operators.skew import hot_keys, look_up
+from cardsieve.operators.skew import HotKeys, hot_keys, look_up
 from cardsieve.session import concurrently
 
 SIGNALS = ("geo_mismatch", "amount_anomaly", "odd_hour", "velocity", "new_merchant_high_value", "cnp")
@@ -99,10 +99,12 @@ def score(
     channels: DataFrame,
     rules: SignalRules = DEFAULT_RULES,
     also: tuple[Measure, ...] = (),
+    hot: HotKeys | None = None,
 ) -> DataFrame:
     """Every fact row with its ``transaction_ts``, its history measures, the six signals and ``risk_score``.
 
     Measures in ``also`` share the same shuffle. Columns that a caller doesn't use are pruned before it.
+    ``hot`` lists the large accounts, if known, which saves a pass over rows that are costly to compute.
     """
 
     def described() -> DataFrame:
@@ -111,9 +113,12 @@ def score(
         flags = channels.withColumn("cnp", rules.cnp())
         return look_up(located, flags, "channel_id", salt="transaction_id", source=fact).fillna({"cnp": 0})
 
-    rows, hot = concurrently(fact.sparkSession, described, lambda: hot_keys(fact, "customer_id"))
+    def large_accounts() -> HotKeys:
+        return hot_keys(fact, "customer_id") if hot is None else hot
+
+    rows, accounts = concurrently(fact.sparkSession, described, large_accounts)
     measures = (Previous(), rules.trailing_count(), MedianSpend(), FirstAtMerchant(), *also)
-    measured = with_history(rows, *measures, hot=hot)
+    measured = with_history(rows, *measures, hot=accounts)
     signalled = measured.withColumns(rules.columns(tuple(name for name in SIGNALS if name != "cnp")))
     return signalled.withColumns({"risk_score": row_sum(SIGNALS), "transaction_ts": from_wall_seconds(F.col("second"))})
 

@@ -4,6 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cardsieve.operators.labels import defrauded_histories, with_outcome
 from cardsieve.operators.signals import score
+from cardsieve.operators.skew import hot_keys
+from cardsieve.session import concurrently
 from cardsieve.sources.releases import Output
 from cardsieve.sources.scratch import scratch_folder
 from cardsieve.sources.tables import read_as_stored, read_star, read_table, read_tables, table_version
@@ -49,7 +51,11 @@ def scored_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def scored_victim_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scored rows of just the customers who had a fraud, for reports that speak of frauds alone."""
     fact, locations, channels = scoring_tables(spark, data_dir)
-    return score(defrauded_histories(fact, labels(spark, data_dir)), locations, channels)
+    # Large accounts are sought in the stored fact, so that the joins that narrow it run only once.
+    histories, hot = concurrently(
+        spark, lambda: defrauded_histories(fact, labels(spark, data_dir)), lambda: hot_keys(fact, "customer_id")
+    )
+    return score(histories, locations, channels, hot=hot)
 
 
 def graded_rows(spark: SparkSession, data_dir: str) -> DataFrame:
