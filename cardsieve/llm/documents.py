@@ -14,7 +14,8 @@ from cardsieve.sources.scratch import stage
 BLANK = r"[\x20\x09-\x0D]"
 # Words as white space divides them, and as punctuation does too. Whatever is not ASCII is part of a word.
 SPACED_WORD = r"[^\x20\x09-\x0D]+"
-PLAIN_WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+WORD_CHARACTER = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]"
+PLAIN_WORD = f"{WORD_CHARACTER}+"
 
 STORING = {
     # Nothing goes back to a shuffle once its result is stored, so one step's files need not outlast it.

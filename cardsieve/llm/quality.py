@@ -15,12 +15,21 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardsieve.functions.measures import as_rows, is_true, record, total
-from cardsieve.llm.documents import SPACED_WORD, let, whole_text, words
+from cardsieve.llm.documents import SPACED_WORD, WORD_CHARACTER, let, whole_text, words
 
 SYMBOL = r"[#*$%&|<>]"
 SENTENCE_END = r"""[.!?"'”»。！？]\s*\z"""
 REPEAT_WINDOW = 8
 
+# Common English insults. Many have an innocent sense too, so one alone never counts against a text.
+INSULTS = """
+    asshole bastard bitch clown cretin cunt dickhead dimwit disgusting douchebag dumbass fucker halfwit idiot idiotic
+    imbecile jackass loser lowlife moron moronic motherfucker pathetic scum scumbag shithead slut stupid trash twat
+    wanker whore worthless
+""".split()
+# A whole word between ASCII punctuation or white space, in either case, singular or plural.
+INSULT = f"(?i)(?<!{WORD_CHARACTER})(?:{'|'.join(INSULTS)})s?(?!{WORD_CHARACTER})"
+
 
 @dataclass(frozen=True)
 class Rule:
@@ -56,6 +65,7 @@ RULES = (
     Rule(8, "endless_text", lambda: F.col("n_words") > 100_000),
     Rule(9, "many_repeated_lines", _over("n_dup_lines", 30, "n_lines")),
     Rule(10, "few_sentences", _under("n_sentence_lines", 12, "n_lines")),
+    Rule(11, "abusive_language", lambda: (F.col("n_insults") >= 2) & (1000 * F.col("n_insults") >= F.col("n_words"))),
 )
 
 
@@ -79,14 +89,17 @@ class Policy:
         return F.col("failure_bits").bitwiseAND(self.mask)
 
 
+# A version of the policy never changes, so that a stored verdict can always be explained.
 BASE_POLICY = Policy(1, ("too_few_words", "repeated_wording"))
-STANDARD_POLICY = Policy(
+FORM_POLICY = Policy(
     2, (*BASE_POLICY.rules, "many_symbols", "mostly_repeated_lines", "stuttering", "tiny_words", "huge_words")
 )
-STRICT_POLICY = Policy(
-    3, (*STANDARD_POLICY.rules, "short_text", "endless_text", "many_repeated_lines", "few_sentences")
+STRICT_FORM_POLICY = Policy(
+    3, (*FORM_POLICY.rules, "short_text", "endless_text", "many_repeated_lines", "few_sentences")
 )
-POLICIES = (BASE_POLICY, STANDARD_POLICY, STRICT_POLICY)
+STANDARD_POLICY = Policy(4, (*FORM_POLICY.rules, "abusive_language"))
+STRICT_POLICY = Policy(5, (*STRICT_FORM_POLICY.rules, "abusive_language"))
+POLICIES = (BASE_POLICY, FORM_POLICY, STRICT_FORM_POLICY, STANDARD_POLICY, STRICT_POLICY)
 
 
 def _repeat_words(found: Column) -> Column:
@@ -130,6 +143,7 @@ def _entries(docs: DataFrame, label: Column) -> DataFrame:
         "n_lines": F.size("lines"),
         "n_sentence_lines": F.size(F.filter("lines", lambda line: line.rlike(SENTENCE_END))),
         "n_doubled_words": F.size(F.filter("words", lambda word, index: word == F.get("words", index - 1))),
+        "n_insults": F.regexp_count("text", F.lit(INSULT)),
     }
     # Coming from a generator, the measurements can't be copied into each rule or filter that reads them.
     measured = parts.select("label", as_rows([record(**{name: count.cast("long") for name, count in counts.items()})]))

@@ -1,5 +1,7 @@
 """The results of ``queries`` in plain DuckDB SQL, where it can state them. It is written without regard for scale."""
 
+from cardsieve.llm.quality import INSULTS
+
 _LOWERED = "translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"
 _PLAIN_WORDS = rf"regexp_extract_all({_LOWERED}, '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+')"
 _SPACED_WORD = r"'[^\x20\x09-\x0D]+'"
@@ -58,7 +60,8 @@ GROUP BY doc_id
 QUALITY_VERDICTS_SQL = rf"""
 WITH docs AS (
     SELECT doc_id, coalesce(text, '') AS whole, regexp_extract_all(whole, {_SPACED_WORD}) AS words,
-           [line FOR line IN string_split(whole, chr(10)) IF regexp_matches(line, {_SPACED_WORD})] AS lines
+           [line FOR line IN string_split(whole, chr(10)) IF regexp_matches(line, {_SPACED_WORD})] AS lines,
+           [word FOR word IN {_PLAIN_WORDS} IF regexp_full_match(word, '({"|".join(INSULTS)})s?')] AS insults
     FROM documents
 ),
 windows AS (
@@ -78,21 +81,23 @@ ledger AS (
            len(lines) AS n_lines,
            len([1 FOR line IN lines IF regexp_matches(line, '[.!?"''”»。！？][\x20\x09-\x0D]*$')])
            AS n_sentence_lines,
-           len([1 FOR n IN range(1, len(words)) IF words[n] = words[n + 1]]) AS n_doubled_words
+           len([1 FOR n IN range(1, len(words)) IF words[n] = words[n + 1]]) AS n_doubled_words, len(insults) AS n_insults
     FROM docs LEFT JOIN repeats USING (doc_id)
 ),
 judged AS (
     SELECT *,
            [n_words < 20, 100 * n_repeat_words > 30 * n_words, 10 * n_symbols > n_words, 2 * n_dup_lines > n_lines,
             100 * n_doubled_words > 30 * n_words, word_chars < 2 * n_words, word_chars > 20 * n_words, n_words < 50,
-            n_words > 100000, 100 * n_dup_lines > 30 * n_lines, 100 * n_sentence_lines < 12 * n_lines] AS fails,
+            n_words > 100000, 100 * n_dup_lines > 30 * n_lines, 100 * n_sentence_lines < 12 * n_lines,
+            n_insults >= 2 AND 1000 * n_insults >= n_words] AS fails,
+           list_append(fails[1:7], fails[12]) AS objections,
            ['too_few_words', 'repeated_wording', 'many_symbols', 'mostly_repeated_lines', 'stuttering', 'tiny_words',
-            'huge_words'] AS standard
+            'huge_words', 'abusive_language'] AS standard
     FROM ledger
 )
 SELECT doc_id, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words, fails[1] OR fails[2] AS base_failed,
-       NOT list_contains(fails[1:7], true) AS kept, n_lines, n_sentence_lines, n_doubled_words,
-       list_sum([fails[n + 1]::BIGINT << n FOR n IN range(11)])::BIGINT AS failure_bits, 2 AS policy_version,
-       coalesce(array_to_string([standard[n] FOR n IN range(1, 8) IF fails[n]], ','), '') AS failed_rules
+       NOT list_contains(objections, true) AS kept, n_lines, n_sentence_lines, n_doubled_words, n_insults,
+       list_sum([fails[n + 1]::BIGINT << n FOR n IN range(12)])::BIGINT AS failure_bits, 4 AS policy_version,
+       coalesce(array_to_string([standard[n] FOR n IN range(1, 9) IF objections[n]], ','), '') AS failed_rules
 FROM judged
 """

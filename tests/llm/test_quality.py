@@ -51,9 +51,23 @@ def test_the_standard_policy_names_its_objections(ledger):
     assert verdicts == [(not rules, rules) for rules in SAMPLES.values()]
 
 
+def test_abuse_takes_several_whole_insults_and_a_share_of_the_text(spark):
+    # The insults are made up for the test, and aimed at nobody.
+    expected = {
+        text(prose(8, 40), ["You IDIOT, you pathetic clowns!"]): (3, False),
+        text(["stupid"], prose(9, 1998), ["loser"]): (2, False),
+        text(["stupid"], prose(9, 1999), ["loser"]): (2, True),
+        text(prose(10, 40), ["Take out the trash."]): (1, True),
+        text(prose(11, 40), ["A closer oxymoron: Scunthorpe, idioté, éscum, moron2"]): (0, True),
+    }
+    ledger = store(quality.rule_ledger(documents(spark, expected)), "ledger")
+    assert in_order(quality.apply_policy(ledger), "doc_id", "n_insults", "kept") == list(expected.values())
+    assert quality.apply_policy(ledger, quality.FORM_POLICY).where("NOT kept").isEmpty()
+
+
 def test_later_policies_keep_less_without_reading_a_text(ledger):
     yields = by_key(quality.policy_yields(ledger), "policy_version", "kept_documents", "kept_words")
-    assert yields == {1: (5, 319), 2: (3, 180), 3: (2, 160)}
+    assert yields == {1: (5, 319), 2: (3, 180), 3: (2, 160), 4: (3, 180), 5: (2, 160)}
 
 
 def test_an_ablation_is_what_switching_the_rule_would_change(ledger):
@@ -69,7 +83,8 @@ def test_an_ablation_is_what_switching_the_rule_would_change(ledger):
 def test_filtering_measures_each_text_once_in_the_jvm_without_a_shuffle(spark):
     kept = quality.keep_passing(store(documents(spark, SAMPLES), "documents"))
     plan = plan_of(kept)
-    assert (plan.count("regexp_extract_all"), shuffles(kept), "Python" in plan) == (2, 0, False)
+    # One search each for the words, the symbols and the insults.
+    assert (plan.count("regexp_extract_all"), shuffles(kept), "Python" in plan) == (3, 0, False)
     assert set(by_key(kept, "doc_id")) == {0, 1, 3}
 
 
