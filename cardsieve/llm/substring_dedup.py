@@ -1,8 +1,8 @@
 """Passages that a document repeats, exactly or nearly, from an earlier one. Earlier means a smaller id.
 
 1. Compact windows give the min-hashes of all passages of every document.
-2. Each window is paired with the first window in the corpus that has its min-hash, and with no
-   other. A passage that a billion documents share costs a billion pairs, not their square.
+2. Each window is paired with the first window in the corpus that has its min-hash. A passage that
+   a billion documents share costs a billion pairs, not their square.
 3. An interval join finds where the windows of enough hashes overlap and point to the same place.
 4. Those stretches of both texts are fetched and aligned.
 
@@ -10,9 +10,16 @@ A min-hash may first occur outside the passage that repeats, in a common line sa
 astray. That can't hide an exact repeat. It happens only if nearly all min-hashes of the passage
 were seen before its first copy, so all copies of it are *familiar* in that sense. Familiar passages
 that step 4 finds no exact source for are grouped by their fingerprints, which settles them exactly.
+
+Nor can it hide a near repeat. Wherever enough min-hashes are shared and one has a third holder, all
+shingles are counted. A stretch that could still be a repeat with uncut words is aligned with the
+earlier holders of its rarest shingles (see ``probes``), until it is cut or all of them are tried.
 """
 
+from bisect import bisect_right
+from collections.abc import Iterator
 from dataclasses import dataclass
+from math import ceil
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, Window
@@ -33,12 +40,17 @@ from cardsieve.llm.documents import (
     with_texts,
     words,
 )
+from cardsieve.llm.probes import choose_probes, clusters, covered
 from cardsieve.llm.shingles import mixed, shingled
-from cardsieve.llm.tasks import Rows, map_rows
-from cardsieve.operators.skew import broadcast_if_small, hot_keys, shuffled_join
+from cardsieve.llm.tasks import Rows, map_groups, map_rows, map_to_columns, text_chunks
+from cardsieve.operators.skew import broadcast_if_small, hot_keys, matching, shuffled_join
 
 # Windows point to the same place if their shifts from the source round to the same multiple of this many words.
 LANE_WORDS = 64
+# About this many holders of a probe are tried in the first turn, and this many times more in each further one.
+TURN_GROWTH = 32
+# No text has more words, since Spark allows it 2 GB.
+MOST_WORDS = 2**30
 
 PASSAGE_COLUMNS = "start int, `end` int, source_id long, source_start int, source_end int, similarity double"
 
@@ -49,8 +61,8 @@ class Repetition:
 
     A passage has at least ``min_words``, and the Jaccard similarity of its shingles with those of
     its source reaches the ``threshold``. It is examined if ``votes`` of its ``hashes`` min-hashes
-    point to the source. By default that holds for 99.8% of the shortest passages right at the
-    threshold, unless still earlier texts hold parts of them. Exact repeats are always found.
+    are the source's too. By default that holds for 99.8% of the shortest passages right at the
+    threshold, whichever texts hold parts of them. Exact repeats are always found.
     """
 
     min_words: int = 50
@@ -73,16 +85,16 @@ DEFAULT_REPETITION = Repetition()
 
 
 def _with_first_occurrence(rows: DataFrame, keys: list[str], place: str) -> DataFrame:
-    """The rows that repeat a key of several documents, with its first ``source_id`` and ``source_place``."""
+    """The rows with a key of several documents, its ``n`` rows, and its first ``source_id`` and ``source_place``."""
     here = record(source_id=F.col("doc_id"), source_place=F.col(place))
     firsts = rows.groupBy(*keys).agg(F.min(here).alias("first"), F.max("doc_id").alias("last"), F.count("*").alias("n"))
     shared = store(firsts.where(F.col("first.source_id") < F.col("last")).select(*keys, "first.*", "n"), "shared")
-    paired = shuffled_join(rows, shared.drop("n"), *keys, salt="doc_id", hot=hot_keys(shared, *keys, count="n"))
-    return paired.where(F.struct("source_id", "source_place") != here)
+    paired = shuffled_join(rows, shared, *keys, salt="doc_id", hot=hot_keys(shared, *keys, count="n"))
+    return paired.withColumn("is_repeat", F.struct("source_id", "source_place") != here)
 
 
-def _collisions(docs: DataFrame, rule: Repetition) -> DataFrame:
-    """The windows whose min-hash was seen before. Their shortest passages start from ``since`` up to ``until``."""
+def _shared_windows(docs: DataFrame, rule: Repetition) -> DataFrame:
+    """The windows whose min-hash is shared. Their shortest passages start from ``since`` up to ``until``."""
     windows = compact_windows(docs, rule.shingle_words, rule.width, rule.hashes)
     starts = windows.select(
         "doc_id",
@@ -93,7 +105,8 @@ def _collisions(docs: DataFrame, rule: Repetition) -> DataFrame:
     )
     lane = F.floor((F.col("source_place") - F.col("centre")) / LANE_WORDS + 0.5).cast("int").alias("lane")
     paired = _with_first_occurrence(starts, ["min_hash"], "centre")
-    return store(paired.select("doc_id", "since", "until", "source_id", lane), "collisions")
+    has_third = (F.col("n") > 2).alias("has_third")
+    return store(paired.select("doc_id", "since", "until", "source_id", lane, "is_repeat", has_third), "windows")
 
 
 def _overlaps(intervals: DataFrame, keys: list[str], depth: int) -> DataFrame:
@@ -110,6 +123,16 @@ def _overlaps(intervals: DataFrame, keys: list[str], depth: int) -> DataFrame:
     return stretches.where(F.col("depth") >= depth).drop("depth")
 
 
+def _with_excerpts(rows: DataFrame, docs: DataFrame, since: Column, until: Column) -> DataFrame:
+    """Add to stored rows an ``excerpt`` of the words of ``source_id``, and ``source_since``, where it starts."""
+    single_spaced = F.trim(F.regexp_replace("text", rf"{BLANK}{{2,}}|[\x09-\x0D]", " "))
+    source_since = F.greatest(since, F.lit(0))
+    skipped = F.length(F.call_function("substring_index", "text", F.lit(" "), source_since))
+    excerpt = F.substr(F.call_function("substring_index", "text", F.lit(" "), until), skipped + 1).cast("binary")
+    sources = with_texts(rows, docs, "source_id", "doc_id", single_spaced)
+    return sources.select(*rows.columns, source_since.alias("source_since"), excerpt.alias("excerpt"))
+
+
 def _candidates(collisions: DataFrame, docs: DataFrame, rule: Repetition) -> DataFrame:
     """Stretches of words to verify, each with the ``excerpt`` of its source. Both have a margin on either side."""
     keys = ["doc_id", "source_id", "lane"]
@@ -118,40 +141,35 @@ def _candidates(collisions: DataFrame, docs: DataFrame, rule: Repetition) -> Dat
         F.greatest(F.min("since") - rule.min_words, F.lit(0)).alias("since"),
         (F.max("until") + 2 * rule.min_words).alias("until"),
     )
-    single_spaced = F.trim(F.regexp_replace("text", rf"{BLANK}{{2,}}|[\x09-\x0D]", " "))
-    sources = with_texts(store_narrow(stretches, "stretches"), docs, "source_id", "doc_id", single_spaced)
-
     shift = F.col("lane") * LANE_WORDS
-    source_since = F.greatest(F.col("since") + shift - LANE_WORDS // 2, F.lit(0))
-    skipped = F.length(F.call_function("substring_index", "text", F.lit(" "), source_since))
-    head = F.call_function("substring_index", "text", F.lit(" "), F.col("until") + shift + LANE_WORDS // 2)
-    excerpt = F.substr(head, skipped + 1).cast("binary")
-    return sources.select(
-        "doc_id", "since", "until", "source_id", source_since.alias("source_since"), excerpt.alias("excerpt")
-    )
+    in_source = F.col("since") + shift - LANE_WORDS // 2, F.col("until") + shift + LANE_WORDS // 2
+    sources = _with_excerpts(store_narrow(stretches, "stretches"), docs, *in_source)
+    return sources.select("doc_id", "since", "until", "source_id", "source_since", "excerpt")
 
 
 def _verified(candidates: DataFrame, familiar: DataFrame, docs: DataFrame, rule: Repetition) -> DataFrame:
-    """Per document, its verified ``passages``, and where familiar ones without an exact source start."""
+    """Per document, its verified ``passages``, and where familiar ones without an exact source start.
+
+    It ``is_copy`` if one source has all of it, word for word.
+    """
     width, overhang = rule.width, rule.shingle_words - 1
 
     def verify(rows: Rows) -> Rows:
         for doc_id, stretches, familiar_bounds, text in rows:
             shingles, *excerpts = shingled([text, *(one.pop("excerpt") for one in stretches)], rule.shingle_words)
-            passages, unsettled = set(), np.zeros(len(shingles), bool)
-            for since, until in familiar_bounds:
-                unsettled[since:until] = True
+            passages, is_copy, unsettled = set(), False, covered(familiar_bounds, len(shingles))
             for stretch, excerpt in zip(stretches, excerpts, strict=True):
                 since, until, source_id, source_since = stretch.values()
                 matches, exact_matches = align(shingles[since:until], excerpt, width, rule.threshold)
                 for exact in exact_matches:
                     unsettled[since + exact.start : since + exact.end - width + 1] = False
+                    is_copy |= exact.end - exact.start == len(shingles)
                 for start, end, source_start, source_end, similarity in matches:
                     source = source_id, source_since + source_start, source_since + source_end + overhang
                     passages.add((since + start, since + end + overhang, *source, similarity))
             starts = np.flatnonzero(unsettled).astype(np.int32)
             halves = (run_sums(values, width)[starts].view(np.int64) for values in (shingles, mixed(shingles)))
-            yield doc_id, sorted(passages), starts, *halves
+            yield doc_id, sorted(passages), is_copy, starts, *halves
 
     is_candidate = F.isnotnull("source_id")
     # Both lists are bounded by the length of the document.
@@ -164,9 +182,10 @@ def _verified(candidates: DataFrame, familiar: DataFrame, docs: DataFrame, rule:
             F.collect_list(F.when(~is_candidate, F.array("since", "until"))).alias("familiar"),
         )
     )
-    schema = (
-        f"doc_id long, passages array<struct<{PASSAGE_COLUMNS}>>, start array<int>, high array<long>, low array<long>"
-    )
+    schema = f"""
+        doc_id long, passages array<struct<{PASSAGE_COLUMNS}>>, is_copy boolean,
+        start array<int>, high array<long>, low array<long>
+    """
     return store(map_rows(work.join(docs.select("doc_id", text_bytes()), "doc_id"), verify, schema), "verified")
 
 
@@ -185,11 +204,162 @@ def _settled_by_fingerprint(verified: DataFrame, rule: Repetition) -> DataFrame:
     return runs.select("doc_id", "start", "end", "source_id", *in_source, F.lit(1.0).alias("similarity"))
 
 
+def _contested(windows: DataFrame, copies: DataFrame, rule: Repetition) -> DataFrame:
+    """Per document, the ``spans`` of shingles that may repeat, or be the source of, more than first holders show.
+
+    A min-hash with two holders can't point astray, and a copy has nothing that its source lacks.
+    """
+    third = F.col("has_third").cast("int")
+    ends = [record(at=F.col("since"), votes=1, thirds=third), record(at=F.col("until"), votes=-1, thirds=-third)]
+    originals = windows.repartition("doc_id").join(copies, "doc_id", "left_anti")
+    changes = originals.select("doc_id", as_rows(ends)).groupBy("doc_id", "at").sum("votes", "thirds")
+    along = Window.partitionBy("doc_id").orderBy("at")
+    is_inside = (F.sum("votes").over(along) >= rule.votes) & (F.sum("thirds").over(along) > 0)
+    edges = (
+        changes.toDF("doc_id", "at", "votes", "thirds")
+        .withColumn("is_inside", is_inside)
+        .withColumn("is_edge", F.col("is_inside") != F.lag("is_inside", default=False).over(along))
+        .where("is_edge")
+        .withColumn("span", F.array("at", F.lead("at").over(along) + rule.width - 1))
+    )
+    return store_narrow(edges.where("is_inside").groupBy("doc_id").agg(F.collect_list("span").alias("spans")), "spans")
+
+
+def _shared_shingles(contested: DataFrame, docs: DataFrame, rule: Repetition) -> DataFrame:
+    """Each ``place`` of a ``shingle`` in several documents' spans, its count ``n``, and if it ``is_seen`` before."""
+
+    def list_shingles(rows: Rows) -> Iterator[list[np.ndarray]]:
+        for doc_ids, all_spans, texts in text_chunks(rows):
+            shingles = shingled(texts, rule.shingle_words)
+            places = [np.flatnonzero(covered(spans, len(own))) for spans, own in zip(all_spans, shingles, strict=True)]
+            values = np.concatenate(list(map(np.take, shingles, places))).view(np.int64)
+            yield [np.repeat(doc_ids, list(map(len, places))), np.concatenate(places).astype(np.int32), values]
+
+    texts = docs.join(broadcast_if_small(contested), "doc_id").select("doc_id", "spans", text_bytes())
+    listed = map_to_columns(texts, list_shingles, "doc_id long, place int, shingle long")
+    totals = F.min("doc_id").alias("first"), F.max("doc_id").alias("last"), F.count("*").alias("n")
+    shared = store(listed.groupBy("shingle").agg(*totals).where(F.col("first") < F.col("last")).drop("last"), "shared")
+    counted = shuffled_join(listed, shared, "shingle", salt="doc_id", hot=hot_keys(shared, "shingle", count="n"))
+    return store(counted.select(*listed.columns, "n", (F.col("first") < F.col("doc_id")).alias("is_seen")), "shingles")
+
+
+def _searches(shingles: DataFrame, found: DataFrame, rule: Repetition, tried: int) -> DataFrame:
+    """The documents that may have repeats beyond those ``cut``, and a probe with more holders than were ``tried``.
+
+    The repeats lie in ``spans``, and their sources within so many words ``before`` and ``after`` a probe.
+    """
+    overhang = rule.shingle_words - 1
+
+    def plan(rows: Rows) -> Rows:
+        for doc_id, places, counts, values, cut in rows:
+            is_uncut = ~covered(cut, places[-1] + 1 + overhang)
+            uncut = np.flatnonzero(np.convolve(is_uncut, np.ones(rule.shingle_words), "valid"))
+            probes, spans = choose_probes(np.array(places), np.array(counts), uncut, rule.width, rule.threshold)
+            if all(counts[probe] <= tried for probe in probes):
+                continue
+            starts, reaches = [since for since, _ in spans], {}
+            for probe in probes:
+                since, until = spans[bisect_right(starts, places[probe]) - 1]
+                # A source may be longer than its repeat, by as much as the threshold allows.
+                slack = ceil((until - since) * (1 / rule.threshold - 1)) if rule.threshold else MOST_WORDS
+                reach = places[probe] - since + slack, until - places[probe] + slack + overhang
+                key = values[probe], counts[probe]
+                reaches[key] = tuple(map(max, reaches.get(key, reach), reach))
+            yield doc_id, [key + reach for key, reach in reaches.items()], spans, cut
+
+    seen = (
+        shingles.where("is_seen")
+        .repartition("doc_id")
+        .groupBy("doc_id")
+        .agg(F.sort_array(F.collect_list(F.struct("place", "n", "shingle"))).alias("seen"))
+        .where(F.size("seen") >= int(rule.threshold * rule.width))
+    )
+    cuts = found.groupBy("doc_id").agg(F.collect_set(F.array("start", "end")).alias("cut"))
+    columns = "doc_id", "seen.place", "seen.n", "seen.shingle", F.coalesce("cut", F.array()).alias("cut")
+    schema = """
+        doc_id long, probes array<struct<shingle long, n long, before int, after int>>,
+        spans array<array<int>>, cut array<array<int>>
+    """
+    return store_narrow(map_rows(seen.join(cuts, "doc_id", "left").select(*columns), plan, schema), "searches")
+
+
+def _probed_sources(searches: DataFrame, shingles: DataFrame, tried: int) -> DataFrame:
+    """Each searching document with the earlier ones among about ``tried`` holders of each probe, or among all."""
+    probes = searches.select("doc_id", F.inline("probes"))
+    # A document draws the same lot for all its shingles, so the probes of a passage lead to the same few.
+    lot = F.pmod(F.xxhash64("doc_id"), F.lit(2**32)) / 2**32
+    due = matching(shingles.where(~F.col("is_seen") | (lot * F.col("n") < tried)), probes, "shingle", salt="doc_id")
+    holders = due.groupBy("shingle", F.col("doc_id").alias("source_id")).agg(
+        F.min("place").alias("first"), F.max("place").alias("last")
+    )
+    sizes = probes.groupBy("shingle").agg(F.sum(F.least("n", F.lit(tried))).alias("pairs"))
+    pairs = shuffled_join(probes, holders, "shingle", salt="doc_id", hot=hot_keys(sizes, "shingle", count="pairs"))
+    earlier = pairs.where(F.col("source_id") < F.col("doc_id")).groupBy("doc_id", "source_id").agg(
+        F.min(F.col("first") - F.col("before")).alias("since"), F.max(F.col("last") + F.col("after")).alias("until")
+    )
+    return store_narrow(earlier, "pairs")
+
+
+def _aligned(searches: DataFrame, pairs: DataFrame, docs: DataFrame, rule: Repetition) -> DataFrame:
+    """The repeats between the pairs that cut further words. A document's sources are streamed, earliest first."""
+    width, overhang = rule.width, rule.shingle_words - 1
+
+    def verify(doc_id: int, members: Rows) -> Rows:
+        _, spans, cut, _, text = next(members)
+        (shingles,) = shingled([text], rule.shingle_words)
+        is_cut = covered(cut, len(shingles) + overhang)
+        wordings = [np.unique(shingles[since:until]) for since, until in spans]
+
+        def repeats_of(excerpt: np.ndarray, source_since: int) -> Rows:
+            for (since, until), wording in zip(spans, wordings, strict=True):
+                if is_cut[since : until + overhang].all():
+                    continue
+                (common,) = (wording.take(wording.searchsorted(excerpt), mode="clip") == excerpt).nonzero()
+                for first, last in clusters(common, width, rule.threshold * width):
+                    matches, _ = align(shingles[since:until], excerpt[first:last], width, rule.threshold)
+                    for start, end, source_start, source_end, similarity in matches:
+                        in_source = source_since + first + source_start, source_since + first + source_end + overhang
+                        yield since + start, since + end + overhang, *in_source, similarity
+
+        for source_ids, _, _, places, texts in text_chunks(members):
+            for source_id, place, excerpt in zip(source_ids, places, shingled(texts, rule.shingle_words), strict=True):
+                for start, end, *rest in repeats_of(excerpt, place):
+                    if not is_cut[start:end].all():
+                        is_cut[start:end] = True
+                        yield doc_id, start, end, source_id, *rest
+
+    own = docs.join(broadcast_if_small(searches.drop("probes")), "doc_id").withColumn("excerpt", text_bytes())
+    sources = _with_excerpts(pairs, docs, F.col("since"), F.col("until"))
+    both = own.unionByName(sources, allowMissingColumns=True)
+    work = both.select("doc_id", "source_id", "spans", "cut", "source_since", "excerpt")
+    return store(map_groups(work, ["doc_id"], ["source_id"], verify, f"doc_id long, {PASSAGE_COLUMNS}"), "aligned")
+
+
+def _with_other_sources(found: DataFrame, shingles: DataFrame, docs: DataFrame, rule: Repetition) -> DataFrame:
+    """Add the near repeats whose source is not the first holder of their min-hashes.
+
+    Holders are tried in growing turns, so that a text with very many sources is cut before it meets them all.
+    """
+    tried, searches = 0, _searches(shingles, found, rule, 0)
+    while not searches.isEmpty():
+        tried = TURN_GROWTH * max(tried, 1)
+        found = found.unionByName(_aligned(searches, _probed_sources(searches, shingles, tried), docs, rule))
+        unfinished = searches.where(F.array_max("probes.n") > tried).select("doc_id")
+        if unfinished.isEmpty():
+            break
+        searches = _searches(shingles.join(broadcast_if_small(unfinished), "doc_id"), found, rule, tried)
+    return found
+
+
 def _passages(docs: DataFrame, rule: Repetition) -> DataFrame:
-    collisions = _collisions(docs, rule)
+    docs = docs.select("doc_id", "text")
+    windows = _shared_windows(docs, rule)
+    collisions = windows.where("is_repeat")
     familiar = _overlaps(collisions, ["doc_id"], rule.hashes - rule.votes + 1)
     verified = _verified(_candidates(collisions, docs, rule), familiar, docs, rule)
-    return verified.select("doc_id", F.inline("passages")).unionByName(_settled_by_fingerprint(verified, rule))
+    found = verified.select("doc_id", F.inline("passages")).unionByName(_settled_by_fingerprint(verified, rule))
+    contested = _contested(windows, verified.where("is_copy").select("doc_id"), rule)
+    return _with_other_sources(store_narrow(found, "passages"), _shared_shingles(contested, docs, rule), docs, rule)
 
 
 def repeated_passages(docs: DataFrame, rule: Repetition = DEFAULT_REPETITION) -> DataFrame:

@@ -1,5 +1,7 @@
 """Compact windows, and the passages that they lead to."""
 
+from collections import defaultdict
+from itertools import combinations
 from random import Random
 
 import numpy as np
@@ -7,6 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from cardsieve.llm.compact_windows import cartesian_tops
+from cardsieve.llm.probes import choose_probes
 from cardsieve.llm.substring_dedup import Repetition, cut_repeated_passages, drop_repeated_passages, repeated_passages
 from tests.llm.support import ODD_TEXTS, documents, jaccard, prose, replaced, runs, spaced_words, text
 from tests.support.tables import by_key, in_order
@@ -73,6 +76,54 @@ def test_near_repeats_are_found_whole_and_lesser_overlaps_are_left_alone(spark):
     assert covered_words(spark, texts, Repetition()) == [set()] * 40 + [set(range(25, 144))] * 40 + [set()] * 2
 
 
+def quotations(words, seed):
+    return [text(prose(seed + at, 60), words[at : at + 30], prose(seed + at + 1, 60)) for at in range(0, 61, 10)]
+
+
+def nearly_repeated_words(texts, rule):
+    """By brute force, the words of each shortest passage that resembles an earlier one and has the same ends."""
+    seen = defaultdict(list)
+    for whole in texts:
+        windows = runs(runs(spaced_words(whole), rule.shingle_words), rule.width)
+        yield {
+            start + step
+            for start, window in enumerate(windows)
+            if any(jaccard(set(window), other) >= rule.threshold for other in seen[window[0], window[-1]])
+            for step in range(rule.min_words)
+        }
+        for window in windows:
+            seen[window[0], window[-1]].append(set(window))
+
+
+def test_near_repeats_are_found_though_all_their_parts_occur_earlier_elsewhere(spark, either_plan):
+    sources = [prose(seed, 90) for seed in range(10, 40)]
+    texts = [quoting for n, words in enumerate(sources) for quoting in quotations(words, 10_000 + 100 * n)]
+    texts += [text(prose(1000 + n, 9 * n), words, prose(2000 + n, 30)) for n, words in enumerate(sources)]
+    texts += [text(prose(3000 + n, 25), replaced(words, 45), prose(4000 + n, n)) for n, words in enumerate(sources)]
+    covered, expected = covered_words(spark, texts, Repetition()), list(nearly_repeated_words(texts, Repetition()))
+    assert sum(map(bool, expected)) == 30
+    assert sum(not found >= due for found, due in zip(covered, expected, strict=True)) == 0
+    assert covered == [set()] * 240 + [set(range(25, 115))] * 30
+
+
+def test_the_one_source_is_found_among_very_many_holders_of_its_parts(spark):
+    words = prose(7, 90)
+    texts = [quoting for n in range(400) for quoting in quotations(words, 10_000 + 100 * n)]
+    texts += [text(words), text(replaced(words, 45))]
+    assert covered_words(spark, texts, Repetition()) == [set()] * 2801 + [set(range(90))]
+
+
+@settings(deadline=None)
+@given(st.dictionaries(st.integers(0, 13), st.integers(2, 40), max_size=10), st.sets(st.integers(0, 13)))
+def test_every_possible_source_holds_a_probe(counts, uncut):
+    places = np.array(sorted(counts), int)
+    probes, _ = choose_probes(places, np.array([counts[at] for at in places]), np.array(sorted(uncut), int), 5, 0.7)
+    others = np.delete(places, probes).tolist()
+    for (before, first), (upto, last) in combinations(enumerate(others), 2):
+        passage = range(first, last + 1)
+        assert len(passage) < 5 or upto - before + 1 < 0.7 * len(passage) or uncut.isdisjoint(passage)
+
+
 def test_cutting_leaves_the_first_copy_and_all_other_text_as_it_was(spark):
     long, copy = prose(5, 40_000), "\t".join(PASSAGE).upper()
     texts = [f" \n{text(long)}  \r\n {text(PASSAGE)}", f" Before,\n{copy}\n\nafter. ", copy, text(long, ["end"])]
