@@ -59,7 +59,10 @@ _ISC = """
     Permission to use, copy, modify, and<<beginOptional>>/or<<endOptional>> distribute this software for any purpose
     with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear
     in all copies. THE SOFTWARE IS PROVIDED "AS IS" AND <<var;name=holder;words=1-12>> DISCLAIMS ALL WARRANTIES WITH
-    REGARD TO THIS SOFTWARE
+    REGARD TO THIS SOFTWARE INCLUDING ALL IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS. IN NO EVENT SHALL
+    <<var;name=liable;words=1-20>> BE LIABLE FOR ANY SPECIAL, DIRECT, INDIRECT, OR CONSEQUENTIAL DAMAGES OR ANY
+    DAMAGES WHATSOEVER RESULTING FROM LOSS OF USE, DATA OR PROFITS, WHETHER IN AN ACTION OF CONTRACT, NEGLIGENCE OR
+    OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH THE USE OR PERFORMANCE OF THIS SOFTWARE.
 """
 _BULLET = r"<<var;name=bullet;match=\d|[a-c];words=0-1>>"
 _BSD_CONDITIONS = f"""
@@ -75,7 +78,13 @@ _BSD_ENDORSEMENT = f"""
     to endorse or promote products derived from this software without specific prior written permission.
 """
 _BSD_DISCLAIMER = """
-    THIS SOFTWARE IS PROVIDED BY <<var;name=holder;words=1-12>> "AS IS" AND ANY EXPRESS OR IMPLIED WARRANTIES
+    THIS SOFTWARE IS PROVIDED BY <<var;name=holder;words=1-12>> "AS IS" AND ANY EXPRESS OR IMPLIED WARRANTIES,
+    INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE
+    DISCLAIMED. IN NO EVENT SHALL <<var;name=liable;words=1-20>> BE LIABLE FOR ANY DIRECT, INDIRECT, INCIDENTAL,
+    SPECIAL, EXEMPLARY, OR CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE GOODS OR
+    SERVICES; LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED AND ON ANY THEORY OF LIABILITY,
+    WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT OF THE
+    USE OF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE.
 """
 
 TERMS = (

@@ -68,3 +68,38 @@ def test_odd_and_very_long_texts_are_read_to_their_end(spark):
     texts = [*ODD_TEXTS, "all rights " * 150_000 + "reserved"]
     counts = in_order(scan_licenses(documents(spark, texts)), "doc_id", "n_words", "n_license_words", "matches.start")
     assert counts == [(len(plain_words(text)), 0, []) for text in ODD_TEXTS] + [(300_001, 3, [299_998])]
+
+
+# The holder in these licences is made up for the test.
+ISC = """Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby
+granted, provided that the above copyright notice and this permission notice appear in all copies.
+THE SOFTWARE IS PROVIDED "AS IS" AND ACME LTD DISCLAIMS ALL WARRANTIES WITH REGARD TO THIS SOFTWARE INCLUDING ALL
+IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS. IN NO EVENT SHALL ACME LTD BE LIABLE FOR ANY SPECIAL, DIRECT,
+INDIRECT, OR CONSEQUENTIAL DAMAGES OR ANY DAMAGES WHATSOEVER RESULTING FROM LOSS OF USE, DATA OR PROFITS, WHETHER IN AN
+ACTION OF CONTRACT, NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH THE USE OR PERFORMANCE OF
+THIS SOFTWARE."""
+BSD = """Redistribution and use in source and binary forms, with or without modification, are permitted provided that
+the following conditions are met:
+1. Redistributions of source code must retain the above copyright notice, this list of conditions and the following
+disclaimer.
+2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following
+disclaimer in the documentation and/or other materials provided with the distribution.
+{}
+THIS SOFTWARE IS PROVIDED BY ACME LTD "AS IS" AND ANY EXPRESS OR IMPLIED WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE
+IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE DISCLAIMED. IN NO EVENT SHALL ACME LTD OR
+CONTRIBUTORS BE LIABLE FOR ANY DIRECT, INDIRECT, INCIDENTAL, SPECIAL, EXEMPLARY, OR CONSEQUENTIAL DAMAGES (INCLUDING,
+BUT NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE GOODS OR SERVICES; LOSS OF USE, DATA, OR PROFITS; OR BUSINESS
+INTERRUPTION) HOWEVER CAUSED AND ON ANY THEORY OF LIABILITY, WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING
+NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT OF THE USE OF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH
+DAMAGE."""
+ENDORSEMENT = """3. Neither the name of Acme Ltd nor the names of its contributors may be used to endorse or promote
+products derived from this software without specific prior written permission."""
+WHOLE_LICENSES = {"isc": ISC, "bsd-2-clause": BSD.format(""), "bsd-3-clause": BSD.format(ENDORSEMENT)}
+
+
+@pytest.mark.parametrize("label", WHOLE_LICENSES)
+def test_a_licence_is_matched_to_the_end_of_its_disclaimer(label):
+    template, whole = dict(TERMS)[label], WHOLE_LICENSES[label]
+    assert [found[:2] for found in matches(template, whole)] == [(0, len(plain_words(whole)))]
+    assert matches(template, whole.partition("IN NO EVENT")[0]) == []
+    assert matches(template, whole.replace("IN NO EVENT", "IN ANY EVENT")) == []
