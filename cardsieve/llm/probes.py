@@ -3,9 +3,11 @@
 A repeat begins and ends with shingles of its source, and at least the threshold's share of its
 shingles are the source's. The rarest shingles are taken as *probes* until those that remain can't
 make such a passage. Any source then holds a probe, and a stock line amid original text is never one.
+Nor is a word said over and over, since similarity counts each shingle once.
 """
 
 from collections.abc import Iterable, Iterator, Sequence
+from typing import NamedTuple
 
 import numpy as np
 
@@ -27,30 +29,84 @@ def clusters(places: np.ndarray, reach: int, at_least: float) -> Iterator[tuple[
             yield int(cluster[0]), int(cluster[-1]) + 1
 
 
-def _in_possible_repeat(places: np.ndarray, uncut: np.ndarray, width: int, threshold: float) -> np.ndarray:
+def uncut_shingles(is_cut: np.ndarray, overhang: int) -> np.ndarray:
+    """The places of the shingles with a word that is not cut. A shingle has ``overhang`` words after its first."""
+    return np.flatnonzero(np.convolve(~is_cut, np.ones(overhang + 1), "valid"))
+
+
+def least_ahead(values: np.ndarray) -> np.ndarray:
+    """The least of each value and those after it, along the last axis."""
+    return np.minimum.accumulate(values[..., ::-1], axis=-1)[..., ::-1]
+
+
+class SetBound(NamedTuple):
+    """Whether a source can have the threshold's share of a passage's distinct shingles, as a debt along the text.
+
+    The source lacks at least one distinct shingle for each missing place that is the first of its
+    shingle. It has at most one for each shared place that doesn't echo a place just before it, and
+    one for each echo from before the passage's start.
+    """
+
+    owed: np.ndarray
+    worth: np.ndarray
+    grace: np.ndarray
+
+    @classmethod
+    def of(cls, shingles: np.ndarray, reach: int, threshold: float) -> "SetBound | None":
+        """The bound for a text, if it repeats a shingle. An echo does so within ``reach`` places."""
+        order = shingles.argsort(kind="stable")
+        is_same = shingles[order[1:]] == shingles[order[:-1]]
+        if not is_same.any():
+            return None
+        earlier, later = order[:-1][is_same], order[1:][is_same]
+        is_near = later - earlier <= reach
+        marks = later, earlier[is_near], later[is_near]
+        repeats, echoed, echoes = (np.bincount(places, minlength=len(shingles)) for places in marks)
+        cost, gain = threshold * (1 - repeats), (1 - threshold) * (1 - echoes)
+        carried = np.cumsum(echoed - echoes) - echoed + echoes
+        return cls(threshold * np.cumsum(1 - repeats), cost + gain, gain + (1 - threshold) * carried)
+
+    def debts(self, places: np.ndarray, is_shared: np.ndarray | bool = True) -> tuple[np.ndarray, np.ndarray]:
+        """The debts with which a passage opens and closes at sorted places. A repeat closes with no more."""
+        closing = self.owed[places] - np.cumsum(is_shared * self.worth[places], axis=-1)
+        opening = closing + self.grace[places] + ROUNDING * len(places)
+        return np.where(is_shared, opening, -np.inf), np.where(is_shared, closing, np.inf)
+
+
+def in_possible_repeat(
+    places: np.ndarray, uncut: np.ndarray, width: int, threshold: float, bound: SetBound | None = None
+) -> np.ndarray:
     """Which of the shingles at ``places`` would lie in a repeat with an uncut one, if one source had them all."""
     # A passage is dense enough if the credit at its end is no less than at its start. None makes up for a wide gap.
     wide_gaps = np.cumsum(np.diff(places, prepend=places[:1]) > width + 1)
     credit = np.arange(len(places)) - threshold * places - wide_gaps * len(places)
-    least_ahead = np.minimum.accumulate(-credit[::-1])[::-1]
-    ends = places[least_ahead.searchsorted(1 - threshold - credit + ROUNDING, "right") - 1] + 1
+    farthest = least_ahead(-credit).searchsorted(1 - threshold - credit + ROUNDING, "right")
+    if bound:
+        opening, closing = bound.debts(places)
+        farthest = np.minimum(farthest, least_ahead(closing).searchsorted(opening, "right"))
+    ends = places[farthest - 1] + 1
     is_start = (ends - places >= width) & (uncut.searchsorted(ends) > uncut.searchsorted(places))
     return places < np.maximum.accumulate(ends * is_start)
 
 
 def choose_probes(
-    places: np.ndarray, counts: np.ndarray, uncut: np.ndarray, width: int, threshold: float
+    places: np.ndarray,
+    counts: np.ndarray,
+    uncut: np.ndarray,
+    width: int,
+    threshold: float,
+    bound: SetBound | None = None,
 ) -> tuple[np.ndarray, list[tuple[int, int]]]:
     """The indices of the probes, and the spans in which a repeat is still possible.
 
     Earlier texts have the shingles at the sorted ``places``, which occur ``counts`` times in all.
     ``uncut`` are the sorted places of the shingles with a word that no known repeat covers.
+    The text's ``bound`` spares probes where it repeats itself.
     """
     is_probe = np.zeros(len(places), bool)
-    (left,) = _in_possible_repeat(places, uncut, width, threshold).nonzero()
+    (left,) = in_possible_repeat(places, uncut, width, threshold).nonzero()
     spans = list(clusters(places[left], width, 1))
-    while len(left):
+    while len(left := left[in_possible_repeat(places[left], uncut, width, threshold, bound)]):
         is_probe[left] = counts[left] < 2 * counts[left].min()
         left = left[~is_probe[left]]
-        left = left[_in_possible_repeat(places[left], uncut, width, threshold)]
     return np.flatnonzero(is_probe), spans

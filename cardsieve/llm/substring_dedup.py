@@ -14,12 +14,12 @@ that step 4 finds no exact source for are grouped by their fingerprints, which s
 Nor can it hide a near repeat. Wherever enough min-hashes are shared and one has a third holder, all
 shingles are counted. A stretch that could still be a repeat with uncut words is aligned with the
 earlier holders of its rarest shingles (see ``probes``), until it is cut or all of them are tried.
+Documents that are alike search together in blocks, so that a holder is fetched once for all of them.
 """
 
-from bisect import bisect_right
 from collections.abc import Iterator
 from dataclasses import dataclass
-from math import ceil
+from itertools import groupby
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, Window
@@ -40,17 +40,18 @@ from cardsieve.llm.documents import (
     with_texts,
     words,
 )
-from cardsieve.llm.probes import choose_probes, clusters, covered
+from cardsieve.llm.probes import covered, in_possible_repeat, uncut_shingles
 from cardsieve.llm.shingles import mixed, shingled
+from cardsieve.llm.source_search import Holdings, Search, Source
 from cardsieve.llm.tasks import Rows, map_groups, map_rows, map_to_columns, text_chunks
-from cardsieve.operators.skew import broadcast_if_small, hot_keys, matching, shuffled_join
+from cardsieve.operators.skew import broadcast_if_small, hot_keys, look_up, matching, shuffled_join
 
 # Windows point to the same place if their shifts from the source round to the same multiple of this many words.
 LANE_WORDS = 64
 # About this many holders of a probe are tried in the first turn, and this many times more in each further one.
 TURN_GROWTH = 32
-# No text has more words, since Spark allows it 2 GB.
-MOST_WORDS = 2**30
+# The documents that search together take about this much room.
+BLOCK_BYTES = 8 * 1024**2
 
 PASSAGE_COLUMNS = "start int, `end` int, source_id long, source_start int, source_end int, similarity double"
 
@@ -123,13 +124,13 @@ def _overlaps(intervals: DataFrame, keys: list[str], depth: int) -> DataFrame:
     return stretches.where(F.col("depth") >= depth).drop("depth")
 
 
-def _with_excerpts(rows: DataFrame, docs: DataFrame, since: Column, until: Column) -> DataFrame:
+def _with_excerpts(rows: DataFrame, docs: DataFrame, since: Column, until: Column, salt: str) -> DataFrame:
     """Add to stored rows an ``excerpt`` of the words of ``source_id``, and ``source_since``, where it starts."""
     single_spaced = F.trim(F.regexp_replace("text", rf"{BLANK}{{2,}}|[\x09-\x0D]", " "))
     source_since = F.greatest(since, F.lit(0))
     skipped = F.length(F.call_function("substring_index", "text", F.lit(" "), source_since))
     excerpt = F.substr(F.call_function("substring_index", "text", F.lit(" "), until), skipped + 1).cast("binary")
-    sources = with_texts(rows, docs, "source_id", "doc_id", single_spaced)
+    sources = with_texts(rows, docs, "source_id", salt, single_spaced)
     return sources.select(*rows.columns, source_since.alias("source_since"), excerpt.alias("excerpt"))
 
 
@@ -143,7 +144,7 @@ def _candidates(collisions: DataFrame, docs: DataFrame, rule: Repetition) -> Dat
     )
     shift = F.col("lane") * LANE_WORDS
     in_source = F.col("since") + shift - LANE_WORDS // 2, F.col("until") + shift + LANE_WORDS // 2
-    sources = _with_excerpts(store_narrow(stretches, "stretches"), docs, *in_source)
+    sources = _with_excerpts(store_narrow(stretches, "stretches"), docs, *in_source, salt="doc_id")
     return sources.select("doc_id", "since", "until", "source_id", "source_since", "excerpt")
 
 
@@ -226,7 +227,7 @@ def _contested(windows: DataFrame, copies: DataFrame, rule: Repetition) -> DataF
 
 
 def _shared_shingles(contested: DataFrame, docs: DataFrame, rule: Repetition) -> DataFrame:
-    """Each ``place`` of a ``shingle`` in several documents' spans, its count ``n``, and if it ``is_seen`` before."""
+    """Each ``place`` of a ``shingle`` in several documents' spans, its count ``n`` and its ``first`` holder."""
 
     def list_shingles(rows: Rows) -> Iterator[list[np.ndarray]]:
         for doc_ids, all_spans, texts in text_chunks(rows):
@@ -240,99 +241,116 @@ def _shared_shingles(contested: DataFrame, docs: DataFrame, rule: Repetition) ->
     totals = F.min("doc_id").alias("first"), F.max("doc_id").alias("last"), F.count("*").alias("n")
     shared = store(listed.groupBy("shingle").agg(*totals).where(F.col("first") < F.col("last")).drop("last"), "shared")
     counted = shuffled_join(listed, shared, "shingle", salt="doc_id", hot=hot_keys(shared, "shingle", count="n"))
-    return store(counted.select(*listed.columns, "n", (F.col("first") < F.col("doc_id")).alias("is_seen")), "shingles")
+    return store(counted.select(*listed.columns, "n", "first"), "shingles")
 
 
-def _searches(shingles: DataFrame, found: DataFrame, rule: Repetition, tried: int) -> DataFrame:
-    """The documents that may have repeats beyond those ``cut``, and a probe with more holders than were ``tried``.
+def _with_cuts(rows: DataFrame, found: DataFrame) -> DataFrame:
+    """Add the spans of each document's words that are ``cut`` so far."""
+    cuts = found.groupBy("doc_id").agg(F.collect_set(F.array("start", "end")).alias("cut"))
+    return rows.join(cuts, "doc_id", "left").withColumn("cut", F.coalesce("cut", F.array()))
+
+
+def _suspects(shingles: DataFrame, found: DataFrame, docs: DataFrame, rule: Repetition) -> DataFrame:
+    """The documents that may have repeats beyond those ``cut``, with the shingles there that were ``seen`` before.
 
-    The repeats lie in ``spans``, and their sources within so many words ``before`` and ``after`` a probe.
+    Near copies mostly get the same ``family``: the least shingle among those as common as the suspect ones.
     """
     overhang = rule.shingle_words - 1
 
-    def plan(rows: Rows) -> Rows:
-        for doc_id, places, counts, values, cut in rows:
-            is_uncut = ~covered(cut, places[-1] + 1 + overhang)
-            uncut = np.flatnonzero(np.convolve(is_uncut, np.ones(rule.shingle_words), "valid"))
-            probes, spans = choose_probes(np.array(places), np.array(counts), uncut, rule.width, rule.threshold)
-            if all(counts[probe] <= tried for probe in probes):
-                continue
-            starts, reaches = [since for since, _ in spans], {}
-            for probe in probes:
-                since, until = spans[bisect_right(starts, places[probe]) - 1]
-                # A source may be longer than its repeat, by as much as the threshold allows.
-                slack = ceil((until - since) * (1 / rule.threshold - 1)) if rule.threshold else MOST_WORDS
-                reach = places[probe] - since + slack, until - places[probe] + slack + overhang
-                key = values[probe], counts[probe]
-                reaches[key] = tuple(map(max, reaches.get(key, reach), reach))
-            yield doc_id, [key + reach for key, reach in reaches.items()], spans, cut
+    def screen(rows: Rows) -> Rows:
+        for doc_id, places, counts, firsts, values, cut in rows:
+            order = places.argsort()
+            uncut = uncut_shingles(covered(cut, places.max() + 1 + overhang), overhang)
+            inside = order[in_possible_repeat(places[order], uncut, rule.width, rule.threshold)]
+            if len(inside):
+                usual = np.sort(counts[inside])[len(inside) // 2]
+                family = int(values[(counts <= 2 * usual) & (usual <= 2 * counts)].min())
+                yield doc_id, family, np.array([places, counts, firsts], np.int64)[:, inside].tobytes(), cut
 
     seen = (
-        shingles.where("is_seen")
+        shingles.where(F.col("first") < F.col("doc_id"))
         .repartition("doc_id")
         .groupBy("doc_id")
-        .agg(F.sort_array(F.collect_list(F.struct("place", "n", "shingle"))).alias("seen"))
+        .agg(F.collect_list(F.struct("place", "n", "first", "shingle")).alias("seen"))
         .where(F.size("seen") >= int(rule.threshold * rule.width))
     )
-    cuts = found.groupBy("doc_id").agg(F.collect_set(F.array("start", "end")).alias("cut"))
-    columns = "doc_id", "seen.place", "seen.n", "seen.shingle", F.coalesce("cut", F.array()).alias("cut")
+    listed = _with_cuts(seen, found).select("doc_id", "seen.place", "seen.n", "seen.first", "seen.shingle", "cut")
+    schema = "doc_id long, family long, seen binary, cut array<array<int>>"
+    suspects = store(map_rows(listed, screen, schema, arrays=listed.columns[1:-1]), "suspects")
+    return suspects.join(matching(docs, suspects, "doc_id", salt="doc_id").select("doc_id", text_bytes()), "doc_id")
+
+
+def _search(seen: bytes, cut: list, text: bytes, rule: Repetition) -> Search:
+    (shingles,), unpacked = shingled([text], rule.shingle_words), np.frombuffer(seen, np.int64).reshape(3, -1)
+    return Search(shingles, unpacked, cut, rule.shingle_words - 1, rule.width, rule.threshold)
+
+
+def _searches(suspects: DataFrame, rule: Repetition, tried: int) -> DataFrame:
+    """The suspects with a probe that has more holders than were ``tried``, and the bytes of ``room`` that each takes.
+
+    Each probe is a ``shingle`` that occurs ``n`` times. Sources lie within so many words ``before`` and ``after`` it.
+    """
+
+    def plan(rows: Rows) -> Rows:
+        for doc_id, family, seen, cut, text in rows:
+            search = _search(seen, cut, text, rule)
+            if (search.counts > tried).any():
+                probes = search.probes.view(np.int64), search.counts, search.before, search.after
+                yield doc_id, family, seen, cut, text, len(seen) + len(text), *probes
+
     schema = """
-        doc_id long, probes array<struct<shingle long, n long, before int, after int>>,
-        spans array<array<int>>, cut array<array<int>>
+        doc_id long, family long, seen binary, cut array<array<int>>, text binary, room long,
+        shingle array<long>, n array<long>, before array<long>, after array<long>
     """
-    return store_narrow(map_rows(seen.join(cuts, "doc_id", "left").select(*columns), plan, schema), "searches")
+    planned = map_rows(suspects.select("doc_id", "family", "seen", "cut", "text"), plan, schema)
+    return store_narrow(planned, "searches")
+
+
+def _in_blocks(searches: DataFrame) -> DataFrame:
+    """Add each search's ``block``: its family, or a part of bounded size of a large one."""
+    families = searches.groupBy("family").agg(F.ceil(F.sum("room") / BLOCK_BYTES).alias("blocks"))
+    sized = look_up(searches, store_narrow(families.where(F.col("blocks") > 1), "families"), "family", salt="doc_id")
+    part = F.pmod(F.xxhash64("doc_id"), F.coalesce("blocks", F.lit(1)))
+    return sized.withColumn("block", F.xxhash64("family", part))
 
 
 def _probed_sources(searches: DataFrame, shingles: DataFrame, tried: int) -> DataFrame:
-    """Each searching document with the earlier ones among about ``tried`` holders of each probe, or among all."""
-    probes = searches.select("doc_id", F.inline("probes"))
+    """Each block with the earlier documents among about ``tried`` holders of each of its probes, or among all."""
+    listed = searches.select("block", "doc_id", F.inline(F.arrays_zip("shingle", "n", "before", "after")))
+    widest = (F.max(name).alias(name) for name in ("doc_id", "n", "before", "after"))
+    probes = store_narrow(listed.groupBy("block", "shingle").agg(*widest), "probes")
     # A document draws the same lot for all its shingles, so the probes of a passage lead to the same few.
-    lot = F.pmod(F.xxhash64("doc_id"), F.lit(2**32)) / 2**32
-    due = matching(shingles.where(~F.col("is_seen") | (lot * F.col("n") < tried)), probes, "shingle", salt="doc_id")
-    holders = due.groupBy("shingle", F.col("doc_id").alias("source_id")).agg(
-        F.min("place").alias("first"), F.max("place").alias("last")
-    )
+    drawn = shingles.withColumn("lot", F.pmod(F.xxhash64("doc_id"), F.lit(2**32)) / 2**32)
+    due = drawn.where((F.col("first") == F.col("doc_id")) | (F.col("lot") * F.col("n") < tried))
+    places = due.select(F.col("doc_id").alias("source_id"), "lot", "place", "shingle")
+    holders = matching(places, probes, "shingle", salt="source_id")
     sizes = probes.groupBy("shingle").agg(F.sum(F.least("n", F.lit(tried))).alias("pairs"))
-    pairs = shuffled_join(probes, holders, "shingle", salt="doc_id", hot=hot_keys(sizes, "shingle", count="pairs"))
-    earlier = pairs.where(F.col("source_id") < F.col("doc_id")).groupBy("doc_id", "source_id").agg(
-        F.min(F.col("first") - F.col("before")).alias("since"), F.max(F.col("last") + F.col("after")).alias("until")
+    pairs = shuffled_join(holders, probes, "shingle", salt="source_id", hot=hot_keys(sizes, "shingle", count="pairs"))
+    earlier = pairs.where(F.col("source_id") < F.col("doc_id")).groupBy("block", "source_id", "lot").agg(
+        F.min(F.col("place") - F.col("before")).cast("int").alias("since"),
+        F.max(F.col("place") + F.col("after")).cast("int").alias("until"),
     )
     return store_narrow(earlier, "pairs")
 
 
-def _aligned(searches: DataFrame, pairs: DataFrame, docs: DataFrame, rule: Repetition) -> DataFrame:
-    """The repeats between the pairs that cut further words. A document's sources are streamed, earliest first."""
-    width, overhang = rule.width, rule.shingle_words - 1
+def _aligned(searches: DataFrame, pairs: DataFrame, docs: DataFrame, rule: Repetition, tried: int) -> DataFrame:
+    """The repeats that cut further words. A task holds one block, and streams its sources, earliest first."""
+
+    def verify(_: int, members: Rows) -> Rows:
+        sides = (rows for _, rows in groupby(members, lambda row: row[0] is None))
+        block = {doc_id: _search(seen, cut, text, rule) for *_, doc_id, seen, cut, text in next(sides)}
+        asked = [search.shingles[search.places] for search in block.values()]
+        wanted, most_places = np.unique(np.concatenate(asked)), max(map(len, asked))
+        for source_ids, lots, places, *_, texts in text_chunks(next(sides, ())):
+            sources = list(map(Source, source_ids, lots, places, shingled(texts, rule.shingle_words)))
+            for holdings in Holdings.in_batches(sources, wanted, most_places):
+                for doc_id, search in block.items():
+                    yield from search.repeats(doc_id, holdings, tried)
 
-    def verify(doc_id: int, members: Rows) -> Rows:
-        _, spans, cut, _, text = next(members)
-        (shingles,) = shingled([text], rule.shingle_words)
-        is_cut = covered(cut, len(shingles) + overhang)
-        wordings = [np.unique(shingles[since:until]) for since, until in spans]
-
-        def repeats_of(excerpt: np.ndarray, source_since: int) -> Rows:
-            for (since, until), wording in zip(spans, wordings, strict=True):
-                if is_cut[since : until + overhang].all():
-                    continue
-                (common,) = (wording.take(wording.searchsorted(excerpt), mode="clip") == excerpt).nonzero()
-                for first, last in clusters(common, width, rule.threshold * width):
-                    matches, _ = align(shingles[since:until], excerpt[first:last], width, rule.threshold)
-                    for start, end, source_start, source_end, similarity in matches:
-                        in_source = source_since + first + source_start, source_since + first + source_end + overhang
-                        yield since + start, since + end + overhang, *in_source, similarity
-
-        for source_ids, _, _, places, texts in text_chunks(members):
-            for source_id, place, excerpt in zip(source_ids, places, shingled(texts, rule.shingle_words), strict=True):
-                for start, end, *rest in repeats_of(excerpt, place):
-                    if not is_cut[start:end].all():
-                        is_cut[start:end] = True
-                        yield doc_id, start, end, source_id, *rest
-
-    own = docs.join(broadcast_if_small(searches.drop("probes")), "doc_id").withColumn("excerpt", text_bytes())
-    sources = _with_excerpts(pairs, docs, F.col("since"), F.col("until"))
-    both = own.unionByName(sources, allowMissingColumns=True)
-    work = both.select("doc_id", "source_id", "spans", "cut", "source_since", "excerpt")
-    return store(map_groups(work, ["doc_id"], ["source_id"], verify, f"doc_id long, {PASSAGE_COLUMNS}"), "aligned")
+    sources = _with_excerpts(pairs, docs, F.col("since"), F.col("until"), salt="block")
+    both = searches.unionByName(sources.withColumnRenamed("excerpt", "text"), allowMissingColumns=True)
+    work = both.select("block", "source_id", "lot", "source_since", "doc_id", "seen", "cut", "text")
+    return store(map_groups(work, ["block"], ["source_id"], verify, f"doc_id long, {PASSAGE_COLUMNS}"), "aligned")
 
 
 def _with_other_sources(found: DataFrame, shingles: DataFrame, docs: DataFrame, rule: Repetition) -> DataFrame:
@@ -340,14 +358,14 @@ def _with_other_sources(found: DataFrame, shingles: DataFrame, docs: DataFrame,
 
     Holders are tried in growing turns, so that a text with very many sources is cut before it meets them all.
     """
-    tried, searches = 0, _searches(shingles, found, rule, 0)
+    tried, searches = 0, _searches(_suspects(shingles, found, docs, rule), rule, 0)
     while not searches.isEmpty():
-        tried = TURN_GROWTH * max(tried, 1)
-        found = found.unionByName(_aligned(searches, _probed_sources(searches, shingles, tried), docs, rule))
-        unfinished = searches.where(F.array_max("probes.n") > tried).select("doc_id")
+        tried, blocks = TURN_GROWTH * max(tried, 1), _in_blocks(searches)
+        found = found.unionByName(_aligned(blocks, _probed_sources(blocks, shingles, tried), docs, rule, tried))
+        unfinished = searches.where(F.array_max("n") > tried).drop("cut")
         if unfinished.isEmpty():
             break
-        searches = _searches(shingles.join(broadcast_if_small(unfinished), "doc_id"), found, rule, tried)
+        searches = _searches(_with_cuts(unfinished, found), rule, tried)
     return found
 
 

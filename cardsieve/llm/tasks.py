@@ -15,31 +15,43 @@ TEXT_BYTES_AT_A_TIME = 256 * 1024
 ROW_BYTES = 200
 
 
-def _rows(batches: Iterable[pa.RecordBatch]) -> Rows:
+def _values(column: pa.Array, as_arrays: bool) -> Sequence:
+    return column.to_numpy(zero_copy_only=False) if as_arrays else column.to_pylist()
+
+
+def _rows(batches: Iterable[pa.RecordBatch], arrays: Sequence[str]) -> Rows:
     for batch in batches:
+        as_arrays = [name in arrays for name in batch.schema.names]
         for start in range(0, batch.num_rows, ROWS_AT_A_TIME):
-            yield from zip(*(column.to_pylist() for column in batch.slice(start, ROWS_AT_A_TIME).columns), strict=True)
+            yield from zip(*map(_values, batch.slice(start, ROWS_AT_A_TIME).columns, as_arrays), strict=True)
 
 
-def map_to_columns(rows: DataFrame, function: Callable[[Rows], Iterable[Sequence]], schema: str) -> DataFrame:
-    """Apply a function that takes a task's rows as tuples, and yields batches as one list or array per column."""
+def map_to_columns(
+    rows: DataFrame, function: Callable[[Rows], Iterable[Sequence]], schema: str, arrays: Sequence[str] = ()
+) -> DataFrame:
+    """Apply a function that takes a task's rows as tuples, and yields batches as one list or array per column.
+
+    The lists of numbers in the columns named as ``arrays`` come as numpy arrays, which is much faster for long ones.
+    """
     fields = to_arrow_schema(StructType.fromDDL(schema))
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for columns in function(_rows(batches)):
-            arrays = [pa.array(column, field.type) for column, field in zip(columns, fields, strict=True)]
-            yield pa.RecordBatch.from_arrays(arrays, schema=fields)
+        for columns in function(_rows(batches, arrays)):
+            typed = [pa.array(column, field.type) for column, field in zip(columns, fields, strict=True)]
+            yield pa.RecordBatch.from_arrays(typed, schema=fields)
 
     return rows.mapInArrow(run, schema)
 
 
-def map_rows(rows: DataFrame, function: Callable[[Rows], Iterable[tuple]], schema: str) -> DataFrame:
+def map_rows(
+    rows: DataFrame, function: Callable[[Rows], Iterable[tuple]], schema: str, arrays: Sequence[str] = ()
+) -> DataFrame:
     """Apply a function that takes a task's rows as tuples and yields tuples."""
 
     def in_batches(given: Rows) -> Iterator[list]:
         return (list(zip(*batch, strict=True)) for batch in batched(function(given), ROWS_AT_A_TIME))
 
-    return map_to_columns(rows, in_batches, schema)
+    return map_to_columns(rows, in_batches, schema, arrays)
 
 
 def map_groups(

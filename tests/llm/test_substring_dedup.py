@@ -8,6 +8,7 @@ import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from cardsieve.llm import substring_dedup
 from cardsieve.llm.compact_windows import cartesian_tops
 from cardsieve.llm.probes import choose_probes
 from cardsieve.llm.substring_dedup import Repetition, cut_repeated_passages, drop_repeated_passages, repeated_passages
@@ -113,6 +114,25 @@ def test_the_one_source_is_found_among_very_many_holders_of_its_parts(spark):
     assert covered_words(spark, texts, Repetition()) == [set()] * 2801 + [set(range(90))]
 
 
+def test_near_copies_share_the_sources_that_are_fetched_for_them(spark, monkeypatch):
+    fetched, with_texts = [], substring_dedup.with_texts
+
+    def counting(rows, *arguments):
+        fetched.append(rows.count())
+        return with_texts(rows, *arguments)
+
+    monkeypatch.setattr(substring_dedup, "with_texts", counting)
+    random, base = Random(8), prose(8, 150)
+    texts = [text(replaced(base, *random.sample(range(150), 5), mark=f"n{n}x")) for n in range(200)]
+    covered = covered_words(spark, texts, Repetition())
+    assert all(found >= due for found, due in zip(covered, exactly_repeated_words(texts, 50), strict=True))
+    assert sum(map(bool, covered)) > 150
+    assert sum(fetched) < 15 * len(texts)
+
+    monkeypatch.setattr(substring_dedup, "BLOCK_BYTES", 40_000)
+    assert covered_words(spark, texts, Repetition()) == covered
+
+
 @settings(deadline=None)
 @given(st.dictionaries(st.integers(0, 13), st.integers(2, 40), max_size=10), st.sets(st.integers(0, 13)))
 def test_every_possible_source_holds_a_probe(counts, uncut):
