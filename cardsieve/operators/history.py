@@ -3,7 +3,8 @@
 Each measure here has two plans that give the same exact result.
 
 ``windowed`` serves ordinary customers. All measures are window expressions over the same
-partitioning, so any number of them together cost one shuffle and no join.
+partitioning, so any number of them together cost one shuffle and no join. The number of its
+tasks follows the number of rows.
 
 ``split`` serves accounts too large for one task, such as a pooled corporate card. It works from
 pre-aggregated counts and from slices of the account, and never holds the account in one place.
@@ -15,6 +16,7 @@ history and are part of none.
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
+from math import ceil
 from typing import Protocol
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -31,6 +33,7 @@ from cardsieve.session import concurrently
 from cardsieve.sources.scratch import stage
 
 CUSTOMER = "customer_id"
+ROWS_PER_TASK = 250_000
 
 Step = Callable[[DataFrame], DataFrame]
 
@@ -54,15 +57,19 @@ def with_history(rows: DataFrame, *measures: Measure, hot: HotKeys | None = None
     """Add the measures' columns to rows that have a transaction id. ``hot`` lists the large accounts, if known."""
     hot = hot_keys(rows, CUSTOMER) if hot is None else hot
     if not hot:
-        return _by_windows(rows, measures)
+        return _by_windows(rows, measures, hot.total_rows)
     ordinary, crowded = hot.split(rows, CUSTOMER, salt="transaction_id")
-    return _by_windows(ordinary, measures).unionByName(_by_splitting(crowded, measures))
+    return _by_windows(ordinary, measures, hot.total_rows).unionByName(_by_splitting(crowded, measures))
 
 
-def _by_windows(rows: DataFrame, measures: tuple[Measure, ...]) -> DataFrame:
+def _by_windows(rows: DataFrame, measures: tuple[Measure, ...], total_rows: int) -> DataFrame:
     columns = {name: column for measure in measures for name, column in measure.windowed().items()}
-    account = sort_prefix(F.coalesce(CUSTOMER, "transaction_id"))
-    return rows.withColumn("_account", account).withColumns(columns).drop("_account")
+    accounts = rows.withColumn("_account", sort_prefix(F.coalesce(CUSTOMER, "transaction_id")))
+    if total_rows > ROWS_PER_TASK:
+        # Spark sizes tasks by compressed bytes, but each order of the windows holds all of a task's rows unpacked.
+        cores = rows.sparkSession.sparkContext.defaultParallelism
+        accounts = accounts.repartition(cores * ceil(total_rows / ROWS_PER_TASK / cores), "_account")
+    return accounts.withColumns(columns).drop("_account")
 
 
 def _by_splitting(rows: DataFrame, measures: tuple[Measure, ...]) -> DataFrame:

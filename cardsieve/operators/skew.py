@@ -82,12 +82,13 @@ class HotKeys:
 
     Callers treat hot and ordinary keys by different plans that give the same exact result over all
     rows. The list only steers the work, so hashes and estimated sizes will do. It is a stored
-    table, and may be of any length.
+    table, and may be of any length. ``total_rows`` is about how many rows were studied, or 0 if few.
     """
 
     key_hash: Column | None = None
     table: DataFrame | None = None
     is_small: bool = True
+    total_rows: int = 0
 
     def __bool__(self) -> bool:
         return self.table is not None
@@ -108,9 +109,6 @@ class HotKeys:
         return marked.where(~is_hot).drop("_parts"), marked.where(is_hot).drop("_parts")
 
 
-NO_HOT_KEYS = HotKeys()
-
-
 def hot_keys(rows: DataFrame, *keys: str, count: str | None = None) -> HotKeys:
     """Find the hot values of a key, from a sample of the rows or from a column that holds each key's ``count``."""
     spark = rows.sparkSession
@@ -123,15 +121,16 @@ def hot_keys(rows: DataFrame, *keys: str, count: str | None = None) -> HotKeys:
 
     # The rollup's grand total comes first, then the largest key.
     largest = [row.size for row in sizes.where(F.col("size") > smallest).orderBy(F.desc("size")).take(2)]
-    rows_per_core = max(largest, default=0) / spark.sparkContext.defaultParallelism
+    total_rows = round(max(largest, default=0))
+    rows_per_core = total_rows / spark.sparkContext.defaultParallelism
     limit = max(smallest, min(HOT_SHARE_OF_A_CORE * rows_per_core, ALWAYS_HOT_FACTOR * smallest))
     if len(largest) < 2 or largest[1] <= limit:
-        return NO_HOT_KEYS
+        return HotKeys(total_rows=total_rows)
 
     by_size = F.ceil(SALTS_PER_HOT_KEY * F.col("size") / max(limit, SALTS_PER_HOT_KEY / 2))
     salts = F.least(by_size, F.lit(SALTS_PER_TASK * shuffle_partitions(spark))).cast("int")
     table = stage(sizes.dropna().where(F.col("size") > limit).select("_key_hash", salts.alias("_salts")), "hot-keys")
-    return HotKeys(key_hash, table, fits_broadcast(table))
+    return HotKeys(key_hash, table, fits_broadcast(table), total_rows)
 
 
 def shuffled_join(

@@ -6,6 +6,7 @@ from statistics import median, median_low
 import pytest
 from pyspark.sql import functions as F
 
+from cardsieve.operators import history
 from cardsieve.operators.labels import defrauded_histories, with_outcome
 from cardsieve.operators.links import follow
 from cardsieve.operators.medians import group_medians
@@ -39,6 +40,28 @@ def test_all_six_signals_share_one_shuffle_and_stay_out_of_python(spark, sample_
     assert "Python" not in plan_of(scores)
 
 
+@pytest.mark.parametrize(
+    "query",
+    [
+        reports.location_signal_comparison,
+    ],
+)
+def test_scoring_takes_as_many_tasks_as_its_rows_need(spark, sample_dir, monkeypatch, query):
+    sizes, by_windows = [], history._by_windows
+
+    def measure_and_stop(*arguments):
+        tasks = by_windows(*arguments).groupBy(F.spark_partition_id())
+        sizes.extend(size for _, size in tasks.agg(F.count("median_cents")).collect())
+        raise InterruptedError
+
+    monkeypatch.setattr(history, "_by_windows", measure_and_stop)
+    monkeypatch.setattr(history, "ROWS_PER_TASK", 100)
+    settings = {HOT_KEY_ROWS_SETTING: "500", "spark.sql.shuffle.partitions": "2"}
+    with session_settings(spark, settings), pytest.raises(InterruptedError):
+        query(spark, sample_dir)
+    assert len(sizes) > 8 and max(sizes) < sum(sizes) / 3
+
+
 def test_a_report_reads_only_its_columns_and_the_confirmed_labels(spark, sample_dir):
     with session_settings(spark, FULL_PLANS):
         plan = plan_of(reports.fraud_rate_by_channel(spark, sample_dir))
