@@ -32,6 +32,7 @@ def conformed(column_name: str, text: Column | None = None) -> Column:
 
     ``text`` supplies the values when they are held under another name. Nearly all of them are a
     documented value in some case, which a lookup settles without the slower Unicode handling.
+    One that is spelled right already is not even copied.
     """
     text = F.col(column_name) if text is None else text
     documented = F.str_to_map(F.lit(",".join(f"{value.lower()}:{value}" for value in DOMAINS[column_name])))
@@ -41,7 +42,8 @@ def conformed(column_name: str, text: Column | None = None) -> Column:
         .when(titled.isin([acronym.title() for acronym in ACRONYMS.get(column_name, ())]), F.upper(titled))
         .otherwise(titled)
     )
-    return F.coalesce(documented[F.lower(F.trim(text))], other)
+    respelled = F.coalesce(documented[F.lower(F.trim(text))], other)
+    return F.when(text.isin(*DOMAINS[column_name]), text).otherwise(respelled)
 
 
 def or_unknown(value: Column | str) -> Column:

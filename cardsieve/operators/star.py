@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardsieve.functions.times import day_name, fact_seconds, from_wall_seconds, is_weekend, time_of_day, to_date_id
-from cardsieve.operators.skew import look_up
+from cardsieve.operators.skew import look_up, sort_prefix
 from cardsieve.operators.votes import commonest
 from cardsieve.schemas import CUSTOMER, DIMENSIONS, FACT, FACT_TABLE, UNKNOWN, primary_key
 from cardsieve.sources.scratch import stage
@@ -24,7 +24,7 @@ def customer_dimension(flat: DataFrame) -> DataFrame:
     time_order = F.struct(F.isnull("transaction_ts"), "transaction_ts", "transaction_id")
     tenures = (
         flat.dropna(subset=["customer_id", "customer_tenure_months"])
-        .groupBy("customer_id")
+        .groupBy(sort_prefix("customer_id"), "customer_id")
         .agg(F.min_by("customer_tenure_months", time_order).alias("tenure_months"))
     )
     majorities = commonest(attributes, "customer_id", ["account_type", "home_country", "risk_segment"])

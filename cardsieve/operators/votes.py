@@ -5,6 +5,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cardsieve.operators.skew import sort_prefix
+
 
 def winner(value: str, last_resort: Column | None = None) -> Column:
     """Aggregate over values and their ``count``: a struct of the winning ``value`` and its ``votes``.
@@ -33,4 +35,5 @@ def commonest(
         .groupingSets([[key, column] for column in columns], key, *columns)
         .agg(F.count("*").alias("count"))
     )
-    return votes.groupBy(key).agg(*(winner(name, placeholders.get(name))["value"].alias(name) for name in columns))
+    winners = (winner(name, placeholders.get(name))["value"].alias(name) for name in columns)
+    return votes.groupBy(sort_prefix(key), key).agg(*winners).select(key, *columns)
