@@ -22,7 +22,7 @@ from cardsieve.operators.skew import (
 )
 from cardsieve.operators.slices import SLICE, in_slices
 from cardsieve.plans.loads import upsert_batches
-from cardsieve.queries import cleaning, reports, scoring
+from cardsieve.queries import cleaning, learning, reports, scoring
 from cardsieve.sources.layout import Layout
 from cardsieve.sources.scratch import stage
 from cardsieve.sources.warehouse import Warehouse
@@ -45,6 +45,7 @@ def test_all_six_signals_share_one_shuffle_and_stay_out_of_python(spark, sample_
     [
         reports.location_signal_comparison,
         reports.daily_risk_trend,
+        learning.greedy_rule_selection,
     ],
 )
 def test_scoring_takes_as_many_tasks_as_its_rows_need(spark, sample_dir, monkeypatch, query):
