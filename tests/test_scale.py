@@ -49,6 +49,7 @@ def test_all_six_signals_share_one_shuffle_and_stay_out_of_python(spark, sample_
         learning.learned_signal_weights,
         reports.signal_combination_rates,
         reports.signal_reliability,
+        reports.threshold_sweep,
     ],
 )
 def test_scoring_takes_as_many_tasks_as_its_rows_need(spark, sample_dir, monkeypatch, query):
