@@ -53,6 +53,7 @@ def test_all_six_signals_share_one_shuffle_and_stay_out_of_python(spark, sample_
         scoring.approx_flagged_customers,
         scoring.customer_risk_profiles,
         learning.learned_anomaly_scores,
+        scoring.risk_scores,
     ],
 )
 def test_scoring_takes_as_many_tasks_as_its_rows_need(spark, sample_dir, monkeypatch, query):
