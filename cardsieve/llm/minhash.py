@@ -8,7 +8,7 @@ threshold, and a group is a connected component of the links.
 3. Each member of a bucket is compared with its first member. That joins up a crowd of near copies
    of any size with as many comparisons as it has members.
 4. Where a bucket still holds several groups, their members are compared across groups, in tiles of
-   bounded size.
+   bounded size. The buckets that one large group fills in many bands are pooled for that.
 5. A bucket that is crowded with unconnected members would take too many tiles. They are put in new
    buckets by their rare shingles instead, which go through steps 3 and 4.
 
@@ -189,6 +189,30 @@ def _tiles_across_groups(grouped: DataFrame, unsettled: DataFrame) -> DataFrame:
     )
 
 
+def _pooled_tiles(grouped: DataFrame, unsettled: DataFrame) -> DataFrame:
+    """``_tiles_across_groups``, with the buckets of one main group made into one where that takes fewer tiles.
+
+    A crowd of near copies has a bucket in every band, and would meet the same few outsiders in each.
+    """
+    led = unsettled.where(F.isnotnull("main"))
+    if led.isEmpty():
+        return _tiles_across_groups(grouped, unsettled)
+    members = balanced_join(grouped, led.select("bucket", "main"), "bucket", salt="doc_id")
+    pools = store_narrow(members.select("main", "doc_id", "group").distinct(), "pools")
+    in_main = F.col("group") == F.col("main")
+    cuts = pools.groupBy("main").agg(
+        F.ceil(F.count_if(in_main) / BLOCK_DOCUMENTS).alias("main_blocks"),
+        F.ceil(F.count_if(~in_main) / BLOCK_DOCUMENTS).alias("mixed_blocks"),
+    )
+    blocks_sent = F.col("mixed_blocks") * (F.col("mixed_blocks") + 2 * F.col("main_blocks"))
+    compared = cuts.join(led.groupBy("main").agg(F.sum(blocks_sent).alias("apart")), "main")
+    cheaper = store_narrow(compared.where(blocks_sent < F.col("apart")).withColumn("bucket", F.col("main")), "pooled")
+    others = unsettled.join(broadcast_if_small(cheaper.select("main")), "main", "left_anti")
+    # As of the first band, so that no pair is left to an earlier one.
+    pooled = pools.withColumnRenamed("main", "bucket").withColumn("band", F.lit(0))
+    return _tiles_across_groups(grouped, others).union(_tiles_across_groups(pooled, cheaper))
+
+
 def _links(tiles: DataFrame, sketches: DataFrame, docs: DataFrame, rule: Resemblance) -> DataFrame:
     """Compare the members of each tile that differ in ``group`` and ``side``; return links that span the matches."""
     needed, out_of = Fraction(str(rule.threshold)).as_integer_ratio()
@@ -260,7 +284,7 @@ def _components(members: DataFrame, sketches: DataFrame, docs: DataFrame, rule:
     components = star_components(_links(_tiles_with_first(members), sketches, docs, rule))
     grouped, unsettled = _unsettled_buckets(members, components)
     is_crowded = F.col("outsiders") > rule.crowded_members
-    components = extended(components, _tiles_across_groups(grouped, unsettled.where(~is_crowded)))
+    components = extended(components, _pooled_tiles(grouped, unsettled.where(~is_crowded)))
     if unsettled.where(is_crowded).isEmpty():
         return components
 

@@ -81,6 +81,24 @@ def test_a_cloud_of_edits_around_the_threshold_is_grouped_exactly(spark, monkeyp
     assert groups(spark, texts, rule) == brute_force(texts, rule)
 
 
+def test_a_crowd_meets_its_outsiders_once_and_not_in_every_band(spark, monkeypatch):
+    sent, links = [], minhash._links
+
+    def counting(tiles, *arguments):
+        sent.append(tiles.count())
+        return links(tiles, *arguments)
+
+    monkeypatch.setattr(minhash, "_links", counting)
+    monkeypatch.setattr(minhash, "BLOCK_DOCUMENTS", 16)
+    base, rule = prose(9, 100), Resemblance(shingle_words=2)
+    texts = [text(base, [f"own{number}"]) for number in range(120)]
+    texts += [text(base, prose(seed, 30)) for seed in range(20, 24)] + [text(base, ["own119"], prose(30, 25))]
+    expected = brute_force(texts, rule)
+    assert [label for _, label, _ in expected[-5:]] == [120, 121, 122, 123, 0]
+    assert groups(spark, texts, rule) == expected
+    assert sent[1] < 3 * len(texts)
+
+
 def test_a_crowd_that_is_divided_by_rare_shingles_loses_no_link(spark):
     # With one band of one hash, all of these share a single bucket, whose first member resembles no other.
     rule = Resemblance(shingle_words=1, threshold=0.995, band_hashes=1, miss_probability=0.5, crowded_members=3)
