@@ -12,17 +12,18 @@ memorization evaluation", 2023.
 from collections.abc import Iterator, Sequence
 
 import numpy as np
-from pyspark.sql import DataFrame
 
-from cardsieve.llm.documents import text_bytes
+from cardsieve.llm.holders import ENTRY, equal_runs, records
 from cardsieve.llm.shingles import coefficients, shingled
-from cardsieve.llm.tasks import Rows, map_to_columns, text_chunks
+from cardsieve.llm.tasks import Rows, text_chunks
 
 # A shingle's rank is its hash in the upper half and its place in the lower, so that ties go to the left.
 PLACE_BITS = np.uint64(2**32 - 1)
 # Set in the rank of every shingle, and in none of the walls between texts.
 SHINGLE_BIT = np.uint64(2**63)
 
+WINDOW = np.dtype([*ENTRY, ("since", "i4"), ("until", "i4")])
+
 
 def _wide_nodes(ranks: np.ndarray, width: int) -> np.ndarray:
     """The nodes whose subtree spans ``width``, which are those that are least in some run of that length."""
@@ -68,18 +69,36 @@ def cartesian_tops(texts: Sequence[np.ndarray], factors: np.ndarray, width: int)
         yield text, hashes[centre], before + 1 - start, centre - start, after - 1 - start
 
 
-def compact_windows(docs: DataFrame, shingle_words: int, width: int, hashes: int) -> DataFrame:
-    """The windows of each document that span ``width`` shingles, under each of several hash functions.
+def compact_windows(rows: Rows, shingle_words: int, width: int, hashes: int) -> Iterator[np.ndarray]:
+    """For rows of an id and a text, each ``WINDOW`` that spans ``width`` shingles, under several hash functions.
 
-    ``min_hash`` differs between the functions. Places count shingles, and so words, from 0.
+    ``hash`` differs between the functions. ``place`` is the centre, and the window's shortest passages
+    start from ``since`` up to ``until``. Places count shingles, and so words, from 0.
     """
     factors = coefficients(hashes, seed=3) | np.uint64(1)
+    for doc_ids, texts in text_chunks(rows):
+        tops = cartesian_tops(shingled(texts, shingle_words), factors, width)
+        text, min_hash, left, centre, right = map(np.concatenate, zip(*tops, strict=True))
+        starts = np.maximum(left, centre - width + 1), np.minimum(centre, right - width + 1) + 1
+        yield records(WINDOW, min_hash.view(np.int64), np.array(doc_ids, np.int64)[text], centre, *starts)
+
 
-    def build(rows: Rows) -> Iterator[list[np.ndarray]]:
-        for doc_ids, texts in text_chunks(rows):
-            ids = np.array(doc_ids, np.int64)
-            for text, min_hash, *places in cartesian_tops(shingled(texts, shingle_words), factors, width):
-                yield [ids[text], min_hash.view(np.int64), *(place.astype(np.int32) for place in places)]
+def overlaps(
+    windows: np.ndarray, keys: Sequence[np.ndarray], depth: int, is_marked: np.ndarray | None = None
+) -> list[np.ndarray]:
+    """The keys, starts and ends of the stretches where ``depth`` or more windows with the same keys overlap.
 
-    schema = "doc_id long, min_hash long, `left` int, centre int, `right` int"
-    return map_to_columns(docs.select("doc_id", text_bytes()), build, schema)
+    If some windows are marked, one of them has to be. It takes one sweep over the windows' ends.
+    """
+    by_key = np.lexsort(keys[::-1])
+    bounds = equal_runs(*(key[by_key] for key in keys))
+    groups = bounds[:-1].repeat(np.diff(bounds)) << 32
+    ends = np.concatenate([groups | windows["since"][by_key], groups | windows["until"][by_key]])
+    order = ends.argsort()
+    changes, ends = np.where(order < len(windows), 1, -1), ends[order]
+    is_inside = changes.cumsum() >= depth
+    if is_marked is not None:
+        is_inside &= (changes * np.tile(is_marked[by_key], 2)[order]).cumsum() > 0
+    settled = equal_runs(ends)[1:] - 1
+    group, place = np.divmod(ends[settled][np.diff(is_inside[settled], prepend=False)], 2**32)
+    return [*(key[by_key[group[::2]]] for key in keys), place[::2], place[1::2]]

@@ -7,7 +7,7 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardsieve.operators.skew import first_per_key, matching, shuffled_join
+from cardsieve.operators.skew import balanced_join, first_per_key, shuffled_join
 from cardsieve.session import shuffle_partitions
 from cardsieve.sources.scratch import stage
 
@@ -97,7 +97,13 @@ def one_per_id(docs: DataFrame) -> DataFrame:
     return store(first_per_key(boxed, ["doc_id"], order), "documents").select("row.*")
 
 
+def named_in(rows: DataFrame, wanted: DataFrame, key: str, salt: str) -> DataFrame:
+    """The rows whose ``key``, which must not be null, occurs in ``wanted``."""
+    keys = store_narrow(wanted.select(key).distinct(), "wanted-keys")
+    return balanced_join(rows, keys, key, salt=salt, how="left_semi").select(*rows.columns)
+
+
 def with_texts(rows: DataFrame, docs: DataFrame, key: str, salt: str, text: Column) -> DataFrame:
     """Add to stored rows the ``text`` of the document that ``key`` names. Many rows may name the same one."""
-    wanted = matching(docs.select(F.col("doc_id").alias(key), "text"), rows, key, salt=key)
+    wanted = named_in(docs.select(F.col("doc_id").alias(key), "text"), rows, key, salt=key)
     return shuffled_join(rows, store(wanted.select(key, text.alias("text")), "texts"), key, salt=salt)

@@ -19,19 +19,21 @@ Documents that are alike search together in blocks, so that a holder is fetched
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial, reduce
 from itertools import groupby
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cardsieve.functions.measures import as_rows, record
+from cardsieve.functions.measures import as_rows, record, total
 from cardsieve.llm.alignment import align, run_sums
-from cardsieve.llm.compact_windows import compact_windows
+from cardsieve.llm.compact_windows import WINDOW, compact_windows, overlaps
 from cardsieve.llm.documents import (
     BLANK,
     SPACED_WORD,
     let,
+    named_in,
     one_per_id,
     store,
     store_narrow,
@@ -40,11 +42,12 @@ from cardsieve.llm.documents import (
     with_texts,
     words,
 )
+from cardsieve.llm.holders import ENTRY, equal_runs, map_shared, records
 from cardsieve.llm.probes import covered, in_possible_repeat, uncut_shingles
 from cardsieve.llm.shingles import mixed, shingled
 from cardsieve.llm.source_search import Holdings, Search, Source
 from cardsieve.llm.tasks import Rows, map_groups, map_rows, map_to_columns, text_chunks
-from cardsieve.operators.skew import broadcast_if_small, hot_keys, look_up, matching, shuffled_join
+from cardsieve.operators.skew import broadcast_if_small, hot_keys, look_up, shuffled_join
 
 # Windows point to the same place if their shifts from the source round to the same multiple of this many words.
 LANE_WORDS = 64
@@ -52,6 +55,13 @@ LANE_WORDS = 64
 TURN_GROWTH = 32
 # The documents that search together take about this much room.
 BLOCK_BYTES = 8 * 1024**2
+# Beyond this many holders to try, a block shrinks in proportion, until fetching them would outweigh trying them.
+HOLDERS_PER_BLOCK = 1024
+MOST_SHRINKING = 32
+# A short word with its space, for estimating the number of windows.
+WORD_BYTES = 5
+
+VOTED, FAMILIAR, CONTESTED = range(3)
 
 PASSAGE_COLUMNS = "start int, `end` int, source_id long, source_start int, source_end int, similarity double"
 
@@ -89,44 +99,47 @@ def _with_first_occurrence(rows: DataFrame, keys: list[str], place: str) -> Data
     """The rows with a key of several documents, its ``n`` rows, and its first ``source_id`` and ``source_place``."""
     here = record(source_id=F.col("doc_id"), source_place=F.col(place))
     firsts = rows.groupBy(*keys).agg(F.min(here).alias("first"), F.max("doc_id").alias("last"), F.count("*").alias("n"))
-    shared = store(firsts.where(F.col("first.source_id") < F.col("last")).select(*keys, "first.*", "n"), "shared")
+    of_several = firsts.where(F.col("first.source_id") < F.col("last"))
+    shared = store_narrow(of_several.select(*keys, "first.*", "n"), "shared")
     paired = shuffled_join(rows, shared, *keys, salt="doc_id", hot=hot_keys(shared, *keys, count="n"))
     return paired.withColumn("is_repeat", F.struct("source_id", "source_place") != here)
 
 
-def _shared_windows(docs: DataFrame, rule: Repetition) -> DataFrame:
-    """The windows whose min-hash is shared. Their shortest passages start from ``since`` up to ``until``."""
-    windows = compact_windows(docs, rule.shingle_words, rule.width, rule.hashes)
-    starts = windows.select(
-        "doc_id",
-        "min_hash",
-        "centre",
-        F.greatest("left", F.col("centre") - rule.width + 1).alias("since"),
-        (F.least("centre", F.col("right") - rule.width + 1) + 1).alias("until"),
-    )
-    lane = F.floor((F.col("source_place") - F.col("centre")) / LANE_WORDS + 0.5).cast("int").alias("lane")
-    paired = _with_first_occurrence(starts, ["min_hash"], "centre")
-    has_third = (F.col("n") > 2).alias("has_third")
-    return store(paired.select("doc_id", "since", "until", "source_id", lane, "is_repeat", has_third), "windows")
-
-
-def _overlaps(intervals: DataFrame, keys: list[str], depth: int) -> DataFrame:
-    """The stretches where ``depth`` or more intervals of a group overlap, by one sweep over their ends."""
-    ends = [record(at=F.col("since"), change=1), record(at=F.col("until"), change=-1)]
-    changes = intervals.repartition(*keys).select(*keys, as_rows(ends)).groupBy(*keys, "at").sum("change")
-    along = Window.partitionBy(*keys).orderBy("at")
-    stretches = changes.toDF(*keys, "at", "change").where(F.col("change") != 0).select(
-        *keys,
-        F.col("at").alias("since"),
-        F.lead("at").over(along).alias("until"),
-        F.sum("change").over(along).alias("depth"),
-    )
-    return stretches.where(F.col("depth") >= depth).drop("depth")
+def _stretches(docs: DataFrame, rule: Repetition) -> DataFrame:
+    """Where enough shared windows of a document overlap. Shortest passages start from ``since`` up to ``until``.
+
+    The ``kind`` is ``VOTED`` where they point to one ``lane`` of an earlier ``source_id``, and ``FAMILIAR``
+    where nearly all were seen before. It is ``CONTESTED`` where the text may repeat, or be the source of,
+    more than first holders show. A min-hash with two holders can't point astray.
+    """
+
+    def sweep(windows: np.ndarray, firsts: np.ndarray) -> Iterator[list[np.ndarray]]:
+        doc_ids, source_ids = windows["doc_id"], firsts["source_id"]
+        shifts = firsts["source_place"] - windows["place"]
+        is_later = source_ids != doc_ids
+        keys = [key[is_later] for key in (doc_ids, source_ids, (shifts + LANE_WORDS // 2) // LANE_WORDS)]
+        *keys, since, until = overlaps(windows.compress(is_later), keys, rule.votes)
+        bounds = equal_runs(*keys)
+        first, last = bounds[:-1], bounds[1:] - 1
+        yield [np.full(len(first), VOTED), *(key[first] for key in keys), since[first], until[last]]
+
+        repeats = windows.compress(is_later | (shifts != 0))
+        familiar = overlaps(repeats, [repeats["doc_id"]], rule.hashes - rule.votes + 1)
+        contested = overlaps(windows, [doc_ids], rule.votes, firsts["n"] > 2)
+        for kind, (ids, since, until) in ((FAMILIAR, familiar), (CONTESTED, contested)):
+            yield [np.full(len(ids), kind), ids, ids, np.zeros_like(ids), since, until]
+
+    listing = partial(compact_windows, shingle_words=rule.shingle_words, width=rule.width, hashes=rule.hashes)
+    expected = 2 * rule.hashes / rule.width * docs.agg(total(F.octet_length("text"))).first()[0] / WORD_BYTES
+    schema = "kind int, doc_id long, source_id long, lane int, since int, until int"
+    swept = map_shared(docs.select("doc_id", text_bytes()), listing, WINDOW, expected, sweep, schema, with_hashes=False)
+    return store_narrow(swept, "stretches")
 
 
 def _with_excerpts(rows: DataFrame, docs: DataFrame, since: Column, until: Column, salt: str) -> DataFrame:
     """Add to stored rows an ``excerpt`` of the words of ``source_id``, and ``source_since``, where it starts."""
-    single_spaced = F.trim(F.regexp_replace("text", rf"{BLANK}{{2,}}|[\x09-\x0D]", " "))
+    spaced = reduce(lambda text, blank: F.replace(text, F.lit(blank), F.lit(" ")), "\t\n\v\f\r", F.col("text"))
+    single_spaced = F.trim(F.regexp_replace(spaced, "  +", " "))
     source_since = F.greatest(since, F.lit(0))
     skipped = F.length(F.call_function("substring_index", "text", F.lit(" "), source_since))
     excerpt = F.substr(F.call_function("substring_index", "text", F.lit(" "), until), skipped + 1).cast("binary")
@@ -134,17 +147,12 @@ def _with_excerpts(rows: DataFrame, docs: DataFrame, since: Column, until: Colum
     return sources.select(*rows.columns, source_since.alias("source_since"), excerpt.alias("excerpt"))
 
 
-def _candidates(collisions: DataFrame, docs: DataFrame, rule: Repetition) -> DataFrame:
+def _candidates(voted: DataFrame, docs: DataFrame, rule: Repetition) -> DataFrame:
     """Stretches of words to verify, each with the ``excerpt`` of its source. Both have a margin on either side."""
-    keys = ["doc_id", "source_id", "lane"]
-    voted = _overlaps(collisions.where(F.col("source_id") != F.col("doc_id")), keys, rule.votes)
-    stretches = voted.groupBy(*keys).agg(
-        F.greatest(F.min("since") - rule.min_words, F.lit(0)).alias("since"),
-        (F.max("until") + 2 * rule.min_words).alias("until"),
-    )
+    since, until = F.greatest(F.col("since") - rule.min_words, F.lit(0)), F.col("until") + 2 * rule.min_words
     shift = F.col("lane") * LANE_WORDS
     in_source = F.col("since") + shift - LANE_WORDS // 2, F.col("until") + shift + LANE_WORDS // 2
-    sources = _with_excerpts(store_narrow(stretches, "stretches"), docs, *in_source, salt="doc_id")
+    sources = _with_excerpts(voted.withColumns({"since": since, "until": until}), docs, *in_source, salt="doc_id")
     return sources.select("doc_id", "since", "until", "source_id", "source_since", "excerpt")
 
 
@@ -205,43 +213,34 @@ def _settled_by_fingerprint(verified: DataFrame, rule: Repetition) -> DataFrame:
     return runs.select("doc_id", "start", "end", "source_id", *in_source, F.lit(1.0).alias("similarity"))
 
 
-def _contested(windows: DataFrame, copies: DataFrame, rule: Repetition) -> DataFrame:
-    """Per document, the ``spans`` of shingles that may repeat, or be the source of, more than first holders show.
-
-    A min-hash with two holders can't point astray, and a copy has nothing that its source lacks.
-    """
-    third = F.col("has_third").cast("int")
-    ends = [record(at=F.col("since"), votes=1, thirds=third), record(at=F.col("until"), votes=-1, thirds=-third)]
-    originals = windows.repartition("doc_id").join(copies, "doc_id", "left_anti")
-    changes = originals.select("doc_id", as_rows(ends)).groupBy("doc_id", "at").sum("votes", "thirds")
-    along = Window.partitionBy("doc_id").orderBy("at")
-    is_inside = (F.sum("votes").over(along) >= rule.votes) & (F.sum("thirds").over(along) > 0)
-    edges = (
-        changes.toDF("doc_id", "at", "votes", "thirds")
-        .withColumn("is_inside", is_inside)
-        .withColumn("is_edge", F.col("is_inside") != F.lag("is_inside", default=False).over(along))
-        .where("is_edge")
-        .withColumn("span", F.array("at", F.lead("at").over(along) + rule.width - 1))
-    )
-    return store_narrow(edges.where("is_inside").groupBy("doc_id").agg(F.collect_list("span").alias("spans")), "spans")
+def _contested(stretches: DataFrame, copies: DataFrame, rule: Repetition) -> DataFrame:
+    """Per document, the ``spans`` of the shingles of its stretches. A copy has nothing that its source lacks."""
+    originals = stretches.repartition("doc_id").join(copies, "doc_id", "left_anti")
+    spans = F.collect_list(F.array("since", F.col("until") + rule.width - 1))
+    return store_narrow(originals.groupBy("doc_id").agg(spans.alias("spans")), "spans")
 
 
 def _shared_shingles(contested: DataFrame, docs: DataFrame, rule: Repetition) -> DataFrame:
-    """Each ``place`` of a ``shingle`` in several documents' spans, its count ``n`` and its ``first`` holder."""
+    """Per document, each ``place`` of a ``shingle`` that others' spans have, its count ``n`` and ``first`` holder."""
+    entry = np.dtype(ENTRY)
 
-    def list_shingles(rows: Rows) -> Iterator[list[np.ndarray]]:
+    def list_shingles(rows: Rows) -> Iterator[np.ndarray]:
         for doc_ids, all_spans, texts in text_chunks(rows):
             shingles = shingled(texts, rule.shingle_words)
             places = [np.flatnonzero(covered(spans, len(own))) for spans, own in zip(all_spans, shingles, strict=True)]
             values = np.concatenate(list(map(np.take, shingles, places))).view(np.int64)
-            yield [np.repeat(doc_ids, list(map(len, places))), np.concatenate(places).astype(np.int32), values]
+            yield records(entry, values, np.repeat(doc_ids, list(map(len, places))), np.concatenate(places))
+
+    def per_document(shingles: np.ndarray, firsts: np.ndarray) -> Iterator[list]:
+        starts = equal_runs(shingles["doc_id"])[:-1]
+        columns = shingles["place"], shingles["hash"], firsts["n"], firsts["source_id"]
+        yield [shingles["doc_id"][starts], *(np.split(column.copy(), starts[1:]) for column in columns)]
 
     texts = docs.join(broadcast_if_small(contested), "doc_id").select("doc_id", "spans", text_bytes())
-    listed = map_to_columns(texts, list_shingles, "doc_id long, place int, shingle long")
-    totals = F.min("doc_id").alias("first"), F.max("doc_id").alias("last"), F.count("*").alias("n")
-    shared = store(listed.groupBy("shingle").agg(*totals).where(F.col("first") < F.col("last")).drop("last"), "shared")
-    counted = shuffled_join(listed, shared, "shingle", salt="doc_id", hot=hot_keys(shared, "shingle", count="n"))
-    return store(counted.select(*listed.columns, "n", "first"), "shingles")
+    spans = contested.select(F.explode("spans").alias("span"))
+    expected = spans.agg(total(F.col("span")[1] - F.col("span")[0])).first()[0]
+    schema = "doc_id long, place array<int>, shingle array<long>, n array<long>, first array<long>"
+    return store(map_shared(texts, list_shingles, entry, expected, per_document, schema), "shingles")
 
 
 def _with_cuts(rows: DataFrame, found: DataFrame) -> DataFrame:
@@ -258,26 +257,21 @@ def _suspects(shingles: DataFrame, found: DataFrame, docs: DataFrame, rule: Repe
     overhang = rule.shingle_words - 1
 
     def screen(rows: Rows) -> Rows:
-        for doc_id, places, counts, firsts, values, cut in rows:
-            order = places.argsort()
-            uncut = uncut_shingles(covered(cut, places.max() + 1 + overhang), overhang)
-            inside = order[in_possible_repeat(places[order], uncut, rule.width, rule.threshold)]
+        for doc_id, *shared, cut in rows:
+            places, counts, firsts, values = np.array(shared)[:, shared[2] < doc_id]
+            if len(places) < max(int(rule.threshold * rule.width), 1):
+                continue
+            uncut = uncut_shingles(covered(cut, places[-1] + 1 + overhang), overhang)
+            (inside,) = in_possible_repeat(places, uncut, rule.width, rule.threshold).nonzero()
             if len(inside):
                 usual = np.sort(counts[inside])[len(inside) // 2]
                 family = int(values[(counts <= 2 * usual) & (usual <= 2 * counts)].min())
                 yield doc_id, family, np.array([places, counts, firsts], np.int64)[:, inside].tobytes(), cut
 
-    seen = (
-        shingles.where(F.col("first") < F.col("doc_id"))
-        .repartition("doc_id")
-        .groupBy("doc_id")
-        .agg(F.collect_list(F.struct("place", "n", "first", "shingle")).alias("seen"))
-        .where(F.size("seen") >= int(rule.threshold * rule.width))
-    )
-    listed = _with_cuts(seen, found).select("doc_id", "seen.place", "seen.n", "seen.first", "seen.shingle", "cut")
+    listed = _with_cuts(shingles, found).select("doc_id", "place", "n", "first", "shingle", "cut")
     schema = "doc_id long, family long, seen binary, cut array<array<int>>"
-    suspects = store(map_rows(listed, screen, schema, arrays=listed.columns[1:-1]), "suspects")
-    return suspects.join(matching(docs, suspects, "doc_id", salt="doc_id").select("doc_id", text_bytes()), "doc_id")
+    suspects = store_narrow(map_rows(listed, screen, schema, arrays=listed.columns[1:-1]), "suspects")
+    return suspects.join(named_in(docs, suspects, "doc_id", salt="doc_id").select("doc_id", text_bytes()), "doc_id")
 
 
 def _search(seen: bytes, cut: list, text: bytes, rule: Repetition) -> Search:
@@ -306,9 +300,11 @@ def _searches(suspects: DataFrame, rule: Repetition, tried: int) -> DataFrame:
     return store_narrow(planned, "searches")
 
 
-def _in_blocks(searches: DataFrame) -> DataFrame:
-    """Add each search's ``block``: its family, or a part of bounded size of a large one."""
-    families = searches.groupBy("family").agg(F.ceil(F.sum("room") / BLOCK_BYTES).alias("blocks"))
+def _in_blocks(searches: DataFrame, tried: int) -> DataFrame:
+    """Add each search's ``block``: its family, or a part of one that is large or has very many holders to try."""
+    holders = F.least(F.array_max("n"), F.lit(min(tried, MOST_SHRINKING * HOLDERS_PER_BLOCK)))
+    weight = F.col("room") * F.greatest(holders / HOLDERS_PER_BLOCK, F.lit(1))
+    families = searches.groupBy("family").agg(F.ceil(F.sum(weight) / BLOCK_BYTES).alias("blocks"))
     sized = look_up(searches, store_narrow(families.where(F.col("blocks") > 1), "families"), "family", salt="doc_id")
     part = F.pmod(F.xxhash64("doc_id"), F.coalesce("blocks", F.lit(1)))
     return sized.withColumn("block", F.xxhash64("family", part))
@@ -320,10 +316,11 @@ def _probed_sources(searches: DataFrame, shingles: DataFrame, tried: int) -> Dat
     widest = (F.max(name).alias(name) for name in ("doc_id", "n", "before", "after"))
     probes = store_narrow(listed.groupBy("block", "shingle").agg(*widest), "probes")
     # A document draws the same lot for all its shingles, so the probes of a passage lead to the same few.
-    drawn = shingles.withColumn("lot", F.pmod(F.xxhash64("doc_id"), F.lit(2**32)) / 2**32)
+    lots = shingles.withColumn("lot", F.pmod(F.xxhash64("doc_id"), F.lit(2**32)) / 2**32)
+    drawn = lots.select("doc_id", "lot", F.inline(F.arrays_zip("place", "shingle", "n", "first")))
     due = drawn.where((F.col("first") == F.col("doc_id")) | (F.col("lot") * F.col("n") < tried))
     places = due.select(F.col("doc_id").alias("source_id"), "lot", "place", "shingle")
-    holders = matching(places, probes, "shingle", salt="source_id")
+    holders = named_in(places, probes, "shingle", salt="source_id")
     sizes = probes.groupBy("shingle").agg(F.sum(F.least("n", F.lit(tried))).alias("pairs"))
     pairs = shuffled_join(holders, probes, "shingle", salt="source_id", hot=hot_keys(sizes, "shingle", count="pairs"))
     earlier = pairs.where(F.col("source_id") < F.col("doc_id")).groupBy("block", "source_id", "lot").agg(
@@ -350,7 +347,8 @@ def _aligned(searches: DataFrame, pairs: DataFrame, docs: DataFrame, rule: Repet
     sources = _with_excerpts(pairs, docs, F.col("since"), F.col("until"), salt="block")
     both = searches.unionByName(sources.withColumnRenamed("excerpt", "text"), allowMissingColumns=True)
     work = both.select("block", "source_id", "lot", "source_since", "doc_id", "seen", "cut", "text")
-    return store(map_groups(work, ["block"], ["source_id"], verify, f"doc_id long, {PASSAGE_COLUMNS}"), "aligned")
+    aligned = map_groups(work, ["block"], ["source_id"], verify, f"doc_id long, {PASSAGE_COLUMNS}")
+    return store_narrow(aligned, "aligned")
 
 
 def _with_other_sources(found: DataFrame, shingles: DataFrame, docs: DataFrame, rule: Repetition) -> DataFrame:
@@ -360,7 +358,8 @@ def _with_other_sources(found: DataFrame, shingles: DataFrame, docs: DataFrame,
     """
     tried, searches = 0, _searches(_suspects(shingles, found, docs, rule), rule, 0)
     while not searches.isEmpty():
-        tried, blocks = TURN_GROWTH * max(tried, 1), _in_blocks(searches)
+        tried = TURN_GROWTH * max(tried, 1)
+        blocks = _in_blocks(searches, tried)
         found = found.unionByName(_aligned(blocks, _probed_sources(blocks, shingles, tried), docs, rule, tried))
         unfinished = searches.where(F.array_max("n") > tried).drop("cut")
         if unfinished.isEmpty():
@@ -371,12 +370,12 @@ def _with_other_sources(found: DataFrame, shingles: DataFrame, docs: DataFrame,
 
 def _passages(docs: DataFrame, rule: Repetition) -> DataFrame:
     docs = docs.select("doc_id", "text")
-    windows = _shared_windows(docs, rule)
-    collisions = windows.where("is_repeat")
-    familiar = _overlaps(collisions, ["doc_id"], rule.hashes - rule.votes + 1)
-    verified = _verified(_candidates(collisions, docs, rule), familiar, docs, rule)
+    stretches = _stretches(docs, rule)
+    voted, familiar, open_ended = (stretches.where(F.col("kind") == kind) for kind in (VOTED, FAMILIAR, CONTESTED))
+    examined = named_in(docs, stretches.where(F.col("kind") != CONTESTED), "doc_id", salt="doc_id")
+    verified = _verified(_candidates(voted, docs, rule), familiar.select("doc_id", "since", "until"), examined, rule)
     found = verified.select("doc_id", F.inline("passages")).unionByName(_settled_by_fingerprint(verified, rule))
-    contested = _contested(windows, verified.where("is_copy").select("doc_id"), rule)
+    contested = _contested(open_ended, verified.where("is_copy").select("doc_id"), rule)
     return _with_other_sources(store_narrow(found, "passages"), _shared_shingles(contested, docs, rule), docs, rule)
 
 

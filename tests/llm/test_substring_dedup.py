@@ -12,7 +12,8 @@ from cardsieve.llm import substring_dedup
 from cardsieve.llm.compact_windows import cartesian_tops
 from cardsieve.llm.probes import choose_probes
 from cardsieve.llm.substring_dedup import Repetition, cut_repeated_passages, drop_repeated_passages, repeated_passages
-from tests.llm.support import ODD_TEXTS, documents, jaccard, prose, replaced, runs, spaced_words, text
+from cardsieve.sources.scratch import stage
+from tests.llm.support import ODD_TEXTS, documents, frame, jaccard, prose, replaced, runs, spaced_words, text
 from tests.support.tables import by_key, in_order
 
 PASSAGE = prose(0, 50)
@@ -133,6 +134,32 @@ def test_near_copies_share_the_sources_that_are_fetched_for_them(spark, monkeypa
     assert covered_words(spark, texts, Repetition()) == covered
 
 
+def test_no_step_stores_a_row_for_each_window_or_shingle(spark, monkeypatch):
+    sizes = []
+
+    def counting(rows, purpose):
+        stored = stage(rows, purpose)
+        sizes.append(stored.count())
+        return stored
+
+    monkeypatch.setattr("cardsieve.llm.documents.stage", counting)
+    texts = [text(prose(100 + n, 20), prose(9, 600)) for n in range(30)]
+    assert covered_words(spark, texts, Repetition()) == [set()] + [set(range(20, 620))] * 29
+    assert max(sizes) < 10 * len(texts)
+
+
+def test_searches_with_very_many_holders_are_shared_out_among_more_blocks(spark):
+    rows = [(n, n % 2, 4000, [2, 20_000 if n % 2 else 900]) for n in range(2000)]
+    searches = frame(spark, "doc_id long, family long, room long, n array<long>", rows)
+
+    def blocks_per_family(tried):
+        blocks = substring_dedup._in_blocks(searches, tried).select("family", "block").distinct()
+        return by_key(blocks.groupBy("family").count(), "family", "count")
+
+    assert blocks_per_family(1024) == {0: 1, 1: 1}
+    assert blocks_per_family(32_768) == {0: 1, 1: 10}
+
+
 @settings(deadline=None)
 @given(st.dictionaries(st.integers(0, 13), st.integers(2, 40), max_size=10), st.sets(st.integers(0, 13)))
 def test_every_possible_source_holds_a_probe(counts, uncut):
